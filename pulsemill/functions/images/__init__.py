@@ -1,0 +1,5 @@
+"""From the bytes of an image file to pixels.
+
+Spark's image source decodes files but not a binary column, and unpacking a table into one file per
+row would not scale. So the two accepted formats are read inside the tasks, with zlib and NumPy.
+"""

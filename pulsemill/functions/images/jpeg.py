@@ -1,0 +1,170 @@
+"""Gray and YCbCr JPEG to RGB, baseline and progressive, following ITU-T T.81."""
+
+from __future__ import annotations
+
+import re
+import struct
+from collections.abc import Iterator
+from itertools import batched, product
+from math import ceil
+from typing import NamedTuple
+
+import numpy as np
+
+from pulsemill.functions.images.resize import resize
+
+JPEG_SIGNATURE = b"\xff\xd8\xff"
+
+_FRAMES, _HUFFMAN, _END, _SCAN, _QUANTIZATION, _RESTART = (0xC0, 0xC1, 0xC2), 0xC4, 0xD9, 0xDA, 0xDB, 0xDD
+_MARKER = re.compile(rb"\xff[^\x00\xd0-\xd7\xff]")
+_TO_RGB = np.array([[1, 1, 1], [0, -0.344136, 1.772], [1.402, -0.714136, 0]])
+# The 64 patterns of the cosine transform, in the zigzag order of their coefficients.
+_WAVES = [np.cos((np.arange(8) + 0.5) * u * np.pi / 8) / (2 if u else 8**0.5) for u in range(8)]
+_ZIGZAG = sorted(product(range(8), repeat=2), key=lambda cell: (sum(cell), cell[1 - sum(cell) % 2]))
+_PATTERNS = np.array([np.outer(_WAVES[v], _WAVES[u]) for v, u in _ZIGZAG])
+
+
+class _Plane(NamedTuple):
+    """A colour component: its size, its blocks per coding unit, its quantization table and its coefficients."""
+
+    height: int
+    width: int
+    down: int
+    across: int
+    table: int
+    blocks: list[list[list[int]]]
+
+
+def decode_jpeg(data: bytes) -> np.ndarray:
+    """Return rows of RGB pixels from 0 to 255."""
+    steps, codes, planes, interval, scanned = {}, {}, {}, 0, False
+    for marker, body, coded in _segments(data):
+        while marker == _QUANTIZATION and body:
+            size = 1 + body[0] // 16
+            steps[body[0] % 16], body = np.frombuffer(body, f">u{size}", 64, 1), body[1 + 64 * size :]
+        while marker == _HUFFMAN and body:
+            codes[body[0]], body = _huffman_codes(body[1:17], body[17:]), body[17 + sum(body[1:17]) :]
+        if marker in _FRAMES:
+            planes = _empty_planes(body, len(data))
+        elif marker == _RESTART:
+            interval = int.from_bytes(body)
+        elif marker == _SCAN:
+            _read_scan(body, coded, planes, codes, interval)
+            scanned = True
+    if not scanned:
+        raise ValueError("the file holds no image")
+
+    height, width, down, across = (max(plane[field] for plane in planes.values()) for field in range(4))
+    channels = []
+    for plane in planes.values():
+        tiles = np.tensordot(np.array(plane.blocks) * steps[plane.table], _PATTERNS, 1).swapaxes(1, 2)
+        samples = tiles.reshape(8 * len(tiles), -1)[: plane.height, : plane.width].clip(-128, 127)
+        samples = resize(samples, plane.height * down // plane.down, plane.width * across // plane.across)
+        channels.append(samples[:height, :width])
+    return np.rint(np.dstack(channels) @ _TO_RGB[: len(channels)] + 128).clip(0, 255)
+
+
+def _segments(data: bytes) -> Iterator[tuple[int, bytes, bytes]]:
+    """Yield each segment's marker, its body and the coded data behind it; a cut-off file fails."""
+    at = _MARKER.search(data, 2)
+    while at and data[at.start() + 1] != _END:
+        end = at.end() + int.from_bytes(data[at.end() : at.end() + 2])
+        if following := _MARKER.search(data, end):
+            yield data[at.start() + 1], data[at.end() + 2 : end], data[end : following.start()]
+        at = following
+    if not at:
+        raise ValueError("the file is cut off")
+
+
+def _huffman_codes(counts: bytes, symbols: bytes) -> dict[str, int]:
+    codes, code = {}, 0
+    for length, count in enumerate(counts, start=1):
+        codes |= {f"{code + n:0{length}b}": symbols[len(codes) + n] for n in range(count)}
+        code = 2 * (code + count)
+    return codes
+
+
+def _empty_planes(frame: bytes, file_size: int) -> dict[int, _Plane]:
+    depth, height, width, count = struct.unpack_from(">BHHB", frame)
+    # A block takes at least one bit, so a small file cannot make a task allocate a huge image.
+    if depth != 8 or count not in (1, 3) or not 0 < height * width <= 512 * file_size:
+        raise ValueError("unsupported frame")
+    parts = [(name, grid % 16, grid // 16, table) for name, grid, table in batched(frame[6:], 3)]
+    rows, columns = height / max(part[1] for part in parts), width / max(part[2] for part in parts)
+    planes = {}
+    for name, down, across, table in parts:
+        blocks = [[[0] * 64 for _ in range(ceil(columns / 8) * across)] for _ in range(ceil(rows / 8) * down)]
+        planes[name] = _Plane(ceil(rows * down), ceil(columns * across), down, across, table, blocks)
+    return planes
+
+
+def _read_scan(header: bytes, coded: bytes, planes: dict[int, _Plane], codes: dict[int, dict], interval: int) -> None:
+    scanned = [planes[name] for name in header[1:-3:2]]
+    tables = [(codes.get(pair // 16, {}), codes.get(16 + pair % 16, {})) for pair in header[2:-3:2]]
+    lead = scanned[0]
+    if len(scanned) == 1:
+        units = [[(0, lead.blocks[y // 8][x // 8])] for y in range(0, lead.height, 8) for x in range(0, lead.width, 8)]
+    else:
+        layout = [(at, plane, *cell) for at, plane in enumerate(scanned) for cell in np.ndindex(plane.down, plane.across)]
+        units = [
+            [(at, plane.blocks[row * plane.down + y][column * plane.across + x]) for at, plane, y, x in layout]
+            for row, column in np.ndindex(len(lead.blocks) // lead.down, len(lead.blocks[0]) // lead.across)
+        ]
+    stretches = re.split(rb"\xff[\xd0-\xd7]", coded)
+    for number, run in enumerate(batched(units, interval or len(units))):
+        reader = _BlockReader(stretches[number], *header[-3:])
+        for at, block in (member for unit in run for member in unit):
+            reader.read(block, at, *tables[at])
+
+
+class _BlockReader:
+    """Reads one band of coefficients per block. A baseline scan is the first pass over the whole band."""
+
+    def __init__(self, coded: bytes, first: int, last: int, precision: int):
+        self._bits = bin(int.from_bytes(b"\x01" + coded.replace(b"\xff\x00", b"\xff")))[3:]
+        self._first, self._last, self._refines, self._unit = first, last, precision >= 16, 1 << precision % 16
+        self._at, self._levels, self._blank_blocks = 0, [0] * 4, 0
+
+    def read(self, block: list[int], part: int, level_codes: dict[str, int], detail_codes: dict[str, int]) -> None:
+        if self._first == 0 and self._refines:
+            block[0] |= self._take(1) * self._unit
+        elif self._first == 0:
+            self._levels[part] += self._signed(self._symbol(level_codes))
+            block[0] = self._levels[part] * self._unit
+        at = max(self._first, 1)
+        while at <= self._last and not self._blank_blocks:
+            zeros, size = divmod(self._symbol(detail_codes), 16)
+            if size or zeros == 15:
+                value = self._signed(size) * self._unit
+                at = self._skip(block, at, zeros)
+                block[at], at = value, at + 1
+            else:
+                self._blank_blocks = (1 << zeros) + self._take(zeros)
+        if self._blank_blocks:
+            self._blank_blocks -= 1
+            self._skip(block, at, 64)
+
+    def _skip(self, block: list[int], at: int, zeros: int) -> int:
+        """Pass over zero coefficients; a refining scan sends one more bit of each other one on the way."""
+        while self._refines and at <= self._last and (block[at] or zeros):
+            if block[at]:
+                block[at] += self._take(1) * (self._unit if block[at] > 0 else -self._unit)
+            else:
+                zeros -= 1
+            at += 1
+        return at + zeros
+
+    def _symbol(self, codes: dict[str, int]) -> int:
+        for end in range(self._at + 1, self._at + 17):
+            if (symbol := codes.get(self._bits[self._at : end])) is not None:
+                self._at = end
+                return symbol
+        raise ValueError("the coded data is damaged")
+
+    def _take(self, count: int) -> int:
+        self._at += count
+        return int(self._bits[self._at - count : self._at], 2) if count else 0
+
+    def _signed(self, size: int) -> int:
+        value = self._take(size)
+        return value if 2 * value >= 1 << size else value + 1 - (1 << size)

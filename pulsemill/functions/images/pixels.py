@@ -1,0 +1,51 @@
+"""The column expression that decodes and prepares images."""
+
+from __future__ import annotations
+
+import struct
+import zlib
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from pulsemill.functions.columns import ColumnOrName
+from pulsemill.functions.images.jpeg import JPEG_SIGNATURE, decode_jpeg
+from pulsemill.functions.images.png import PNG_SIGNATURE, decode_png
+from pulsemill.functions.images.resize import resize
+
+IMAGE_SIDE = 32
+
+
+def decode_image(data: bytes) -> np.ndarray | None:
+    """Return rows of RGB pixels from 0 to 255, or ``None`` unless the bytes are a complete PNG or JPEG."""
+    try:
+        if data.startswith(PNG_SIGNATURE):
+            return decode_png(data)
+        return decode_jpeg(data) if data.startswith(JPEG_SIGNATURE) else None
+    except (ArithmeticError, LookupError, ValueError, struct.error, zlib.error):
+        return None
+
+
+def prepared_image(file_bytes: ColumnOrName, side: int | None = IMAGE_SIDE) -> Column:
+    """Return a struct of the stored ``height`` and ``width`` and the ``pixels``; null for an unreadable file.
+
+    ``pixels`` is the image at ``side`` by ``side``, row by row as red, green and blue from 0 to 1.
+    Without a ``side`` it is left out, which saves moving it.
+    """
+
+    def prepare(data: bytes) -> dict | None:
+        image = decode_image(data)
+        if image is None:
+            return None
+        pixels = (resize(image, side, side) / 255).astype(np.float32).ravel() if side else None
+        return {"height": image.shape[0], "width": image.shape[1], "pixels": pixels}
+
+    @F.arrow_udf("height int, width int, pixels array<float>")
+    def prepare_batch(files: pa.Array) -> pa.Array:
+        fields = pa.struct({"height": pa.int32(), "width": pa.int32(), "pixels": pa.list_(pa.float32())})
+        distinct = files.dictionary_encode()
+        return pa.array(map(prepare, distinct.dictionary.to_pylist()), fields).take(distinct.indices)
+
+    return prepare_batch(file_bytes)

@@ -1,0 +1,82 @@
+"""PNG to RGB, following the W3C specification."""
+
+from __future__ import annotations
+
+import struct
+import zlib
+from collections import defaultdict
+
+import numpy as np
+
+PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+
+# Samples per pixel by colour type: gray, RGB, palette, gray with alpha, RGB with alpha.
+_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+_PALETTE = 3
+# The passes of an interlaced image: first row, first column, row step, column step.
+_INTERLACED = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1))
+_SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
+
+
+def decode_png(data: bytes) -> np.ndarray:
+    """Return rows of RGB pixels from 0 to 255. Transparency is dropped without blending."""
+    chunks = _read_chunks(data)
+    width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+    samples, stream = _SAMPLES[colour], np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8)
+    if not 0 < width * height * samples * depth <= 8 * len(stream):
+        raise ValueError("the image has fewer pixels than it declares")
+
+    image = np.zeros((height, width, samples), np.uint16)
+    for top, left, down, across in _INTERLACED if interlaced else [(0, 0, 1, 1)]:
+        part = image[top::down, left::across]
+        if part.size:
+            length = len(part) * (1 + (part[0].size * depth + 7) // 8)
+            lines = _unfilter(stream[:length].reshape(len(part), length // len(part)), max(samples * depth // 8, 1))
+            if depth != 8:
+                lines = np.unpackbits(lines, axis=1).reshape(len(part), -1, depth) @ (1 << np.arange(depth)[::-1])
+            part[:], stream = lines[:, : part[0].size].reshape(part.shape), stream[length:]
+
+    if colour == _PALETTE:
+        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[image[..., 0]]
+    rgb = image[..., [0, 1, 2] if samples >= 3 else [0, 0, 0]]
+    return rgb if depth == 8 else rgb * (255 / (2**depth - 1))
+
+
+def _read_chunks(data: bytes) -> dict[bytes, bytearray]:
+    """Return the joined content of each kind of chunk. Reading past the end fails, so a cut-off file does."""
+    chunks, at = defaultdict(bytearray), len(PNG_SIGNATURE)
+    while b"IEND" not in chunks:
+        length, kind = struct.unpack_from(">I4s", data, at)
+        content, checksum = struct.unpack_from(f">{length}sI", data, at + 8)
+        if kind.isupper() and zlib.crc32(kind + content) != checksum:
+            raise ValueError("a chunk is damaged")
+        chunks[kind] += content
+        at += length + 12
+    return chunks
+
+
+def _unfilter(filtered: np.ndarray, stride: int) -> np.ndarray:
+    """Add back to each byte what its line's filter predicted from the neighbours left and above."""
+    lines = np.zeros((len(filtered) + 1, filtered.shape[1] - 1 + stride), np.uint8)
+    lines[1:, stride:] = filtered[:, 1:]
+    for above, line, kind in zip(lines, lines[1:], filtered[:, 0].tolist(), strict=False):
+        if kind == _SUB:
+            line[:] = line.reshape(-1, stride).cumsum(axis=0, dtype=np.uint8).ravel()
+        elif kind == _UP:
+            line += above
+        elif kind in (_AVERAGE, _PAETH):
+            values, upper = line.tolist(), above.tolist()
+            for at in range(stride, len(values)):
+                left, up, corner = values[at - stride], upper[at], upper[at - stride]
+                values[at] = (values[at] + ((left + up) // 2 if kind == _AVERAGE else _paeth(left, up, corner))) % 256
+            line[:] = values
+        elif kind:
+            raise ValueError("unknown line filter")
+    return lines[1:, stride:]
+
+
+def _paeth(left: int, up: int, corner: int) -> int:
+    to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+    if to_left <= to_up and to_left <= to_corner:
+        return left
+    return up if to_up <= to_corner else corner

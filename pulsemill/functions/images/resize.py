@@ -1,0 +1,17 @@
+"""Bilinear resizing."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def resize(image: np.ndarray, height: int, width: int) -> np.ndarray:
+    """Sample an image bilinearly at the centres of the new pixels, clamped to its edges and without smoothing."""
+    for axis, size in enumerate((height, width)):
+        old_size = image.shape[axis]
+        if old_size != size:
+            position = np.clip((np.arange(size) + 0.5) * old_size / size - 0.5, 0, old_size - 1)
+            below, above = (image.take(nearest(position).astype(int), axis) for nearest in (np.floor, np.ceil))
+            share = (position % 1).reshape(-1, *[1] * (image.ndim - axis - 1))
+            image = below * (1 - share) + above * share
+    return image
