@@ -40,7 +40,7 @@ def decode_jpeg(data: bytes) -> np.ndarray:
     steps, codes, planes, interval, scanned = {}, {}, {}, 0, False
     for marker, body, coded in _segments(data):
         while marker == _QUANTIZATION and body:
-            size = 1 + body[0] // 16
+            size = 2 if body[0] >= 16 else 1
             steps[body[0] % 16], body = np.frombuffer(body, f">u{size}", 64, 1), body[1 + 64 * size :]
         while marker == _HUFFMAN and body:
             codes[body[0]], body = _huffman_codes(body[1:17], body[17:]), body[17 + sum(body[1:17]) :]
@@ -105,7 +105,7 @@ def _read_scan(header: bytes, coded: bytes, planes: dict[int, _Plane], codes: di
     if len(scanned) == 1:
         units = [[(0, lead.blocks[y // 8][x // 8])] for y in range(0, lead.height, 8) for x in range(0, lead.width, 8)]
     else:
-        layout = [(at, plane, *cell) for at, plane in enumerate(scanned) for cell in np.ndindex(plane.down, plane.across)]
+        layout = [(at, each, *cell) for at, each in enumerate(scanned) for cell in np.ndindex(each.down, each.across)]
         units = [
             [(at, plane.blocks[row * plane.down + y][column * plane.across + x]) for at, plane, y, x in layout]
             for row, column in np.ndindex(len(lead.blocks) // lead.down, len(lead.blocks[0]) // lead.across)

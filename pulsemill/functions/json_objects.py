@@ -47,8 +47,9 @@ def as_written(text: ColumnOrName, field: str, parsed: ColumnOrName) -> Column:
     nested = ""
     for _ in range(_VERBATIM_DEPTH):
         nested = rf'|[\[{{](?:[^"\[\]{{}}]++|{_STRING}{nested})*+[\]}}]'
-    value = rf'(?:{_STRING}|[^\s",\[\]{{}}]++{nested})'
-    member = rf'"{re.escape(field)}"\s*+:\s*+({value})|{_STRING}\s*+:\s*+{value}'
+    other = rf'(?:[^\s",\[\]{{}}]++{nested})?+'
+    # The capture holds the field's last value, and is empty if that is a string.
+    member = rf'(?:"{re.escape(field)}"\s*+:\s*+({other})|{_STRING}\s*+:\s*+{other})(?:{_STRING})?+'
     written = F.regexp_extract(text, rf"\A\s*+\{{(?:\s*+(?:{member})\s*+[,}}])*+\s*+\z", 1)
-    parsed = as_column(parsed)
-    return F.when(parsed.rlike(_MAYBE_RESPELLED) & written.rlike(r'\A[^"]'), written).otherwise(parsed)
+    if_found = F.get(F.array_remove(F.array(written), ""), 0)
+    return F.coalesce(F.when(as_column(parsed).rlike(_MAYBE_RESPELLED), if_found), parsed)

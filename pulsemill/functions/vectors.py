@@ -28,7 +28,7 @@ def vocabulary_position(value: ColumnOrName, vocabulary: Sequence[str]) -> Colum
     return F.coalesce(position.cast("int"), F.lit(0))
 
 
-def one_hot(index: ColumnOrName, width: int) -> Column:
+def one_hot(index: ColumnOrName, width: int | Column) -> Column:
     """Return ``width`` doubles with 1 at ``index``; all are 0 if that is null or out of range."""
     index, zero = as_column(index).cast("int"), F.lit(0.0)
     hot = F.concat(F.array_repeat(zero, index), F.array(F.lit(1.0)), F.array_repeat(zero, width - 1 - index))

@@ -25,9 +25,9 @@ def label_impressions(impressions: DataFrame) -> DataFrame:
 
 
 def training_table(impressions: DataFrame) -> DataFrame:
-    """Return ``impression_id``, the declared features and ``is_churn`` for every impression."""
-    table = select_features(label_impressions(impressions), FEED_FEATURES, keep=["impression_id", LABEL])
-    return table.select("impression_id", *FEED_FEATURES, LABEL)
+    """Return ``impression_id``, ``user_id``, the declared features and ``is_churn`` for every impression."""
+    features = select_features(impressions, FEED_FEATURES, keep=["impression_id", "user_id", "audit_timestamp"])
+    return label_impressions(features).drop("audit_timestamp")
 
 
 def drawable_rows(impressions: DataFrame) -> DataFrame:
@@ -42,9 +42,13 @@ def balance_then_split(rows: DataFrame, seed: int) -> DataFrame:
     return split.withColumn(SPLIT, F.when(kept, F.col(SPLIT)).otherwise(UNUSED)).drop("kept")
 
 
-def split_then_balance(rows: DataFrame, seed: int) -> DataFrame:
-    """Set 30 percent aside for testing, then undersample the rest. The test side keeps the true class shares."""
-    split = sampling.random_split(rows, ROW_KEY, seed)
+def split_then_balance(rows: DataFrame, seed: int, by_user: bool = False) -> DataFrame:
+    """Set 30 percent aside for testing, then undersample the rest. The test side keeps the true class shares.
+
+    A split by row lets a model score well by recognising users, whose rows all share a label.
+    ``by_user`` tests it on users that it has not seen.
+    """
+    split = sampling.random_split(rows, ["user_id"] if by_user else ROW_KEY, seed)
     kept = sampling.undersampling(split.where(F.col(SPLIT) == TRAIN), LABEL, ROW_KEY, seed)
     return split.withColumn(SPLIT, F.when((F.col(SPLIT) == TEST) | kept, F.col(SPLIT)).otherwise(UNUSED))
 
@@ -56,5 +60,5 @@ def run_churn_sample(spark: SparkSession, impressions_path: str, folder: str, se
     """
     rows = drawable_rows(read_table(spark, impressions_path))
     kept = sampling.undersampling(rows, LABEL, ROW_KEY, seed)
-    write_table(rows.where(kept).drop(COPY), folder, "balanced")
+    write_table(rows.where(kept).drop("user_id", COPY), folder, "balanced")
     return rows.select("impression_id", LABEL, kept.alias("kept"))

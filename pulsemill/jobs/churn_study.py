@@ -79,11 +79,8 @@ class ChurnStudy:
         empty = local_table(self._spark, [], _EXPLAINED_SCHEMAS[name])
         if not self.models:
             return empty
-        model = self.models[name]
-        test = with_probability(self._rows.where(F.col(SPLIT) == TEST), model, "probability")
-        test = test.select(*ROW_KEY, "probability", FEATURES)
         explain = self._explain_trees if name == TREE else self._explain_logistic
-        return explain(model, test).select(empty.columns)
+        return explain(self.models[name], self._rows.where(F.col(SPLIT) == TEST)).select(empty.columns)
 
     def report(self) -> DataFrame:
         """Save the models and write the study's tables; return the written ``scores``."""
@@ -124,8 +121,10 @@ class ChurnStudy:
     def _explain_logistic(self, model: PipelineModel, test: DataFrame) -> DataFrame:
         """Explain by source column: swapping a column for the background's swaps its term of the log-odds."""
         intercept, terms = model.stages[-1].intercept, logistic_terms(model)
-        drawn = sample_rows(test, ROW_KEY, self._seed, BACKGROUND_ROWS).select("draw", terms)
-        background = np.array([row_terms for _, row_terms in sorted(drawn.collect())] or [[0.0] * len(FEED_FEATURES)])
+        drawn = with_probability(sample_rows(test, ROW_KEY, self._seed, BACKGROUND_ROWS), model, "probability")
+        in_order = [row_terms for _, row_terms in sorted(drawn.select("draw", terms).collect())]
+        # Without test rows nothing is explained, and any background will do.
+        background = np.array(in_order or [[0.0] * len(FEED_FEATURES)])
 
         def probability(row_terms: np.ndarray) -> np.ndarray:
             return (1 + np.tanh((intercept + row_terms.sum(axis=1)) / 2)) / 2
@@ -141,7 +140,8 @@ class ChurnStudy:
 
 
 def _riskiest_by_feature(model: PipelineModel, test: DataFrame, explanation: Explanation) -> DataFrame:
-    riskiest = top_scored(test, "probability", "impression_id", RISKIEST_ROWS).withColumnRenamed("rank", "risk_rank")
+    scored = with_probability(test, model, "probability").select("impression_id", "probability", FEATURES)
+    riskiest = top_scored(scored, "probability", "impression_id", RISKIEST_ROWS).withColumnRenamed("rank", "risk_rank")
     values = riskiest.select("*", F.posexplode(explanation.values).alias("slot", "shapley_value"))
     feature = F.get(literal_array(feature_blocks(model), "string"), "slot")
     return values.withColumns({"feature": feature, "base_value": F.lit(explanation.base_value)})
@@ -162,8 +162,11 @@ def run_boosted_study(
 
 
 def run_model_comparison(
-    spark: SparkSession, impressions_path: str, report_folder: str, seed: int = DEFAULT_SEED
+    spark: SparkSession, impressions_path: str, report_folder: str, seed: int = DEFAULT_SEED, by_user: bool = False
 ) -> DataFrame:
-    """Compare boosted trees with logistic regression on untouched test rows, and explain both."""
-    rows = split_then_balance(drawable_rows(read_table(spark, impressions_path)), seed)
+    """Compare boosted trees with logistic regression on untouched test rows, and explain both.
+
+    With ``by_user`` the test rows are those of users who are absent from training.
+    """
+    rows = split_then_balance(drawable_rows(read_table(spark, impressions_path)), seed, by_user)
     return ChurnStudy(rows, [TREE, LOGISTIC], report_folder, seed).report()

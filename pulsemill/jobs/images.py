@@ -29,28 +29,26 @@ from pulsemill.sources.versions import Versions
 logger = logging.getLogger(__name__)
 
 PIXEL_VALUES = IMAGE_SIDE * IMAGE_SIDE * 3
-HIDDEN_UNITS = 64
-BATCH_SIZE = 32
+HIDDEN_UNITS = 32
+BATCH_SIZE = 128
 ADAM_RATE = 0.001
 
 # Averaging pays off only when each task takes many steps per epoch.
-_IMAGES_PER_TASK = (2_000, 20_000)
+_IMAGES_PER_TASK = (1_000, 20_000)
 
 
-def fit_classes(labelled: DataFrame) -> tuple[CategoryIndexerModel, list[str]]:
-    """Number the class folders in code-point order; return the numbering and the class list, which is logged."""
+def fit_classes(labelled: DataFrame) -> CategoryIndexerModel:
+    """Number the class folders in code-point order, and log the class list."""
     indexer = CategoryIndexer(inputCols=["class_name"], byFrequency=False).fit(labelled)
-    vocabulary = indexer.vocabulary(labelled.sparkSession).select("value_index", "value")
-    classes = [name for _, name in sorted(vocabulary.collect())]
-    logger.info("image classes: %s", classes)
-    return indexer, classes
+    names = indexer.get("inline").get("class_name", "too many to list")
+    logger.info("%d image classes: %s", indexer.size("class_name"), names)
+    return indexer
 
 
 def index_images(image_files: DataFrame) -> DataFrame:
     """List the labelled files with their split, class, class number, readability and stored size."""
     labelled = labelled_files(image_files)
-    indexer, _ = fit_classes(labelled)
-    return indexer.transform(decode_files(labelled, side=None)).select(
+    return fit_classes(labelled).transform(decode_files(labelled, side=None)).select(
         "file_path",
         SPLIT,
         "class_name",
@@ -109,7 +107,7 @@ def run_image_training(
         logger.info("%s already holds a model; training is skipped", model_folder)
         model = _load(spark, model_folder)
     else:
-        model = _train(images, fit_classes(labelled)[1], epochs, seed)
+        model = _train(images, fit_classes(labelled), epochs, seed)
         unreadable = decoded.where(F.isnull("pixels")).select("file_path", SPLIT, "class_name")
         run_together(
             spark,
@@ -123,9 +121,10 @@ def run_image_training(
     return model.transform(images).withColumn("answer", answer).select("file_path", SPLIT, "class_name", "answer.*")
 
 
-def _train(images: DataFrame, classes: list[str], epochs: int, seed: int) -> NetworkModel:
+def _train(images: DataFrame, indexer: CategoryIndexerModel, epochs: int, seed: int) -> NetworkModel:
+    numbered = indexer.vocabulary(images.sparkSession).select("value_index", "value").collect()
     # A network needs an output, so that of an empty folder gets one that stands for no class.
-    classes = classes or [""]
+    classes = [name for _, name in sorted(numbered)] or [""]
     return NetworkClassifier(
         layers=[PIXEL_VALUES, HIDDEN_UNITS, len(classes)],
         classNames=classes,

@@ -14,7 +14,7 @@ from pulsemill.operators.similarity.matching import Cut
 from pulsemill.operators.similarity.search import semantic_search
 from pulsemill.runtime.session import run_together, spread
 from pulsemill.runtime.workspace import materialize
-from pulsemill.sources.tables import read_table, stream_table
+from pulsemill.sources.tables import is_table, read_table, stream_table
 from pulsemill.sources.versions import Versions, read_current
 from pulsemill.streaming.catalog import CatalogRefresher
 
@@ -32,6 +32,8 @@ def run_catalog_ingest(
     A catalogue that does not exist yet is created, from the table ``initial_catalog`` if one is given.
     Returns the new version, whose ``action`` says what became of each document.
     """
+    if is_table(catalog_folder):
+        raise ValueError("the catalogue is a folder of versions; pass a plain table as initial_catalog")
     versions = Versions(spark, catalog_folder)
     stored = read_current(spark, catalog_folder if versions.newest() >= 0 else initial_catalog, CATALOG_SCHEMA)
     documents = build_documents(parse_pages(read_table(spark, pages_path), rules), rules)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.util import DefaultParamsReader
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemill.functions.vectors import vocabulary_position
-from pulsemill.ml.stages import Stage, param
+from pulsemill.ml.stages import Stage, StageWriter, param
 from pulsemill.operators.joins import join_lookup
 from pulsemill.operators.ordering import number_rows
 from pulsemill.operators.profiling import value_counts
@@ -83,37 +83,27 @@ class CategoryIndexerModel(_IndexerParams, Model):
         return short.unionByName(self.long_vocabularies) if self.get("longSizes") else short
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        policy = self.choice("handleInvalid", "keep", "skip", "error")
-        indexes = {}
+        policy, inputs, outputs = self.choice("handleInvalid", "keep", "skip", "error"), df.columns, []
         for name in self.get("inputCols"):
+            size, output = self.size(name), name + INDEX_SUFFIX
             if name in self.get("inline"):
-                position = vocabulary_position(name, self.get("inline")[name])
-                indexes[name] = F.pmod(position - 1, F.lit(self.size(name) + 1))
+                index = F.pmod(vocabulary_position(name, self.get("inline")[name]) - 1, F.lit(size + 1))
             else:
-                df = self._join_vocabulary(df, name)
-                indexes[name] = F.coalesce(name + INDEX_SUFFIX, F.lit(self.size(name)))
+                df, index = self._join_vocabulary(df, name, output), F.coalesce(output, F.lit(size))
             if policy == "skip":
-                df = df.where(indexes[name] < self.size(name))
+                df = df.where(index < size)
             if policy == "error":
-                indexes[name] = self._fail_on_unknown(name, indexes[name])
+                complaint = F.format_string("unknown value of %s: %s", F.lit(name), F.col(name).cast("string"))
+                index = F.when(index < size, index).otherwise(F.raise_error(complaint))
+            outputs.append(index.alias(output, metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}}))
+        return df.select(*inputs, *outputs)
 
-        outputs = {name + INDEX_SUFFIX: name for name in indexes}
-        described = [
-            indexes[name].alias(output, metadata={"ml_attr": {"type": "nominal", "num_vals": self.size(name) + 1}})
-            for output, name in outputs.items()
-        ]
-        return df.drop(*outputs).select("*", *described)
-
-    def _join_vocabulary(self, df: DataFrame, name: str) -> DataFrame:
+    def _join_vocabulary(self, df: DataFrame, name: str, output: str) -> DataFrame:
         known = self.long_vocabularies.where(F.col("column_name") == name)
-        lookup = known.select(F.col("value").alias("_text"), F.col("value_index").alias(name + INDEX_SUFFIX))
+        lookup = known.select(F.col("value").alias("_text"), F.col("value_index").alias(output))
         return join_lookup(df.withColumn("_text", F.col(name).cast("string")), lookup, ["_text"]).drop("_text")
 
-    def _fail_on_unknown(self, name: str, index: Column) -> Column:
-        complaint = F.format_string("unknown value of %s: %s", F.lit(name), F.col(name).cast("string"))
-        return F.when(index < self.size(name), index).otherwise(F.raise_error(complaint))
-
-    def write(self) -> DefaultParamsWriter:
+    def write(self) -> StageWriter:
         return _IndexerWriter(self)
 
     @classmethod
@@ -121,7 +111,7 @@ class CategoryIndexerModel(_IndexerParams, Model):
         return _IndexerReader(cls)
 
 
-class _IndexerWriter(DefaultParamsWriter):
+class _IndexerWriter(StageWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
         if self.instance.get("longSizes"):

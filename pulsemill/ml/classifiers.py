@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,39 +11,46 @@ from pyspark.sql import functions as F
 from pulsemill.functions.columns import literal_array
 from pulsemill.functions.vectors import array_sum, vector_element
 from pulsemill.kinds import FeatureSpec
-from pulsemill.ml.features import FEATURES, LINEAR, MAX_NOMINAL_VALUES, TREE, feature_blocks, feature_pipeline, feature_slots
+from pulsemill.ml.features import (
+    FEATURES,
+    LINEAR,
+    MAX_NOMINAL_VALUES,
+    TREE,
+    feature_blocks,
+    feature_pipeline,
+    feature_slots,
+)
 from pulsemill.ml.stages import stage_of
 from pulsemill.runtime.batches import local_table
+from pulsemill.runtime.workspace import materialize
 
 WEIGHTS_SCHEMA = "slot int, feature string, weight double"
 
 _CHANCES = "class_probabilities"
-_ONLY_CHANCES = {"featuresCol": FEATURES, "predictionCol": ""}
 
 
 def fit_boosted_trees(
-    train: DataFrame, spec: FeatureSpec, label: str, seed: int, trees: int = 20, depth: int = 5, rate: float = 0.2
+    train: DataFrame, spec: FeatureSpec, label: str, seed: int, trees: int = 10, depth: int = 5, rate: float = 0.3
 ) -> PipelineModel:
     """Fit gradient-boosted trees on mean-filled numbers and category indexes."""
     booster = GBTClassifier(
-        **_ONLY_CHANCES,
-        labelCol=label,
-        maxIter=trees,
-        maxDepth=depth,
-        stepSize=rate,
-        maxBins=MAX_NOMINAL_VALUES,
-        minInstancesPerNode=20,
-        seed=seed,
+        maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=MAX_NOMINAL_VALUES, minInstancesPerNode=20, seed=seed
     )
-    return feature_pipeline(spec, TREE, booster.setProbabilityCol(_CHANCES).setRawPredictionCol("")).fit(train)
+    return _fit_encoded(train, feature_pipeline(spec, TREE), booster.setLabelCol(label))
 
 
-def fit_logistic(train: DataFrame, spec: FeatureSpec, label: str, max_iterations: int = 500) -> PipelineModel:
+def fit_logistic(train: DataFrame, spec: FeatureSpec, label: str, max_iterations: int = 100) -> PipelineModel:
     """Fit a logistic regression without a penalty on scaled numbers and one-hot categories."""
-    regression = LogisticRegression(
-        **_ONLY_CHANCES, labelCol=label, maxIter=max_iterations, family="binomial", probabilityCol=_CHANCES, rawPredictionCol=""
-    )
-    return feature_pipeline(spec, LINEAR, regression).fit(train)
+    regression = LogisticRegression(labelCol=label, maxIter=max_iterations, tol=1e-4, family="binomial")
+    return _fit_encoded(train, feature_pipeline(spec, LINEAR), regression)
+
+
+def _fit_encoded(train: DataFrame, pipeline: Pipeline, classifier: GBTClassifier | LogisticRegression) -> PipelineModel:
+    """Store the encoded rows first, so that the tasks of the classifier's many passes do not carry their plan."""
+    encoding = pipeline.fit(train)
+    examples = materialize(encoding.transform(train).select(FEATURES, classifier.getLabelCol()))
+    classifier.setFeaturesCol(FEATURES).setProbabilityCol(_CHANCES).setRawPredictionCol("").setPredictionCol("")
+    return PipelineModel([*encoding.stages, classifier.fit(examples)])
 
 
 def with_probability(df: DataFrame, model: PipelineModel, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ family, which also suits networks, scales numbers and gives a category one 0/1 s
 from __future__ import annotations
 
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pulsemill.functions.columns import expand_once
+from pulsemill.functions.columns import expand_once, literal_array
 from pulsemill.functions.vectors import one_hot
 from pulsemill.kinds import FeatureSpec, Kind, columns_of
 from pulsemill.ml.categories import INDEX_SUFFIX, CategoryIndexer, CategoryIndexerModel
@@ -36,7 +37,9 @@ MAX_DENSE_WIDTH = 1024
 _FILLED_SUFFIX = "_filled"
 
 
-def feature_pipeline(spec: FeatureSpec, family: str, estimator: Estimator | None = None, form: str = "vector") -> Pipeline:
+def feature_pipeline(
+    spec: FeatureSpec, family: str, estimator: Estimator | None = None, form: str = "vector"
+) -> Pipeline:
     """Return the stages that add ``features`` to a table, followed by ``estimator`` if there is one."""
     if family not in (TREE, LINEAR):
         raise ValueError(f"unknown feature family {family!r}")
@@ -55,7 +58,11 @@ def feature_pipeline(spec: FeatureSpec, family: str, estimator: Estimator | None
 
 
 class FeatureAssembler(Stage, Transformer):
-    """Replaces complete numbers and category indexes with one ``features`` column, by generated code."""
+    """Replaces complete numbers and category indexes with one ``features`` column.
+
+    It loops over arrays instead of spelling out each column. Spelled out, thirty columns make a
+    generated method that is too long for the JVM to compile, and some fifty times slower.
+    """
 
     numberCols = param("numberCols", "numeric columns without missing values")
     indexCols = param("indexCols", "outputs of a CategoryIndexerModel")
@@ -64,54 +71,60 @@ class FeatureAssembler(Stage, Transformer):
     defaults = {"oneHot": True, "form": "vector"}
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        sizes = {name: df.schema[name].metadata["ml_attr"]["num_vals"] - 1 for name in self.get("indexCols")}
-        build = {"vector": self._vector, "array": self._dense, "sparse": self._sparse}
-        features = build[self.choice("form", *build)](sizes).alias(FEATURES, metadata=self._metadata(sizes))
+        number_cols, index_cols = self.get("numberCols"), self.get("indexCols")
+        sizes = [df.schema[name].metadata["ml_attr"]["num_vals"] - 1 for name in index_cols]
+        numbers, indexes = F.array(*number_cols).cast("array<double>"), F.array(*index_cols).cast("array<int>")
+        nominal = []
+        if self.get("oneHot"):
+            layout = _Layout(numbers, len(number_cols), indexes, sizes)
+        else:
+            numbers = F.concat(numbers, F.transform(indexes, lambda index: index.cast("double")))
+            layout = _Layout(numbers, len(number_cols) + len(sizes), literal_array([], "int"), [])
+            slots = enumerate(sizes, start=len(number_cols))
+            nominal = [{"idx": slot, "num_vals": size + 1} for slot, size in slots if 0 < size < MAX_NOMINAL_VALUES]
+
+        build = {"vector": layout.vector, "array": layout.dense, "sparse": layout.sparse}
+        features = build[self.choice("form", *build)]()
+        assembled = df.withColumn("_assembled", features).drop(FEATURES, *number_cols, *index_cols)
+        metadata = {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": layout.width}}
         # Without this barrier, a filter on a prediction is rewritten through every encoded column, and
         # planning time doubles with each of them.
-        return df.drop(FEATURES).select("*", expand_once(F.struct(features))).drop(*self.get("numberCols"), *sizes)
-
-    def _starts(self, sizes: dict[str, int]) -> list[int]:
-        """Return the first slot of each category and, last, the width."""
-        widths = sizes.values() if self.get("oneHot") else [1] * len(sizes)
-        return list(accumulate(widths, initial=len(self.get("numberCols"))))
-
-    def _dense(self, sizes: dict[str, int]) -> Column:
-        if not self.get("oneHot"):
-            return F.array(*self.get("numberCols"), *sizes).cast("array<double>")
-        return F.concat(F.array(*self.get("numberCols")), *[one_hot(name, size) for name, size in sizes.items()])
-
-    def _sparse(self, sizes: dict[str, int]) -> Column:
-        *starts, width = self._starts(sizes)
-        entries = [(F.lit(slot), F.col(name)) for slot, name in enumerate(self.get("numberCols"))]
-        for start, (name, size) in zip(starts, sizes.items(), strict=True):
-            index = F.col(name)
-            entries.append((index + start, (index < size).cast("int")) if self.get("oneHot") else (F.lit(start), index))
-        slots = F.array(*[F.when(value != 0, slot).otherwise(-1) for slot, value in entries])
-        values = F.array(*[value for _, value in entries]).cast("array<double>")
+        barrier = expand_once(F.struct(F.col("_assembled").alias(FEATURES, metadata=metadata)))
+        return assembled.select("*", barrier).drop("_assembled")
+
+
+class _Layout(NamedTuple):
+    """An array of ``n_numbers`` numbers, followed by a one-hot block of some size for each of an array of indexes."""
+
+    numbers: Column
+    n_numbers: int
+    indexes: Column
+    sizes: list[int]
+
+    @property
+    def width(self) -> int:
+        return self.n_numbers + sum(self.sizes)
+
+    def dense(self) -> Column:
+        return F.concat(self.numbers, F.flatten(F.zip_with(self.indexes, literal_array(self.sizes, "int"), one_hot)))
+
+    def sparse(self) -> Column:
+        starts = accumulate(self.sizes, initial=self.n_numbers)
+        blocks = literal_array(zip(starts, self.sizes, strict=False), "array<int>")
+        hot = F.array_compact(F.zip_with(self.indexes, blocks, lambda at, block: F.when(at < block[1], block[0] + at)))
+        non_zero = F.array_compact(F.transform(self.numbers, lambda number, slot: F.when(number != 0, slot)))
+        values = F.concat(F.array_remove(self.numbers, 0.0), F.array_repeat(F.lit(1.0), F.size(hot)))
         return F.struct(
-            F.lit(width).alias("width"),
-            F.array_remove(slots, -1).alias("slots"),
-            F.array_remove(values, 0.0).alias("slot_values"),
+            F.lit(self.width).alias("width"), F.concat(non_zero, hot).alias("slots"), values.alias("slot_values")
         )
 
-    def _vector(self, sizes: dict[str, int]) -> Column:
-        if self._starts(sizes)[-1] <= MAX_DENSE_WIDTH:
-            return array_to_vector(self._dense(sizes))
+    def vector(self) -> Column:
+        if self.width <= MAX_DENSE_WIDTH:
+            return array_to_vector(self.dense())
         # No expression makes a sparse ML vector, but the JSON reader takes its stored form.
-        stored = self._sparse(sizes).cast("struct<size:int,indices:array<int>,values:array<double>>")
+        stored = self.sparse().cast("struct<size:int,indices:array<int>,values:array<double>>")
         return F.from_json(F.to_json(F.array(stored.withField("type", F.lit(0)))), ArrayType(VectorUDT()))[0]
 
-    def _metadata(self, sizes: dict[str, int]) -> dict:
-        """Tell Spark ML the width, and which slots its trees should treat as categories."""
-        *starts, width = self._starts(sizes)
-        nominal = [
-            {"idx": slot, "num_vals": size + 1}
-            for slot, size in zip(starts, sizes.values(), strict=True)
-            if not self.get("oneHot") and 0 < size < MAX_NOMINAL_VALUES
-        ]
-        return {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": width}}
-
 
 def feature_blocks(model: PipelineModel) -> dict[str, range]:
     """Return the slots that each source column takes in a fitted ``feature_pipeline``'s vector."""

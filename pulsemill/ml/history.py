@@ -48,6 +48,11 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(path)
 
 
+def learning_curves(history: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Return ``(run_id, step, *metrics)`` from a history table."""
+    return history.groupBy("run_id", "step").pivot("metric", list(metrics)).agg(F.max("value"))
+
+
 def compare_runs(history: DataFrame, metric: str, params: Sequence[str]) -> DataFrame:
     """Sum up one metric per run, as ``(run_id, *params, n_steps, first, last, lowest)``."""
     return (

@@ -40,7 +40,7 @@ class SquaredError:
 
     def __init__(self, df: DataFrame, width: int):
         self.width = width
-        self._rows = df.select(F.concat(as_array(df, FEATURES), F.array(F.lit(1.0), TARGET)))
+        self._rows = df.select(F.concat(as_array(df, FEATURES), F.array(F.lit(1.0), TARGET)).alias("z"))
         self._products = sum_partitions(self._rows, _outer_products) if width <= MAX_MATRIX_WIDTH else None
         probes = np.zeros((width + 2, 2))
         probes[-2:] = np.eye(2)
@@ -65,7 +65,7 @@ class SquaredError:
             return self._products.reshape(self.width + 2, self.width + 2) @ factor
 
         def products(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            for rows in (to_matrix(batch[0]) for batch in batches):
+            for rows in (to_matrix(batch["z"]) for batch in batches):
                 yield rows.T @ (rows @ factor)
 
         total = sum_partitions(self._rows, products)
@@ -73,7 +73,7 @@ class SquaredError:
 
 
 def _outer_products(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for rows in (to_matrix(batch[0]) for batch in batches):
+    for rows in (to_matrix(batch["z"]) for batch in batches):
         yield rows.T @ rows
 
 
@@ -81,9 +81,9 @@ class LinearModel(Stage, Model):
     """Adds the intercept plus the weighted sum of ``features``."""
 
     weights = param("weights", "one weight per feature, then the intercept")
-    training = param("training", "the parameters that the weights were fitted with")
+    fittedWith = param("fittedWith", "the parameters that the weights were fitted with")
     predictionCol = param("predictionCol", "name of the output")
-    defaults = {"training": {}, "predictionCol": "prediction"}
+    defaults = {"fittedWith": {}, "predictionCol": "prediction"}
 
     def _transform(self, df: DataFrame) -> DataFrame:
         *slopes, intercept = self.get("weights")
@@ -126,7 +126,7 @@ def fit_linear(
             run.metrics[step] = train.metrics(mse)
             if validation and validation.n_rows:
                 run.metrics[step] |= validation.metrics(validation.at(weights)[0], "valid_")
-    return LinearModel(weights=weights.tolist(), training=run.params), run
+    return LinearModel(weights=weights.tolist(), fittedWith=run.params), run
 
 
 def strongest_feature(design: DataFrame, names: Sequence[str]) -> tuple[int, float] | None:

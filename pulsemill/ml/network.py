@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pulsemill.functions.columns import literal_array
 from pulsemill.functions.numbers import fill_missing
 from pulsemill.functions.vectors import argmax, as_array, softmax, vocabulary_position
+from pulsemill.ml import network_training as training
 from pulsemill.ml.features import FEATURES
 from pulsemill.ml.history import TrainingRun
-from pulsemill.ml.network_training import LABEL, cached_blocks, counted_measure, descend, measure_blocks, train_epochs
 from pulsemill.ml.optimizers import check_schedule
 from pulsemill.ml.perceptron import Network, softmax_rows
 from pulsemill.ml.shapley import sampled_shapley
@@ -39,10 +39,13 @@ class _NetworkParams(Stage):
         """Return the output that stands for a label, -1 if none does."""
         return vocabulary_position(label, self.get("classNames")) - 1
 
-    def examples(self, df: DataFrame, label: str, precision: str = "double") -> DataFrame:
-        """Return ``(features, label)`` for the rows whose label is one of the classes."""
-        known = df.where(F.col(label).cast("string").isin(self.get("classNames")))
-        return known.select(self.inputs(df).cast(f"array<{precision}>").alias(FEATURES), self.class_index(label).alias(LABEL))
+    def examples(self, df: DataFrame, label: str, precision: str = "double", held_out: str | None = None) -> DataFrame:
+        """Return the examples table of the rows whose label is one of the classes."""
+        return df.where(F.col(label).cast("string").isin(self.get("classNames"))).select(
+            self.inputs(df).cast(f"array<{precision}>").alias(FEATURES),
+            self.class_index(label).alias(training.LABEL),
+            (F.col(held_out).eqNullSafe(True) if held_out else F.lit(False)).alias(training.HELD_OUT),
+        )
 
 
 class NetworkClassifier(_NetworkParams, Estimator):
@@ -67,7 +70,7 @@ class NetworkClassifier(_NetworkParams, Estimator):
     validationIndicatorCol = param("validationIndicatorCol", "boolean column; rows where it is true are not learned")
     defaults = {
         "inputCols": [],
-        "labelCol": LABEL,
+        "labelCol": training.LABEL,
         "solver": "descent",
         "maxIter": 50,
         "stepSize": 0.01,
@@ -79,19 +82,23 @@ class NetworkClassifier(_NetworkParams, Estimator):
     }
 
     def _fit(self, df: DataFrame) -> NetworkModel:
-        solver, precision = self.choice("solver", "descent", "counted", "adam"), self.choice("precision", "double", "float")
+        solver = self.choice("solver", "descent", "counted", "adam")
+        precision = self.choice("precision", "double", "float")
         check_schedule(self.get("maxIter"), self.get("stepSize"))
         start = self._start(by_fan_in=solver == "adam")
-        held_out = F.col(self.get("validationIndicatorCol")) if self.get("validationIndicatorCol") else F.lit(False)
-        train, validation = (self.examples(df.where(side), self.get("labelCol"), precision) for side in (~held_out, held_out))
+        examples = self.examples(df, self.get("labelCol"), precision, self.get("validationIndicatorCol"))
 
         described = ["layers", "solver", "maxIter", "stepSize", "seed", *(["batchSize"] if solver == "adam" else [])]
         run = TrainingRun({"model": "network", **{name: self.get(name) for name in described}})
-        if solver == "adam":
-            network = self._train_epochs(train, validation, start, run)
+        if solver == "counted" and (counted := training.counted_measure(examples, start.layers[-1])):
+            network = self._descend(counted, start, run)
         else:
-            network = self._descend(train, start, run, try_counts=solver == "counted")
-        model = self._copyValues(NetworkModel(weights=network.weights.tolist(), training=run.params))
+            with training.cached_blocks(examples) as blocks:
+                if solver == "adam":
+                    network = self._train_epochs(blocks, start, run)
+                else:
+                    network = self._descend(partial(training.measure_blocks, blocks), start, run)
+        model = self._copyValues(NetworkModel(weights=network.weights.tolist(), fittedWith=run.params))
         model.run = run
         return model
 
@@ -102,23 +109,19 @@ class NetworkClassifier(_NetworkParams, Estimator):
             raise ValueError(f"{layers[-1]} outputs cannot stand for {len(self.get('classNames'))} classes")
         return start
 
-    def _descend(self, train: DataFrame, start: Network, run: TrainingRun, try_counts: bool) -> Network:
-        network = start
-        counted = counted_measure(train, start.layers[-1]) if try_counts else None
-        with cached_blocks(train) as blocks:
-            trace = descend(counted or partial(measure_blocks, blocks), start, self.get("maxIter"), self.get("stepSize"))
-            for step, (network, fit) in enumerate(trace):
-                run.metrics[step] = {"loss": fit.loss, "accuracy": fit.accuracy}
-        return network
-
-    def _train_epochs(self, train: DataFrame, validation: DataFrame, start: Network, run: TrainingRun) -> Network:
-        network, schedule = start, [self.get(name) for name in ("maxIter", "stepSize", "batchSize", "seed")]
-        with cached_blocks(train) as blocks, cached_blocks(validation) as held_out:
-            for epoch, (network, fit) in enumerate(train_epochs(blocks, start, *schedule), start=1):
-                run.metrics[epoch] = {"loss": fit.loss, "accuracy": fit.accuracy}
-                if self.get("validationIndicatorCol") and (valid := measure_blocks(held_out, network, with_gradient=False)):
-                    run.metrics[epoch] |= {"valid_loss": valid.loss, "valid_accuracy": valid.accuracy}
-        return network
+    def _descend(self, measure: training.Measure, start: Network, run: TrainingRun) -> Network:
+        last, schedule = start, map(self.get, ("maxIter", "stepSize"))
+        for step, (network, fit) in enumerate(training.descend(measure, start, *schedule)):
+            last, run.metrics[step] = network, {"loss": fit.loss, "accuracy": fit.accuracy}
+        return last
+
+    def _train_epochs(self, blocks: DataFrame, start: Network, run: TrainingRun) -> Network:
+        last, schedule = start, map(self.get, ("maxIter", "stepSize", "batchSize", "seed"))
+        for epoch, (network, fit, held_out) in enumerate(training.train_epochs(blocks, start, *schedule), start=1):
+            last, run.metrics[epoch] = network, {"loss": fit.loss, "accuracy": fit.accuracy}
+            if held_out:
+                run.metrics[epoch] |= {"valid_loss": held_out.loss, "valid_accuracy": held_out.accuracy}
+        return last
 
 
 class NetworkModel(_NetworkParams, Model):
@@ -126,8 +129,8 @@ class NetworkModel(_NetworkParams, Model):
 
     weights = param("weights", "layer by layer and unit by unit: a unit's input weights, then its bias")
     thresholds = param("thresholds", "if given, the class with the largest probability over its threshold wins")
-    training = param("training", "the parameters that the weights were fitted with")
-    defaults = {"inputCols": [], "thresholds": None, "training": {}}
+    fittedWith = param("fittedWith", "the parameters that the weights were fitted with")
+    defaults = {"inputCols": [], "thresholds": None, "fittedWith": {}}
 
     # The learning curve of a model that was just fitted; it is not saved.
     run: TrainingRun | None = None

@@ -3,19 +3,22 @@
 Training is synchronous: in each pass the weights travel to the tasks and sums travel back. No task
 keeps state between passes, so a lost executor costs only the recomputation of its cached blocks.
 
-An *examples* table has ``features``, an array of floats or doubles, and ``label``, a class index.
+An *examples* table has ``features``, an array of floats or doubles, ``label``, a class index, and
+``is_held_out``, which marks the rows that are only measured.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pulsemill.ml.features import FEATURES
 from pulsemill.ml.optimizers import Adam, check_schedule
@@ -24,6 +27,7 @@ from pulsemill.operators.ranking import count_by
 from pulsemill.runtime.batches import row_chunks, sum_partitions, to_matrix
 
 LABEL = "label"
+HELD_OUT = "is_held_out"
 
 # A cached block holds at most this many rows, so that a layer's signals stay in the processor's cache.
 BLOCK_ROWS = 2048
@@ -53,35 +57,23 @@ Measure = Callable[[Network], Fit | None]
 
 def network_gradient(examples: DataFrame, network: Network) -> Fit | None:
     """Return the mean cross-entropy, the accuracy and the gradient over a table, from one scan."""
-
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return _block_totals(network, _cut_blocks(batches), with_gradient=True)
-
-    return Fit.from_totals(sum_partitions(examples.select(FEATURES, LABEL), totals))
+    return Fit.from_totals(sum_partitions(examples, lambda batches: _side_totals(network, _cut_blocks(batches), False)))
 
 
 @contextmanager
 def cached_blocks(examples: DataFrame) -> Iterator[DataFrame]:
     """Cache examples as dense blocks, which a pass hands to NumPy without touching single values."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for inputs, labels in _cut_blocks(batches):
-            yield pa.record_batch({"dtype": [inputs.dtype.str], "inputs": [inputs.tobytes()], "labels": [labels.tobytes()]})
-
-    blocks = examples.select(FEATURES, LABEL).mapInArrow(pack, "dtype string, inputs binary, labels binary")
+    blocks = examples.mapInArrow(_pack_blocks, f"dtype string, inputs binary, labels binary, {HELD_OUT} boolean")
     try:
-        yield blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        yield blocks.persist()
     finally:
         blocks.unpersist()
 
 
-def measure_blocks(blocks: DataFrame, network: Network, with_gradient: bool = True) -> Fit | None:
-    """Measure a network in one pass over ``cached_blocks``."""
-
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return _block_totals(network, _unpack_blocks(batches), with_gradient)
-
-    return Fit.from_totals(sum_partitions(blocks, totals))
+def measure_blocks(blocks: DataFrame, network: Network, held_out: bool = False) -> Fit | None:
+    """Measure a network in one pass over ``cached_blocks``; the held-out rows give no gradient."""
+    totals = sum_partitions(blocks, lambda batches: _side_totals(network, _unpack_blocks(batches), held_out))
+    return Fit.from_totals(totals)
 
 
 def counted_measure(examples: DataFrame, n_classes: int) -> Measure | None:
@@ -90,7 +82,7 @@ def counted_measure(examples: DataFrame, n_classes: int) -> Measure | None:
     The loss and its gradient depend on the rows only through these counts. There is no such table,
     and ``None`` is returned, beyond ``MAX_COUNTED_EXAMPLES`` distinct examples or without any.
     """
-    counted = count_by(examples, [FEATURES, LABEL]).limit(MAX_COUNTED_EXAMPLES + 1).toArrow()
+    counted = count_by(examples, [FEATURES, LABEL], ~F.col(HELD_OUT)).limit(MAX_COUNTED_EXAMPLES + 1).toArrow()
     if not 0 < counted.num_rows <= MAX_COUNTED_EXAMPLES:
         return None
     inputs, column = np.unique(_input_matrix(counted[FEATURES]), axis=0, return_inverse=True)
@@ -116,66 +108,84 @@ def descend(measure: Measure, start: Network, steps: int, rate: float) -> Iterat
 
 def train_epochs(
     blocks: DataFrame, start: Network, epochs: int, rate: float, batch_size: int, seed: int
-) -> Iterator[tuple[Network, Fit]]:
-    """Yield the network after each epoch of mini-batch Adam, with the mean fit of that epoch's batches.
+) -> Iterator[tuple[Network, Fit, Fit | None]]:
+    """Yield after each epoch of mini-batch Adam the network, its batches' mean fit, and its held-out fit.
 
     Each partition takes its steps on its own rows, and the partitions' weights and Adam states are
     then averaged by rows (McMahan et al., 2017). An epoch is thus one Spark job however many steps
-    it holds. The rows should be dealt to the partitions at random.
+    it holds, and that job also measures the held-out rows for the epoch before. The rows should be
+    dealt to the partitions at random.
     """
     check_schedule(epochs, rate)
     if batch_size < 1:
         raise ValueError(f"the batch size must be positive, got {batch_size}")
-    network, adam = start, Adam()
+    network, adam, fit = start, Adam(np.zeros_like(start.weights), np.zeros_like(start.weights)), None
     for epoch in range(epochs):
-        totals = sum_partitions(blocks, _local_epoch(network, adam, rate, batch_size, [seed, epoch]))
-        if totals is None:
+        totals = sum_partitions(blocks, partial(_run_epoch, network, adam, rate, batch_size, [seed, epoch]))
+        if totals is None or not totals[0]:
             return
-        weights, mean, square = (totals[4:] / totals[0]).reshape(3, -1)
-        network, adam = Network(network.layers, weights), Adam(mean, square, float(totals[3] / totals[0]))
-        yield network, Fit.from_totals(totals[:3])
-
-
-def _local_epoch(
-    start: Network, state: Adam, rate: float, batch_size: int, seed: list[int]
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]:
-    """Return a partition's part of an epoch, which yields its fit totals and its row-weighted state."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        network, adam = Network(start.layers, start.weights.copy()), Adam(state.mean, state.square, state.steps)
-        random, seen = np.random.default_rng(seed), np.zeros(3)
-        for inputs, labels in _unpack_blocks(batches):
-            for rows in row_chunks(random.permutation(len(labels)), batch_size):
-                totals = network.totals(inputs[rows], class_counts(labels[rows], network.layers[-1], inputs.dtype))
-                np.subtract(network.weights, rate * adam.direction(totals[3:] / batch_size), out=network.weights)
-                seen += totals[:3]
-        if seen[0]:
-            yield np.concatenate([seen, seen[0] * np.concatenate([[adam.steps], network.weights, adam.mean, adam.square])])
-
-    return run
-
-
-Block = tuple[np.ndarray, np.ndarray]
+        seen, held_out, steps, state = np.split(totals, [3, 6, 7])
+        if fit:
+            yield network, fit, Fit.from_totals(held_out)
+        weights, mean, square = (state / seen[0]).reshape(3, -1)
+        network, adam = Network(network.layers, weights), Adam(mean, square, float(steps[0] / seen[0]))
+        fit = Fit.from_totals(seen)
+    if fit:
+        yield network, fit, measure_blocks(blocks, network, held_out=True)
+
+
+def _run_epoch(
+    start: Network, state: Adam, rate: float, batch_size: int, seed: list[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[np.ndarray]:
+    """Yield a partition's train and held-out totals, then its step count and state, weighted by its rows."""
+    weights, random = start.weights.astype(np.float32), np.random.default_rng(seed)
+    adam = Adam(state.mean.astype(np.float32), state.square.astype(np.float32), state.steps)
+    seen, held_out = np.zeros(3), np.zeros(3)
+    for block in _unpack_blocks(batches):
+        if block.is_held_out:
+            held_out += block.totals(start)
+            continue
+        for rows in row_chunks(random.permutation(len(block.labels)), batch_size):
+            totals = _Block(block.inputs[rows], block.labels[rows], False).totals(Network(start.layers, weights))
+            weights -= rate * adam.direction(totals[3:].astype(np.float32) / batch_size)
+            seen += totals[:3]
+    yield np.concatenate([seen, held_out, seen[0] * np.concatenate([[adam.steps], weights, adam.mean, adam.square])])
+
+
+class _Block(NamedTuple):
+    inputs: np.ndarray
+    labels: np.ndarray
+    is_held_out: bool
+
+    def totals(self, network: Network) -> np.ndarray:
+        counts = class_counts(self.labels, network.layers[-1], self.inputs.dtype)
+        return network.totals(self.inputs, counts, with_gradient=not self.is_held_out)
 
 
 def _input_matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return to_matrix(features, np.float32 if pa.types.is_float32(features.type.value_type) else np.float64)
 
 
-def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, BLOCK_ROWS):
-            block = batch.slice(start, BLOCK_ROWS)
-            yield _input_matrix(block[FEATURES]), block[LABEL].to_numpy().astype(np.int32)
+def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+    for batch, is_held_out in ((batch, side) for batch in batches for side in (False, True)):
+        rows = batch.filter(pc.equal(batch[HELD_OUT], is_held_out))
+        for block in (rows.slice(start, BLOCK_ROWS) for start in range(0, rows.num_rows, BLOCK_ROWS)):
+            yield _Block(_input_matrix(block[FEATURES]), block[LABEL].to_numpy().astype(np.int32), is_held_out)
+
+
+def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for inputs, labels, is_held_out in _cut_blocks(batches):
+        packed = {"dtype": inputs.dtype.str, "inputs": inputs.tobytes(), "labels": labels.tobytes()}
+        yield pa.RecordBatch.from_pylist([packed | {HELD_OUT: is_held_out}])
 
 
-def _unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+def _unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
     for batch in batches:
-        for dtype, inputs, packed_labels in zip(*batch.columns, strict=True):
+        for dtype, packed_inputs, packed_labels, is_held_out in zip(*batch.columns, strict=True):
             labels = np.frombuffer(packed_labels.as_buffer(), np.int32)
-            yield np.frombuffer(inputs.as_buffer(), dtype.as_py()).reshape(len(labels), -1), labels
+            inputs = np.frombuffer(packed_inputs.as_buffer(), dtype.as_py()).reshape(len(labels), -1)
+            yield _Block(inputs, labels, is_held_out.as_py())
 
 
-def _block_totals(network: Network, blocks: Iterator[Block], with_gradient: bool) -> Iterator[np.ndarray]:
-    for inputs, labels in blocks:
-        yield network.totals(inputs, class_counts(labels, network.layers[-1], inputs.dtype), with_gradient)
+def _side_totals(network: Network, blocks: Iterator[_Block], held_out: bool) -> Iterator[np.ndarray]:
+    return (block.totals(network) for block in blocks if block.is_held_out == held_out)

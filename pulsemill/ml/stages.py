@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import Any, ClassVar, TypeVar
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import SparkSession
 
 from pulsemill.runtime import files
+from pulsemill.runtime.batches import local_table
+from pulsemill.runtime.session import run_together
 
 StageType = TypeVar("StageType")
 
@@ -19,6 +22,14 @@ def param(name: str, doc: str) -> Param:
     return Param(Params._dummy(), name, doc)
 
 
+class StageWriter(DefaultParamsWriter):
+    """Writes parameters in Spark ML's format, without starting a Python worker per core as its own writer does."""
+
+    def saveImpl(self, path: str) -> None:
+        metadata = self._get_metadata_to_save(self.instance, self.sparkSession)
+        local_table(self.sparkSession, [(metadata,)], "value string").write.text(f"{path}/metadata")
+
+
 class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     """A stage that is configured by keyword and keeps its whole state in parameters."""
 
@@ -39,6 +50,9 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
             raise ValueError(f"{name} must be one of {allowed}, got {self.get(name)!r}")
         return self.get(name)
 
+    def write(self) -> StageWriter:
+        return StageWriter(self)
+
 
 def stage_of(model: PipelineModel, stage_type: type[StageType]) -> StageType:
     """Return a fitted pipeline's first stage of a type."""
@@ -49,12 +63,18 @@ def stage_of(model: PipelineModel, stage_type: type[StageType]) -> StageType:
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    """Save a fitted pipeline to a new folder, which appears only once it is complete."""
-    files.publish(spark, path, model.write().session(spark).save)
+    """Save a fitted pipeline's stages side by side to a new folder, which appears only once it is complete."""
+
+    def write(folder: str) -> None:
+        run_together(spark, {at: partial(stage.save, f"{folder}/stage-{at}") for at, stage in enumerate(model.stages)})
+
+    files.publish(spark, path, write)
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     """Load what ``save_model`` saved; it scores exactly as before."""
-    if not files.exists(spark, path):
+    count = sum(name.startswith("stage-") for name in files.list_names(spark, path))
+    if not count:
         raise FileNotFoundError(f"there is no model at {path}")
-    return PipelineModel.read().session(spark).load(path)
+    loads = {at: partial(DefaultParamsReader.loadParamsInstance, f"{path}/stage-{at}", spark) for at in range(count)}
+    return PipelineModel(list(run_together(spark, loads).values()))

@@ -89,7 +89,8 @@ def tree_shapley(features: ColumnOrName, leaves: Sequence[Leaf]) -> Explanation:
             values[list(leaf.turns)] += leaf.value * (present - absent) * of_others
         return values.T
 
-    return Explanation(float(sum(leaf.value * _shares(leaf).prod() for leaf in leaves)), map_vectors(features, explain_batch))
+    base_value = sum(leaf.value * _shares(leaf).prod() for leaf in leaves)
+    return Explanation(float(base_value), map_vectors(features, explain_batch))
 
 
 def _shares(leaf: Leaf) -> np.ndarray:

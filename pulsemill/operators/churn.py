@@ -47,4 +47,5 @@ def class_balance(df: DataFrame, weight: str | None = None) -> DataFrame:
     """
     rows = F.col(weight) if weight else F.lit(1)
     churn, retained = (F.coalesce(F.sum(F.when(F.col(LABEL) == value, rows)), F.lit(0)) for value in (1.0, 0.0))
-    return df.agg(churn.alias("churn_rows"), retained.alias("retained_rows"), F.try_divide(retained, churn).alias("ratio"))
+    ratio = F.try_divide(retained, churn)
+    return df.agg(churn.alias("churn_rows"), retained.alias("retained_rows"), ratio.alias("ratio"))

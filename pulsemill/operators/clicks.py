@@ -60,7 +60,8 @@ def click_metrics(log: DataFrame, max_position: int = MAX_POSITION) -> DataFrame
     """
     position, searches = F.col("link_pos"), F.count("*")
     click_through = [
-        rounded_ratio(F.count_if(position.between(1, at)), searches).alias(f"ctr_{at}") for at in range(1, max_position + 1)
+        rounded_ratio(F.count_if(position.between(1, at)), searches).alias(f"ctr_{at}")
+        for at in range(1, max_position + 1)
     ]
     mean_position = rounded_ratio(F.sum(position), F.count_if(position != 0))
     return log.agg(searches.alias("searches_count"), *click_through, mean_position.alias("ahc"))

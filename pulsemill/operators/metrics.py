@@ -48,11 +48,10 @@ def binary_metrics(
     formed. Rows collapse to counts per score, wins are counted inside ranges of scores, and then
     the same count is repeated between the ranges.
     """
-    rows = df.select(*by, nan_to_null(score).alias("score"), is_positive.alias("is_positive"))
-    per_score = (
-        rows.where(F.isnotnull("score"))
-        .groupBy(*by, "score")
-        .agg(F.count_if("is_positive").alias("positives"), F.count_if(~F.col("is_positive")).alias("negatives"))
+    # A row without a score counts as neither class, but still keeps its group in the result.
+    label = F.when(F.isnotnull(nan_to_null(score)), is_positive)
+    per_score = df.groupBy(*by, nan_to_null(score).alias("score")).agg(
+        F.count_if(label).alias("positives"), F.count_if(~label).alias("negatives")
     )
     predicted = (F.col("score") > threshold).cast("int")
     tallies = with_ranges(per_score, [*by, "score"]).withColumns(

@@ -137,7 +137,8 @@ def _extract(rules: dict[str, SectionRule], kind: str, section: str, url: str, h
         return {"cards": [_read_card(page, card, rule, url) for card in page.find_all(rule.card, page.root)]}
     if kind == DETAIL:
         # A card of any section may point here, and it is the card's rule that says which link to follow.
-        links = [(name, _resolve(url, page.find(each.external_link))) for name, each in rules.items() if each.external_link]
+        exits = {each.section: each.external_link for each in rules.values() if each.external_link}
+        links = [(name, _resolve(url, page.find(selector))) for name, selector in exits.items()]
         return {"description": _text(page, rule and page.find(*rule.description)), "external_links": links}
     return {"description": _text(page, page.find(_BODY))} if kind == EXTERNAL else {}
 

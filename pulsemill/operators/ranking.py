@@ -17,7 +17,9 @@ MAP_SIDE_RANK = 1000
 BROADCAST_KEYS = 100_000
 
 
-def count_by(df: DataFrame, keys: Sequence[ColumnOrName], where: Column | None = None, name: str = "n_rows") -> DataFrame:
+def count_by(
+    df: DataFrame, keys: Sequence[ColumnOrName], where: Column | None = None, name: str = "n_rows"
+) -> DataFrame:
     """Count the rows per key that meet ``where``; null is a key like any other."""
     counted = df if where is None else df.where(where)
     return counted.groupBy(*keys).agg(F.count("*").alias(name))

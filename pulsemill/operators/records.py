@@ -53,7 +53,9 @@ def apply_changes(
     return merged.where(~F.coalesce("_deleted", F.lit(False))).select(*table.columns)
 
 
-def _fold_changes(table: DataFrame, changes: DataFrame, key: str, order: Sequence[ColumnOrName], *more: Column) -> DataFrame:
+def _fold_changes(
+    table: DataFrame, changes: DataFrame, key: str, order: Sequence[ColumnOrName], *more: Column
+) -> DataFrame:
     sent = [
         F.max_by(name, F.when(F.isnotnull(name), F.struct(*order))).alias(name) for name in table.columns if name != key
     ]

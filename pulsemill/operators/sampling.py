@@ -90,7 +90,7 @@ def exact_split(
     draw = uniform_draw(keys, seed, "split")
     ticket = F.struct(draw.alias("_draw"), *keys)
     drawn = df.withColumns({"_stratum": F.struct(*strata), "_bucket": _bucket_of(df, draw), "_ticket": ticket})
-    cuts = _last_train_tickets(drawn.select("_stratum", "_bucket", "_ticket"), Fraction(str(train_share)))
+    cuts = _last_train_tickets(drawn, Fraction(train_share).limit_denominator())
     if strata:
         drawn = join_lookup(drawn, materialize(cuts), ["_stratum"])
     else:
@@ -120,15 +120,17 @@ def undersample(df: DataFrame, label: str, keys: Sequence[str], seed: int, balan
     return df.where(undersampling(df, label, keys, seed, balanced))
 
 
-def _last_train_tickets(tickets: DataFrame, share: Fraction) -> DataFrame:
+def _last_train_tickets(drawn: DataFrame, share: Fraction) -> DataFrame:
     """Return each stratum's largest train ticket as ``_cut``; a stratum with no train row is absent."""
+    tickets = drawn.select("_stratum", "_bucket", "_ticket")
     sizes = count_by(tickets, ["_stratum", "_bucket"])
     total = F.sum("n_rows").over(Window.partitionBy("_stratum")).cast("decimal(19,0)")
     quota = F.call_function("div", total * share.numerator, F.lit(share.denominator))
     before = F.coalesce(F.sum("n_rows").over(earlier_rows(["_stratum"], ["_bucket"])), F.lit(0))
     wanted = sizes.withColumn("wanted", quota - before).where(F.col("wanted").between(1, F.col("n_rows")))
     candidates = join_lookup(tickets, materialize(wanted), ["_stratum", "_bucket"], "inner")
-    ranked = candidates.withColumn("place", F.row_number().over(Window.partitionBy("_stratum", "_bucket").orderBy("_ticket")))
+    place = F.row_number().over(Window.partitionBy("_stratum", "_bucket").orderBy("_ticket"))
+    ranked = candidates.withColumn("place", place)
     return ranked.where(F.col("place") == F.col("wanted")).select("_stratum", F.col("_ticket").alias("_cut"))
 
 

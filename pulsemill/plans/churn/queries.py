@@ -27,9 +27,9 @@ def _impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, _log_path(data_dir))
 
 
-def _compared_models(spark: SparkSession, data_dir: str, *names: str) -> ChurnStudy:
+def _compared_models(spark: SparkSession, data_dir: str, *names: str, by_user: bool = False) -> ChurnStudy:
     """Fit some of the models of ``churn_model_comparison``; seeded draws make them the same ones."""
-    rows = churn_data.split_then_balance(churn_data.drawable_rows(_impressions(spark, data_dir)), DEFAULT_SEED)
+    rows = churn_data.split_then_balance(churn_data.drawable_rows(_impressions(spark, data_dir)), DEFAULT_SEED, by_user)
     return ChurnStudy(rows, names, new_work_folder(spark, "churn_models"))
 
 
@@ -45,7 +45,7 @@ def stream_churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each user's label on their impressions and keep the declared features."""
-    return churn_data.training_table(_impressions(spark, data_dir))
+    return churn_data.training_table(_impressions(spark, data_dir)).drop("user_id")
 
 
 def churn_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +86,12 @@ def churn_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_study.run_model_comparison(spark, _log_path(data_dir), new_work_folder(spark, "model_comparison"))
 
 
+def churn_unseen_user_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure both models on users who were absent from training, which a split by row flatters."""
+    study = _compared_models(spark, data_dir, TREE, LOGISTIC, by_user=True)
+    return study.compare(study.scores())
+
+
 def churn_tree_shapley(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the log-odds of the trees' 40 riskiest test rows by exact Shapley values."""
     return _compared_models(spark, data_dir, TREE).explain(TREE)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemill.jobs.search_log import run_click_log, run_click_metrics_stream, run_log_merge
-from pulsemill.operators import clicks
-from pulsemill.operators.records import lookup_records
-from pulsemill.operators.search_calls import GET, POST, PUT, call_outcomes, validate_calls
+from pulsemill.operators import clicks, records, search_calls
+from pulsemill.operators.search_calls import CALL_ORDER, DELETE, GET, POST, PUT
 from pulsemill.runtime.workspace import new_work_folder
 from pulsemill.sources.tables import load_table, table_path
 
@@ -21,6 +20,10 @@ def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "search_log_calls")
 
 
+def _valid_calls(spark: SparkSession, data_dir: str, verb: str) -> DataFrame:
+    return _calls(spark, data_dir).where((F.col("verb") == verb) & F.isnull(search_calls.refusal_reason()))
+
+
 def search_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one log record per search, with the hits it showed and its first click."""
     searches, events = table_path(data_dir, "search_requests"), table_path(data_dir, "search_events")
@@ -29,13 +32,13 @@ def search_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_call_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every add and change, and say why one is refused."""
-    checked = validate_calls(_calls(spark, data_dir).where(F.col("verb").isin(POST, PUT)))
+    checked = search_calls.validate_calls(_calls(spark, data_dir).where(F.col("verb").isin(POST, PUT)))
     return checked.select("call_id", "verb", F.isnull("reason").alias("is_valid"), "reason")
 
 
 def search_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every call whether it was applied, and if not, why."""
-    outcomes = call_outcomes(_log(spark, data_dir), validate_calls(_calls(spark, data_dir)))
+    outcomes = search_calls.call_outcomes(_log(spark, data_dir), search_calls.validate_calls(_calls(spark, data_dir)))
     return outcomes.select("call_id", "verb", "record_id", "outcome")
 
 
@@ -47,7 +50,22 @@ def search_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_log_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the stored records that some call asked for."""
-    return lookup_records(_log(spark, data_dir), "record_id", _calls(spark, data_dir).where(F.col("verb") == GET))
+    return records.lookup_records(_log(spark, data_dir), "record_id", _valid_calls(spark, data_dir, GET))
+
+
+def search_log_adds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the valid adds alone, which gives every search as it was first recorded."""
+    return records.append_records(_log(spark, data_dir), _valid_calls(spark, data_dir, POST), "record_id", CALL_ORDER)
+
+
+def search_log_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the valid changes alone to the stored records, as when clicks are backfilled."""
+    return records.patch_records(_log(spark, data_dir), _valid_calls(spark, data_dir, PUT), "record_id", CALL_ORDER)
+
+
+def search_log_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge every stored record that was ever asked to be deleted."""
+    return records.delete_records(_log(spark, data_dir), _valid_calls(spark, data_dir, DELETE), "record_id")
 
 
 def click_position_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ WITH cells AS (
     FROM impressions
 ), with_means AS (
     SELECT *, coalesce(x, avg(x) OVER (PARTITION BY slot), 0) AS filled
-    FROM (SELECT *, nullif(cell, 'NaN'::DOUBLE) AS x FROM cells)
+    FROM (SELECT *, if(isnan(cell), NULL, cell) AS x FROM cells)
 )
 SELECT impression_id, slot, column_name, filled,
        coalesce(filled / nullif(stddev_samp(filled) OVER (PARTITION BY slot), 0), 0) AS scaled

@@ -9,6 +9,7 @@ from pulsemill.declarations import FEED_FEATURES, LIKED
 from pulsemill.jobs import feed_report
 from pulsemill.kinds import Kind, columns_of
 from pulsemill.operators import activity, contingency, metrics, ordering, quantiles, ranking, selection
+from pulsemill.runtime.batches import local_table
 from pulsemill.runtime.workspace import new_work_folder
 from pulsemill.sources.tables import load_table, table_path
 
@@ -51,6 +52,12 @@ def top_liked_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_report.top_liked(_impressions(spark, data_dir))
 
 
+def top_liked_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold each type's five most-liked objects into one row, ready for a bar chart."""
+    series = {"ranks": "rank", "object_ids": "object_id", "likes": "likes"}
+    return activity.collect_series(top_liked_objects(spark, data_dir), ["object_type"], series).drop("ranks")
+
+
 def most_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 100 users who were shown the most objects."""
     return ranking.top_keys(_impressions(spark, data_dir), "user_id", feed_report.ACTIVE_USERS)
@@ -115,7 +122,9 @@ def all_user_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
 def like_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each of the ranker's two estimates puts liked impressions first."""
     rows = _impressions(spark, data_dir).withColumn("is_liked", feed_report.is_liked())
-    estimates = rows.unpivot("is_liked", ["ctr_gender", "ctr_high"], "score_column", "estimate")
+    names = ["ctr_gender", "ctr_high"]
+    both = local_table(spark, zip(names), "score_column string")
+    estimates = rows.unpivot("is_liked", names, "score_column", "estimate").unionByName(both, allowMissingColumns=True)
     return metrics.roc_auc(estimates, "estimate", F.col("is_liked"), by=["score_column"])
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsemill.jobs.images import classify_files, index_images, measure_model, run_image_training
+from pulsemill.ml.history import learning_curves, read_history
 from pulsemill.ml.network import NetworkModel, stored_network
 from pulsemill.operators.images import preprocess_images
 from pulsemill.runtime.workspace import new_work_folder
@@ -42,3 +43,11 @@ def image_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a new classifier on the train folders, and classify all labelled files with it."""
     return run_image_training(spark, table_path(data_dir, "image_files"), new_work_folder(spark, "image_classifier"))
+
+
+def image_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train that classifier, and read its train and test loss and accuracy per epoch from the history."""
+    folder = new_work_folder(spark, "image_classifier")
+    run_image_training(spark, table_path(data_dir, "image_files"), folder)
+    history = read_history(spark, table_path(folder, "history"))
+    return learning_curves(history, ["loss", "accuracy", "valid_loss", "valid_accuracy"]).drop("run_id")

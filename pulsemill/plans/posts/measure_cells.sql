@@ -1,5 +1,5 @@
 -- One row per post and measure, with the measure's place in the table and its kind; NaN is null.
-SELECT post_id, column_name, nullif(cell, 'NaN'::DOUBLE) + 0 AS x,
+SELECT post_id, column_name, if(isnan(cell), NULL, cell + 0) AS x,
        list_position([
            'page_likes', 'page_checkins', 'page_returns', 'category', 'comm_base', 'comm24', 'comm48', 'comm24_1',
            'diff2448', 'base_time', 'post_length', 'shares', 'hrs', 'sun_pub', 'mon_pub', 'tue_pub', 'wed_pub',

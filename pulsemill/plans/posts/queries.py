@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemill.declarations import DEFAULT_SEED, POST_MEASURES, POST_TARGET
+from pulsemill.functions.numbers import fill_missing
 from pulsemill.jobs.comment_study import ADAM_RATE, STEPS, TRAIN_SHARE, fit_design, run_comment_study, run_export_load
 from pulsemill.kinds import Kind, columns_of
 from pulsemill.ml.design import TARGET, DesignMatrixModel
@@ -16,12 +17,13 @@ from pulsemill.ml.features import FEATURES
 from pulsemill.ml.history import compare_runs, record_runs
 from pulsemill.ml.linear import ADAM, DESCENT, SquaredError, fit_line, fit_linear, strongest_feature
 from pulsemill.ml.stages import load_model, save_model
-from pulsemill.operators import cleaning, metrics, profiling, sampling
+from pulsemill.operators import cleaning, metrics, profiling, sampling, selection
 from pulsemill.runtime.batches import local_table
 from pulsemill.runtime.workspace import application_folder, new_work_folder
 from pulsemill.sources.tables import load_table, table_path
 
 _QUANTITIES = columns_of(POST_MEASURES, Kind.QUANTITATIVE)
+_CATEGORIES = columns_of(POST_MEASURES, Kind.CATEGORICAL)
 _DESCENT_RATE = 0.001
 
 
@@ -45,6 +47,13 @@ def comment_regression_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_comment_study(spark, table_path(data_dir, "post_stat_lines"), new_work_folder(spark, "comment_study"))
 
 
+def comment_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run that study and return its verdict: each model's loss, RMSE and R2 on the test lines."""
+    folder = new_work_folder(spark, "comment_study")
+    run_comment_study(spark, table_path(data_dir, "post_stat_lines"), folder)
+    return load_table(spark, folder, "comparison")
+
+
 def comment_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw exports, telling empty cells from malformed lines."""
     parsed = run_export_load(spark, table_path(data_dir, "post_stat_lines"), new_work_folder(spark, "export_load"))
@@ -58,7 +67,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values of the categorical measures."""
-    return profiling.value_counts(_posts(spark, data_dir), columns_of(POST_MEASURES, Kind.CATEGORICAL))
+    return profiling.value_counts(_posts(spark, data_dir), _CATEGORIES)
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +90,18 @@ def clip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clip_outliers(_posts(spark, data_dir).select("post_id", *_QUANTITIES), _QUANTITIES)
 
 
+def scaled_post_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the clipped measures to the unit range as named columns, leaving their gaps open."""
+    return cleaning.minmax_scale(clip_outliers(spark, data_dir), _QUANTITIES)
+
+
+def post_category_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread the categorical measures over one named 0/1 column per value; a missing one counts as 0."""
+    posts = _posts(spark, data_dir).select("post_id", *_CATEGORIES)
+    filled = selection.transform_columns(posts, _CATEGORIES, lambda category: fill_missing(category, 0.0))
+    return cleaning.one_hot_columns(filled, _CATEGORIES)
+
+
 def post_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill, clip, scale and one-hot encode the posts for linear regression."""
     _, rows = _design(spark, data_dir)

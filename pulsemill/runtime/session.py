@@ -10,12 +10,15 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 # Results do not depend on any of these; they only make the jobs cheaper to run.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -52,7 +55,7 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+def run_together(spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """Submit independent Spark actions at once, so that one's tail overlaps with another's work."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = {name: pool.submit(inheritable_thread_target(spark)(act)) for name, act in actions.items()}

@@ -55,7 +55,7 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Send ``(msg_key, msg_value)`` rows as UTF-8."""
-        records = messages.select(F.encode("msg_key", "UTF-8").alias("key"), F.encode("msg_value", "UTF-8").alias("value"))
+        records = messages.selectExpr("encode(msg_key, 'UTF-8') AS key", "encode(msg_value, 'UTF-8') AS value")
         records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
     def read(self, spark: SparkSession) -> DataFrame:

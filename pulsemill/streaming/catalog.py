@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsemill.operators.catalog import CATALOG_SCHEMA, ENTRY_SCHEMA, catalog_entries, with_embedding
 from pulsemill.operators.embedding import Encoder, word_encoder
+from pulsemill.operators.joins import join_lookup
 from pulsemill.operators.pages import PARSED_SCHEMA, SectionRule, build_documents, parse_pages
 from pulsemill.operators.records import lookup_records
 from pulsemill.runtime.workspace import materialize
@@ -46,17 +47,16 @@ class CatalogRefresher:
     def take_delivery(self, fetches: DataFrame, delivery: int) -> None:
         """Apply one delivery. Doing so again, as after a stop, changes nothing."""
         self._pages.put(parse_pages(fetches, self._rules), delivery)
-        # One value per crawl; as constants they let the scans below skip the files of other crawls.
-        starts = fetches.select(F.unix_micros("crawl_at")).distinct().collect()
-        changes = materialize(self._changed_entries([F.timestamp_micros(F.lit(at)) for (at,) in starts], delivery))
+        changes = materialize(self._changed_entries(fetches, delivery))
         self._entries.put(changes.drop("n_crawls"), delivery)
         self._written.put(self._changed_documents(changes, delivery), delivery)
 
-    def _changed_entries(self, crawls: list[Column], delivery: int) -> DataFrame:
-        """Return these crawls' new, changed and withdrawn entries; ``n_crawls`` is 1, 0 and -1 for them."""
-        pages = self._pages.read(delivery, lambda rows: rows.where(F.col("crawl_at").isin(crawls)))
+    def _changed_entries(self, fetches: DataFrame, delivery: int) -> DataFrame:
+        """Return the new, changed and withdrawn entries of these fetches' crawls; ``n_crawls`` is 1, 0 and -1."""
+        of_crawls = _crawl_filter(fetches) if delivery else lambda rows, _: rows
+        pages = self._pages.read(delivery, lambda rows: of_crawls(rows, "crawl_at"))
         rebuilt = catalog_entries(build_documents(pages, self._rules), self._rules, per_crawl=True)
-        known = self._entries.read(delivery - 1, lambda rows: rows.where(F.col("written_at").isin(crawls)))
+        known = self._entries.read(delivery - 1, lambda rows: of_crawls(rows, "written_at"))
         text = F.struct("title", "uri", "content")
         before = known.select("doc_key", "written_at", text.alias("before"))
         changed = rebuilt.join(before, ["doc_key", "written_at"], "full").where(~text.eqNullSafe(F.col("before")))
@@ -85,3 +85,14 @@ class CatalogRefresher:
             )
         )
         return with_embedding(winners.select("doc_key", "entry.*", "n_crawls"), self._encoder)
+
+
+def _crawl_filter(fetches: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+    """Return a function that keeps the rows whose given time column names a crawl of these fetches."""
+    crawls = materialize(fetches.select("crawl_at").distinct())
+    bounds = crawls.agg(F.unix_micros(F.min("crawl_at")), F.unix_micros(F.max("crawl_at"))).first()
+    first, last = (F.timestamp_micros(F.lit(micros)) for micros in bounds)
+    # The constant bounds let a scan skip the files of older crawls.
+    return lambda rows, time: join_lookup(
+        rows.where(F.col(time).between(first, last)), crawls.toDF(time), [time], "left_semi"
+    )

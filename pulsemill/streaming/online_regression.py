@@ -104,7 +104,8 @@ class OnlineRegression:
         rule, start = self._rule, self._start
         if delivery:
             arrived = materialize(arrived)
-            is_affected = F.unix_micros("batch_at") >= arrived.agg(F.min(F.unix_micros("batch_at"))).first()[0]
+            earliest = arrived.agg(F.unix_micros(F.min("batch_at"))).first()[0]
+            is_affected = F.col("batch_at") >= F.timestamp_micros(F.lit(earliest))
             settled = self._batches.read(delivery - 1, lambda rows: _last_second(rows.where(~is_affected))).first()
             start = np.array(settled.weights) if settled else start
             affected = self._batches.read(delivery - 1, lambda rows: rows.where(is_affected))

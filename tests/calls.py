@@ -1,0 +1,27 @@
+"""A made-up search log and random calls to it, many of them invalid on purpose."""
+
+import random
+
+from tests.support import at
+
+HIT = {"title": "", "uri": "HTTP://a.test"}
+LOG = [{"record_id": key, "query_text": "stored", "results": [HIT], "link_pos": 1} for key in ("hot", "a", "idle")]
+
+
+def random_calls(count):
+    """Return calls with many equal times and some repeats; half of them go to one record."""
+    draw = random.Random(count)
+    results = [None, [], [HIT], [HIT, HIT]] * 3 + [[None], [HIT, HIT | {"title": None}], [HIT | {"uri": "a.test"}]]
+    calls = [
+        {
+            "call_id": call_id,
+            "called_at": at(draw.randrange(20)),
+            "verb": draw.choice(["POST"] * 4 + ["PUT"] * 6 + ["DELETE", "GET", "post"]),
+            "record_id": draw.choice(["hot"] * 12 + list("aAbcdefghijk")),
+            "query_text": draw.choice([None, "", f"q{call_id}", f"q{call_id}"]),
+            "results": draw.choice(results),
+            "link_pos": draw.choice([None, None, -1, 0, 1, 2, 5, 6]),
+        }
+        for call_id in range(count)
+    ]
+    return calls + calls[::10]

@@ -1,0 +1,49 @@
+"""Making image files for tests, and decoding them by other means than the library's."""
+
+import struct
+import zlib
+
+import numpy as np
+
+
+def smooth_picture(height, width):
+    y, x = np.mgrid[:height, :width]
+    return np.dstack([128 + 120 * np.sin(x / 5), 255 * y / height, 255 * ((x // 8 + y // 8) % 2)]).astype(np.uint8)
+
+
+def png_file(width, height, depth, colour, filtered_lines, extra_chunks=()):
+    header = struct.pack(">IIBBBBB", width, height, depth, colour, 0, 0, 0)
+    chunks = [(b"IHDR", header), *extra_chunks, (b"IDAT", zlib.compress(filtered_lines)), (b"IEND", b"")]
+    return b"\x89PNG\r\n\x1a\n" + b"".join(
+        struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body)) for kind, body in chunks
+    )
+
+
+def encode_png(picture):
+    height, width, channels = picture.shape
+    return png_file(width, height, 8, 2 if channels == 3 else 0, b"".join(b"\0" + row.tobytes() for row in picture))
+
+
+def encode_with_jvm(spark, picture, file_format, progressive):
+    java, imageio = spark._jvm.java, spark._jvm.javax.imageio
+    image = imageio.ImageIO.read(java.io.ByteArrayInputStream(encode_png(picture)))
+    writer, target = imageio.ImageIO.getImageWritersByFormatName(file_format), java.io.ByteArrayOutputStream()
+    writer = spark._jvm.org.apache.commons.collections4.IteratorUtils.first(writer)
+    options, stream = writer.getDefaultWriteParam(), imageio.stream.MemoryCacheImageOutputStream(target)
+    options.setProgressiveMode(int(progressive))
+    writer.setOutput(stream)
+    writer.write(None, imageio.IIOImage(image, None, None), options)
+    stream.close()
+    return bytes(target.toByteArray())
+
+
+def decode_with_spark(spark, files, folder):
+    """Return the RGB pixels that Spark's image source finds in each named file that it can read."""
+    names = list(files)
+    for number, name in enumerate(names):
+        (folder / str(number)).write_bytes(files[name])
+    decoded = {}
+    for image in spark.read.format("image").load(str(folder), dropInvalid=True).select("image.*").collect():
+        stored = np.frombuffer(image.data, np.uint8).reshape(image.height, image.width, image.nChannels)
+        decoded[names[int(image.origin.rsplit("/", 1)[1])]] = stored[..., [2, 1, 0] if image.nChannels > 1 else [0] * 3]
+    return decoded

@@ -1,0 +1,291 @@
+"""Slow and plain single-machine versions of the jobs, which the Spark versions are compared with."""
+
+import hashlib
+import html
+import json
+import math
+import re
+from collections import defaultdict
+from itertools import combinations, pairwise
+from urllib.parse import urljoin
+
+import numpy as np
+
+from pulsemill.declarations import POST_MEASURES
+
+DECIMAL = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
+
+
+def design_matrix(posts):
+    """Return the features, their names and the target of a pandas table of post measures."""
+    columns, one_hots = {}, {}
+    for name, kind in POST_MEASURES.items():
+        x = posts[name].astype(float)
+        if kind == "binary":
+            columns[name] = x.fillna(0.5)
+        elif kind == "categorical":
+            one_hots |= {f"{name}={level:g}": x.fillna(0) == level for level in sorted(set(x.fillna(0) + 0.0))}
+        else:
+            x = x.fillna(x.median() if x.count() else 0)
+            q25, q75 = x.quantile([0.25, 0.75])
+            x = x.clip(q25 - 3 * (q75 - q25), q75 + 3 * (q75 - q25))
+            columns[name] = (x - x.min()) / (x.max() - x.min() or 1)
+    target = columns.pop("comments_next").to_numpy()
+    return np.column_stack(list((columns | one_hots).values())).astype(float), list(columns | one_hots), target
+
+
+def linear_steps(features, target, method, rate, steps=700):
+    """Return the weights, intercept last, after each full-batch step from zero."""
+    x = np.column_stack([features, np.ones(len(features))])
+    weights, mean, square, trace = np.zeros(x.shape[1]), 0, 0, []
+    for t in range(1, steps + 1):
+        move = gradient = x.T @ (x @ weights - target) / len(x)
+        if method == "adam":
+            mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+            move = mean / (1 - 0.9**t) / (np.sqrt(square / (1 - 0.999**t)) + 1e-10)
+        weights = weights - rate * move
+        trace.append(weights)
+    return np.array(trace)
+
+
+def logits(layers, weights, inputs):
+    signal, at = np.asarray(inputs), 0
+    for depth, (fan_in, size) in enumerate(pairwise(layers)):
+        units = np.reshape(weights[at : at + size * (fan_in + 1)], (size, fan_in + 1))
+        signal, at = (signal * (signal.real > 0) if depth else signal) @ units[:, :-1].T + units[:, -1], at + units.size
+    return signal
+
+
+def softmax(scores):
+    odds = np.exp(scores - scores.real.max(axis=-1, keepdims=True))
+    return odds / odds.sum(axis=-1, keepdims=True)
+
+
+def cross_entropy(layers, weights, inputs, labels):
+    return -np.log(softmax(logits(layers, weights, inputs))[np.arange(len(labels)), labels]).mean()
+
+
+def loss_gradient(layers, weights, inputs, labels):
+    """Differentiate by a complex step per weight, which is exact and needs no backward pass."""
+    nudged = np.asarray(weights) + 1e-30j * np.eye(len(weights))
+    return np.array([cross_entropy(layers, each, inputs, labels).imag * 1e30 for each in nudged])
+
+
+def shapley_values(worth, width):
+    """Apply the definition to a function of sets of features."""
+    return [
+        sum(
+            (worth({*others, feature}) - worth(set(others))) / (width * math.comb(width - 1, size))
+            for size in range(width)
+            for others in combinations(set(range(width)) - {feature}, size)
+        )
+        for feature in range(width)
+    ]
+
+
+def message_fields(text):
+    """Return a JSON object's fields with numbers as they are written, or ``None`` for any other text."""
+    try:
+        value = json.loads(text, parse_int=str, parse_float=str, parse_constant=int)
+    except (TypeError, ValueError):
+        return None
+    if not isinstance(value, dict):
+        return None
+    return {
+        name: json.dumps(field) if isinstance(field, (bool, list, dict)) else field for name, field in value.items()
+    }
+
+
+def number(text):
+    return float(text) if text is not None and DECIMAL.fullmatch(text) else None
+
+
+def message_example(fields):
+    def block(name, *known):
+        return [float(fields.get(name) not in known), *[float(fields.get(name) == value) for value in known]]
+
+    def scaled(name, low, high):
+        value = number(fields.get(name))
+        return 0.5 if value is None else (value - low) / (high - low)
+
+    features = [
+        *block("client_type", "WEB", "MOB", "API"),
+        *block("object_type", "Photo", "Post", "Video"),
+        *block("resource_type", "3", "6", "7", "8", "14"),
+        scaled("num_dislikes", 0, 2e6),
+        scaled("ctr_negative", 0, 17),
+        scaled("num_likes", -2e3, 8e6),
+        scaled("num_symbols", 0, 64e3),
+    ]
+    return features, scaled("num_photos", 0, 326)
+
+
+def online_weights(messages, base=0.0, penalty=0.0):
+    """Return ``(batch_at, slot, n_rows, weight)`` by stepping over each second's rows."""
+    batches = defaultdict(list)
+    for message in messages:
+        if (fields := message_fields(message["msg_value"])) is not None:
+            batches[message["arrived_at"].replace(microsecond=0)].append(message_example(fields))
+    weights, rows = np.full(18, base), []
+    for second, examples in sorted(batches.items()):
+        x, y = map(np.array, zip(*examples, strict=True))
+        for t in range(1, 51):
+            step = 0.1 / math.sqrt(t) * (x.T @ (x @ weights - y) / len(y) + penalty * (weights - base))
+            weights = weights - step
+            if t > 1 and np.linalg.norm(step) < 0.001 * max(1, np.linalg.norm(weights)):
+                break
+        rows += [(second, slot, len(y), weight) for slot, weight in enumerate(weights.tolist())]
+    return rows
+
+
+def replay_calls(log, calls):
+    """Apply calls one by one; return the final records and the outcome of each call."""
+    fields = ("query_text", "results", "link_pos")
+    state, outcomes = {record["record_id"]: dict(record) for record in log}, {}
+    for call in sorted({c["call_id"]: c for c in calls}.values(), key=lambda c: (c["called_at"], c["call_id"])):
+        verb, key = call["verb"], call["record_id"]
+        sent = {name: call[name] for name in fields if call[name] is not None}
+        good_items = all(
+            item and item["title"] is not None and re.fullmatch(r"(?i)https?://[^/?#\s]\S*", item["uri"] or "")
+            for item in call["results"] or []
+        )
+        complete = len(sent) == 3 and 0 <= call["link_pos"] <= 5
+        if not {"POST": good_items and complete, "PUT": good_items, "DELETE": True, "GET": True}.get(verb):
+            outcome = "invalid"
+        elif verb == "PUT" and not sent:
+            outcome = "empty"
+        elif verb == "POST":
+            outcome = "exists" if key in state else "created"
+            state.setdefault(key, {"record_id": key, **sent})
+        elif key not in state:
+            outcome = "not_found"
+        else:
+            outcome = {"PUT": "updated", "DELETE": "deleted", "GET": "found"}[verb]
+            if verb == "PUT":
+                state[key] |= sent
+            if verb == "DELETE":
+                del state[key]
+        outcomes[call["call_id"]] = outcome
+    return [tuple(record.values()) for record in state.values()], outcomes
+
+
+def nearest_documents(searches, documents, k=5, min_certainty=0.7):
+    """Return ``(search_id, rank, doc_key, certainty)`` for pairs of ids and vectors, comparing everything."""
+
+    def units(rows):
+        usable = [(key, np.array(v, float)) for key, v in rows if v is not None and None not in v and np.any(v)]
+        return [(key, v / np.linalg.norm(v)) for key, v in usable if not np.isnan(v).any()]
+
+    hits, candidates = [], units(documents)
+    for search_id, query in units(searches):
+        scored = sorted((-(1 + float((query * v).sum())) / 2, key) for key, v in candidates if len(v) == len(query))
+        hits += [(search_id, rank, key, -c) for rank, (c, key) in enumerate(scored[:k], 1) if -c >= min_certainty]
+    return hits
+
+
+class Node:
+    """An element of a tree that is built with regular expressions."""
+
+    def __init__(self, tag, attributes, parent):
+        self.tag, self.attributes, self.parent, self.children = tag, attributes, parent, []
+
+    @classmethod
+    def parse(cls, page):
+        root = current = cls("", {}, None)
+        visible = re.sub(r"(?is)<!--.*?-->|<(script|style)\b.*?</\1>|<!doctype[^>]*>", "", page or "")
+        for closing, tag, rest, text in re.findall(r"""<(/?)(\w+)((?:"[^"]*"|'[^']*'|[^>])*)>|([^<]+)""", visible):
+            tag = tag.lower()
+            if text:
+                current.children.append(html.unescape(text))
+            elif closing:
+                opened = current
+                while opened and opened.tag != tag:
+                    opened = opened.parent
+                current = opened.parent if opened else current
+            else:
+                pairs = re.findall(r"""(\w+)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", rest)
+                node = cls(tag, {name.lower(): html.unescape("".join(value)) for name, *value in pairs}, current)
+                current.children.append(node)
+                current = current if tag in ("br", "img", "meta") else node
+        return root
+
+    def descendants(self):
+        for child in self.children:
+            if isinstance(child, Node):
+                yield child
+                yield from child.descendants()
+
+    def with_class(self, name, whole=False):
+        classes = ((node, node.attributes.get("class", "")) for node in self.descendants())
+        return [node for node, value in classes if name in ([value] if whole else value.split())]
+
+    def first(self, name, whole=False):
+        return next(iter(self.with_class(name, whole)), Node("", {}, None))
+
+    def text(self):
+        edge = "\0" if re.fullmatch(r"br|p|div|ul|li|h[1-6]", self.tag) else ""
+        return edge + "".join(child if isinstance(child, str) else child.text() for child in self.children) + edge
+
+    def lines(self, separator=" "):
+        return separator.join(" ".join(line.split()) for line in self.text().split("\0") if line.split())
+
+    def link(self, url):
+        return urljoin(url, self.attributes["href"]) if "href" in self.attributes else None
+
+
+def cards(fetch):
+    """Return the ``(title, uri)`` of a listing fetch's cards."""
+    page, section = Node.parse(fetch["html"]), fetch["site_section"]
+    heads = [(item.first("offer-head").attributes, item.first("offer-link")) for item in page.with_class("offer-item")]
+    found = {
+        "partners": [(card.lines(), card.parent) for card in page.with_class("partner-title")],
+        "offers": [(f"{head.get('title', '')} - {head.get('subtitle', '')}", link) for head, link in heads],
+        "gifts": [(card.lines(" - "), card) for card in page.with_class("gift-card tile", whole=True)],
+        "coupons": [(card.lines(" - ") + " points", card) for card in page.with_class("coupon-card")],
+    }
+    return [(title, link.link(fetch["url"])) for title, link in found.get(section, [])]
+
+
+def description(fetch):
+    page = Node.parse(fetch["html"])
+    if fetch["page_kind"] == "external":
+        return next((node.lines() for node in page.descendants() if node.tag == "body"), None) or None
+    elements = {
+        "partners": page.first("partner-about"),
+        "offers": page.first("offer-about"),
+        "gifts": page.first("gift-about", whole=True),
+        "coupons": page.first("coupon-info").first("rich-text"),
+    }
+    return fetch["site_section"] in elements and elements[fetch["site_section"]].lines() or None
+
+
+def crawl_documents(fetches):
+    """Return ``(fetch_id, card_no, crawl_at, title, uri, content, source)``, the last of a title coming last."""
+    counting = {(f["crawl_at"], f["url"]): f for f in sorted(fetches, key=lambda f: f["fetch_id"])}
+    pages = {(*key, fetch["page_kind"]): fetch for key, fetch in counting.items()}
+    sections = ["partners", "offers", "gifts", "coupons"]
+    listings = [f for f in counting.values() if f["page_kind"] == "listing" and f["site_section"] in sections]
+    documents = []
+    for listing in sorted(listings, key=lambda f: (f["crawl_at"], sections.index(f["site_section"]), f["fetch_id"])):
+        crawl, section = listing["crawl_at"], listing["site_section"]
+        for card_no, (title, uri) in enumerate(cards(listing), start=1):
+            detail, content = pages.get((crawl, uri, "detail")), (title, "title")
+            site = detail and section == "partners" and Node.parse(detail["html"]).first("partner-site").link(uri)
+            if detail and description(detail):
+                content = (f"{title} " if section in ("offers", "gifts") else "") + description(detail), "description"
+            elif site:
+                external = pages.get((crawl, site, "external"))
+                content = external and description(external) or "", "external"
+            documents.append((listing["fetch_id"], card_no, crawl, title, uri, *content))
+    return documents
+
+
+def catalog(stored, fetches):
+    """Return ``(doc_key, title, uri, content, written_at, n_crawls)`` after writing every document in turn."""
+    documents = {d["doc_key"]: (d["title"], d["uri"], d["content"], d["written_at"]) for d in stored}
+    crawls = defaultdict(set)
+    for _, _, crawl, title, uri, content, _ in crawl_documents(fetches):
+        key = hashlib.md5(title.encode()).hexdigest()
+        documents[key] = (title, uri, content, crawl)
+        crawls[key].add(crawl)
+    return [(key, *document, len(crawls[key])) for key, document in documents.items()]

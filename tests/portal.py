@@ -1,0 +1,21 @@
+"""Made-up portal pages."""
+
+from tests.support import at
+
+SITE = "https://portal.test"
+
+
+def fetch(fetch_id, kind, path, html, section="partners", crawl=0):
+    url = path if "://" in path else f"{SITE}/{path}"
+    names = ("fetch_id", "crawl_at", "site_section", "page_kind", "url", "html")
+    return dict(zip(names, (fetch_id, at(3600 * crawl), section, kind, url, html), strict=True))
+
+
+def listing(fetch_id, *titles, crawl=0, path="list"):
+    cards = "".join(f'<a href="/{title}"><b class="partner-title">{title}</b></a>' for title in titles)
+    return fetch(fetch_id, "listing", path, cards, crawl=crawl)
+
+
+def detail(fetch_id, title, about="", site=None, crawl=0):
+    link = f'<a class="partner-site" href="{site}">site</a>' if site else ""
+    return fetch(fetch_id, "detail", title, f'<div class="partner-about">{about}</div>{link}', crawl=crawl)

@@ -1,0 +1,75 @@
+"""Building, reading and comparing tables in tests."""
+
+import math
+from datetime import UTC, datetime, timedelta
+
+import numpy as np
+import pyarrow.parquet as pq
+
+from pulsemill.runtime.batches import local_table
+
+NAN = math.nan
+START = datetime(2024, 3, 1, tzinfo=UTC)
+
+
+def at(seconds):
+    return START + timedelta(seconds=seconds)
+
+
+def table(spark, schema, rows):
+    return local_table(spark, rows, schema)
+
+
+def records(df):
+    """Return a DataFrame's rows as dictionaries, with timestamps that know their zone."""
+    return df.toArrow().to_pylist()
+
+
+def tuples(df):
+    return [tuple(record.values()) for record in records(df)]
+
+
+def evaluate(spark, value_type, values, expression):
+    """Apply an expression of the column ``x`` to each value."""
+    df = table(spark, f"n int, x {value_type}", enumerate(values))
+    return [result for _, result in sorted(tuples(df.select("n", expression.alias("result"))))]
+
+
+def stored_records(data_dir, name):
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def stored_frame(data_dir, name):
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pandas()
+
+
+def frame(df):
+    return df.toArrow().to_pandas()
+
+
+def pair_auc(scores, is_positive):
+    """The area under the ROC curve, by comparing every positive with every negative."""
+    scores, is_positive = np.asarray(scores, float), np.asarray(is_positive, bool)
+    return (np.sign(scores[is_positive, None] - scores[~is_positive]).mean() + 1) / 2
+
+
+def assert_same_rows(actual, expected, tolerance=1e-9):
+    """Compare rows in any order, doubles within a tolerance. ``actual`` may be a DataFrame."""
+    actual = sorted(actual if isinstance(actual, list) else tuples(actual), key=_sort_key)
+    expected = sorted(map(tuple, expected), key=_sort_key)
+    assert len(actual) == len(expected)
+    for got, wanted in zip(actual, expected, strict=True):
+        assert _is_close(got, wanted, tolerance), f"{got} != {wanted}"
+
+
+def _sort_key(row):
+    exact = [repr(value) for value in row if isinstance(value, (bool, int, str))]
+    return exact, [value for value in row if isinstance(value, (float, datetime)) and value == value], repr(row)
+
+
+def _is_close(got, wanted, tolerance):
+    if isinstance(got, float) and isinstance(wanted, (float, int)):
+        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance) or math.isnan(got) and math.isnan(wanted)
+    if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
+        return len(got) == len(wanted) and all(_is_close(*pair, tolerance) for pair in zip(got, wanted, strict=True))
+    return got == wanted
