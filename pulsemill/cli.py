@@ -9,8 +9,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsemill.jobs import churn_data, churn_study, comment_study, feed_report, feed_streams, images, portal, search_log
-from pulsemill.jobs.user_classifier import run_user_classifier
+from pulsemill.jobs import (
+    churn_data,
+    churn_study,
+    comment_model,
+    comment_study,
+    feature_encoding,
+    feed_report,
+    feed_streams,
+    images,
+    portal,
+    search_log,
+    stored_networks,
+    user_classifier,
+)
 from pulsemill.plans.registry import all_queries
 from pulsemill.runtime.session import build_session
 
@@ -21,6 +33,7 @@ _ARGUMENT_KINDS = {
     "str": {},
     "str | None": {},
     "int": {"type": int},
+    "int | None": {"type": int},
     "float": {"type": float},
     "bool": {"action": "store_true"},
     "Sequence[float] | None": {"type": float, "nargs": "+"},
@@ -40,10 +53,14 @@ JOBS: Sequence[Job] = (
     feed_report.run_feed_report,
     comment_study.run_export_load,
     comment_study.run_comment_study,
+    comment_model.run_comment_training,
+    comment_model.run_comment_forecast,
+    feature_encoding.run_feature_encoding,
     churn_data.run_churn_sample,
     churn_study.run_boosted_study,
     churn_study.run_model_comparison,
-    run_user_classifier,
+    stored_networks.run_network_training,
+    user_classifier.run_user_classifier,
     feed_streams.run_message_publish,
     feed_streams.run_message_decoding,
     feed_streams.run_message_features,
@@ -51,6 +68,7 @@ JOBS: Sequence[Job] = (
     feed_streams.run_churn_stream,
     portal.run_catalog_ingest,
     portal.run_catalog_refresh,
+    portal.run_vector_search,
     portal.run_text_search,
     search_log.run_click_log,
     search_log.run_log_merge,

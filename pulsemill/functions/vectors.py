@@ -28,11 +28,11 @@ def vocabulary_position(value: ColumnOrName, vocabulary: Sequence[str]) -> Colum
     return F.coalesce(position.cast("int"), F.lit(0))
 
 
-def one_hot(index: ColumnOrName, width: int | Column) -> Column:
+def one_hot(index: ColumnOrName, width: int) -> Column:
     """Return ``width`` doubles with 1 at ``index``; all are 0 if that is null or out of range."""
-    index, zero = as_column(index).cast("int"), F.lit(0.0)
-    hot = F.concat(F.array_repeat(zero, index), F.array(F.lit(1.0)), F.array_repeat(zero, width - 1 - index))
-    return F.when(index.between(0, width - 1), hot).otherwise(F.array_repeat(zero, width))
+    # The block is a window on a constant with a single 1 in its middle; at either end it sees only zeros.
+    padded = literal_array([0] * width + [1] + [0] * width, "double")
+    return F.slice(padded, width + 1 - F.least(F.greatest(index, F.lit(-1)), F.lit(width)), width)
 
 
 def one_hot_fixed(value: ColumnOrName, vocabulary: Sequence[str]) -> Column:
@@ -40,6 +40,16 @@ def one_hot_fixed(value: ColumnOrName, vocabulary: Sequence[str]) -> Column:
     return one_hot(vocabulary_position(value, vocabulary), len(vocabulary) + 1)
 
 
+def assemble(*blocks: Column) -> Column:
+    """Concatenate arrays whose elements take a lot of code to compute, such as the parts of a feature vector.
+
+    Whole-stage code generation would put all of that code in one method. The JVM does not compile a
+    method that long, which makes it ten times slower. A lambda, here over an empty array, has Spark
+    generate the projection on its own, in short methods.
+    """
+    return F.concat(*blocks, F.transform(F.array(), lambda nothing: nothing))
+
+
 def array_sum(numbers: ColumnOrName) -> Column:
     """Add up an array's elements."""
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

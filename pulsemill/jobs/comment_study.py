@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemill.declarations import DEFAULT_SEED, POST_MEASURES, POST_TARGET
+from pulsemill.declarations import DEFAULT_SEED, POST_MEASURES
+from pulsemill.jobs.comment_model import ADAM_RATE, STEPS, fit_design
 from pulsemill.kinds import Kind, columns_of
-from pulsemill.ml.design import TARGET, DesignMatrix, DesignMatrixModel
+from pulsemill.ml.design import TARGET
 from pulsemill.ml.features import FEATURES
 from pulsemill.ml.linear import ADAM, LinearModel, SquaredError, fit_line, fit_linear, strongest_feature
 from pulsemill.operators.metrics import regression_metrics
@@ -21,16 +22,9 @@ from pulsemill.runtime.workspace import materialize
 from pulsemill.sources.csv_exports import bad_lines, good_rows, parse_export_lines, read_export_lines, require_good
 from pulsemill.sources.tables import load_table, write_tables
 
-STEPS = 700
-ADAM_RATE = 0.01
 TRAIN_SHARE = 0.8
 
 
-def fit_design(posts: DataFrame) -> DesignMatrixModel:
-    """Fit the cleaning and encoding of the post measures."""
-    return DesignMatrix(spec=POST_MEASURES, targetCol=POST_TARGET).fit(posts)
-
-
 def run_export_load(spark: SparkSession, exports_path: str, folder: str, strict: bool = False) -> DataFrame:
     """Load CSV exports of post measures into the tables ``posts`` and ``bad_lines``.
 

@@ -20,7 +20,7 @@ from pulsemill.operators.images import decode_files, is_accepted, labelled_files
 from pulsemill.operators.metrics import multiclass_metrics
 from pulsemill.operators.sampling import SPLIT, TEST, deal_rows
 from pulsemill.runtime import files
-from pulsemill.runtime.session import run_together, task_count
+from pulsemill.runtime.session import run_together, spread, task_count
 from pulsemill.runtime.workspace import materialize
 from pulsemill.sources.image_folders import read_image_files
 from pulsemill.sources.tables import read_table, table_path
@@ -48,7 +48,7 @@ def fit_classes(labelled: DataFrame) -> CategoryIndexerModel:
 def index_images(image_files: DataFrame) -> DataFrame:
     """List the labelled files with their split, class, class number, readability and stored size."""
     labelled = labelled_files(image_files)
-    return fit_classes(labelled).transform(decode_files(labelled, side=None)).select(
+    return fit_classes(labelled).transform(decode_files(spread(labelled), side=None)).select(
         "file_path",
         SPLIT,
         "class_name",
@@ -64,7 +64,7 @@ def classify_files(image_files: DataFrame, model: NetworkModel) -> DataFrame:
     submitted = image_files.select(
         "file_path", is_accepted().alias("is_accepted"), F.when(is_accepted(), F.col("file_bytes")).alias("file_bytes")
     )
-    scored = model.transform(decode_files(submitted).withColumnRenamed("pixels", FEATURES))
+    scored = model.transform(decode_files(spread(submitted)).withColumnRenamed("pixels", FEATURES))
     status = F.when(~F.col("is_accepted"), "rejected").when(F.isnull("height"), "unreadable").otherwise("scored")
     answer = top_class("probabilities", model.get("classNames"))
     return scored.withColumn("answer", answer).select("file_path", status.alias("status"), "answer.*")
@@ -73,7 +73,7 @@ def classify_files(image_files: DataFrame, model: NetworkModel) -> DataFrame:
 def measure_model(image_files: DataFrame, model: NetworkModel) -> DataFrame:
     """Return ``(split, n_images, accuracy, cross_entropy)`` over the readable files of the model's classes."""
     known = labelled_files(image_files).where(F.col("class_name").isin(model.get("classNames")))
-    scored = model.transform(_readable(decode_files(known)))
+    scored = model.transform(_readable(decode_files(spread(known))))
     measured = multiclass_metrics(scored, "logits", model.class_index("class_name"), by=[SPLIT])
     return measured.withColumnRenamed("n_rows", "n_images")
 
@@ -101,7 +101,7 @@ def run_image_training(
     """
     labelled = labelled_files(read_image_files(spark, images_path)).drop("content_type")
     partitions = task_count(spark, labelled.count(), *_IMAGES_PER_TASK)
-    decoded = materialize(deal_rows(decode_files(labelled), ["file_path"], seed, partitions))
+    decoded = materialize(decode_files(deal_rows(labelled, ["file_path"], seed, partitions)))
     images = _readable(decoded)
     if files.exists(spark, f"{model_folder}/model"):
         logger.info("%s already holds a model; training is skipped", model_folder)

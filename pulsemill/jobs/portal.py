@@ -11,7 +11,7 @@ from pulsemill.operators.catalog import CATALOG_SCHEMA, catalog_entries, upsert_
 from pulsemill.operators.embedding import Encoder, embed_text, word_encoder
 from pulsemill.operators.pages import FETCH_SCHEMA, SectionRule, build_documents, parse_pages
 from pulsemill.operators.similarity.matching import Cut
-from pulsemill.operators.similarity.search import semantic_search
+from pulsemill.operators.similarity.search import approximate_search, semantic_search
 from pulsemill.runtime.session import run_together, spread
 from pulsemill.runtime.workspace import materialize
 from pulsemill.sources.tables import is_table, read_table, stream_table
@@ -55,6 +55,19 @@ def run_catalog_refresh(
     return refresher.catalog()
 
 
+def run_vector_search(
+    spark: SparkSession,
+    searches_path: str,
+    catalog_path: str,
+    hits: int = 5,
+    min_certainty: float = 0.7,
+    approximate: bool = False,
+) -> DataFrame:
+    """Answer each search's ``query_vector`` with its nearest catalogue documents, by their stored embeddings."""
+    searches, catalog = read_table(spark, searches_path), read_current(spark, catalog_path, CATALOG_SCHEMA)
+    return (approximate_search if approximate else semantic_search)(searches, catalog, Cut(hits, min_certainty))
+
+
 def run_text_search(
     spark: SparkSession,
     searches_path: str,

@@ -86,16 +86,14 @@ def _train(rows: DataFrame, versions: Versions, steps: int, rate: float, seed: i
         record_runs(spark, table_path(versions.folder, "history"), [network.run])
         return scored
 
-    path = versions.path(versions.newest() + 1)
+    path = versions.next_path()
     return run_together(spark, {"scored": score_and_record, "saved": lambda: save_model(spark, model, path)})["scored"]
 
 
 def _predict(rows: DataFrame, versions: Versions) -> DataFrame:
-    spark, newest = rows.sparkSession, versions.newest()
-    if newest < 0:
-        raise FileNotFoundError(f"there is no model in {versions.folder}; train one first")
-    scored = score_users(rows, load_model(spark, versions.path(newest)))
-    run = TrainingRun({"mode": PREDICT_MODE, "version": newest}, {0: {"accuracy": _accuracy(scored)}})
+    spark, path = rows.sparkSession, versions.newest_path()
+    scored = score_users(rows, load_model(spark, path))
+    run = TrainingRun({"mode": PREDICT_MODE, "model": path}, {0: {"accuracy": _accuracy(scored)}})
     record_runs(spark, table_path(versions.folder, "history"), [run])
     return scored
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions.columns import literal_array
 from pulsemill.functions.numbers import fill_missing
-from pulsemill.functions.vectors import one_hot
+from pulsemill.functions.vectors import assemble, one_hot
 from pulsemill.kinds import Kind, columns_of
 from pulsemill.ml.features import FEATURES
 from pulsemill.ml.stages import Stage, param
@@ -111,7 +111,7 @@ class DesignMatrixModel(_DesignParams, Model):
             one_hot(F.array_position(literal_array(levels, "double"), self.cleaned(name) + 0.0) - 1, len(levels))
             for name, levels in self.get("levels").items()
         ]
-        outputs = {FEATURES: F.concat(F.array(*map(self.cleaned, self._plain_columns())), *blocks)}
+        outputs = {FEATURES: assemble(F.array(*map(self.cleaned, self._plain_columns())), *blocks)}
         if self.get("targetCol") in df.columns:
             outputs[TARGET] = self.cleaned(self.get("targetCol"))
         return df.withColumns(outputs)

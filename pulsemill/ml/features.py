@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from pulsemill.functions.columns import expand_once, literal_array
-from pulsemill.functions.vectors import one_hot
+from pulsemill.functions.vectors import assemble, one_hot
 from pulsemill.kinds import FeatureSpec, Kind, columns_of
 from pulsemill.ml.categories import INDEX_SUFFIX, CategoryIndexer, CategoryIndexerModel
 from pulsemill.ml.scaling import MeanScaler, MeanScalerModel
@@ -35,6 +35,7 @@ MAX_NOMINAL_VALUES = 128
 MAX_DENSE_WIDTH = 1024
 
 _FILLED_SUFFIX = "_filled"
+_CELLS = "_cells"
 
 
 def feature_pipeline(
@@ -58,11 +59,7 @@ def feature_pipeline(
 
 
 class FeatureAssembler(Stage, Transformer):
-    """Replaces complete numbers and category indexes with one ``features`` column.
-
-    It loops over arrays instead of spelling out each column. Spelled out, thirty columns make a
-    generated method that is too long for the JVM to compile, and some fifty times slower.
-    """
+    """Replaces complete numbers and category indexes with one ``features`` column."""
 
     numberCols = param("numberCols", "numeric columns without missing values")
     indexCols = param("indexCols", "outputs of a CategoryIndexerModel")
@@ -71,52 +68,45 @@ class FeatureAssembler(Stage, Transformer):
     defaults = {"oneHot": True, "form": "vector"}
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        number_cols, index_cols = self.get("numberCols"), self.get("indexCols")
-        sizes = [df.schema[name].metadata["ml_attr"]["num_vals"] - 1 for name in index_cols]
-        numbers, indexes = F.array(*number_cols).cast("array<double>"), F.array(*index_cols).cast("array<int>")
-        nominal = []
-        if self.get("oneHot"):
-            layout = _Layout(numbers, len(number_cols), indexes, sizes)
-        else:
-            numbers = F.concat(numbers, F.transform(indexes, lambda index: index.cast("double")))
-            layout = _Layout(numbers, len(number_cols) + len(sizes), literal_array([], "int"), [])
-            slots = enumerate(sizes, start=len(number_cols))
+        numbers, indexes = self.get("numberCols"), self.get("indexCols")
+        sizes = [df.schema[name].metadata["ml_attr"]["num_vals"] - 1 for name in indexes]
+        layout, nominal = _Layout(len(numbers), sizes), []
+        if not self.get("oneHot"):
+            layout, slots = _Layout(len(numbers) + len(indexes), []), enumerate(sizes, start=len(numbers))
             nominal = [{"idx": slot, "num_vals": size + 1} for slot, size in slots if 0 < size < MAX_NOMINAL_VALUES]
 
         build = {"vector": layout.vector, "array": layout.dense, "sparse": layout.sparse}
-        features = build[self.choice("form", *build)]()
-        assembled = df.withColumn("_assembled", features).drop(FEATURES, *number_cols, *index_cols)
+        cells = df.withColumn(_CELLS, assemble(F.array(*numbers, *indexes).cast("array<double>")))
+        assembled = cells.withColumn(FEATURES, build[self.choice("form", *build)]())
+        others = [name for name in df.columns if name not in (FEATURES, *numbers, *indexes)]
         metadata = {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": layout.width}}
         # Without this barrier, a filter on a prediction is rewritten through every encoded column, and
         # planning time doubles with each of them.
-        barrier = expand_once(F.struct(F.col("_assembled").alias(FEATURES, metadata=metadata)))
-        return assembled.select("*", barrier).drop("_assembled")
+        return assembled.select(*others, expand_once(F.struct(F.col(FEATURES).alias(FEATURES, metadata=metadata))))
 
 
 class _Layout(NamedTuple):
-    """An array of ``n_numbers`` numbers, followed by a one-hot block of some size for each of an array of indexes."""
+    """How a row's cells become slots: the first are copied, and each further one is the index of a one-hot block."""
 
-    numbers: Column
-    n_numbers: int
-    indexes: Column
+    copied: int
     sizes: list[int]
 
     @property
     def width(self) -> int:
-        return self.n_numbers + sum(self.sizes)
+        return self.copied + sum(self.sizes)
 
     def dense(self) -> Column:
-        return F.concat(self.numbers, F.flatten(F.zip_with(self.indexes, literal_array(self.sizes, "int"), one_hot)))
+        blocks = [one_hot(F.get(_CELLS, at).cast("int"), size) for at, size in enumerate(self.sizes, self.copied)]
+        return assemble(F.slice(_CELLS, 1, self.copied), *blocks)
 
     def sparse(self) -> Column:
-        starts = accumulate(self.sizes, initial=self.n_numbers)
-        blocks = literal_array(zip(starts, self.sizes, strict=False), "array<int>")
-        hot = F.array_compact(F.zip_with(self.indexes, blocks, lambda at, block: F.when(at < block[1], block[0] + at)))
-        non_zero = F.array_compact(F.transform(self.numbers, lambda number, slot: F.when(number != 0, slot)))
-        values = F.concat(F.array_remove(self.numbers, 0.0), F.array_repeat(F.lit(1.0), F.size(hot)))
-        return F.struct(
-            F.lit(self.width).alias("width"), F.concat(non_zero, hot).alias("slots"), values.alias("slot_values")
-        )
+        numbers, indexes = F.slice(_CELLS, 1, self.copied), F.slice(_CELLS, self.copied + 1, len(self.sizes))
+        blocks = literal_array(zip(accumulate(self.sizes, initial=self.copied), self.sizes, strict=False), "array<int>")
+        hot = F.zip_with(indexes.cast("array<int>"), blocks, lambda at, block: F.when(at < block[1], block[0] + at))
+        slots = F.array_compact(F.concat(F.transform(numbers, lambda number, slot: F.when(number != 0, slot)), hot))
+        padded = F.concat(F.array_remove(numbers, 0.0), F.array_repeat(F.lit(1.0), len(self.sizes)))
+        values = F.slice(padded, 1, F.size(slots))
+        return F.struct(F.lit(self.width).alias("width"), slots.alias("slots"), values.alias("slot_values"))
 
     def vector(self) -> Column:
         if self.width <= MAX_DENSE_WIDTH:

@@ -10,7 +10,7 @@ An *examples* table has ``features``, an array of floats or doubles, ``label``,
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from functools import partial
 from typing import NamedTuple
 
@@ -25,6 +25,7 @@ from pulsemill.ml.optimizers import Adam, check_schedule
 from pulsemill.ml.perceptron import Network, class_counts
 from pulsemill.operators.ranking import count_by
 from pulsemill.runtime.batches import row_chunks, sum_partitions, to_matrix
+from pulsemill.runtime.workspace import cached
 
 LABEL = "label"
 HELD_OUT = "is_held_out"
@@ -60,14 +61,9 @@ def network_gradient(examples: DataFrame, network: Network) -> Fit | None:
     return Fit.from_totals(sum_partitions(examples, lambda batches: _side_totals(network, _cut_blocks(batches), False)))
 
 
-@contextmanager
-def cached_blocks(examples: DataFrame) -> Iterator[DataFrame]:
+def cached_blocks(examples: DataFrame) -> AbstractContextManager[DataFrame]:
     """Cache examples as dense blocks, which a pass hands to NumPy without touching single values."""
-    blocks = examples.mapInArrow(_pack_blocks, f"dtype string, inputs binary, labels binary, {HELD_OUT} boolean")
-    try:
-        yield blocks.persist()
-    finally:
-        blocks.unpersist()
+    return cached(examples.mapInArrow(_pack_blocks, f"dtype string, inputs binary, labels binary, {HELD_OUT} boolean"))
 
 
 def measure_blocks(blocks: DataFrame, network: Network, held_out: bool = False) -> Fit | None:

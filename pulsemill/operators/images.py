@@ -29,10 +29,10 @@ def labelled_files(files: DataFrame) -> DataFrame:
 def decode_files(files: DataFrame, side: int | None = IMAGE_SIDE) -> DataFrame:
     """Replace ``file_bytes`` with ``height``, ``width`` and ``pixels``, which are null for an unreadable file."""
     others = [name for name in files.columns if name != "file_bytes"]
-    return spread(files).select(*others, expand_once(prepared_image("file_bytes", side)))
+    return files.select(*others, expand_once(prepared_image("file_bytes", side)))
 
 
 def preprocess_images(files: DataFrame, side: int = IMAGE_SIDE) -> DataFrame:
     """Return ``(file_path, height, width, pixels)`` for the files that are accepted and readable."""
-    decoded = decode_files(files.where(is_accepted()).select("file_path", "file_bytes"), side)
+    decoded = decode_files(spread(files.where(is_accepted()).select("file_path", "file_bytes")), side)
     return decoded.where(F.isnotnull("pixels"))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from pulsemill.runtime.session import shuffle_partitions
 
@@ -59,6 +59,8 @@ def fits_broadcast(df: DataFrame) -> bool:
 def _value_bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = F.array_size(value) * _WORD_BYTES
     elif isinstance(kind, ArrayType):
         content = F.aggregate(value, F.lit(0), lambda total, item: total + _value_bytes(item, kind.elementType))
     elif isinstance(kind, MapType):

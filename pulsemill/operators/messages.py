@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pulsemill.functions.columns import expand_once
 from pulsemill.functions.json_objects import MALFORMED, as_written, is_single_object, parse_object
 from pulsemill.functions.numbers import parse_number, scale_fixed
-from pulsemill.functions.vectors import one_hot_fixed
+from pulsemill.functions.vectors import assemble, one_hot_fixed
 from pulsemill.operators.selection import missing_as_null
 
 
@@ -67,6 +67,6 @@ def featurize_messages(messages: DataFrame, layout: MessageLayout) -> DataFrame:
     return decode_messages(messages, layout).select(
         *messages.columns,
         "is_valid",
-        F.when(F.col("is_valid"), F.concat(*blocks, F.array(*scaled.values()))).alias("features"),
+        F.when(F.col("is_valid"), assemble(*blocks, F.array(*scaled.values()))).alias("features"),
         F.when(F.col("is_valid"), label).alias("label"),
     )

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from pulsemill.declarations import DEFAULT_SEED, FEED_FEATURES
 from pulsemill.functions.vectors import one_hot
+from pulsemill.jobs.feature_encoding import SCALED, run_feature_encoding
 from pulsemill.kinds import Kind, columns_of
 from pulsemill.ml.categories import CategoryIndexer, index_categories
-from pulsemill.ml.features import FEATURES, LINEAR, TREE, feature_pipeline, feature_slots
-from pulsemill.ml.scaling import MeanScaler
+from pulsemill.ml.features import LINEAR, TREE, feature_pipeline, feature_slots
 from pulsemill.operators import sampling
-from pulsemill.sources.tables import load_table
+from pulsemill.runtime.workspace import new_work_folder
+from pulsemill.sources.tables import load_table, table_path
 
 _VOCABULARY_CUTOFF_MS = int(datetime(2024, 3, 1, tzinfo=UTC).timestamp()) * 1000
 
@@ -24,6 +25,11 @@ def _impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "impressions")
 
 
+def _encoded(spark: SparkSession, data_dir: str, encoding: str) -> DataFrame:
+    folder = new_work_folder(spark, "encodings")
+    return run_feature_encoding(spark, encoding, table_path(data_dir, "impressions"), folder)
+
+
 def user_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the log about 70 to 30 by user, so that no user is on both sides."""
     rows = _impressions(spark, data_dir).select("impression_id", "user_id")
@@ -44,9 +50,7 @@ def background_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_mean_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the quantitative features with their means and scale them to unit deviation."""
-    quantities = columns_of(FEED_FEATURES, Kind.QUANTITATIVE)
-    rows = _impressions(spark, data_dir).select("impression_id", *quantities)
-    return MeanScaler(inputCols=quantities).fit(rows).transform(rows)
+    return _encoded(spark, data_dir, SCALED)
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,16 +74,12 @@ def unseen_category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble filled numbers and category indexes into one vector per impression."""
-    rows = _impressions(spark, data_dir)
-    encoded = feature_pipeline(FEED_FEATURES, TREE, form="array").fit(rows).transform(rows)
-    return encoded.select("impression_id", FEATURES)
+    return _encoded(spark, data_dir, TREE)
 
 
 def linear_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble scaled numbers and one-hot categories into one sparse vector per impression."""
-    rows = _impressions(spark, data_dir)
-    encoded = feature_pipeline(FEED_FEATURES, LINEAR, form="sparse").fit(rows).transform(rows)
-    return encoded.select("impression_id", f"{FEATURES}.*")
+    return _encoded(spark, data_dir, LINEAR)
 
 
 def feature_slot_names(spark: SparkSession, data_dir: str) -> DataFrame:

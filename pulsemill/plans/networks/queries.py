@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsemill.jobs.stored_networks import run_network_training
 from pulsemill.jobs.user_classifier import PREDICT_MODE, TRAIN_MODE, run_user_classifier
 from pulsemill.ml import network_training as training
 from pulsemill.ml.network import NetworkModel, stored_network
-from pulsemill.ml.stages import save_model
 from pulsemill.runtime import files
 from pulsemill.runtime.batches import local_table
 from pulsemill.runtime.workspace import application_folder, new_work_folder
 from pulsemill.sources.tables import load_table, table_path
 from pulsemill.sources.versions import Versions
 
-_STEPS = 50
-_RATE = 0.01
-
 
 def _feed_net(spark: SparkSession, data_dir: str) -> tuple[NetworkModel, DataFrame]:
     model = stored_network(load_table(spark, data_dir, "network_models"), "feed_net")
@@ -42,14 +36,8 @@ def network_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the network by 50 full-batch steps, save it, and list its fit and weights after each."""
-    model, rows = _feed_net(spark, data_dir)
-    with training.cached_blocks(model.examples(rows, "object_type")) as blocks:
-        trace = list(training.descend(partial(training.measure_blocks, blocks), model.network, _STEPS, _RATE))
-    steps = [(step, fit.loss, fit.accuracy, network.weights.tolist()) for step, (network, fit) in enumerate(trace)]
-    if steps:
-        trained = model.copy({model.weights: steps[-1][-1]})
-        save_model(spark, PipelineModel([trained]), new_work_folder(spark, "feed_net"))
-    return local_table(spark, steps, "step int, loss double, accuracy double, weights array<double>")
+    log, networks = table_path(data_dir, "impressions"), table_path(data_dir, "network_models")
+    return run_network_training(spark, log, "object_type", networks, "feed_net", new_work_folder(spark, "feed_net"))
 
 
 def network_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

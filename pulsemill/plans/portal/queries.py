@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsemill.declarations import PORTAL_RULES
-from pulsemill.jobs.portal import run_catalog_ingest, run_catalog_refresh, run_text_search
+from pulsemill.jobs.portal import run_catalog_ingest, run_catalog_refresh, run_text_search, run_vector_search
 from pulsemill.operators import pages
 from pulsemill.operators.embedding import embed_text
 from pulsemill.operators.profiling import vector_mean
-from pulsemill.operators.similarity import search
 from pulsemill.runtime.workspace import new_work_folder
 from pulsemill.sources.tables import load_table, table_path
 
@@ -18,8 +17,8 @@ def _ingest(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     return run_catalog_ingest(spark, table_path(data_dir, "portal_pages"), folder, table_path(data_dir, "catalog_docs"))
 
 
-def _searches_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load_table(spark, data_dir, "search_requests"), load_table(spark, data_dir, "catalog_docs")
+def _searches_and_catalog(data_dir: str) -> tuple[str, str]:
+    return table_path(data_dir, "search_requests"), table_path(data_dir, "catalog_docs")
 
 
 def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +63,12 @@ def catalog_mean_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every search exactly with its five nearest documents of certainty 0.7 or more."""
-    return search.semantic_search(*_searches_and_catalog(spark, data_dir))
+    return run_vector_search(spark, *_searches_and_catalog(data_dir))
 
 
 def semantic_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find nearly all of those hits while comparing each search with a small part of the catalogue."""
-    return search.approximate_search(*_searches_and_catalog(spark, data_dir))
+    return run_vector_search(spark, *_searches_and_catalog(data_dir), approximate=True)
 
 
 def portal_text_search(spark: SparkSession, data_dir: str) -> DataFrame:

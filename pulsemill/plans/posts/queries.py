@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemill.declarations import DEFAULT_SEED, POST_MEASURES, POST_TARGET
 from pulsemill.functions.numbers import fill_missing
-from pulsemill.jobs.comment_study import ADAM_RATE, STEPS, TRAIN_SHARE, fit_design, run_comment_study, run_export_load
+from pulsemill.jobs.comment_model import ADAM_RATE, STEPS, fit_design, run_comment_forecast, run_comment_training
+from pulsemill.jobs.comment_study import TRAIN_SHARE, run_comment_study, run_export_load
 from pulsemill.kinds import Kind, columns_of
 from pulsemill.ml.design import TARGET, DesignMatrixModel
 from pulsemill.ml.features import FEATURES
 from pulsemill.ml.history import compare_runs, record_runs
 from pulsemill.ml.linear import ADAM, DESCENT, SquaredError, fit_line, fit_linear, strongest_feature
-from pulsemill.ml.stages import load_model, save_model
 from pulsemill.operators import cleaning, metrics, profiling, sampling, selection
 from pulsemill.runtime.batches import local_table
 from pulsemill.runtime.workspace import application_folder, new_work_folder
@@ -126,9 +125,7 @@ def best_feature_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_adam_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the learning curve of the linear comment model under full-batch Adam."""
-    _, error = _regression(spark, data_dir)
-    _, run = fit_linear(error, ADAM, STEPS, ADAM_RATE)
-    return run.curve(spark, ["half_mse", "rmse", "r2"])
+    return run_comment_training(spark, table_path(data_dir, "post_stats"), new_work_folder(spark, "comment_model"))
 
 
 def linear_descent_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,11 +139,9 @@ def linear_descent_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the cleaning and the linear comment model, load them again and score the raw posts."""
-    design, error = _regression(spark, data_dir)
-    model, _ = fit_linear(error, ADAM, STEPS, ADAM_RATE)
-    path = new_work_folder(spark, "comment_model")
-    save_model(spark, PipelineModel([design, model]), path)
-    return load_model(spark, path).transform(_posts(spark, data_dir)).select("post_id", TARGET, "prediction")
+    paths = table_path(data_dir, "post_stats"), new_work_folder(spark, "comment_model")
+    run_comment_training(spark, *paths)
+    return run_comment_forecast(spark, *paths).select("post_id", TARGET, "prediction")
 
 
 def training_run_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # The most partial sums that are ever added up in one place.
-FAN_IN = 64
+FAN_IN = 32
 
 _PARTIAL_SCHEMA = "part bigint, total binary"
 

@@ -1,15 +1,17 @@
-"""Intermediate results in the folder that every executor can reach.
-
-Everything kept here outlives the loss of an executor.
-"""
+"""Intermediate results that outlive the loss of an executor, and the shared folder that holds them."""
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -31,8 +33,10 @@ def application_folder(spark: SparkSession, name: str) -> str:
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """Return an unused place in the shared folder."""
-    return application_folder(spark, f"{purpose}-{uuid.uuid4().hex}")
+    """Return an unused place in the shared folder, and log it so that what is written there can be found."""
+    folder = application_folder(spark, f"{purpose}-{uuid.uuid4().hex}")
+    logger.info("writing to %s", folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -42,3 +46,12 @@ def materialize(df: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``df`` on the executors for the length of a block. What one of them loses is computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

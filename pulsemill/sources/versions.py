@@ -35,9 +35,20 @@ class Versions:
         names = (name.partition("=") for name in files.list_names(self.spark, self.folder))
         return max((int(number) for label, _, number in names if label == VERSION), default=-1)
 
+    def newest_path(self) -> str:
+        """Return the folder of the newest version; there must be one."""
+        newest = self.newest()
+        if newest < 0:
+            raise FileNotFoundError(f"{self.folder} holds no version yet")
+        return self.path(newest)
+
+    def next_path(self) -> str:
+        """Return the folder of the version that comes next."""
+        return self.path(self.newest() + 1)
+
     def add(self, df: DataFrame) -> DataFrame:
         """Store a table as the next version and return a scan of it."""
-        path = self.path(self.newest() + 1)
+        path = self.next_path()
         files.publish(self.spark, path, df.write.parquet)
         return self.spark.read.schema(df.schema).parquet(path)
 

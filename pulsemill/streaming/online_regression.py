@@ -22,8 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulsemill.operators.messages import MessageLayout, featurize_messages
 from pulsemill.runtime.batches import from_matrix, to_matrix
-from pulsemill.runtime.session import run_together, spread
-from pulsemill.runtime.workspace import materialize
+from pulsemill.runtime.session import spread
+from pulsemill.runtime.workspace import cached, materialize
 from pulsemill.sources.versions import ChangeLog, Versions
 from pulsemill.streaming.runner import start_stream
 
@@ -89,15 +89,14 @@ class OnlineRegression:
 
     def take_delivery(self, messages: DataFrame, delivery: int) -> None:
         """Learn one delivery. Doing so again, as after a stop, changes nothing."""
-        examples = featurize_messages(spread(messages), self._layout)
-        invalid = examples.where(~F.col("is_valid")).select(messages.columns)
-        run_together(
-            messages.sparkSession,
-            {
-                "invalid": lambda: self._invalid.put(invalid, delivery),
-                "batches": lambda: self._batches.put(self._relearn(_sum_by_second(examples), delivery), delivery),
-            },
+        parsed = featurize_messages(spread(messages), self._layout).select(
+            F.date_trunc("second", "arrived_at").alias("batch_at"),
+            F.concat("features", F.array("label", F.lit(1.0))).alias("example"),
+            F.when(~F.col("is_valid"), F.struct(*messages.columns)).alias("invalid"),
         )
+        with cached(parsed):
+            self._invalid.put(parsed.where(F.isnotnull("invalid")).select("invalid.*"), delivery)
+            self._batches.put(self._relearn(_sum_by_second(parsed.drop("invalid")), delivery), delivery)
 
     def _relearn(self, arrived: DataFrame, delivery: int) -> DataFrame:
         """Return the state rows of the earliest second that has new messages and of all later ones."""
@@ -132,15 +131,14 @@ def _last_second(rows: DataFrame) -> DataFrame:
 
 
 def _sum_by_second(examples: DataFrame) -> DataFrame:
-    """Reduce each Arrow batch of examples to one sum of outer products per second."""
+    """Reduce each Arrow batch of ``(batch_at, example)`` to one sum of outer products per second."""
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for valid in filter(len, (batch.drop_null() for batch in batches)):
-            seconds, rows = valid["batch_at"].dictionary_encode(), to_matrix(valid["row"])
+            seconds, rows = valid["batch_at"].dictionary_encode(), to_matrix(valid["example"])
             which = seconds.indices.to_numpy()
             groups = np.split(rows[np.argsort(which, kind="stable")], np.cumsum(np.bincount(which))[:-1])
             products = np.array([(group.T @ group).ravel() for group in groups])
             yield pa.record_batch({"batch_at": seconds.dictionary, "products": from_matrix(products)})
 
-    second, row = F.date_trunc("second", "arrived_at"), F.concat("features", F.array("label", F.lit(1.0)))
-    return examples.select(second.alias("batch_at"), row.alias("row")).mapInArrow(sum_batches, _SUMS_SCHEMA)
+    return examples.mapInArrow(sum_batches, _SUMS_SCHEMA)

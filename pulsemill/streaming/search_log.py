@@ -68,7 +68,8 @@ class SearchLogTracker:
     def _replay(self, changes: DataFrame, delivery: int) -> DataFrame:
         touched = changes.select("record_id").distinct()
         if delivery:
-            of_touched = partial(join_lookup, lookup=materialize(touched), keys=["record_id"], how="left_semi")
+            touched = materialize(touched)
+            of_touched = partial(join_lookup, lookup=touched, keys=["record_id"], how="left_semi")
             earlier = self._calls.read(delivery - 1, of_touched)
             changes = changes.unionByName(earlier, allowMissingColumns=True).dropDuplicates(["call_id"])
         stored = lookup_records(self._stored, "record_id", touched)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pulsemill.functions import numbers, text, times, vectors
 from pulsemill.functions.columns import literal_array
 from pulsemill.functions.draws import uniform_draw
-from tests.support import NAN, at, evaluate
+from tests.helpers.tables import NAN, at, evaluate
 
 
 def test_hours_and_days_are_utc(spark):

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from pulsemill.functions.images.pixels import decode_image
 from pulsemill.functions.images.resize import resize
-from tests.pictures import decode_with_spark, encode_png, encode_with_jvm, png_file, smooth_picture
+from tests.helpers.pictures import decode_with_spark, encode_png, encode_with_jvm, png_file, smooth_picture
 
 NOISE = np.random.default_rng(0).integers(0, 256, (11, 13, 3), np.uint8)
 

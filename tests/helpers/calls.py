@@ -2,7 +2,7 @@
 
 import random
 
-from tests.support import at
+from tests.helpers.tables import at
 
 HIT = {"title": "", "uri": "HTTP://a.test"}
 LOG = [{"record_id": key, "query_text": "stored", "results": [HIT], "link_pos": 1} for key in ("hot", "a", "idle")]

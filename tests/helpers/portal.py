@@ -1,6 +1,6 @@
 """Made-up portal pages."""
 
-from tests.support import at
+from tests.helpers.tables import at
 
 SITE = "https://portal.test"
 

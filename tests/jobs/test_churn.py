@@ -15,7 +15,7 @@ from pulsemill.ml.stages import load_model
 from pulsemill.plans.churn import queries
 from pulsemill.plans.features.queries import linear_feature_vectors
 from pulsemill.sources.tables import load_table
-from tests.support import assert_same_rows, frame, pair_auc, stored_frame
+from tests.helpers.tables import assert_same_rows, frame, pair_auc, stored_frame
 
 
 def impressions_by_id(folder):

@@ -8,11 +8,12 @@ import pandas as pd
 import pytest
 
 from pulsemill.declarations import MESSAGE_FIELDS, MESSAGE_LAYOUT
+from pulsemill.jobs.feature_encoding import run_feature_encoding
 from pulsemill.jobs.feed_report import run_feed_report
 from pulsemill.plans.features import queries as features
 from pulsemill.plans.messages import queries as messages
-from tests import plain
-from tests.support import assert_same_rows, frame, stored_frame, stored_records, tuples
+from tests.helpers import plain
+from tests.helpers.tables import assert_same_rows, frame, stored_frame, stored_records, tuples
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +86,14 @@ def test_the_background_is_ten_different_rows_of_the_log(spark, data_dir, log):
     assert drawn.merge(log).impression_id.nunique() == 10
 
 
+def test_a_saved_encoding_is_applied_to_later_data_unchanged(spark, data_dir, small_data_dir, log, tmp_path):
+    run_feature_encoding(spark, "scaled", f"{data_dir}/impressions.parquet", str(tmp_path))
+    later = frame(run_feature_encoding(spark, "scaled", f"{small_data_dir}/impressions.parquet", str(tmp_path)))
+    mean = log.user_age.mean()
+    expected = stored_frame(small_data_dir, "impressions").user_age.fillna(mean) / log.user_age.fillna(mean).std()
+    assert sorted(later.user_age) == pytest.approx(sorted(expected))
+
+
 def test_published_messages_parse_back_to_their_rows(spark, data_dir):
     published = [
         (key, repr(json.loads(value))) for key, value in tuples(messages.feed_message_publish(spark, data_dir))

@@ -8,9 +8,9 @@ import pytest
 from pulsemill.jobs.images import run_image_index, run_image_scoring, run_image_training
 from pulsemill.operators.images import ACCEPTED_TYPES
 from pulsemill.plans.images import queries
-from tests import plain
-from tests.pictures import decode_with_spark, encode_png
-from tests.support import assert_same_rows, frame, stored_frame, stored_records, tuples
+from tests.helpers import plain
+from tests.helpers.pictures import decode_with_spark, encode_png
+from tests.helpers.tables import assert_same_rows, frame, stored_frame, stored_records, tuples
 
 
 @pytest.fixture(scope="module")

@@ -7,8 +7,8 @@ import pytest
 
 from pulsemill.jobs.user_classifier import run_user_classifier
 from pulsemill.plans.networks import queries
-from tests import plain
-from tests.support import assert_same_rows, frame, stored_frame, stored_records
+from tests.helpers import plain
+from tests.helpers.tables import assert_same_rows, frame, stored_frame, stored_records
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +86,7 @@ def test_the_user_classifier_beats_the_commonest_user_and_predicts_alike_after_l
 
 def test_the_user_classifier_records_its_steps_and_accuracy(spark, small_data_dir, tmp_path):
     paths = (str(tmp_path), f"{small_data_dir}/impressions.parquet")
-    with pytest.raises(FileNotFoundError, match="train one first"):
+    with pytest.raises(FileNotFoundError, match="no version"):
         run_user_classifier(spark, "predict", *paths)
     trained = frame(run_user_classifier(spark, "train", *paths, steps=20))
     predicted = frame(run_user_classifier(spark, "predict", *paths))

@@ -10,8 +10,8 @@ from pulsemill.jobs.search_log import run_log_merge
 from pulsemill.operators.clicks import LOG_SCHEMA, click_metrics
 from pulsemill.plans.clicks import queries as clicks
 from pulsemill.plans.portal import queries as portal
-from tests import plain
-from tests.support import assert_same_rows, frame, stored_records, table, tuples
+from tests.helpers import plain
+from tests.helpers.tables import assert_same_rows, frame, stored_records, table, tuples
 
 
 @pytest.fixture(scope="module")

@@ -14,7 +14,7 @@ from pulsemill.ml.design import DesignMatrix
 from pulsemill.ml.features import LINEAR, TREE, feature_pipeline, feature_slots
 from pulsemill.ml.scaling import MeanScaler
 from pulsemill.ml.stages import load_model, save_model
-from tests.support import NAN, assert_same_rows, table, tuples
+from tests.helpers.tables import NAN, assert_same_rows, table, tuples
 
 SCHEMA = "id int, colour string, code int, void string, x double, flat double"
 ROWS = [(0, "b", 3, None, 0.0, 0.1), (1, "b", 14, None, NAN, 0.1), (2, "a", None, None, 4.0, 0.1)]

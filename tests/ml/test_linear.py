@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from pulsemill.ml import linear
 from pulsemill.ml.history import TrainingRun, compare_runs, learning_curves, read_history, record_runs
-from tests import plain
-from tests.support import assert_same_rows, table, tuples
+from tests.helpers import plain
+from tests.helpers.tables import assert_same_rows, table, tuples
 
 FEATURES = np.random.default_rng(0).random((60, 3)) * [1, 1, 0]
 TARGET = FEATURES @ [2.0, -1.0, 5.0] + 0.5

@@ -9,8 +9,8 @@ from pulsemill.ml import network_training
 from pulsemill.ml.network import NetworkClassifier, NetworkModel, stored_network
 from pulsemill.ml.perceptron import Network, class_counts
 from pulsemill.ml.stages import load_model, save_model
-from tests import plain
-from tests.support import NAN, table, tuples
+from tests.helpers import plain
+from tests.helpers.tables import NAN, table, tuples
 
 LAYERS = [2, 8, 2]
 POINTS = np.random.default_rng(0).uniform(-1, 1, (400, 2))

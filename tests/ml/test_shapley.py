@@ -9,8 +9,8 @@ from pulsemill.kinds import Kind
 from pulsemill.ml.classifiers import fit_boosted_trees, with_probability
 from pulsemill.ml.shapley import exact_shapley, sampled_shapley, shapley_summary
 from pulsemill.ml.tree_shapley import save_trees, tree_shapley
-from tests import plain
-from tests.support import evaluate, table, tuples
+from tests.helpers import plain
+from tests.helpers.tables import evaluate, table, tuples
 
 
 def predict(rows):

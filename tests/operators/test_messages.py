@@ -3,7 +3,7 @@
 import json
 
 from pulsemill.operators.messages import MessageLayout, decode_messages, featurize_messages, to_messages
-from tests.support import NAN, table, tuples
+from tests.helpers.tables import NAN, table, tuples
 
 LAYOUT = MessageLayout({"kind": ("a", "3")}, {"size": (-10, 10), "goal": (0, 4)}, label="goal")
 

@@ -8,8 +8,8 @@ from pulsemill.declarations import PORTAL_RULES
 from pulsemill.functions.html import Page, Selector
 from pulsemill.operators import catalog, pages
 from pulsemill.operators.embedding import embed_text
-from tests.portal import SITE, detail, fetch, listing
-from tests.support import assert_same_rows, at, evaluate, table, tuples
+from tests.helpers.portal import SITE, detail, fetch, listing
+from tests.helpers.tables import assert_same_rows, at, evaluate, table, tuples
 
 
 def fetches_table(spark, fetches):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pulsemill.kinds import Kind
 from pulsemill.operators import activity, joins, ordering, ranking, records, selection
-from tests.support import NAN, assert_same_rows, table, tuples
+from tests.helpers.tables import NAN, assert_same_rows, table, tuples
 
 
 @pytest.fixture(scope="module")

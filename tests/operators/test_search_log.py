@@ -3,9 +3,9 @@
 import pytest
 
 from pulsemill.operators import clicks, search_calls
-from tests import plain
-from tests.calls import LOG, random_calls
-from tests.support import assert_same_rows, at, table, tuples
+from tests.helpers import plain
+from tests.helpers.calls import LOG, random_calls
+from tests.helpers.tables import assert_same_rows, at, table, tuples
 
 
 @pytest.mark.parametrize("count", [40, 600])

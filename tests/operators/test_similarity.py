@@ -6,8 +6,8 @@ import pytest
 from pulsemill.operators.similarity import cells
 from pulsemill.operators.similarity.matching import Cut
 from pulsemill.operators.similarity.search import approximate_search, semantic_search
-from tests import plain
-from tests.support import NAN, assert_same_rows, table, tuples
+from tests.helpers import plain
+from tests.helpers.tables import NAN, assert_same_rows, table, tuples
 
 UNUSABLE = [None, [], [0.0] * 8, [NAN] + [1.0] * 7, [None] + [1.0] * 7]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pulsemill.functions.times import DAY_MS
 from pulsemill.kinds import Kind
 from pulsemill.operators import churn, cleaning, contingency, metrics, profiling, quantiles
-from tests.support import NAN, assert_same_rows, pair_auc, table, tuples
+from tests.helpers.tables import NAN, assert_same_rows, pair_auc, table, tuples
 
 
 def numeric_table(spark, **columns):

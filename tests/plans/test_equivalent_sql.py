@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from pulsemill.plans.registry import all_queries, equivalent_sql
-from tests.support import assert_same_rows
+from tests.helpers.tables import assert_same_rows
 
 QUERIES = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
 

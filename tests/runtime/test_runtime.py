@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsemill.runtime import batches, files, session, workspace
-from tests.support import evaluate
+from tests.helpers.tables import evaluate
 
 
 @pytest.mark.parametrize("fan_in", [2, 64])

@@ -7,7 +7,7 @@ from pulsemill.sources import csv_exports, topics
 from pulsemill.sources.image_folders import read_image_files
 from pulsemill.sources.tables import read_table, write_table
 from pulsemill.sources.versions import ChangeLog, Versions, read_current
-from tests.support import assert_same_rows, at, table, tuples
+from tests.helpers.tables import assert_same_rows, at, table, tuples
 
 # Made-up exports; the malformed lines are deliberate.
 GOOD_EXPORT = "a,b\r\n1,2\r\n ,\t-.5e1 \r\n1,2\r\n"

@@ -21,10 +21,10 @@ from pulsemill.streaming.catalog import CatalogRefresher
 from pulsemill.streaming.churn import VISIT_SCHEMA
 from pulsemill.streaming.messages import MessageTable
 from pulsemill.streaming.search_log import SearchLogTracker
-from tests import plain
-from tests.calls import LOG, random_calls
-from tests.portal import detail, fetch, listing
-from tests.support import assert_same_rows, at, records, table, tuples
+from tests.helpers import plain
+from tests.helpers.calls import LOG, random_calls
+from tests.helpers.portal import detail, fetch, listing
+from tests.helpers.tables import assert_same_rows, at, records, table, tuples
 
 
 class Inbox:
