@@ -92,12 +92,18 @@ def run_image_scoring(
 
 
 def run_image_training(
-    spark: SparkSession, images_path: str, model_folder: str, epochs: int = 30, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    images_path: str,
+    model_folder: str,
+    epochs: int = 30,
+    patience: int = 5,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train a classifier on the ``train`` class folders, unless the model folder already holds a model.
 
-    That folder also gets each epoch's train and test measures in ``history``, and the files that were
-    set aside in ``unreadable``. Returns the prediction for every readable labelled file.
+    Training ends early after ``patience`` epochs without a rise in train accuracy. The folder also gets
+    each epoch's train and test measures in ``history``, and the files that were set aside in
+    ``unreadable``. Returns the prediction for every readable labelled file.
     """
     labelled = labelled_files(read_image_files(spark, images_path)).drop("content_type")
     partitions = task_count(spark, labelled.count(), *_IMAGES_PER_TASK)
@@ -107,7 +113,7 @@ def run_image_training(
         logger.info("%s already holds a model; training is skipped", model_folder)
         model = _load(spark, model_folder)
     else:
-        model = _train(images, fit_classes(labelled), epochs, seed)
+        model = _train(images, fit_classes(labelled), epochs, patience, seed)
         unreadable = decoded.where(F.isnull("pixels")).select("file_path", SPLIT, "class_name")
         run_together(
             spark,
@@ -121,7 +127,7 @@ def run_image_training(
     return model.transform(images).withColumn("answer", answer).select("file_path", SPLIT, "class_name", "answer.*")
 
 
-def _train(images: DataFrame, indexer: CategoryIndexerModel, epochs: int, seed: int) -> NetworkModel:
+def _train(images: DataFrame, indexer: CategoryIndexerModel, epochs: int, patience: int, seed: int) -> NetworkModel:
     numbered = indexer.vocabulary(images.sparkSession).select("value_index", "value").collect()
     # A network needs an output, so that of an empty folder gets one that stands for no class.
     classes = [name for _, name in sorted(numbered)] or [""]
@@ -133,6 +139,7 @@ def _train(images: DataFrame, indexer: CategoryIndexerModel, epochs: int, seed:
         solver="adam",
         precision="float",
         maxIter=epochs,
+        patience=patience,
         stepSize=ADAM_RATE,
         batchSize=BATCH_SIZE,
         seed=seed,

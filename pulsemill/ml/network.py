@@ -24,6 +24,9 @@ from pulsemill.operators.profiling import vector_mean
 from pulsemill.runtime.batches import map_vectors
 from pulsemill.runtime.session import spread
 
+# A smaller rise in accuracy does not count as progress.
+_LEAST_GAIN = 0.002
+
 
 class _NetworkParams(Stage):
     layers = param("layers", "the sizes from input to output")
@@ -64,6 +67,7 @@ class NetworkClassifier(_NetworkParams, Estimator):
     maxIter = param("maxIter", "number of steps, or of epochs")
     stepSize = param("stepSize", "learning rate")
     batchSize = param("batchSize", "rows per mini-batch")
+    patience = param("patience", "if given, stop once this many epochs have not raised the train accuracy")
     seed = param("seed", "seed of the start weights and the mini-batch order")
     initialWeights = param("initialWeights", "weights to start from in place of random ones")
     precision = param("precision", "'double', or 'float' for gradients at about twice the speed")
@@ -75,6 +79,7 @@ class NetworkClassifier(_NetworkParams, Estimator):
         "maxIter": 50,
         "stepSize": 0.01,
         "batchSize": 128,
+        "patience": None,
         "seed": 0,
         "initialWeights": None,
         "precision": "double",
@@ -88,7 +93,8 @@ class NetworkClassifier(_NetworkParams, Estimator):
         start = self._start(by_fan_in=solver == "adam")
         examples = self.examples(df, self.get("labelCol"), precision, self.get("validationIndicatorCol"))
 
-        described = ["layers", "solver", "maxIter", "stepSize", "seed", *(["batchSize"] if solver == "adam" else [])]
+        described = ["layers", "solver", "maxIter", "stepSize", "seed"]
+        described += ["batchSize", "patience"] if solver == "adam" else []
         run = TrainingRun({"model": "network", **{name: self.get(name) for name in described}})
         if solver == "counted" and (counted := training.counted_measure(examples, start.layers[-1])):
             network = self._descend(counted, start, run)
@@ -117,10 +123,15 @@ class NetworkClassifier(_NetworkParams, Estimator):
 
     def _train_epochs(self, blocks: DataFrame, start: Network, run: TrainingRun) -> Network:
         last, schedule = start, map(self.get, ("maxIter", "stepSize", "batchSize", "seed"))
+        best_epoch = 1
         for epoch, (network, fit, held_out) in enumerate(training.train_epochs(blocks, start, *schedule), start=1):
             last, run.metrics[epoch] = network, {"loss": fit.loss, "accuracy": fit.accuracy}
             if held_out:
                 run.metrics[epoch] |= {"valid_loss": held_out.loss, "valid_accuracy": held_out.accuracy}
+            if fit.accuracy > run.metrics[best_epoch]["accuracy"] + _LEAST_GAIN:
+                best_epoch = epoch
+            if epoch - best_epoch == self.get("patience"):
+                break
         return last
 
 

@@ -42,7 +42,8 @@ def contingency_cells(df: DataFrame, row: str, column: str) -> DataFrame:
     )
     row_totals = pairs.groupBy(row).agg(F.sum("observed").alias("row_total"))
     row_pages = row_totals.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(n_pages - 1))))
-    margins = join_lookup(row_pages, pages, ["page"], "inner").select(row, "row_total", F.inline("totals"))
+    paged = join_lookup(row_pages, pages, ["page"], "inner", max_rows=n_columns)
+    margins = paged.select(row, "row_total", F.inline("totals"))
 
     observed = F.coalesce("observed", F.lit(0))
     grand = F.lit(grand_total).cast("bigint")

@@ -10,8 +10,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericT
 
 from pulsemill.runtime.session import shuffle_partitions
 
-# A lookup table is broadcast up to this measured size.
+# A lookup table is broadcast up to this measured size, or if it cannot have more than this many narrow rows.
 BROADCAST_BYTES = 64 * 2**20
+BROADCAST_ROWS = 100_000
 # Hot keys are the most frequent ones with this many rows. Any other holds under a thousandth of the table.
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1000
@@ -19,13 +20,16 @@ MAX_HOT_KEYS = 1000
 _WORD_BYTES = 8
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", max_rows: int | None = None
+) -> DataFrame:
     """Join ``facts`` with a table that has few rows per key; ``how`` is inner, left, left_semi or left_anti.
 
-    The lookup is measured. A small one is broadcast, so the facts are not shuffled at all; a large
-    one goes through ``salted_join``. It is read twice, so materialize one that is costly to compute.
+    A small lookup is broadcast, so the facts are not shuffled at all; a large one goes through
+    ``salted_join``. ``max_rows`` is for a narrow lookup whose size is bounded by how it was made. Any
+    other is measured, which reads it once more, so materialize one that is costly to compute.
     """
-    if fits_broadcast(lookup):
+    if (max_rows is not None and max_rows <= BROADCAST_ROWS) or fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, how)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions.columns import ColumnOrName
 from pulsemill.operators.joins import join_lookup
+from pulsemill.runtime.session import shuffle_partitions
 from pulsemill.runtime.workspace import materialize
 
 RANGE = "_range"
@@ -34,17 +35,17 @@ def earlier_rows(by: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> W
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add each row's place from 1 in ``order``, within its ``by`` group or the whole table."""
     ranged = materialize(with_ranges(df, [*by, *order]))
-    return number_across_ranges(ranged, RANGE, order, name, by).drop(RANGE)
+    return number_across_ranges(ranged, order, name, by, shuffle_partitions(df.sparkSession))
 
 
 def number_across_ranges(
-    df: DataFrame, range_id: str, order: Sequence[ColumnOrName], name: str, by: Sequence[str] = ()
+    ranged: DataFrame, order: Sequence[ColumnOrName], name: str, by: Sequence[str] = (), max_ranges: int | None = None
 ) -> DataFrame:
-    """Number rows by ``range_id`` and then ``order``, for a table that already comes in ranges."""
-    place = F.row_number().over(Window.partitionBy(*by, range_id).orderBy(*order))
-    sizes = df.groupBy(*by, range_id).agg(F.count("*").alias("_summary"))
-    numbered = _carry_over(df.withColumn(name, place), sizes, by, range_id, F.sum)
-    return numbered.select(*df.columns, (F.coalesce("_carried", F.lit(0)) + F.col(name)).alias(name))
+    """Like ``number_rows``, for a table that brings its own ``RANGE``, which is dropped."""
+    place = F.row_number().over(Window.partitionBy(*by, RANGE).orderBy(*order))
+    sizes = ranged.groupBy(*by, RANGE).agg(F.count("*").alias("_summary"))
+    numbered = _carry_over(ranged.withColumn(name, place), sizes, by, F.sum, max_ranges)
+    return numbered.select(*ranged.columns, (F.coalesce("_carried", F.lit(0)) + F.col(name)).alias(name)).drop(RANGE)
 
 
 def last_before(df: DataFrame, by: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
@@ -53,19 +54,19 @@ def last_before(df: DataFrame, by: Sequence[str], order: Sequence[str], value: C
     stamped = F.when(F.isnotnull(value), F.struct(*order, value.alias("_value")))
     summaries = ranged.groupBy(*by, RANGE).agg(F.max(stamped).alias("_summary"))
     nearby = ranged.withColumn(name, F.last(value, ignorenulls=True).over(earlier_rows([*by, RANGE], order)))
-    carried = _carry_over(nearby, summaries, by, RANGE, F.max)
+    carried = _carry_over(nearby, summaries, by, F.max, shuffle_partitions(df.sparkSession))
     return carried.select(*df.columns, F.coalesce(name, "_carried._value").alias(name))
 
 
 def _carry_over(
-    rows: DataFrame, summaries: DataFrame, by: Sequence[str], range_id: str, combine: Callable[[str], Column]
+    rows: DataFrame, summaries: DataFrame, by: Sequence[str], combine: Callable[[str], Column], max_ranges: int | None
 ) -> DataFrame:
     """Give each row as ``_carried`` the combined ``_summary`` of its group's earlier ranges.
 
     Only a group that crosses into a range has something to carry, so the lookup has at most one row
     per range. Its key is a struct, under which null groups match too.
     """
-    place = F.struct(*by, range_id).alias("_place")
-    carried = combine("_summary").over(earlier_rows(by, [range_id])).alias("_carried")
-    lookup = materialize(summaries.select(place, carried).where(F.isnotnull("_carried")))
-    return join_lookup(rows.select("*", place), lookup, ["_place"])
+    place = F.struct(*by, RANGE).alias("_place")
+    carried = combine("_summary").over(earlier_rows(by, [RANGE])).alias("_carried")
+    lookup = summaries.select(place, carried).where(F.isnotnull("_carried"))
+    return join_lookup(rows.select("*", place), lookup, ["_place"], max_rows=max_ranges)

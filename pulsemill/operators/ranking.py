@@ -8,13 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemill.functions.columns import ColumnOrName, as_column
-from pulsemill.operators.joins import salted_join
+from pulsemill.operators.joins import join_lookup
 from pulsemill.operators.ordering import number_rows
 
 # Up to this rank Spark applies a per-group limit on the map side, so a hot group arrives small.
 MAP_SIDE_RANK = 1000
-# Up to this many top keys are broadcast.
-BROADCAST_KEYS = 100_000
 
 
 def count_by(
@@ -56,9 +54,7 @@ def top_keys(df: DataFrame, key: str, k: int, where: Column | None = None) -> Da
 def restrict_to_top_keys(df: DataFrame, key: str, k: int, where: Column | None = None) -> DataFrame:
     """Keep all rows of the ``top_keys``, adding the count that ranked their key as ``key_rows``."""
     leaders = top_keys(df, key, k, where).select(key, F.col("n_rows").alias("key_rows"))
-    if k <= BROADCAST_KEYS:
-        return df.join(F.broadcast(leaders), key)
-    return salted_join(df, leaders, [key], "inner")
+    return join_lookup(df, leaders, [key], "inner", max_rows=k)
 
 
 def top_scored(df: DataFrame, score: str, key: str, k: int = 40, threshold: float = 0.5) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions.draws import uniform_draw
 from pulsemill.operators.joins import join_lookup
-from pulsemill.operators.ordering import earlier_rows, number_across_ranges
+from pulsemill.operators.ordering import RANGE, earlier_rows, number_across_ranges
 from pulsemill.operators.ranking import count_by, sorted_report
 from pulsemill.runtime.session import shuffle_partitions
 from pulsemill.runtime.workspace import materialize
@@ -54,15 +54,15 @@ def sample_rows(df: DataFrame, keys: Sequence[str], seed: int, n: int = 10) -> D
 def sample_distinct(df: DataFrame, key: str, seed: int, n: int = 10) -> DataFrame:
     """Draw ``n`` different keys, each as likely however often it repeats, and return one row of each."""
     drawn = sample_rows(df.select(key).distinct(), [key], seed, n)
-    rows = join_lookup(df, materialize(drawn), [key], "inner").dropDuplicates([key])
+    rows = join_lookup(df, drawn, [key], "inner", max_rows=n).dropDuplicates([key])
     return rows.select("draw", *df.columns)
 
 
 def shuffle_rows(df: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
     """Put the rows into a random order and add each row's ``position`` in it, from 1 without gaps."""
     draw = uniform_draw(keys, seed, "shuffle")
-    bucketed = df.withColumn("_bucket", _bucket_of(df, draw))
-    return number_across_ranges(bucketed, "_bucket", [draw, *keys], "position").drop("_bucket")
+    ranged = df.withColumn(RANGE, F.floor(draw * _bucket_count(df)))
+    return number_across_ranges(ranged, [draw, *keys], "position", max_ranges=_bucket_count(df))
 
 
 def deal_rows(df: DataFrame, keys: Sequence[str], seed: int, partitions: int) -> DataFrame:
@@ -88,9 +88,9 @@ def exact_split(
     """
     _check_share(train_share)
     draw = uniform_draw(keys, seed, "split")
-    ticket = F.struct(draw.alias("_draw"), *keys)
-    drawn = df.withColumns({"_stratum": F.struct(*strata), "_bucket": _bucket_of(df, draw), "_ticket": ticket})
-    cuts = _last_train_tickets(drawn, Fraction(train_share).limit_denominator())
+    bucket, ticket = F.floor(draw * _bucket_count(df)), F.struct(draw.alias("_draw"), *keys)
+    drawn = df.withColumns({"_stratum": F.struct(*strata), "_bucket": bucket, "_ticket": ticket})
+    cuts = _last_train_tickets(drawn, Fraction(train_share).limit_denominator(), None if strata else 1)
     if strata:
         drawn = join_lookup(drawn, materialize(cuts), ["_stratum"])
     else:
@@ -120,7 +120,7 @@ def undersample(df: DataFrame, label: str, keys: Sequence[str], seed: int, balan
     return df.where(undersampling(df, label, keys, seed, balanced))
 
 
-def _last_train_tickets(drawn: DataFrame, share: Fraction) -> DataFrame:
+def _last_train_tickets(drawn: DataFrame, share: Fraction, max_strata: int | None) -> DataFrame:
     """Return each stratum's largest train ticket as ``_cut``; a stratum with no train row is absent."""
     tickets = drawn.select("_stratum", "_bucket", "_ticket")
     sizes = count_by(tickets, ["_stratum", "_bucket"])
@@ -128,14 +128,16 @@ def _last_train_tickets(drawn: DataFrame, share: Fraction) -> DataFrame:
     quota = F.call_function("div", total * share.numerator, F.lit(share.denominator))
     before = F.coalesce(F.sum("n_rows").over(earlier_rows(["_stratum"], ["_bucket"])), F.lit(0))
     wanted = sizes.withColumn("wanted", quota - before).where(F.col("wanted").between(1, F.col("n_rows")))
-    candidates = join_lookup(tickets, materialize(wanted), ["_stratum", "_bucket"], "inner")
+    if max_strata is None:
+        wanted = materialize(wanted)
+    candidates = join_lookup(tickets, wanted, ["_stratum", "_bucket"], "inner", max_strata)
     place = F.row_number().over(Window.partitionBy("_stratum", "_bucket").orderBy("_ticket"))
     ranked = candidates.withColumn("place", place)
     return ranked.where(F.col("place") == F.col("wanted")).select("_stratum", F.col("_ticket").alias("_cut"))
 
 
-def _bucket_of(df: DataFrame, draw: Column) -> Column:
-    return F.floor(draw * (shuffle_partitions(df.sparkSession) * _BUCKETS_PER_TASK))
+def _bucket_count(df: DataFrame) -> int:
+    return shuffle_partitions(df.sparkSession) * _BUCKETS_PER_TASK
 
 
 def _side(is_train: Column) -> Column:

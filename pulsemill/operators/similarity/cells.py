@@ -96,7 +96,7 @@ class CellIndex:
         def chosen_cells(vectors: pa.Array, certainties: pa.Array) -> pa.Array:
             parts = row_chunks(np.column_stack([unit_rows(vectors), certainties.to_numpy()]), _ROWS_PER_STEP)
             masks = (choose(_angle(part[:, :-1] @ centres.T), part[:, -1:]) for part in parts)
-            return pa.array([np.flatnonzero(row) for mask in masks for row in mask], pa.list_(pa.int32()))
+            return pa.array([np.flatnonzero(row).astype(np.int32) for mask in masks for row in mask])
 
         return chosen_cells(VECTOR, certainty)
 

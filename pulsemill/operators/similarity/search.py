@@ -42,7 +42,7 @@ def semantic_search(searches: DataFrame, catalog: DataFrame, cut: Cut = DEFAULT_
     one is indexed, and each distinct query vector visits only the cells that could hold one of its
     hits. The seed affects that index but never the result.
     """
-    hits = materialize(_hits(searches, catalog, partial(_match_exactly, cut, seed)))
+    hits = _hits(searches, catalog, partial(_match_exactly, cut, seed))
     described = join_lookup(hits, catalog.select("doc_key", "title", "uri"), ["doc_key"], "inner")
     return described.select("search_id", "rank", "doc_key", "title", "uri", "certainty")
 

@@ -34,8 +34,9 @@ def build_session(name: str = "pulsemill", settings: Mapping[str, str] | None =
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """Return the number of tasks that a shuffle fans out to."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Return the most tasks that a shuffle fans out to."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(initial or 0), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def task_count(spark: SparkSession, rows: int, least: int, most: int) -> int:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions.columns import expand_once
 from pulsemill.functions.numbers import DECIMAL_PATTERN
-from pulsemill.operators.ordering import number_across_ranges
+from pulsemill.operators.ordering import RANGE, number_across_ranges
 from pulsemill.sources.tables import is_table, read_table
 
 OK = "ok"
@@ -40,11 +40,11 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
         return read_table(spark, path)
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_start").alias(RANGE),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
-    numbered = number_across_ranges(lines, "block", ["read_order"], "line_no", by=["file_name"])
+    numbered = number_across_ranges(lines, ["read_order"], "line_no", by=["file_name"])
     line_id = F.concat_ws(":", "file_name", "line_no")
     return numbered.select(line_id.alias("line_id"), "file_name", "line_no", "line_text")
 

@@ -44,4 +44,5 @@ def small_data_dir():
 def nothing_fits_broadcast(monkeypatch):
     """Send small tables down the paths meant for large ones."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)

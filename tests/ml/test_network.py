@@ -80,6 +80,11 @@ def test_averaged_epochs_learn_without_looking_at_held_out_rows(points):
     assert flipped.get("weights") == model.get("weights")
 
 
+def test_epochs_end_once_the_train_accuracy_stands_still(points):
+    model = classifier(solver="adam", maxIter=30, stepSize=1e-12, patience=2).fit(points.coalesce(1))
+    assert list(model.run.metrics) == [1, 2, 3]
+
+
 @pytest.mark.parametrize(
     "settings",
     [

@@ -83,9 +83,10 @@ def test_top_n_per_group_is_limited_before_the_shuffle(skewed, capsys, monkeypat
     assert_same_rows(ranking.top_n_per_group(skewed, ["key"], ["id"], 2), tuples(top))
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 10])
-def test_top_keys_are_ranked_by_some_rows_and_keep_all(spark, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(ranking, "BROADCAST_KEYS", broadcast_keys)
+@pytest.mark.parametrize("is_large", [False, True])
+def test_top_keys_are_ranked_by_some_rows_and_keep_all(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("nothing_fits_broadcast")
     rows = [(3, True), (2, True), (2, False), (1, False), (None, True), (None, True)]
     kept = ranking.restrict_to_top_keys(table(spark, "key int, counts boolean", rows), "key", 1, F.col("counts"))
     assert_same_rows(kept, [(2, True, 1), (2, False, 1)])
