@@ -79,7 +79,7 @@ class FeatureAssembler(Stage, Transformer):
         cells = df.withColumn(_CELLS, assemble(F.array(*numbers, *indexes).cast("array<double>")))
         assembled = cells.withColumn(FEATURES, build[self.choice("form", *build)]())
         others = [name for name in df.columns if name not in (FEATURES, *numbers, *indexes)]
-        metadata = {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": layout.width}}
+        metadata = {"ml_attr": {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": layout.width}}
         # Without this barrier, a filter on a prediction is rewritten through every encoded column, and
         # planning time doubles with each of them.
         return assembled.select(*others, expand_once(F.struct(F.col(FEATURES).alias(FEATURES, metadata=metadata))))

@@ -71,6 +71,14 @@ def test_tree_values_follow_the_definition(spark, tmp_path):
         assert found[2] == 0
 
 
+def test_trees_without_a_category_or_a_split_explain_nothing(spark, tmp_path):
+    df = table(spark, "flat double, label double", [(None, 0.0), (None, 1.0)]).coalesce(1)
+    model = fit_boosted_trees(df, {"flat": Kind.QUANTITATIVE}, "label", seed=1, trees=1)
+    base_value, values = tree_shapley("features", save_trees(spark, model.stages[-1], str(tmp_path / "trees")))
+    assert base_value == 0
+    assert tuples(with_probability(df, model, "p").select("p", values)) == [(0.5, [0.0])] * 2
+
+
 def test_the_summary_ranks_signed_means_and_lists_no_feature_twice(spark):
     df = table(spark, "feature string, shapley_value double", [("b", 9.0), ("b", -9.0), ("a", 0.0), ("c", -1.0)])
     assert sorted(tuples(shapley_summary(df, k=2))) == [(1, "c", -1.0), (2, "a", 0.0), (3, "b", 0.0)]
