@@ -84,7 +84,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pulsemill")
     commands = parser.add_subparsers(required=True, metavar="command")
     for job in JOBS:
-        name, description = job.__name__.removeprefix("run_").replace("_", "-"), inspect.getdoc(job)
+        name = job.__name__.removeprefix("run_").replace("_", "-")
+        description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
@@ -103,7 +104,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     settings = vars(build_parser().parse_args(arguments))
-    job, output = settings.pop("job"), settings.pop("output")
+    job = settings.pop("job")
+    output = settings.pop("output")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("pulsemill").setLevel(logging.INFO)
     result = job(build_session(), **settings)

@@ -94,8 +94,10 @@ class Page(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def _close_current(self) -> str:
-        element, self._current = self._current, self._current.parent
-        element.end_child, element.end_piece = len(self._elements), len(self._pieces)
+        element = self._current
+        self._current = self._current.parent
+        element.end_child = len(self._elements)
+        element.end_piece = len(self._pieces)
         self._open_tags[element.tag] -= 1
         if element.tag in LINE_TAGS:
             self._pieces.append("\n")

@@ -15,7 +15,12 @@ from pulsemill.functions.images.resize import resize
 
 JPEG_SIGNATURE = b"\xff\xd8\xff"
 
-_FRAMES, _HUFFMAN, _END, _SCAN, _QUANTIZATION, _RESTART = (0xC0, 0xC1, 0xC2), 0xC4, 0xD9, 0xDA, 0xDB, 0xDD
+_FRAMES = (0xC0, 0xC1, 0xC2)
+_HUFFMAN = 0xC4
+_END = 0xD9
+_SCAN = 0xDA
+_QUANTIZATION = 0xDB
+_RESTART = 0xDD
 _MARKER = re.compile(rb"\xff[^\x00\xd0-\xd7\xff]")
 _TO_RGB = np.array([[1, 1, 1], [0, -0.344136, 1.772], [1.402, -0.714136, 0]])
 # The 64 patterns of the cosine transform, in the zigzag order of their coefficients.
@@ -37,13 +42,19 @@ class _Plane(NamedTuple):
 
 def decode_jpeg(data: bytes) -> np.ndarray:
     """Return rows of RGB pixels from 0 to 255."""
-    steps, codes, planes, interval, scanned = {}, {}, {}, 0, False
+    steps = {}
+    codes = {}
+    planes = {}
+    interval = 0
+    scanned = False
     for marker, body, coded in _segments(data):
         while marker == _QUANTIZATION and body:
             size = 2 if body[0] >= 16 else 1
-            steps[body[0] % 16], body = np.frombuffer(body, f">u{size}", 64, 1), body[1 + 64 * size :]
+            steps[body[0] % 16] = np.frombuffer(body, f">u{size}", 64, 1)
+            body = body[1 + 64 * size :]
         while marker == _HUFFMAN and body:
-            codes[body[0]], body = _huffman_codes(body[1:17], body[17:]), body[17 + sum(body[1:17]) :]
+            codes[body[0]] = _huffman_codes(body[1:17], body[17:])
+            body = body[17 + sum(body[1:17]) :]
         if marker in _FRAMES:
             planes = _empty_planes(body, len(data))
         elif marker == _RESTART:
@@ -77,7 +88,8 @@ def _segments(data: bytes) -> Iterator[tuple[int, bytes, bytes]]:
 
 
 def _huffman_codes(counts: bytes, symbols: bytes) -> dict[str, int]:
-    codes, code = {}, 0
+    codes = {}
+    code = 0
     for length, count in enumerate(counts, start=1):
         codes |= {f"{code + n:0{length}b}": symbols[len(codes) + n] for n in range(count)}
         code = 2 * (code + count)
@@ -90,7 +102,8 @@ def _empty_planes(frame: bytes, file_size: int) -> dict[int, _Plane]:
     if depth != 8 or count not in (1, 3) or not 0 < height * width <= 512 * file_size:
         raise ValueError("unsupported frame")
     parts = [(name, grid % 16, grid // 16, table) for name, grid, table in batched(frame[6:], 3)]
-    rows, columns = height / max(part[1] for part in parts), width / max(part[2] for part in parts)
+    rows = height / max(part[1] for part in parts)
+    columns = width / max(part[2] for part in parts)
     planes = {}
     for name, down, across, table in parts:
         blocks = [[[0] * 64 for _ in range(ceil(columns / 8) * across)] for _ in range(ceil(rows / 8) * down)]
@@ -122,8 +135,13 @@ class _BlockReader:
 
     def __init__(self, coded: bytes, first: int, last: int, precision: int):
         self._bits = bin(int.from_bytes(b"\x01" + coded.replace(b"\xff\x00", b"\xff")))[3:]
-        self._first, self._last, self._refines, self._unit = first, last, precision >= 16, 1 << precision % 16
-        self._at, self._levels, self._blank_blocks = 0, [0] * 4, 0
+        self._first = first
+        self._last = last
+        self._refines = precision >= 16
+        self._unit = 1 << precision % 16
+        self._at = 0
+        self._levels = [0] * 4
+        self._blank_blocks = 0
 
     def read(self, block: list[int], part: int, level_codes: dict[str, int], detail_codes: dict[str, int]) -> None:
         if self._first == 0 and self._refines:
@@ -137,7 +155,8 @@ class _BlockReader:
             if size or zeros == 15:
                 value = self._signed(size) * self._unit
                 at = self._skip(block, at, zeros)
-                block[at], at = value, at + 1
+                block[at] = value
+                at = at + 1
             else:
                 self._blank_blocks = (1 << zeros) + self._take(zeros)
         if self._blank_blocks:

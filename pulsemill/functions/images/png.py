@@ -15,14 +15,18 @@ _SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 _PALETTE = 3
 # The passes of an interlaced image: first row, first column, row step, column step.
 _INTERLACED = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1))
-_SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
+_SUB = 1
+_UP = 2
+_AVERAGE = 3
+_PAETH = 4
 
 
 def decode_png(data: bytes) -> np.ndarray:
     """Return rows of RGB pixels from 0 to 255. Transparency is dropped without blending."""
     chunks = _read_chunks(data)
     width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-    samples, stream = _SAMPLES[colour], np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8)
+    samples = _SAMPLES[colour]
+    stream = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8)
     if not 0 < width * height * samples * depth <= 8 * len(stream):
         raise ValueError("the image has fewer pixels than it declares")
 
@@ -34,7 +38,8 @@ def decode_png(data: bytes) -> np.ndarray:
             lines = _unfilter(stream[:length].reshape(len(part), length // len(part)), max(samples * depth // 8, 1))
             if depth != 8:
                 lines = np.unpackbits(lines, axis=1).reshape(len(part), -1, depth) @ (1 << np.arange(depth)[::-1])
-            part[:], stream = lines[:, : part[0].size].reshape(part.shape), stream[length:]
+            part[:] = lines[:, : part[0].size].reshape(part.shape)
+            stream = stream[length:]
 
     if colour == _PALETTE:
         return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[image[..., 0]]
@@ -44,7 +49,8 @@ def decode_png(data: bytes) -> np.ndarray:
 
 def _read_chunks(data: bytes) -> dict[bytes, bytearray]:
     """Return the joined content of each kind of chunk. Reading past the end fails, so a cut-off file does."""
-    chunks, at = defaultdict(bytearray), len(PNG_SIGNATURE)
+    chunks = defaultdict(bytearray)
+    at = len(PNG_SIGNATURE)
     while b"IEND" not in chunks:
         length, kind = struct.unpack_from(">I4s", data, at)
         content, checksum = struct.unpack_from(f">{length}sI", data, at + 8)
@@ -65,9 +71,12 @@ def _unfilter(filtered: np.ndarray, stride: int) -> np.ndarray:
         elif kind == _UP:
             line += above
         elif kind in (_AVERAGE, _PAETH):
-            values, upper = line.tolist(), above.tolist()
+            values = line.tolist()
+            upper = above.tolist()
             for at in range(stride, len(values)):
-                left, up, corner = values[at - stride], upper[at], upper[at - stride]
+                left = values[at - stride]
+                up = upper[at]
+                corner = upper[at - stride]
                 values[at] = (values[at] + ((left + up) // 2 if kind == _AVERAGE else _paeth(left, up, corner))) % 256
             line[:] = values
         elif kind:
@@ -76,7 +85,9 @@ def _unfilter(filtered: np.ndarray, stride: int) -> np.ndarray:
 
 
 def _paeth(left: int, up: int, corner: int) -> int:
-    to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+    to_left = abs(up - corner)
+    to_up = abs(left - corner)
+    to_corner = abs(left + up - 2 * corner)
     if to_left <= to_up and to_left <= to_corner:
         return left
     return up if to_up <= to_corner else corner

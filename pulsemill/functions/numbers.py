@@ -60,7 +60,8 @@ def rounded_ratio(numerator: Column, denominator: Column, digits: int = 4) -> Co
 
 def chi_square_p_value(statistic: ColumnOrName, dof: ColumnOrName) -> Column:
     """Return the upper tail of the chi-square distribution, 1 without degrees of freedom."""
-    statistic, dof = as_column(statistic), as_column(dof)
+    statistic = as_column(statistic)
+    dof = as_column(dof)
     gamma = F.lit("org.apache.commons.math3.special.Gamma")
     tail = F.java_method(gamma, F.lit("regularizedGammaQ"), dof / 2.0, statistic / 2.0)
     return F.when(dof > 0, tail.cast("double")).otherwise(1.0)

@@ -50,12 +50,17 @@ class ChurnStudy:
     """
 
     def __init__(self, rows: DataFrame, names: Sequence[str], folder: str, seed: int = DEFAULT_SEED):
-        self._spark, self._rows, self._names, self._folder, self._seed = rows.sparkSession, rows, names, folder, seed
+        self._spark = rows.sparkSession
+        self._rows = rows
+        self._names = names
+        self._folder = folder
+        self._seed = seed
         self.models = self._fit()
 
     def scores(self) -> DataFrame:
         """Return every row's label, split and each model's chance of churn as ``<name>_probability``."""
-        scored, columns = self._rows, {name: f"{name}_probability" for name in self._names}
+        scored = self._rows
+        columns = {name: f"{name}_probability" for name in self._names}
         for name, column in columns.items():
             if self.models:
                 scored = with_probability(scored, self.models[name], column).drop(FEATURES)
@@ -120,7 +125,8 @@ class ChurnStudy:
 
     def _explain_logistic(self, model: PipelineModel, test: DataFrame) -> DataFrame:
         """Explain by source column: swapping a column for the background's swaps its term of the log-odds."""
-        intercept, terms = model.stages[-1].intercept, logistic_terms(model)
+        intercept = model.stages[-1].intercept
+        terms = logistic_terms(model)
         drawn = with_probability(sample_rows(test, ROW_KEY, self._seed, BACKGROUND_ROWS), model, "probability")
         in_order = [row_terms for _, row_terms in sorted(drawn.select("draw", terms).collect())]
         # Without test rows nothing is explained, and any background will do.

@@ -55,7 +55,8 @@ def run_comment_study(
             "split": lambda: materialize(exact_split(posts, ["line_id"], seed, TRAIN_SHARE)),
         },
     )
-    design, names = prepared["design"], prepared["design"].feature_names
+    design = prepared["design"]
+    names = prepared["design"].feature_names
     rows = design.transform(prepared["split"])
     train, test = (rows.where(F.col(SPLIT) == side) for side in (TRAIN, TEST))
     fitted = run_together(

@@ -31,7 +31,8 @@ def run_feature_encoding(spark: SparkSession, encoding: str, impressions_path: s
     if encoding not in encodings:
         raise ValueError(f"the encoding must be one of {list(encodings)}, got {encoding!r}")
     pipeline, outputs = encodings[encoding]
-    rows, path = read_table(spark, impressions_path), f"{model_folder}/{encoding}"
+    rows = read_table(spark, impressions_path)
+    path = f"{model_folder}/{encoding}"
     if files.exists(spark, path):
         model = load_model(spark, path)
     else:

@@ -21,7 +21,8 @@ from pulsemill.streaming.online_regression import OnlineRegression, UpdateRule
 
 def run_message_publish(spark: SparkSession, impressions_path: str, topic: str) -> DataFrame:
     """Publish every impression in a tree of Parquet files as a JSON message; return what the topic then holds."""
-    impressions, destination = read_table(spark, impressions_path, recursive=True), open_topic(topic)
+    impressions = read_table(spark, impressions_path, recursive=True)
+    destination = open_topic(topic)
     destination.publish(to_messages(impressions, MESSAGE_FIELDS, "impression_id"))
     return destination.read(spark)
 

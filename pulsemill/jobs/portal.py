@@ -64,7 +64,8 @@ def run_vector_search(
     approximate: bool = False,
 ) -> DataFrame:
     """Answer each search's ``query_vector`` with its nearest catalogue documents, by their stored embeddings."""
-    searches, catalog = read_table(spark, searches_path), read_current(spark, catalog_path, CATALOG_SCHEMA)
+    searches = read_table(spark, searches_path)
+    catalog = read_current(spark, catalog_path, CATALOG_SCHEMA)
     return (approximate_search if approximate else semantic_search)(searches, catalog, Cut(hits, min_certainty))
 
 

@@ -91,7 +91,8 @@ def _train(rows: DataFrame, versions: Versions, steps: int, rate: float, seed: i
 
 
 def _predict(rows: DataFrame, versions: Versions) -> DataFrame:
-    spark, path = rows.sparkSession, versions.newest_path()
+    spark = rows.sparkSession
+    path = versions.newest_path()
     scored = score_users(rows, load_model(spark, path))
     run = TrainingRun({"mode": PREDICT_MODE, "model": path}, {0: {"accuracy": _accuracy(scored)}})
     record_runs(spark, table_path(versions.folder, "history"), [run])

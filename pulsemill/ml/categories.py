@@ -46,14 +46,17 @@ class CategoryIndexer(_IndexerParams, Estimator):
     """Fits the numbering of ``index_categories``, so that it can be applied to other data."""
 
     def _fit(self, df: DataFrame) -> CategoryIndexerModel:
-        columns, by_frequency = self.get("inputCols"), self.get("byFrequency")
+        columns = self.get("inputCols")
+        by_frequency = self.get("byFrequency")
         entries = value_counts(df, columns, as_text=True).limit(INLINE_VALUES + 1).collect()
-        table, long_sizes = None, {}
+        table = None
+        long_sizes = {}
         if len(entries) > INLINE_VALUES:
             indexed = materialize(index_categories(df, columns, by_frequency))
             long_sizes = dict(indexed.groupBy("column_name").count().where(F.col("count") > INLINE_VALUES).collect())
             is_long = F.col("column_name").isin(list(long_sizes))
-            entries, table = indexed.where(~is_long).collect(), indexed.where(is_long).drop("n_rows")
+            entries = indexed.where(~is_long).collect()
+            table = indexed.where(is_long).drop("n_rows")
 
         inline = {name: [] for name in columns if name not in long_sizes}
         for entry in sorted(entries, key=lambda entry: (-entry.n_rows if by_frequency else 0, entry.value)):
@@ -83,13 +86,17 @@ class CategoryIndexerModel(_IndexerParams, Model):
         return short.unionByName(self.long_vocabularies) if self.get("longSizes") else short
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        policy, inputs, outputs = self.choice("handleInvalid", "keep", "skip", "error"), df.columns, []
+        policy = self.choice("handleInvalid", "keep", "skip", "error")
+        inputs = df.columns
+        outputs = []
         for name in self.get("inputCols"):
-            size, output = self.size(name), name + INDEX_SUFFIX
+            size = self.size(name)
+            output = name + INDEX_SUFFIX
             if name in self.get("inline"):
                 index = F.pmod(vocabulary_position(name, self.get("inline")[name]) - 1, F.lit(size + 1))
             else:
-                df, index = self._join_vocabulary(df, name, output), F.coalesce(output, F.lit(size))
+                df = self._join_vocabulary(df, name, output)
+                index = F.coalesce(output, F.lit(size))
             if policy == "skip":
                 df = df.where(index < size)
             if policy == "error":

@@ -37,7 +37,8 @@ class DesignMatrix(_DesignParams, Estimator):
 
     def _fit(self, df: DataFrame) -> DesignMatrixModel:
         spec = self.get("spec")
-        quantities, categories = columns_of(spec, Kind.QUANTITATIVE), columns_of(spec, Kind.CATEGORICAL)
+        quantities = columns_of(spec, Kind.QUANTITATIVE)
+        categories = columns_of(spec, Kind.CATEGORICAL)
         if self.get("targetCol") not in quantities:
             raise ValueError(f"the target {self.get('targetCol')!r} must be declared quantitative")
         filled = df.select(*[fill_missing(name, FILLERS[Kind.CATEGORICAL]).alias(name) for name in categories])
@@ -51,12 +52,14 @@ class DesignMatrix(_DesignParams, Estimator):
         return self._copyValues(DesignMatrixModel(**found))
 
     def _fit_quantities(self, df: DataFrame, columns: list[str]) -> dict[str, list[float]]:
-        n_rows, raw = df.count(), SortedColumns(df, columns)
+        n_rows = df.count()
+        raw = SortedColumns(df, columns)
         counts = {name: raw.count(name) for name in columns if raw.count(name)}
 
         def raw_rank(name: str, rank: int) -> int | None:
             """Map a rank of the filled column to the raw one; the filled cells lie in its middle."""
-            middle, gaps = counts[name] // 2, n_rows - counts[name]
+            middle = counts[name] // 2
+            gaps = n_rows - counts[name]
             if rank < middle:
                 return rank
             return rank - gaps if rank >= middle + gaps else None

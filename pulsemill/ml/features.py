@@ -44,7 +44,8 @@ def feature_pipeline(
     """Return the stages that add ``features`` to a table, followed by ``estimator`` if there is one."""
     if family not in (TREE, LINEAR):
         raise ValueError(f"unknown feature family {family!r}")
-    numbers, categories = columns_of(spec, Kind.QUANTITATIVE, Kind.BINARY), columns_of(spec, Kind.CATEGORICAL)
+    numbers = columns_of(spec, Kind.QUANTITATIVE, Kind.BINARY)
+    categories = columns_of(spec, Kind.CATEGORICAL)
     stages = [
         MeanScaler(inputCols=numbers, suffix=_FILLED_SUFFIX, scale=family == LINEAR),
         CategoryIndexer(inputCols=categories),
@@ -68,11 +69,14 @@ class FeatureAssembler(Stage, Transformer):
     defaults = {"oneHot": True, "form": "vector"}
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        numbers, indexes = self.get("numberCols"), self.get("indexCols")
+        numbers = self.get("numberCols")
+        indexes = self.get("indexCols")
         sizes = [df.schema[name].metadata["ml_attr"]["num_vals"] - 1 for name in indexes]
-        layout, nominal = _Layout(len(numbers), sizes), []
+        layout = _Layout(len(numbers), sizes)
+        nominal = []
         if not self.get("oneHot"):
-            layout, slots = _Layout(len(numbers) + len(indexes), []), enumerate(sizes, start=len(numbers))
+            layout = _Layout(len(numbers) + len(indexes), [])
+            slots = enumerate(sizes, start=len(numbers))
             nominal = [{"idx": slot, "num_vals": size + 1} for slot, size in slots if 0 < size < MAX_NOMINAL_VALUES]
 
         build = {"vector": layout.vector, "array": layout.dense, "sparse": layout.sparse}
@@ -100,7 +104,8 @@ class _Layout(NamedTuple):
         return assemble(F.slice(_CELLS, 1, self.copied), *blocks)
 
     def sparse(self) -> Column:
-        numbers, indexes = F.slice(_CELLS, 1, self.copied), F.slice(_CELLS, self.copied + 1, len(self.sizes))
+        numbers = F.slice(_CELLS, 1, self.copied)
+        indexes = F.slice(_CELLS, self.copied + 1, len(self.sizes))
         blocks = literal_array(zip(accumulate(self.sizes, initial=self.copied), self.sizes, strict=False), "array<int>")
         hot = F.zip_with(indexes.cast("array<int>"), blocks, lambda at, block: F.when(at < block[1], block[0] + at))
         slots = F.array_compact(F.concat(F.transform(numbers, lambda number, slot: F.when(number != 0, slot)), hot))
@@ -118,7 +123,8 @@ class _Layout(NamedTuple):
 
 def feature_blocks(model: PipelineModel) -> dict[str, range]:
     """Return the slots that each source column takes in a fitted ``feature_pipeline``'s vector."""
-    indexer, spread_out = stage_of(model, CategoryIndexerModel), stage_of(model, FeatureAssembler).get("oneHot")
+    indexer = stage_of(model, CategoryIndexerModel)
+    spread_out = stage_of(model, FeatureAssembler).get("oneHot")
     widths = dict.fromkeys(stage_of(model, MeanScalerModel).get("inputCols"), 1)
     widths |= {name: indexer.size(name) if spread_out else 1 for name in indexer.get("inputCols")}
     ends = accumulate(widths.values())
@@ -130,7 +136,8 @@ def feature_slots(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
     ``kind`` is numeric, nominal for a category's index, or binary for the one-hot slot of ``value``.
     """
-    indexer, blocks = stage_of(model, CategoryIndexerModel), feature_blocks(model)
+    indexer = stage_of(model, CategoryIndexerModel)
+    blocks = feature_blocks(model)
     categories = indexer.get("inputCols")
     columns = local_table(
         spark,

@@ -109,23 +109,28 @@ class NetworkClassifier(_NetworkParams, Estimator):
         return model
 
     def _start(self, by_fan_in: bool) -> Network:
-        layers, given = self.get("layers"), self.get("initialWeights")
+        layers = self.get("layers")
+        given = self.get("initialWeights")
         start = Network(layers, np.array(given)) if given else Network.random(layers, self.get("seed"), by_fan_in)
         if layers[-1] != len(self.get("classNames")):
             raise ValueError(f"{layers[-1]} outputs cannot stand for {len(self.get('classNames'))} classes")
         return start
 
     def _descend(self, measure: training.Measure, start: Network, run: TrainingRun) -> Network:
-        last, schedule = start, map(self.get, ("maxIter", "stepSize"))
-        for step, (network, fit) in enumerate(training.descend(measure, start, *schedule)):
-            last, run.metrics[step] = network, {"loss": fit.loss, "accuracy": fit.accuracy}
+        last = start
+        steps = training.descend(measure, start, self.get("maxIter"), self.get("stepSize"))
+        for step, (network, fit) in enumerate(steps):
+            last = network
+            run.metrics[step] = {"loss": fit.loss, "accuracy": fit.accuracy}
         return last
 
     def _train_epochs(self, blocks: DataFrame, start: Network, run: TrainingRun) -> Network:
-        last, schedule = start, map(self.get, ("maxIter", "stepSize", "batchSize", "seed"))
+        last = start
+        schedule = map(self.get, ("maxIter", "stepSize", "batchSize", "seed"))
         best_epoch = 1
         for epoch, (network, fit, held_out) in enumerate(training.train_epochs(blocks, start, *schedule), start=1):
-            last, run.metrics[epoch] = network, {"loss": fit.loss, "accuracy": fit.accuracy}
+            last = network
+            run.metrics[epoch] = {"loss": fit.loss, "accuracy": fit.accuracy}
             if held_out:
                 run.metrics[epoch] |= {"valid_loss": held_out.loss, "valid_accuracy": held_out.accuracy}
             if fit.accuracy > run.metrics[best_epoch]["accuracy"] + _LEAST_GAIN:
@@ -156,7 +161,8 @@ class NetworkModel(_NetworkParams, Model):
 
         The values are exact for up to twelve inputs, and sampled beyond.
         """
-        network, inputs = self.network, self.inputs(df)
+        network = self.network
+        inputs = self.inputs(df)
         means = dict(vector_mean(df.select(inputs.alias(FEATURES)), FEATURES).select("slot", "mean").collect())
         background = np.array([[means.get(slot, 0.0) for slot in range(network.layers[0])]])
         base_value, values = sampled_shapley(

@@ -115,7 +115,9 @@ def train_epochs(
     check_schedule(epochs, rate)
     if batch_size < 1:
         raise ValueError(f"the batch size must be positive, got {batch_size}")
-    network, adam, fit = start, Adam(np.zeros_like(start.weights), np.zeros_like(start.weights)), None
+    network = start
+    adam = Adam(np.zeros_like(start.weights), np.zeros_like(start.weights))
+    fit = None
     for epoch in range(epochs):
         totals = sum_partitions(blocks, partial(_run_epoch, network, adam, rate, batch_size, [seed, epoch]))
         if totals is None or not totals[0]:
@@ -124,7 +126,8 @@ def train_epochs(
         if fit:
             yield network, fit, Fit.from_totals(held_out)
         weights, mean, square = (state / seen[0]).reshape(3, -1)
-        network, adam = Network(network.layers, weights), Adam(mean, square, float(steps[0] / seen[0]))
+        network = Network(network.layers, weights)
+        adam = Adam(mean, square, float(steps[0] / seen[0]))
         fit = Fit.from_totals(seen)
     if fit:
         yield network, fit, measure_blocks(blocks, network, held_out=True)
@@ -134,9 +137,11 @@ def _run_epoch(
     start: Network, state: Adam, rate: float, batch_size: int, seed: list[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[np.ndarray]:
     """Yield a partition's train and held-out totals, then its step count and state, weighted by its rows."""
-    weights, random = start.weights.astype(np.float32), np.random.default_rng(seed)
+    weights = start.weights.astype(np.float32)
+    random = np.random.default_rng(seed)
     adam = Adam(state.mean.astype(np.float32), state.square.astype(np.float32), state.steps)
-    seen, held_out = np.zeros(3), np.zeros(3)
+    seen = np.zeros(3)
+    held_out = np.zeros(3)
     for block in _unpack_blocks(batches):
         if block.is_held_out:
             held_out += block.totals(start)

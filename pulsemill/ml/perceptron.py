@@ -56,7 +56,8 @@ class Network:
         logits -= logits.max(axis=0)
         # The floor keeps exponentials clear of subnormal numbers, which are very slow to multiply.
         odds = np.exp(np.maximum(logits, np.log(np.finfo(inputs.dtype).tiny) / 2))
-        odds_total, rows = odds.sum(axis=0), counts.sum(axis=0)
+        odds_total = odds.sum(axis=0)
+        rows = counts.sum(axis=0)
         totals[:2] = rows.sum(), rows @ np.log(odds_total) - np.vdot(counts, logits)
         if with_gradient:
             error = odds * (rows / odds_total) - counts

@@ -58,7 +58,8 @@ def sampled_shapley(
     width = background.shape[1]
     if width <= MAX_EXACT_FEATURES and 2**width <= samples:
         return exact_shapley(inputs, predict, background)
-    random, sizes = np.random.default_rng(seed), np.arange(1, width)
+    random = np.random.default_rng(seed)
+    sizes = np.arange(1, width)
     kernel = 1 / (sizes * (width - sizes))
     drawn_sizes = random.choice(sizes, (samples // 2, 1), p=kernel / kernel.sum())
     drawn = random.random((samples // 2, width)).argsort(axis=1) < drawn_sizes

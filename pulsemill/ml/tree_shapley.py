@@ -75,7 +75,8 @@ def _leaves_under(nodes: dict[int, Row], node_id: int, weight: float, turns: dic
 def tree_shapley(features: ColumnOrName, leaves: Sequence[Leaf]) -> Explanation:
     """Explain the log-odds of every row. A feature that no tree splits on gets 0."""
     points, point_weights = np.polynomial.legendre.leggauss(max(len(leaf.turns) for leaf in leaves) // 2 + 1)
-    presence, point_weights = (points[:, None, None] + 1) / 2, point_weights / 2
+    presence = (points[:, None, None] + 1) / 2
+    point_weights = point_weights / 2
 
     def explain_batch(rows: np.ndarray) -> np.ndarray:
         values = np.zeros(rows.shape[::-1])

@@ -23,7 +23,8 @@ def attribute_clicks(searches: DataFrame, events: DataFrame, max_position: int =
     ``results`` holds the hit first shown at each position. The first tap on a shown position wins.
     A search's events fold into a summary of fixed size before the shuffle, however many they are.
     """
-    position, kind = F.col("link_pos"), F.col("event_kind")
+    position = F.col("link_pos")
+    kind = F.col("event_kind")
 
     def earliest(event_kind: str, at: int, *payload: str) -> Column:
         return F.min(F.when((kind == event_kind) & (position == at), F.struct("event_at", "event_id", *payload)))
@@ -58,7 +59,8 @@ def click_metrics(log: DataFrame, max_position: int = MAX_POSITION) -> DataFrame
     ``ahc`` is the mean position of the clicked searches. A stray position counts there but in no
     click-through. Quotients have four decimals and are 0 without a denominator.
     """
-    position, searches = F.col("link_pos"), F.count("*")
+    position = F.col("link_pos")
+    searches = F.count("*")
     click_through = [
         rounded_ratio(F.count_if(position.between(1, at)), searches).alias(f"ctr_{at}")
         for at in range(1, max_position + 1)

@@ -73,7 +73,8 @@ def parse_pages(fetches: DataFrame, rules: Sequence[SectionRule]) -> DataFrame:
     What a page does not have is null, as is everything for a failed fetch. Works on streams.
     """
     schema = StructType.fromDDL(_EXTRACT_SCHEMA)
-    arrow_type, by_section = to_arrow_type(schema), {rule.section: rule for rule in rules}
+    arrow_type = to_arrow_type(schema)
+    by_section = {rule.section: rule for rule in rules}
 
     @F.arrow_udf(schema)
     def extract(kind: pa.Array, section: pa.Array, url: pa.Array, html: pa.Array) -> pa.Array:
@@ -103,7 +104,8 @@ def build_documents(parsed: DataFrame, rules: Sequence[SectionRule]) -> DataFram
     that is linked there, empty if that was not fetched; and without such a link it is the title.
     """
     pages = materialize(latest_per_key(parsed, ["crawl_at", "url"], ["fetch_id"]))
-    kind, url = F.col("page_kind"), F.col("url")
+    kind = F.col("page_kind")
+    url = F.col("url")
     details = pages.where(kind == DETAIL).select("crawl_at", url.alias("uri"), "description", "external_links")
     externals = pages.where(kind == EXTERNAL).select(
         "crawl_at", url.alias("external_uri"), F.col("description").alias("external_text")
@@ -113,7 +115,8 @@ def build_documents(parsed: DataFrame, rules: Sequence[SectionRule]) -> DataFram
     linked = linked.withColumn("external_uri", F.try_element_at("external_links", "site_section"))
     linked = join_lookup(linked, externals, ["crawl_at", "external_uri"])
 
-    described, leads_out = F.isnotnull("description"), F.isnotnull("external_uri")
+    described = F.isnotnull("description")
+    leads_out = F.isnotnull("external_uri")
     titled = F.col("site_section").isin([rule.section for rule in rules if rule.title_leads_content])
     content = (
         F.when(described & titled, F.concat_ws(" ", "title", "description"))
@@ -132,7 +135,8 @@ def _cards(parsed: DataFrame) -> DataFrame:
 
 
 def _extract(rules: dict[str, SectionRule], kind: str, section: str, url: str, html: str | None) -> dict:
-    page, rule = Page(html or ""), rules.get(section)
+    page = Page(html or "")
+    rule = rules.get(section)
     if kind == LISTING and rule:
         return {"cards": [_read_card(page, card, rule, url) for card in page.find_all(rule.card, page.root)]}
     if kind == DETAIL:

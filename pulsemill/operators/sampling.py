@@ -88,7 +88,8 @@ def exact_split(
     """
     _check_share(train_share)
     draw = uniform_draw(keys, seed, "split")
-    bucket, ticket = F.floor(draw * _bucket_count(df)), F.struct(draw.alias("_draw"), *keys)
+    bucket = F.floor(draw * _bucket_count(df))
+    ticket = F.struct(draw.alias("_draw"), *keys)
     drawn = df.withColumns({"_stratum": F.struct(*strata), "_bucket": bucket, "_ticket": ticket})
     cuts = _last_train_tickets(drawn, Fraction(train_share).limit_denominator(), None if strata else 1)
     if strata:

@@ -14,7 +14,10 @@ from pulsemill.operators.clicks import LOG_SCHEMA, MAX_POSITION
 from pulsemill.operators.ordering import last_before
 from pulsemill.operators.records import apply_changes, lookup_records
 
-POST, PUT, DELETE, GET = "POST", "PUT", "DELETE", "GET"
+POST = "POST"
+PUT = "PUT"
+DELETE = "DELETE"
+GET = "GET"
 
 CALL_SCHEMA = f"call_id bigint, called_at timestamp, verb string, {LOG_SCHEMA}"
 CALL_ORDER = ("called_at", "call_id")
@@ -55,7 +58,8 @@ def call_outcomes(log: DataFrame, calls: DataFrame) -> DataFrame:
     not. So a call needs no replay, only the last add or delete before it; being stored counts as an
     add before all calls.
     """
-    verb, is_valid = F.col("verb"), F.isnull("reason")
+    verb = F.col("verb")
+    is_valid = F.isnull("reason")
     stored = lookup_records(log.select("record_id"), "record_id", calls).withColumn("verb", F.lit(POST))
     history = calls.unionByName(stored, allowMissingColumns=True)
     leaves_record = F.when(is_valid & verb.isin(POST, DELETE), verb == POST)

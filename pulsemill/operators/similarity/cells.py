@@ -36,7 +36,8 @@ _ANGLE_SLACK = 1e-6
 
 def hit_schema(queries: DataFrame, documents: DataFrame) -> str:
     """Return the schema of ``DocumentBlock.hits`` for the key types of these tables."""
-    query, document = queries.schema[QUERY].dataType, documents.schema[DOCUMENT].dataType
+    query = queries.schema[QUERY].dataType
+    document = documents.schema[DOCUMENT].dataType
     return f"{QUERY} {query.simpleString()}, rank int, {DOCUMENT} {document.simpleString()}, certainty double"
 
 
@@ -60,9 +61,11 @@ class CellIndex:
             return pa.StructArray.from_arrays([cells.astype(np.int32), cosines], ["cell", "cosine"])
 
         members = materialize(documents.select("*", expand_once(nearest_centre(VECTOR))))
-        sizes, radii = np.zeros(len(centres), int), np.full(len(centres), np.nan)
+        sizes = np.zeros(len(centres), int)
+        radii = np.full(len(centres), np.nan)
         for cell, size, cosine in members.groupBy("cell").agg(F.count("*"), F.min("cosine")).collect():
-            sizes[cell], radii[cell] = size, _angle(cosine)
+            sizes[cell] = size
+            radii[cell] = _angle(cosine)
         return cls(members.drop("cosine"), centres, sizes, radii)
 
     def nearest_cells(self, probes: int) -> Column:
@@ -126,7 +129,8 @@ def _fit_centres(documents: DataFrame, n_documents: int, n_cells: int, seed: int
 
 def _move_centres(sample: DataFrame, centres: np.ndarray) -> np.ndarray:
     def member_sums(batch: pa.RecordBatch) -> np.ndarray:
-        vectors, sums = unit_rows(batch[VECTOR]), np.zeros_like(centres)
+        vectors = unit_rows(batch[VECTOR])
+        sums = np.zeros_like(centres)
         np.add.at(sums, _assign(vectors, centres)[0], vectors)
         return sums
 

@@ -43,7 +43,9 @@ class DocumentBlock:
         _, twins = _distinct_rows(vectors)
         by_twin = np.argsort(twins, kind="stable")
         eligible = np.sort(by_twin[_place_in_run(twins[by_twin]) < cut.k])
-        self._keys, self._vectors, self._cut = documents[DOCUMENT].take(eligible), vectors[eligible], cut
+        self._keys = documents[DOCUMENT].take(eligible)
+        self._vectors = vectors[eligible]
+        self._cut = cut
         self._rough = self._vectors.astype(np.float32)
 
     def hits(self, queries: pa.Table | pa.RecordBatch) -> pa.Table:
@@ -57,8 +59,10 @@ class DocumentBlock:
             order = np.lexsort((columns, -certainty, rows))
             places = _place_in_run(rows[order])
             is_hit = (places < self._cut.k) & (certainty[order] >= self._cut.min_certainty)
-            hits, places = order[is_hit], places[is_hit]
-            winners[rows[hits], places], certainties[rows[hits], places] = columns[hits], certainty[hits]
+            hits = order[is_hit]
+            places = places[is_hit]
+            winners[rows[hits], places] = columns[hits]
+            certainties[rows[hits], places] = certainty[hits]
 
         asked, places = np.nonzero(winners[twins] >= 0)
         return pa.table(

@@ -26,7 +26,8 @@ def _valid_calls(spark: SparkSession, data_dir: str, verb: str) -> DataFrame:
 
 def search_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one log record per search, with the hits it showed and its first click."""
-    searches, events = table_path(data_dir, "search_requests"), table_path(data_dir, "search_events")
+    searches = table_path(data_dir, "search_requests")
+    events = table_path(data_dir, "search_events")
     return run_click_log(spark, searches, events, new_work_folder(spark, "click_log"))
 
 
@@ -44,7 +45,8 @@ def search_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the adds, partial updates and deletes to the stored log."""
-    log, calls = table_path(data_dir, "search_log"), table_path(data_dir, "search_log_calls")
+    log = table_path(data_dir, "search_log")
+    calls = table_path(data_dir, "search_log_calls")
     return run_log_merge(spark, log, calls, new_work_folder(spark, "log_merge"))
 
 
@@ -80,5 +82,6 @@ def search_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_click_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep those measures current while the calls stream into the log."""
-    calls, log = table_path(data_dir, "search_log_calls"), table_path(data_dir, "search_log")
+    calls = table_path(data_dir, "search_log_calls")
+    log = table_path(data_dir, "search_log")
     return run_click_metrics_stream(spark, calls, new_work_folder(spark, "click_metrics"), log)

@@ -63,7 +63,8 @@ def unseen_category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _impressions(spark, data_dir)
     earlier = rows.where(F.col("audit_timestamp") < _VOCABULARY_CUTOFF_MS)
     indexer = CategoryIndexer(inputCols=["client_type"]).fit(earlier)
-    index, size = F.col("client_type_index"), indexer.size("client_type")
+    index = F.col("client_type_index")
+    size = indexer.size("client_type")
     return indexer.transform(rows).select(
         "impression_id",
         (index < size).alias("is_known"),

@@ -43,5 +43,6 @@ def online_photo_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def online_regression_anchored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the same while a penalty draws the weights back to a base model."""
-    folder, base = new_work_folder(spark, "anchored_regression"), [_BASE_WEIGHT] * MESSAGE_LAYOUT.width
+    folder = new_work_folder(spark, "anchored_regression")
+    base = [_BASE_WEIGHT] * MESSAGE_LAYOUT.width
     return feed_streams.run_online_regression(spark, _topic(data_dir), folder, base, _PENALTY)

@@ -36,7 +36,8 @@ def network_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the network by 50 full-batch steps, save it, and list its fit and weights after each."""
-    log, networks = table_path(data_dir, "impressions"), table_path(data_dir, "network_models")
+    log = table_path(data_dir, "impressions")
+    networks = table_path(data_dir, "network_models")
     return run_network_training(spark, log, "object_type", networks, "feed_net", new_work_folder(spark, "feed_net"))
 
 

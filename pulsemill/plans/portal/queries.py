@@ -52,7 +52,8 @@ def catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrive at the same catalogue by following the crawls as a stream."""
-    fetches, stored = table_path(data_dir, "portal_pages"), table_path(data_dir, "catalog_docs")
+    fetches = table_path(data_dir, "portal_pages")
+    stored = table_path(data_dir, "catalog_docs")
     return run_catalog_refresh(spark, fetches, new_work_folder(spark, "catalog_refresh"), stored).drop("embedding")
 
 

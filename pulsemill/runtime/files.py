@@ -52,16 +52,14 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Have ``write`` fill a draft folder, then rename that to ``path``.
 
-    Readers therefore never see half a result, and a draft left by a stopped job lies where scans do
-    not look. Nothing is ever replaced: if ``path`` is taken, the draft that this call made is
-    discarded and ``FileExistsError`` is raised.
+    Readers therefore never see half a result. Nothing is ever replaced: if ``path`` is taken,
+    ``FileExistsError`` is raised. A draft that is left behind lies where scans do not look.
     """
     system, location = _locate(spark, qualified(spark, path))
     draft_path = f"{location.getParent().toString()}/_drafts/{uuid.uuid4().hex}"
     _, draft = _locate(spark, draft_path)
     write(draft_path)
     if system.exists(location):
-        system.delete(draft, True)
         raise FileExistsError(path)
     if not system.rename(draft, location):
         raise OSError(f"could not rename {draft_path} to {path}")

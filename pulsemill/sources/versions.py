@@ -53,7 +53,11 @@ class Versions:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def put(self, df: DataFrame, version: int) -> None:
-        """Store what a stream's delivery produced under its number; a replayed delivery changes nothing."""
+        """Store what a stream's delivery produced under its number.
+
+        A replayed delivery changes nothing. Its rows are still computed, since only then does Spark
+        commit the state of a stateful stream.
+        """
         with suppress(FileExistsError):
             files.publish(self.spark, self.path(version), df.write.parquet)
 
@@ -110,7 +114,8 @@ class ChangeLog:
 
 def _parts(version: int) -> list[int]:
     """Return the versions that together hold every change up to ``version``."""
-    parts, count = [], version + 1
+    parts = []
+    count = version + 1
     while count > 0:
         parts.append(count - 1)
         count &= count - 1

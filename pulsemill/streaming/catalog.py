@@ -28,7 +28,10 @@ class CatalogRefresher:
 
     def __init__(self, stored: DataFrame, folder: str, rules: Sequence[SectionRule], encoder: Encoder = word_encoder):
         spark = stored.sparkSession
-        self._stored, self._folder, self._rules, self._encoder = stored, folder, rules, encoder
+        self._stored = stored
+        self._folder = folder
+        self._rules = rules
+        self._encoder = encoder
         self._pages = ChangeLog(spark, f"{folder}/pages", PARSED_SCHEMA, ["fetch_id"])
         # An entry that was taken back stays as a row without a title.
         self._entries = ChangeLog(spark, f"{folder}/entries", ENTRY_SCHEMA, ["doc_key", "written_at"])

@@ -58,7 +58,8 @@ class UpdateRule:
 
     def learn(self, weights: np.ndarray, products: np.ndarray) -> np.ndarray:
         """Return the weights after a batch with these summed outer products."""
-        width, base = len(weights), self.start(len(weights))
+        width = len(weights)
+        base = self.start(len(weights))
         means = products.reshape(width + 2, width + 2)[:width] / products[-1]
         for step in range(1, self.max_steps + 1):
             gradient = means[:, :width] @ weights - means[:, width] + self.penalty * (weights - base)
@@ -73,7 +74,9 @@ class OnlineRegression:
     """Keeps the weights after every batch in a state folder, with invalid messages set aside under ``invalid``."""
 
     def __init__(self, spark: SparkSession, folder: str, layout: MessageLayout, rule: UpdateRule | None = None):
-        self._folder, self._layout, self._rule = folder, layout, rule or UpdateRule()
+        self._folder = folder
+        self._layout = layout
+        self._rule = rule or UpdateRule()
         self._start = self._rule.start(layout.width)
         self._batches = ChangeLog(spark, f"{folder}/batches", _STATE_SCHEMA, ["batch_at"])
         self._invalid = Versions(spark, f"{folder}/invalid")
@@ -100,7 +103,8 @@ class OnlineRegression:
 
     def _relearn(self, arrived: DataFrame, delivery: int) -> DataFrame:
         """Return the state rows of the earliest second that has new messages and of all later ones."""
-        rule, start = self._rule, self._start
+        rule = self._rule
+        start = self._start
         if delivery:
             arrived = materialize(arrived)
             earliest = arrived.agg(F.unix_micros(F.min("batch_at"))).first()[0]
@@ -113,7 +117,8 @@ class OnlineRegression:
         def learn_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             weights = start
             for batch in batches:
-                products, trace = to_matrix(batch["products"]), []
+                products = to_matrix(batch["products"])
+                trace = []
                 for second in products:
                     weights = rule.learn(weights, second)
                     trace.append(weights)
@@ -135,7 +140,8 @@ def _sum_by_second(examples: DataFrame) -> DataFrame:
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for valid in filter(len, (batch.drop_null() for batch in batches)):
-            seconds, rows = valid["batch_at"].dictionary_encode(), to_matrix(valid["example"])
+            seconds = valid["batch_at"].dictionary_encode()
+            rows = to_matrix(valid["example"])
             which = seconds.indices.to_numpy()
             groups = np.split(rows[np.argsort(which, kind="stable")], np.cumsum(np.bincount(which))[:-1])
             products = np.array([(group.T @ group).ravel() for group in groups])

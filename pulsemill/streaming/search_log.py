@@ -28,7 +28,8 @@ class SearchLogTracker:
 
     def __init__(self, stored_log: DataFrame, folder: str):
         spark = stored_log.sparkSession
-        self._stored, self._folder = stored_log, folder
+        self._stored = stored_log
+        self._folder = folder
         self._calls = ChangeLog(spark, f"{folder}/calls", CALL_SCHEMA, ["call_id"])
         self._records = ChangeLog(spark, f"{folder}/records", f"{LOG_SCHEMA}, is_present boolean", ["record_id"])
         self._invalid = Versions(spark, f"{folder}/invalid")

@@ -103,7 +103,8 @@ def test_vector_element(spark):
 
 
 def test_literal_array_keeps_values_exactly(spark):
-    doubles, texts = [0.1 + 0.2, 5e-324, -1.7976931348623157e308], ['"', "\\", "\0", "🎁", ""]
+    doubles = [0.1 + 0.2, 5e-324, -1.7976931348623157e308]
+    texts = ['"', "\\", "\0", "🎁", ""]
     assert evaluate(spark, "int", [0], literal_array(doubles, "double")) == [doubles]
     assert evaluate(spark, "int", [0], literal_array(texts, "string")) == [texts]
 

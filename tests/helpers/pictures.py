@@ -27,9 +27,11 @@ def encode_png(picture):
 def encode_with_jvm(spark, picture, file_format, progressive):
     java, imageio = spark._jvm.java, spark._jvm.javax.imageio
     image = imageio.ImageIO.read(java.io.ByteArrayInputStream(encode_png(picture)))
-    writer, target = imageio.ImageIO.getImageWritersByFormatName(file_format), java.io.ByteArrayOutputStream()
+    writer = imageio.ImageIO.getImageWritersByFormatName(file_format)
+    target = java.io.ByteArrayOutputStream()
     writer = spark._jvm.org.apache.commons.collections4.IteratorUtils.first(writer)
-    options, stream = writer.getDefaultWriteParam(), imageio.stream.MemoryCacheImageOutputStream(target)
+    options = writer.getDefaultWriteParam()
+    stream = imageio.stream.MemoryCacheImageOutputStream(target)
     options.setProgressiveMode(int(progressive))
     writer.setOutput(stream)
     writer.write(None, imageio.IIOImage(image, None, None), options)

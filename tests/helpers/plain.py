@@ -41,7 +41,8 @@ def linear_steps(features, target, method, rate, steps=700):
     for t in range(1, steps + 1):
         move = gradient = x.T @ (x @ weights - target) / len(x)
         if method == "adam":
-            mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+            mean = 0.9 * mean + 0.1 * gradient
+            square = 0.999 * square + 0.001 * gradient**2
             move = mean / (1 - 0.9**t) / (np.sqrt(square / (1 - 0.999**t)) + 1e-10)
         weights = weights - rate * move
         trace.append(weights)
@@ -52,7 +53,8 @@ def logits(layers, weights, inputs):
     signal, at = np.asarray(inputs), 0
     for depth, (fan_in, size) in enumerate(pairwise(layers)):
         units = np.reshape(weights[at : at + size * (fan_in + 1)], (size, fan_in + 1))
-        signal, at = (signal * (signal.real > 0) if depth else signal) @ units[:, :-1].T + units[:, -1], at + units.size
+        signal = (signal * (signal.real > 0) if depth else signal) @ units[:, :-1].T + units[:, -1]
+        at = at + units.size
     return signal
 
 
@@ -187,7 +189,10 @@ class Node:
     """An element of a tree that is built with regular expressions."""
 
     def __init__(self, tag, attributes, parent):
-        self.tag, self.attributes, self.parent, self.children = tag, attributes, parent, []
+        self.tag = tag
+        self.attributes = attributes
+        self.parent = parent
+        self.children = []
 
     @classmethod
     def parse(cls, page):
@@ -269,7 +274,8 @@ def crawl_documents(fetches):
     for listing in sorted(listings, key=lambda f: (f["crawl_at"], sections.index(f["site_section"]), f["fetch_id"])):
         crawl, section = listing["crawl_at"], listing["site_section"]
         for card_no, (title, uri) in enumerate(cards(listing), start=1):
-            detail, content = pages.get((crawl, uri, "detail")), (title, "title")
+            detail = pages.get((crawl, uri, "detail"))
+            content = (title, "title")
             site = detail and section == "partners" and Node.parse(detail["html"]).first("partner-site").link(uri)
             if detail and description(detail):
                 content = (f"{title} " if section in ("offers", "gifts") else "") + description(detail), "description"

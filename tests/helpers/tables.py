@@ -49,7 +49,8 @@ def frame(df):
 
 def pair_auc(scores, is_positive):
     """The area under the ROC curve, by comparing every positive with every negative."""
-    scores, is_positive = np.asarray(scores, float), np.asarray(is_positive, bool)
+    scores = np.asarray(scores, float)
+    is_positive = np.asarray(is_positive, bool)
     return (np.sign(scores[is_positive, None] - scores[~is_positive]).mean() + 1) / 2
 
 

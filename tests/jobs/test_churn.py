@@ -34,7 +34,8 @@ def assert_beats_every_single_feature(scores, column, data_dir):
 @pytest.fixture(scope="module")
 def copied_dir(data_dir, tmp_path_factory):
     """The log with so many copies of one retained user's row that they make a third of it."""
-    folder, rows = tmp_path_factory.mktemp("copied"), pq.read_table(f"{data_dir}/impressions.parquet")
+    folder = tmp_path_factory.mktemp("copied")
+    rows = pq.read_table(f"{data_dir}/impressions.parquet")
     latest = int(np.argmax(rows["audit_timestamp"]))
     pq.write_table(rows.take([*range(len(rows)), *[latest] * (len(rows) // 2)]), folder / "impressions.parquet")
     return str(folder)
@@ -105,7 +106,8 @@ def test_the_boosted_study_splits_the_balanced_rows_by_class(spark, data_dir):
 @pytest.mark.parametrize("model", ["tree", "logistic"])
 def test_the_comparison_measures_each_model_on_untouched_rows(spark, data_dir, report, model):
     scores, column = stored_frame(report, "scores"), f"{model}_probability"
-    train, test = scores[scores.split == "train"], scores[scores.split == "test"]
+    train = scores[scores.split == "train"]
+    test = scores[scores.split == "test"]
     assert len(test) / len(scores) == pytest.approx(0.3, abs=0.02)
     assert test.is_churn.mean() == pytest.approx(scores.is_churn.mean(), abs=0.03)
     assert_beats_every_single_feature(scores, column, data_dir)
@@ -122,12 +124,14 @@ def test_the_comparison_measures_each_model_on_untouched_rows(spark, data_dir, r
 
 @pytest.mark.parametrize("model", ["tree", "logistic"])
 def test_explanations_are_about_the_riskiest_rows_and_add_up(report, model):
-    scores, explained = stored_frame(report, "scores"), stored_frame(report, f"{model}_riskiest")
+    scores = stored_frame(report, "scores")
+    explained = stored_frame(report, f"{model}_riskiest")
     test = scores[scores.split == "test"].sort_values(
         [f"{model}_probability", "impression_id"], ascending=[False, True]
     )
     rows = explained.groupby("risk_rank")
-    chance, total = rows.probability.first().to_numpy(), (rows.base_value.first() + rows.shapley_value.sum()).to_numpy()
+    chance = rows.probability.first().to_numpy()
+    total = (rows.base_value.first() + rows.shapley_value.sum()).to_numpy()
     assert rows.impression_id.first().tolist() == test.impression_id[:40].tolist()
     assert all(sorted(names) == sorted(FEED_FEATURES) for _, names in rows.feature)
     assert total == pytest.approx(np.log(chance / (1 - chance)) if model == "tree" else chance, abs=1e-9)
@@ -137,7 +141,8 @@ def test_sampled_values_match_an_estimate_from_random_orders(report):
     rows = stored_frame(report, "logistic_riskiest").groupby("risk_rank")
     places = np.random.default_rng(0).random((4000, len(FEED_FEATURES))).argsort(axis=1)
     for _, row in rows:
-        background, intercept = np.stack(row.background_terms), row.intercept.iloc[0]
+        background = np.stack(row.background_terms)
+        intercept = row.intercept.iloc[0]
         swaps = (row.term.to_numpy()[:, None] - background)[places]
         after = intercept + background.sum(axis=0) + swaps.cumsum(axis=1)
         gains = (np.tanh(after / 2) - np.tanh((after - swaps) / 2)).mean(axis=2) / 2

@@ -83,7 +83,8 @@ def test_batch_scoring(spark, data_dir, files, images, stored):
 
 
 def test_model_metrics(spark, data_dir, images, labels, stored):
-    expected, known = [], [path for path, (_, name) in labels.items() if name in stored["class_names"]]
+    expected = []
+    known = [path for path, (_, name) in labels.items() if name in stored["class_names"]]
     for side in ("train", "test"):
         paths = [path for path in known if path.startswith(side) and path in images]
         scored = [(chances(stored, images[path]), labels[path][1]) for path in paths]

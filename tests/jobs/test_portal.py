@@ -55,7 +55,8 @@ def test_documents_that_share_words_get_nearer_vectors(spark, data_dir):
     rows = frame(portal.crawl_document_embeddings(spark, data_dir))
     assert rows.vector.map(tuple).groupby([rows.title, rows.content]).nunique().max() == 1
     rows = rows.drop_duplicates(["title", "content"])
-    vectors, vocabularies = np.stack(rows.vector), list(map(words, rows.title, rows.content))
+    vectors = np.stack(rows.vector)
+    vocabularies = list(map(words, rows.title, rows.content))
     overlap = np.array([[len(a & b) / len(a | b) for b in vocabularies] for a in vocabularies])
     cosines = vectors @ vectors.T
     assert cosines[(overlap >= 0.25) & (overlap < 1)].mean() > cosines[overlap == 0].mean() + 0.3
@@ -90,7 +91,8 @@ def test_text_search_puts_a_document_with_a_query_word_first(spark, data_dir, ca
     asked = {row["search_id"]: words(row["query_text"]) for row in stored_records(data_dir, "search_requests")}
     hits = frame(portal.portal_text_search(spark, data_dir))
     assert hits.groupby("search_id").doc_key.nunique().to_dict() == {key: 5 for key, text in asked.items() if text}
-    known, best = set().union(*documents.values()), hits[hits["rank"] == 1].itertuples()
+    known = set().union(*documents.values())
+    best = hits[hits["rank"] == 1].itertuples()
     answerable = [hit for hit in best if asked[hit.search_id] & known]
     assert np.mean([bool(asked[hit.search_id] & documents[hit.doc_key]) for hit in answerable]) > 0.95
 

@@ -37,7 +37,8 @@ def test_steps_equal_those_taken_on_the_rows(spark, monkeypatch, method, matrix_
 
 
 def test_start_weights_and_a_validation_table(spark, error):
-    start, flat = linear.normal_start(3, seed=42), linear.SquaredError(design(spark, FEATURES[:7], np.full(7, 0.3)), 3)
+    start = linear.normal_start(3, seed=42)
+    flat = linear.SquaredError(design(spark, FEATURES[:7], np.full(7, 0.3)), 3)
     model, run = linear.fit_linear(error, steps=1, rate=0.001, start=start, validation=flat)
     *slopes, intercept = model.get("weights")
     assert np.abs(model.get("weights") - start) == pytest.approx([0.001, 0.001, 0, 0.001])

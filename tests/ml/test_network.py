@@ -49,7 +49,8 @@ def test_huge_logits_do_not_overflow_and_a_resting_unit_passes_no_gradient():
 
 
 def test_equal_inputs_get_equal_bits_in_any_block():
-    network, inputs = Network.random([300, 70, 9], seed=1), np.random.default_rng(0).random((37, 300))
+    network = Network.random([300, 70, 9], seed=1)
+    inputs = np.random.default_rng(0).random((37, 300))
     alone = np.vstack([network.repeatable_logits(row[None]) for row in inputs])
     assert np.array_equal(network.repeatable_logits(inputs), alone)
 
@@ -58,7 +59,8 @@ def test_equal_inputs_get_equal_bits_in_any_block():
 def test_descent_weighs_every_row_alike(points, monkeypatch, solver, count_limit):
     monkeypatch.setattr(network_training, "MAX_COUNTED_EXAMPLES", count_limit)
     uneven = points.coalesce(1).union(points.where("label = 1").repartition(5))
-    inputs, labels = np.vstack([POINTS, POINTS[QUADRANTS == 1]]), [*QUADRANTS, *[1] * QUADRANTS.sum()]
+    inputs = np.vstack([POINTS, POINTS[QUADRANTS == 1]])
+    labels = [*QUADRANTS, *[1] * QUADRANTS.sum()]
     weights = Network.random(LAYERS, seed=0).weights
     for _ in range(2):
         weights = weights - 0.5 * plain.loss_gradient(LAYERS, weights, inputs, labels)

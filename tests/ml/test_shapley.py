@@ -40,7 +40,9 @@ def test_sampled_values_are_close_and_add_up_exactly(spark):
 
 def test_tree_values_follow_the_definition(spark, tmp_path):
     random = np.random.default_rng(0)
-    x, y, colour = random.normal(size=400), random.normal(size=400), random.choice(list("rgbk"), 400)
+    x = random.normal(size=400)
+    y = random.normal(size=400)
+    colour = random.choice(list("rgbk"), 400)
     label = (x * y + np.isin(colour, ["r", "k"]) + random.normal(0, 0.3, 400) > 0.5).astype(float)
     columns = (x.tolist(), y.tolist(), [1.0] * 400, colour.tolist(), label.tolist())
     df = table(spark, "x double, y double, flat double, colour string, label double", zip(*columns, strict=True))

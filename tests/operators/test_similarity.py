@@ -13,7 +13,8 @@ UNUSABLE = [None, [], [0.0] * 8, [NAN] + [1.0] * 7, [None] + [1.0] * 7]
 
 
 def clustered(count, seed):
-    centres, random = np.random.default_rng(0).normal(size=(12, 8)), np.random.default_rng(seed)
+    centres = np.random.default_rng(0).normal(size=(12, 8))
+    random = np.random.default_rng(seed)
     return (centres[random.integers(0, 12, count)] + random.normal(0, 0.3, (count, 8))).astype(np.float32).tolist()
 
 

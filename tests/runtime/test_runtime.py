@@ -69,7 +69,8 @@ def test_fingerprint_follows_the_content(spark, tmp_path):
 
 
 def test_spread_shuffles_only_inputs_with_few_partitions(spark):
-    cores, wide = spark.sparkContext.defaultParallelism, spark.range(100, numPartitions=50)
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(100, numPartitions=50)
     assert session.spread(wide) is wide
     assert session.spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
     assert [session.task_count(spark, rows, 10, 100) for rows in (0, 25, 90, 1000)] == [1, 2, cores, 10]
