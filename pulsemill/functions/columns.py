@@ -28,3 +28,12 @@ def expand_once(struct: Column) -> Column:
     the struct a second time.
     """
     return F.inline(F.array(struct))
+
+
+def evaluate_once(name: str, metadata: dict | None = None) -> Column:
+    """Select a column such that later filters use its value and are not rewritten in terms of its sources.
+
+    For a feature vector that rewriting would repeat the encoding, and its planning time doubles with
+    each source column.
+    """
+    return expand_once(F.struct(F.col(name).alias(name, metadata=metadata)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pulsemill.declarations import DEFAULT_SEED, FEED_FEATURES
 from pulsemill.functions.columns import literal_array
 from pulsemill.jobs.churn_data import ROW_KEY, UNUSED, balance_then_split, drawable_rows, split_then_balance
-from pulsemill.ml.classifiers import fit_boosted_trees, fit_logistic, logistic_terms, with_probability
+from pulsemill.ml.classifiers import TERMS, fit_boosted_trees, fit_logistic, score_logistic, score_trees
 from pulsemill.ml.features import FEATURES, feature_blocks
 from pulsemill.ml.shapley import Explanation, sampled_shapley, shapley_summary
 from pulsemill.ml.stages import save_model
@@ -35,6 +35,7 @@ BACKGROUND_ROWS = 10
 
 # Training makes a hundred passes or more, so a task should have enough rows to be worth starting.
 _TRAIN_ROWS_PER_TASK = (10_000, 1_000_000)
+_SCORERS = {TREE: score_trees, LOGISTIC: score_logistic}
 _EXPLAINED_ROW = "risk_rank int, feature string, impression_id bigint, probability double"
 _LOG_ODDS_TERMS = "intercept double, term double, background_terms array<double>"
 _EXPLAINED_SCHEMAS = {
@@ -63,7 +64,7 @@ class ChurnStudy:
         columns = {name: f"{name}_probability" for name in self._names}
         for name, column in columns.items():
             if self.models:
-                scored = with_probability(scored, self.models[name], column).drop(FEATURES)
+                scored = _SCORERS[name](scored, self.models[name], column)
             else:
                 scored = scored.withColumn(column, F.lit(None).cast("double"))
         return scored.select("impression_id", LABEL, SPLIT, *columns.values())
@@ -121,32 +122,31 @@ class ChurnStudy:
 
     def _explain_trees(self, model: PipelineModel, test: DataFrame) -> DataFrame:
         leaves = save_trees(self._spark, model.stages[-1], f"{self._folder}/explained_trees")
-        return _riskiest_by_feature(model, test, tree_shapley(FEATURES, leaves))
+        return _riskiest_by_feature(model, score_trees(test, model, "probability"), tree_shapley(FEATURES, leaves))
 
     def _explain_logistic(self, model: PipelineModel, test: DataFrame) -> DataFrame:
         """Explain by source column: swapping a column for the background's swaps its term of the log-odds."""
         intercept = model.stages[-1].intercept
-        terms = logistic_terms(model)
-        drawn = with_probability(sample_rows(test, ROW_KEY, self._seed, BACKGROUND_ROWS), model, "probability")
-        in_order = [row_terms for _, row_terms in sorted(drawn.select("draw", terms).collect())]
+        drawn = score_logistic(sample_rows(test, ROW_KEY, self._seed, BACKGROUND_ROWS), model, "probability")
+        in_order = [terms for _, terms in sorted(drawn.select("draw", TERMS).collect())]
         # Without test rows nothing is explained, and any background will do.
         background = np.array(in_order or [[0.0] * len(FEED_FEATURES)])
 
-        def probability(row_terms: np.ndarray) -> np.ndarray:
-            return (1 + np.tanh((intercept + row_terms.sum(axis=1)) / 2)) / 2
+        def probability(terms: np.ndarray) -> np.ndarray:
+            return (1 + np.tanh((intercept + terms.sum(axis=1)) / 2)) / 2
 
-        explained = _riskiest_by_feature(model, test, sampled_shapley(terms, probability, background, self._seed))
+        explanation = sampled_shapley(TERMS, probability, background, self._seed)
+        explained = _riskiest_by_feature(model, score_logistic(test, model, "probability"), explanation)
         return explained.withColumns(
             {
                 "intercept": F.lit(intercept),
-                "term": F.get(terms, "slot"),
+                "term": F.get(TERMS, "slot"),
                 "background_terms": F.get(literal_array(background.T.tolist(), "array<double>"), "slot"),
             }
         )
 
 
-def _riskiest_by_feature(model: PipelineModel, test: DataFrame, explanation: Explanation) -> DataFrame:
-    scored = with_probability(test, model, "probability").select("impression_id", "probability", FEATURES)
+def _riskiest_by_feature(model: PipelineModel, scored: DataFrame, explanation: Explanation) -> DataFrame:
     riskiest = top_scored(scored, "probability", "impression_id", RISKIEST_ROWS).withColumnRenamed("rank", "risk_rank")
     values = riskiest.select("*", F.posexplode(explanation.values).alias("slot", "shapley_value"))
     feature = F.get(literal_array(feature_blocks(model), "string"), "slot")

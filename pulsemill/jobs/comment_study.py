@@ -17,7 +17,7 @@ from pulsemill.operators.metrics import regression_metrics
 from pulsemill.operators.profiling import column_profile, histogram
 from pulsemill.operators.sampling import SPLIT, TEST, TRAIN, exact_split
 from pulsemill.runtime.batches import local_table
-from pulsemill.runtime.session import run_together
+from pulsemill.runtime.session import run_together, spread
 from pulsemill.runtime.workspace import materialize
 from pulsemill.sources.csv_exports import bad_lines, good_rows, parse_export_lines, read_export_lines, require_good
 from pulsemill.sources.tables import load_table, write_tables
@@ -30,7 +30,7 @@ def run_export_load(spark: SparkSession, exports_path: str, folder: str, strict:
 
     With ``strict`` a bad line fails the job before anything is written. Returns every parsed line.
     """
-    parsed = materialize(parse_export_lines(read_export_lines(spark, exports_path), len(POST_MEASURES)))
+    parsed = materialize(parse_export_lines(spread(read_export_lines(spark, exports_path)), len(POST_MEASURES)))
     if strict:
         require_good(parsed)
     tables = {"posts": partial(good_rows, parsed, list(POST_MEASURES)), "bad_lines": partial(bad_lines, parsed)}

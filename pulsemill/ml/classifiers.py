@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemill.functions.columns import literal_array
-from pulsemill.functions.vectors import array_sum, vector_element
+from pulsemill.functions.columns import evaluate_once, literal_array
+from pulsemill.functions.vectors import array_sum, assemble, vector_element
 from pulsemill.kinds import FeatureSpec
+from pulsemill.ml.categories import INDEX_SUFFIX, CategoryIndexerModel
 from pulsemill.ml.features import (
     FEATURES,
     LINEAR,
@@ -20,10 +21,12 @@ from pulsemill.ml.features import (
     feature_pipeline,
     feature_slots,
 )
+from pulsemill.ml.scaling import MeanScalerModel
 from pulsemill.ml.stages import stage_of
 from pulsemill.runtime.batches import local_table
 from pulsemill.runtime.workspace import materialize
 
+TERMS = "terms"
 WEIGHTS_SCHEMA = "slot int, feature string, weight double"
 
 _CHANCES = "class_probabilities"
@@ -53,12 +56,35 @@ def _fit_encoded(train: DataFrame, pipeline: Pipeline, classifier: GBTClassifier
     return PipelineModel([*encoding.stages, classifier.fit(examples)])
 
 
-def with_probability(df: DataFrame, model: PipelineModel, name: str) -> DataFrame:
-    """Add the chance of the positive class as ``name``, and the model's input as the array ``features``."""
+def score_trees(df: DataFrame, model: PipelineModel, name: str) -> DataFrame:
+    """Add the trees' chance of the positive class as ``name``, and their input as the array ``features``."""
     features = vector_to_array(F.col(FEATURES)).alias(FEATURES)
     return model.transform(df).select(*df.columns, vector_element(_CHANCES, 1).alias(name), features)
 
 
+def score_logistic(df: DataFrame, model: PipelineModel, name: str) -> DataFrame:
+    """Add a logistic model's chance of the positive class as ``name``, and the ``terms`` of its log-odds.
+
+    There is one term per source column. A category's is looked up by its index, which spares building
+    the one-hot vector that ``model.transform`` would multiply.
+    """
+    scaler = stage_of(model, MeanScalerModel)
+    indexer = stage_of(model, CategoryIndexerModel)
+    regression = stage_of(model, LogisticRegressionModel)
+    weights = regression.coefficients.toArray().tolist()
+    terms = []
+    for column, block in feature_blocks(model).items():
+        if column in indexer.get("inputCols"):
+            by_index = literal_array([*weights[block.start : block.stop], 0.0], "double")
+            terms.append(F.get(by_index, column + INDEX_SUFFIX))
+        else:
+            terms.append(F.col(column + scaler.get("suffix")) * weights[block.start])
+
+    encoded = indexer.transform(scaler.transform(df)).withColumn(TERMS, assemble(F.array(*terms)))
+    chance = 1 / (1 + F.exp(-regression.intercept - array_sum(TERMS)))
+    return encoded.select(*df.columns, evaluate_once(TERMS)).withColumn(name, chance)
+
+
 def logistic_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """List a logistic model as ``(slot, feature, weight)``, with the intercept after the last slot."""
     regression = stage_of(model, LogisticRegressionModel)
@@ -69,18 +95,3 @@ def logistic_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
         F.get(literal_array(weights, "double"), "slot").alias("weight"),
     )
     return slots.unionByName(local_table(spark, [(len(weights), "intercept", regression.intercept)], WEIGHTS_SCHEMA))
-
-
-def logistic_terms(model: PipelineModel) -> Column:
-    """Return each source column's summand in the log-odds, as an array computed from the array ``features``."""
-    weights = stage_of(model, LogisticRegressionModel).coefficients.toArray()
-    blocks = [
-        {"start": block.start + 1, "weights": weights[block.start : block.stop].tolist()}
-        for block in feature_blocks(model).values()
-    ]
-
-    def term(block: Column) -> Column:
-        inputs = F.slice(FEATURES, block["start"], F.size(block["weights"]))
-        return array_sum(F.zip_with(inputs, block["weights"], lambda x, weight: x * weight))
-
-    return F.transform(literal_array(blocks, "struct<start:int,weights:array<double>>"), term)

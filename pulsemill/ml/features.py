@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pulsemill.functions.columns import expand_once, literal_array
+from pulsemill.functions.columns import evaluate_once, literal_array
 from pulsemill.functions.vectors import assemble, one_hot
 from pulsemill.kinds import FeatureSpec, Kind, columns_of
 from pulsemill.ml.categories import INDEX_SUFFIX, CategoryIndexer, CategoryIndexerModel
@@ -84,9 +84,7 @@ class FeatureAssembler(Stage, Transformer):
         assembled = cells.withColumn(FEATURES, build[self.choice("form", *build)]())
         others = [name for name in df.columns if name not in (FEATURES, *numbers, *indexes)]
         metadata = {"ml_attr": {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": layout.width}}
-        # Without this barrier, a filter on a prediction is rewritten through every encoded column, and
-        # planning time doubles with each of them.
-        return assembled.select(*others, expand_once(F.struct(F.col(FEATURES).alias(FEATURES, metadata=metadata))))
+        return assembled.select(*others, evaluate_once(FEATURES, metadata))
 
 
 class _Layout(NamedTuple):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pulsemill.functions.columns import literal_array
 from pulsemill.functions.numbers import nan_to_null
 from pulsemill.functions.vectors import as_array
+from pulsemill.operators.joins import join_lookup
 from pulsemill.operators.ranking import count_by
 from pulsemill.operators.selection import missing_as_null
 from pulsemill.runtime.batches import local_table
@@ -74,8 +75,7 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 150) -> DataFra
     counts = count_by(stack_cells(df, cells), ["position", "value"]).select(
         name_at_position(list(axes)).alias("column_name"), F.col("value").cast("int").alias("bin"), "n_rows"
     )
-    # There is at most one count per grid row.
-    return grid.join(F.broadcast(counts), ["column_name", "bin"], "left").fillna(0, ["n_rows"])
+    return join_lookup(grid, counts, ["column_name", "bin"], max_rows=len(axes) * (bins + 1)).fillna(0, ["n_rows"])
 
 
 def vector_mean(df: DataFrame, vectors: str) -> DataFrame:
@@ -91,15 +91,20 @@ def target_correlations(
     """Correlate each slot of a complete feature array with ``target``.
 
     Returns ``(slot, feature, correlation, is_strong)``. The Pearson correlation is null when either
-    side is constant, and strong when its size is above ``threshold``.
+    side is constant, and strong when its size is above ``threshold``. Only the cells that are not zero
+    are aggregated, few in a one-hot design; what the zeros add follows from the target's totals.
     """
-    cells = df.select(F.posexplode(as_array(df, features)).alias("slot", "x"), F.col(target).alias("y"))
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    correlations = cells.groupBy("slot").agg(F.when(varies, pearson).alias("correlation"))
-    return correlations.select(
-        "slot",
-        F.get(literal_array(names, "string"), "slot").alias("feature"),
-        "correlation",
-        F.coalesce(F.abs("correlation") > threshold, F.lit(False)).alias("is_strong"),
-    )
+    y = F.col(target)
+    n_rows, mean_y, variance_y = df.agg(F.count("*"), F.avg(y), F.when(F.min(y) < F.max(y), F.var_pop(y))).first()
+    cells = df.select(F.posexplode(as_array(df, features)).alias("slot", "x"), y).where(F.col("x") != 0)
+
+    share = F.count("*") / F.lit(max(n_rows, 1))
+    variance_x = share * (F.var_pop("x") + (1 - share) * F.pow(F.avg("x"), 2))
+    covariance = share * (F.covar_pop("x", y) + F.avg("x") * (F.avg(y) - F.lit(mean_y)))
+    varies = (share < 1) | (F.min("x") < F.max("x"))
+    pearson = F.when(varies, F.try_divide(covariance, F.sqrt(variance_x * F.lit(variance_y))))
+    correlations = cells.groupBy("slot").agg(pearson.alias("correlation"))
+
+    slots = local_table(df.sparkSession, enumerate(names), "slot int, feature string")
+    is_strong = F.coalesce(F.abs("correlation") > threshold, F.lit(False))
+    return join_lookup(slots, correlations, ["slot"], max_rows=len(names)).withColumn("is_strong", is_strong)

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemill.functions.columns import expand_once
 from pulsemill.functions.numbers import DECIMAL_PATTERN
 from pulsemill.operators.ordering import RANGE, number_across_ranges
 from pulsemill.sources.tables import is_table, read_table
@@ -55,17 +54,13 @@ def parse_export_lines(lines: DataFrame, width: int) -> DataFrame:
     ``measures`` holds a good line's ``width`` numbers, null for an empty cell. It is null itself
     when the line has another number of cells, or a cell that is not a finite number.
     """
-    cells = F.split("line_text", ",")
-    numbers = F.transform(cells, lambda cell: F.when(F.btrim(cell, F.lit(_PADDING)) != "", cell.cast("double")))
-    fits = F.size(cells) == width
-    spelled = F.when(fits & F.col("line_text").rlike(_NUMERIC_LINE), numbers)
-    parsed = lines.where(F.col("line_no") != 1).select(
-        "*", expand_once(F.struct(fits.alias("fits"), spelled.alias("measures")))
-    )
-    largest = F.greatest(F.array_max("measures"), -F.array_min("measures"), F.lit(0.0))
-    good = F.isnotnull("measures") & (largest < math.inf)
-    status = F.when(good, OK).when(F.col("fits"), BAD_NUMBER).otherwise(BAD_WIDTH)
-    return parsed.select(*lines.columns, status.alias("status"), F.when(good, F.col("measures")).alias("measures"))
+    numbers = F.split("line_text", ",").try_cast("array<double>")
+    parsed = lines.where(F.col("line_no") != 1).withColumn("_numbers", numbers)
+    largest = F.greatest(F.array_max("_numbers"), -F.array_min("_numbers"), F.lit(0.0))
+    is_numeric = F.col("line_text").rlike(_NUMERIC_LINE) & (largest < math.inf)
+    status = F.when(F.size("_numbers") != width, BAD_WIDTH).when(is_numeric, OK).otherwise(BAD_NUMBER)
+    measures = F.when(F.col("status") == OK, F.col("_numbers"))
+    return parsed.withColumn("status", status).withColumn("measures", measures).drop("_numbers")
 
 
 def good_rows(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:

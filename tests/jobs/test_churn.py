@@ -7,10 +7,10 @@ import pytest
 
 from pulsemill.declarations import FEED_FEATURES
 from pulsemill.functions.times import DAY_MS
+from pulsemill.functions.vectors import vector_element
 from pulsemill.jobs.churn_data import drawable_rows, run_churn_sample, split_then_balance
 from pulsemill.jobs.churn_study import run_model_comparison
 from pulsemill.kinds import Kind, columns_of
-from pulsemill.ml.classifiers import with_probability
 from pulsemill.ml.stages import load_model
 from pulsemill.plans.churn import queries
 from pulsemill.plans.features.queries import linear_feature_vectors
@@ -116,10 +116,9 @@ def test_the_comparison_measures_each_model_on_untouched_rows(spark, data_dir, r
     expected = [pair_auc(train[column], train.is_churn), pair_auc(test[column], churned), (predicted == churned).mean()]
     expected += [churned[predicted].mean(), predicted[churned].mean()]
     assert stored_frame(report, "comparison").set_index("model").loc[model].tolist() == pytest.approx(expected)
-    rescored = with_probability(
-        load_table(spark, data_dir, "impressions"), load_model(spark, f"{report}/{model}_model"), "p"
-    )
-    assert_same_rows(rescored.select("impression_id", "p"), scores[["impression_id", column]].itertuples(index=False))
+    rescored = load_model(spark, f"{report}/{model}_model").transform(load_table(spark, data_dir, "impressions"))
+    chances = rescored.select("impression_id", vector_element("class_probabilities", 1))
+    assert_same_rows(chances, scores[["impression_id", column]].itertuples(index=False))
 
 
 @pytest.mark.parametrize("model", ["tree", "logistic"])

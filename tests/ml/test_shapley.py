@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from pulsemill.kinds import Kind
-from pulsemill.ml.classifiers import fit_boosted_trees, with_probability
+from pulsemill.ml.classifiers import fit_boosted_trees, score_trees
 from pulsemill.ml.shapley import exact_shapley, sampled_shapley, shapley_summary
 from pulsemill.ml.tree_shapley import save_trees, tree_shapley
 from tests.helpers import plain
@@ -67,7 +67,7 @@ def test_tree_values_follow_the_definition(spark, tmp_path):
 
     assert nodes[0, 0].rawCount == 400
     assert any(node.split.numCategories > 0 for node in nodes.values())
-    for row, chance, found in tuples(with_probability(df.limit(20), model, "p").select("features", "p", values)):
+    for row, chance, found in tuples(score_trees(df.limit(20), model, "p").select("features", "p", values)):
         assert found == pytest.approx(plain.shapley_values(partial(worth, row), 4), abs=1e-12)
         assert base_value + sum(found) == pytest.approx(np.log(chance / (1 - chance)))
         assert found[2] == 0
@@ -78,7 +78,7 @@ def test_trees_without_a_category_or_a_split_explain_nothing(spark, tmp_path):
     model = fit_boosted_trees(df, {"flat": Kind.QUANTITATIVE}, "label", seed=1, trees=1)
     base_value, values = tree_shapley("features", save_trees(spark, model.stages[-1], str(tmp_path / "trees")))
     assert base_value == 0
-    assert tuples(with_probability(df, model, "p").select("p", values)) == [(0.5, [0.0])] * 2
+    assert tuples(score_trees(df, model, "p").select("p", values)) == [(0.5, [0.0])] * 2
 
 
 def test_the_summary_ranks_signed_means_and_lists_no_feature_twice(spark):

@@ -22,6 +22,7 @@ ROWS_WITHOUT_INPUT = {
     "regression_metrics": 1,
     "search_quality_metrics": 1,
     "stream_click_metrics": 1,
+    "target_correlations": 24,
     "top_user_chi_square_tests": 5,
 }
 
