@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions.columns import ColumnOrName
 from pulsemill.operators.joins import join_lookup
-from pulsemill.runtime.session import shuffle_partitions
 from pulsemill.runtime.workspace import materialize
 
 RANGE = "_range"
@@ -34,32 +33,47 @@ def earlier_rows(by: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> W
 
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add each row's place from 1 in ``order``, within its ``by`` group or the whole table."""
-    ranged = materialize(with_ranges(df, [*by, *order]))
-    return number_across_ranges(ranged, order, name, by, shuffle_partitions(df.sparkSession))
+    ranged, n_ranges = _stored_ranges(df, [*by, *order])
+    return number_across_ranges(ranged, order, name, by, n_ranges)
 
 
 def number_across_ranges(
-    ranged: DataFrame, order: Sequence[ColumnOrName], name: str, by: Sequence[str] = (), max_ranges: int | None = None
+    ranged: DataFrame, order: Sequence[ColumnOrName], name: str, by: Sequence[str] = (), n_ranges: int | None = None
 ) -> DataFrame:
-    """Like ``number_rows``, for a table that brings its own ``RANGE``, which is dropped."""
+    """Like ``number_rows``, for a table that brings its own ``RANGE``, which is dropped.
+
+    If the ranges are numbered from 0, give ``n_ranges``, and each gets a task of its own.
+    """
+    rows = _task_per_range(ranged, n_ranges)
     place = F.row_number().over(Window.partitionBy(*by, RANGE).orderBy(*order))
     sizes = ranged.groupBy(*by, RANGE).agg(F.count("*").alias("_summary"))
-    numbered = _carry_over(ranged.withColumn(name, place), sizes, by, F.sum, max_ranges)
+    numbered = _carry_over(rows.withColumn(name, place), sizes, by, F.sum, n_ranges)
     return numbered.select(*ranged.columns, (F.coalesce("_carried", F.lit(0)) + F.col(name)).alias(name)).drop(RANGE)
 
 
 def last_before(df: DataFrame, by: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add the last non-null ``value`` among the earlier rows of each row's group, in ascending ``order``."""
-    ranged = materialize(with_ranges(df, [*by, *order]))
+    ranged, n_ranges = _stored_ranges(df, [*by, *order])
     stamped = F.when(F.isnotnull(value), F.struct(*order, value.alias("_value")))
     summaries = ranged.groupBy(*by, RANGE).agg(F.max(stamped).alias("_summary"))
-    nearby = ranged.withColumn(name, F.last(value, ignorenulls=True).over(earlier_rows([*by, RANGE], order)))
-    carried = _carry_over(nearby, summaries, by, F.max, shuffle_partitions(df.sparkSession))
+    within_range = F.last(value, ignorenulls=True).over(earlier_rows([*by, RANGE], order))
+    rows = _task_per_range(ranged, n_ranges).withColumn(name, within_range)
+    carried = _carry_over(rows, summaries, by, F.max, n_ranges)
     return carried.select(*df.columns, F.coalesce(name, "_carried._value").alias(name))
 
 
+def _stored_ranges(df: DataFrame, order: Sequence[ColumnOrName]) -> tuple[DataFrame, int]:
+    ranged = materialize(with_ranges(df, order))
+    return ranged, max(ranged.rdd.getNumPartitions(), 1)
+
+
+def _task_per_range(ranged: DataFrame, n_ranges: int | None) -> DataFrame:
+    """Keep ranges apart; a window's own hash partitioning would put several in one task."""
+    return ranged.repartitionById(n_ranges, RANGE) if n_ranges and n_ranges > 1 else ranged
+
+
 def _carry_over(
-    rows: DataFrame, summaries: DataFrame, by: Sequence[str], combine: Callable[[str], Column], max_ranges: int | None
+    rows: DataFrame, summaries: DataFrame, by: Sequence[str], combine: Callable[[str], Column], n_ranges: int | None
 ) -> DataFrame:
     """Give each row as ``_carried`` the combined ``_summary`` of its group's earlier ranges.
 
@@ -69,4 +83,4 @@ def _carry_over(
     place = F.struct(*by, RANGE).alias("_place")
     carried = combine("_summary").over(earlier_rows(by, [RANGE])).alias("_carried")
     lookup = summaries.select(place, carried).where(F.isnotnull("_carried"))
-    return join_lookup(rows.select("*", place), lookup, ["_place"], max_rows=max_ranges)
+    return join_lookup(rows.select("*", place), lookup, ["_place"], max_rows=n_ranges)

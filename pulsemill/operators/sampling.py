@@ -61,8 +61,9 @@ def sample_distinct(df: DataFrame, key: str, seed: int, n: int = 10) -> DataFram
 def shuffle_rows(df: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
     """Put the rows into a random order and add each row's ``position`` in it, from 1 without gaps."""
     draw = uniform_draw(keys, seed, "shuffle")
-    ranged = df.withColumn(RANGE, F.floor(draw * _bucket_count(df)))
-    return number_across_ranges(ranged, [draw, *keys], "position", max_ranges=_bucket_count(df))
+    n_ranges = shuffle_partitions(df.sparkSession)
+    ranged = df.withColumn(RANGE, F.floor(draw * n_ranges).cast("int"))
+    return number_across_ranges(ranged, [draw, *keys], "position", n_ranges=n_ranges)
 
 
 def deal_rows(df: DataFrame, keys: Sequence[str], seed: int, partitions: int) -> DataFrame:
@@ -88,7 +89,7 @@ def exact_split(
     """
     _check_share(train_share)
     draw = uniform_draw(keys, seed, "split")
-    bucket = F.floor(draw * _bucket_count(df))
+    bucket = F.floor(draw * (shuffle_partitions(df.sparkSession) * _BUCKETS_PER_TASK))
     ticket = F.struct(draw.alias("_draw"), *keys)
     drawn = df.withColumns({"_stratum": F.struct(*strata), "_bucket": bucket, "_ticket": ticket})
     cuts = _last_train_tickets(drawn, Fraction(train_share).limit_denominator(), None if strata else 1)
@@ -137,10 +138,6 @@ def _last_train_tickets(drawn: DataFrame, share: Fraction, max_strata: int | Non
     return ranked.where(F.col("place") == F.col("wanted")).select("_stratum", F.col("_ticket").alias("_cut"))
 
 
-def _bucket_count(df: DataFrame) -> int:
-    return shuffle_partitions(df.sparkSession) * _BUCKETS_PER_TASK
-
-
 def _side(is_train: Column) -> Column:
     return F.when(is_train, TRAIN).otherwise(TEST)
 

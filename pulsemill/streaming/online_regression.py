@@ -14,12 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pulsemill.operators.activity import collect_series
 from pulsemill.operators.messages import MessageLayout, featurize_messages
 from pulsemill.runtime.batches import from_matrix, to_matrix
 from pulsemill.runtime.session import spread
@@ -125,8 +124,9 @@ class OnlineRegression:
                 counted = batch.append_column("n_rows", pa.array(products[:, -1].astype(np.int64)))
                 yield counted.append_column("weights", from_matrix(np.array(trace)))
 
-        total = vector_to_array(Summarizer.sum(array_to_vector(F.col("products"))))
-        seconds = arrived.groupBy("batch_at").agg(total.alias("products"))
+        cells = arrived.select("batch_at", F.posexplode("products").alias("cell", "product"))
+        totals = cells.groupBy("batch_at", "cell").agg(F.sum("product").alias("product"))
+        seconds = collect_series(totals, ["batch_at"], {"cells": "cell", "products": "product"}).drop("cells")
         # Each batch starts from the one before, so one task streams through them: a row per second, not per message.
         return seconds.repartition(1).sortWithinPartitions("batch_at").mapInArrow(learn_in_order, _STATE_SCHEMA)
 

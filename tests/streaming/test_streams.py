@@ -20,6 +20,7 @@ from pulsemill.sources.versions import ChangeLog
 from pulsemill.streaming.catalog import CatalogRefresher
 from pulsemill.streaming.churn import VISIT_SCHEMA
 from pulsemill.streaming.messages import MessageTable
+from pulsemill.streaming.online_regression import OnlineRegression
 from pulsemill.streaming.search_log import SearchLogTracker
 from tests.helpers import plain
 from tests.helpers.calls import LOG, random_calls
@@ -101,6 +102,15 @@ def test_online_regression_learns_in_time_order_whatever_the_arrival(spark, tmp_
     assert spark.read.parquet(f"{inbox.state}/invalid").count() == 5
 
 
+def test_online_regression_counts_exactly_however_a_second_is_spread_over_tasks(spark, tmp_path):
+    # Second s has the 2s + 1 messages whose id has that whole square root.
+    arrived = spark.range(3600).selectExpr("timestamp_seconds(floor(sqrt(id))) AS arrived_at", "'{}' AS msg_value")
+    learner = OnlineRegression(spark, str(tmp_path), MESSAGE_LAYOUT)
+    learner.take_delivery(arrived.repartition(7), 0)
+    counts = learner.weight_updates().where("slot = 0").select("n_rows")
+    assert_same_rows(counts, [(2 * second + 1,) for second in range(60)])
+
+
 def test_users_age_without_new_rows_and_late_rows_do_not_rewind_them(spark, tmp_path, crash_after_writing):
     inbox = Inbox(spark, tmp_path, VISIT_SCHEMA)
 
