@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemill.declarations import DEFAULT_SEED
-from pulsemill.functions.images.pixels import IMAGE_SIDE
+from pulsemill.functions.images import IMAGE_SIDE
 from pulsemill.functions.vectors import top_class
 from pulsemill.ml.categories import CategoryIndexer, CategoryIndexerModel
 from pulsemill.ml.features import FEATURES
@@ -48,7 +48,7 @@ def fit_classes(labelled: DataFrame) -> CategoryIndexerModel:
 def index_images(image_files: DataFrame) -> DataFrame:
     """List the labelled files with their split, class, class number, readability and stored size."""
     labelled = labelled_files(image_files)
-    return fit_classes(labelled).transform(decode_files(spread(labelled), side=None)).select(
+    return fit_classes(labelled).transform(decode_files(spread(labelled), side=0)).select(
         "file_path",
         SPLIT,
         "class_name",

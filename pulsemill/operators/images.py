@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.functions.columns import expand_once
-from pulsemill.functions.images.pixels import IMAGE_SIDE, prepared_image
+from pulsemill.functions.images import IMAGE_SIDE, prepared_image
 from pulsemill.runtime.session import spread
 
 # The content types that a sender may declare.
@@ -26,10 +26,10 @@ def labelled_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_path").rlike(_LABELLED_PATH)).withColumns({"split": split, "class_name": class_name})
 
 
-def decode_files(files: DataFrame, side: int | None = IMAGE_SIDE) -> DataFrame:
+def decode_files(files: DataFrame, side: int = IMAGE_SIDE) -> DataFrame:
     """Replace ``file_bytes`` with ``height``, ``width`` and ``pixels``, which are null for an unreadable file."""
     others = [name for name in files.columns if name != "file_bytes"]
-    return files.select(*others, expand_once(prepared_image("file_bytes", side)))
+    return files.select(*others, expand_once(prepared_image(files.sparkSession, "file_bytes", side)))
 
 
 def preprocess_images(files: DataFrame, side: int = IMAGE_SIDE) -> DataFrame:

@@ -1,75 +1,70 @@
-"""Decoding and resizing, compared with the JVM's image writers and Spark's image source."""
+"""Decoding and resizing. The files are made up, and some are damaged on purpose."""
 
-import zlib
+import random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from pulsemill.functions.images.pixels import decode_image
-from pulsemill.functions.images.resize import resize
+from pulsemill.functions.images import prepared_image
 from tests.helpers.pictures import decode_with_spark, encode_png, encode_with_jvm, png_file, smooth_picture
+from tests.helpers.tables import evaluate
 
-NOISE = np.random.default_rng(0).integers(0, 256, (11, 13, 3), np.uint8)
+NOISE = np.random.default_rng(0).integers(0, 256, (11, 11, 3), np.uint8)
 
 
-@pytest.mark.parametrize("interlaced", [False, True])
-@pytest.mark.parametrize("picture", [NOISE, NOISE[:1, :2], smooth_picture(40, 27)], ids=["noise", "tiny", "smooth"])
-def test_png_is_decoded_exactly(spark, picture, interlaced):
-    assert np.array_equal(decode_image(encode_with_jvm(spark, picture, "png", interlaced)), picture)
+def decode(spark, files, side):
+    """Return each file's rows of RGB pixels from 0 to 255, or ``None``."""
+    images = evaluate(spark, "binary", files, prepared_image(spark, "x", side))
+    return [image and 255 * np.reshape(image["pixels"], (side, side, 3)) for image in images]
 
 
-def test_png_filters_and_colour_types_match_spark(spark, tmp_path):
-    random, files = np.random.default_rng(1), {}
-    for colour, depth, row_bytes in ((0, 8, 7), (2, 8, 21), (6, 8, 28), (4, 8, 14), (3, 8, 7), (3, 2, 2), (3, 1, 1)):
-        lines = np.column_stack([np.arange(10) % 5, random.integers(0, 256, (10, row_bytes))]).astype(np.uint8)
-        palette = [(b"PLTE", random.bytes(3 << depth)), (b"tRNS", b"\0")] if colour == 3 else []
-        files[f"{colour}-{depth}"] = png_file(7, 10, depth, colour, lines.tobytes(), palette)
-    expected = decode_with_spark(spark, files, tmp_path)
-    for name, data in files.items():
-        assert np.array_equal(decode_image(data), expected[name]), name
+@pytest.fixture(scope="module")
+def whole_files(spark):
+    return [encode_with_jvm(spark, NOISE, name, progressive) for name in ("png", "jpeg") for progressive in (0, 1)]
 
 
-def test_other_png_depths_are_scaled_to_bytes():
-    assert decode_image(png_file(2, 1, 16, 0, b"\0\xff\xff\x80\x80"))[0, :, 0] == pytest.approx([255, 128])
-    assert decode_image(png_file(2, 1, 4, 0, b"\0\xf5"))[0, :, 0] == pytest.approx([255, 85])
+def test_png_is_decoded_exactly_also_when_interlaced(spark, whole_files):
+    assert decode(spark, [encode_png(NOISE), *whole_files[:2]], 11) == [pytest.approx(NOISE, abs=1e-4)] * 3
 
 
-@pytest.mark.parametrize("progressive", [False, True])
-def test_jpeg_matches_spark(spark, tmp_path, progressive):
-    pictures = {"noise": NOISE, "smooth": smooth_picture(50, 37), "gray": smooth_picture(17, 24)[..., :1]}
-    files = {name: encode_with_jvm(spark, picture, "jpeg", progressive) for name, picture in pictures.items()}
-    expected = decode_with_spark(spark, files, tmp_path)
-    for name, data in files.items():
-        assert np.abs(decode_image(data) - expected[name]).max() <= 4, name
+def test_every_colour_type_gives_plain_rgb(spark):
+    palette = [(b"PLTE", bytes([1, 2, 3, 4, 5, 6])), (b"tRNS", bytes(2))]
+    cases = {
+        png_file(1, 1, 8, 0, bytes([0, 100])): [100] * 3,
+        png_file(1, 1, 4, 0, bytes([0, 0x50])): [85] * 3,
+        png_file(1, 1, 16, 0, bytes([0, 128, 128])): [128] * 3,
+        png_file(1, 1, 8, 4, bytes([0, 100, 7])): [100] * 3,
+        png_file(1, 1, 8, 6, bytes([0, 10, 20, 30, 0])): [10, 20, 30],
+        png_file(1, 1, 8, 2, bytes([0, 10, 20, 30]), [(b"gAMA", (100_000).to_bytes(4))]): [10, 20, 30],
+        png_file(1, 1, 1, 3, bytes([0, 0x80]), palette): [4, 5, 6],
+    }
+    assert np.reshape(decode(spark, cases, 1), (-1, 3)) == pytest.approx(np.array(list(cases.values())))
 
 
-@pytest.fixture(scope="module")
-def whole_files(spark):
-    return [encode_png(NOISE), *[encode_with_jvm(spark, NOISE, "jpeg", progressive) for progressive in (False, True)]]
-
-
-def test_no_cut_off_file_is_readable(whole_files):
-    assert all(decode_image(data[:length]) is None for data in whole_files for length in range(len(data)))
+def test_jpeg_matches_the_image_source(spark, tmp_path):
+    pictures = {"colour": smooth_picture(20, 20), "gray": smooth_picture(20, 20)[..., :1]}
+    files = {(name, mode): encode_with_jvm(spark, pictures[name], "jpeg", mode) for name in pictures for mode in (0, 1)}
+    expected = decode_with_spark(spark, files, tmp_path)
+    assert decode(spark, files.values(), 20) == [pytest.approx(expected[name], abs=1e-4) for name in files]
 
 
-@settings(deadline=None, max_examples=300, derandomize=True)
-@given(which=st.integers(0, 2), damage=st.dictionaries(st.integers(0, 999), st.integers(0, 255), max_size=3))
-def test_damaged_files_never_raise(whole_files, which, damage):
-    data = bytearray(whole_files[which])
-    for place, value in damage.items():
-        data[place % len(data)] = value
-    image = decode_image(bytes(data))
-    assert image is None or image.shape[2] == 3
+def test_resizing_samples_at_pixel_centres(spark):
+    wide = encode_png(np.array([[[0], [4]]], np.uint8))
+    tall = encode_png(np.arange(16, dtype=np.uint8).reshape(16, 1, 1))
+    stretched, shrunk = decode(spark, [wide, tall], 4)
+    assert stretched[2, :, 0] == pytest.approx([0, 1, 3, 4])
+    assert shrunk[:, 2, 0] == pytest.approx([1.5, 5.5, 9.5, 13.5])
 
 
-def test_a_header_cannot_claim_more_pixels_than_there_are():
-    assert decode_image(png_file(2**30, 2**30, 8, 2, b"\0" * 100)) is None
-    assert decode_image(zlib.compress(b"neither format")) is None
+def test_cut_off_and_foreign_files_are_unreadable(spark, whole_files):
+    cut_off = [data[:length] for data in whole_files for length in range(len(data))]
+    others = [None, b"text", encode_with_jvm(spark, NOISE, "gif", 0), png_file(2**30, 2**30, 8, 2, bytes(100))]
+    assert all(image is None for image in decode(spark, cut_off + others, 1))
 
 
-def test_resize_samples_at_pixel_centres():
-    assert resize(np.array([[0.0, 4.0]]), 1, 4).tolist() == [[0, 1, 3, 4]]
-    assert resize(np.arange(8.0).reshape(8, 1), 2, 1).tolist() == [[1.5], [5.5]]
-    assert resize(NOISE, 11, 13) is NOISE
+def test_damaged_files_do_not_stop_the_job(spark, whole_files):
+    draw = random.Random(0)
+    damaged = [bytearray(data) for data in whole_files for _ in range(100)]
+    for data in damaged:
+        data[draw.randrange(len(data))] = draw.randrange(256)
+    assert {image is None for image in decode(spark, map(bytes, damaged), 1)} == {False, True}
