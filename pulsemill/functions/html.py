@@ -1,17 +1,15 @@
-"""Finding elements by class and reading their visible text, on top of the standard library's tokenizer."""
+"""Finding elements by class and reading their visible text."""
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import suppress
 from dataclasses import dataclass
-from html.parser import HTMLParser
 
-# Tags whose start and end break a line, tags without content, and tags whose content is not shown.
+from pulsemill.functions.markup import END, START, read_attributes, read_markup
+
+# Tags whose start and end break a line.
 LINE_TAGS = frozenset("br p div ul li h1 h2 h3 h4 h5 h6".split())
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN_TAGS = frozenset("script style".split())
 
 
 @dataclass(frozen=True)
@@ -40,19 +38,21 @@ class Element:
     end_piece: int | None = None
 
 
-class Page(HTMLParser):
+class Page:
     """A parsed page. An end tag also closes what was left open inside it, and a stray one is ignored."""
 
     def __init__(self, html: str):
-        super().__init__()
         self.root = self._current = Element("", {}, None, 0, 0)
         self._elements: list[Element] = []
         self._pieces: list[str] = []
         self._open_tags: Counter[str] = Counter()
-        # The tokenizer gives up on a few malformed constructs; what came before them is kept.
-        with suppress(AssertionError, ValueError):
-            self.feed(html)
-            self.close()
+        for kind, tag, content in read_markup(html):
+            if kind == START:
+                self._open(tag, read_attributes(content))
+            elif kind == END:
+                self._close(tag)
+            else:
+                self._pieces.append(content.replace("\n", " "))
 
     def find_all(self, selector: Selector, within: Element) -> Iterator[Element]:
         """Yield the matching descendants of an element, in page order."""
@@ -70,29 +70,18 @@ class Page(HTMLParser):
         text = "".join(self._pieces[element.first_piece : element.end_piece])
         return [" ".join(words) for line in text.split("\n") if (words := line.split())]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        attributes = {name: value or "" for name, value in reversed(attrs)}
+    def _open(self, tag: str, attributes: dict[str, str]) -> None:
         self._current = Element(tag, attributes, self._current, len(self._elements) + 1, len(self._pieces))
         self._elements.append(self._current)
         self._open_tags[tag] += 1
         if tag in LINE_TAGS:
             self._pieces.append("\n")
-        if tag in VOID_TAGS:
-            self._close_current()
 
-    def handle_endtag(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         if self._open_tags[tag]:
             while self._close_current() != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
-        if self._current.tag not in HIDDEN_TAGS:
-            self._pieces.append(data.replace("\n", " "))
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Read ``<![...>`` as a comment, as browsers do."""
-        return self.parse_bogus_comment(i, report)
-
     def _close_current(self) -> str:
         element = self._current
         self._current = self._current.parent
