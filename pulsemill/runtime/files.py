@@ -42,6 +42,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a new folder and return its qualified path; fail if ``path`` is taken."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    return qualified(spark, path)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file; fail if ``path`` is taken."""
     system, location = _locate(spark, path)
