@@ -33,7 +33,7 @@ class LeakSearch:
         verbatim_share: The share of an item's terms whose presence in order is a leak by itself.
         paraphrase_share: The lower share that is a leak together with the answer.
         answer_share: The share of the answer's terms, weighted by IDF, that must then be near.
-        answer_terms: How many closing terms stand for the answer of an item that has none.
+        answer_terms: How many of its rarest terms stand for the answer of an item that has none.
         min_item_terms: Shorter items cannot be told from chance and are not searched for.
         rank: The dimensions of the latent space.
         fit_documents: The most documents that the SVD is fitted on. All documents are counted and searched.
@@ -41,10 +41,10 @@ class LeakSearch:
         block_bytes: About how much of the benchmark is collected and sent to the tasks at once.
     """
 
-    min_cosine: float = 0.55
+    min_cosine: float = 0.65
     verbatim_share: float = 0.8
     paraphrase_share: float = 0.5
-    answer_share: float = 0.75
+    answer_share: float = 0.6
     answer_terms: int = 6
     min_item_terms: int = 6
     rank: int = 128
@@ -143,8 +143,10 @@ class LeakFinder:
         lcs_share = lcs_length(wanted.tolist(), region.tolist()) / len(wanted)
         if lcs_share < search.paraphrase_share:
             return None
-        answer = self._answers.terms(item) if self._answers.lengths[item] else wanted[-search.answer_terms :]
-        answer_share = float(np.average(np.isin(answer, region), weights=self._space.idf[answer]))
+        idf = self._space.idf
+        rarest = sorted(np.unique(wanted), key=idf.item)[-search.answer_terms :]
+        answer = self._answers.terms(item) if self._answers.lengths[item] else rarest
+        answer_share = float(np.average(np.isin(answer, region), weights=idf[answer]))
         is_leak = lcs_share >= search.verbatim_share or answer_share >= search.answer_share
         return Leak(self._item_ids[item], round(cosine, 3), lcs_share, round(answer_share, 3)) if is_leak else None
 
