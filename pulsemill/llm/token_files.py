@@ -24,11 +24,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemill.llm.task_files import create, open_mapped
 from pulsemill.llm.texts import bounded_runs, text_or_empty, text_slices
 from pulsemill.llm.tokenizing import Encoder
 from pulsemill.operators.ordering import earlier_rows
 from pulsemill.runtime import files
+from pulsemill.runtime.task_files import create, open_mapped
 from pulsemill.sources.tables import load_table, write_table
 
 # What a keys file holds for a document without an id.

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pulsemill.llm.task_files import create, open_mapped
 from pulsemill.llm.warc_records import RESPONSE, REVISIT, Capture, read_records, response_record, revisit_record
 from pulsemill.operators.joins import join_lookup
 from pulsemill.runtime import files
+from pulsemill.runtime.task_files import create, open_mapped
 from pulsemill.runtime.workspace import materialize
 
 _HEADER_SCHEMA = "page_id bigint, url string, record_type string, payload_digest string, payload_bytes bigint"
