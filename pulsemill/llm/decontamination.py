@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.llm.latent_space import STRIDE, LatentSpace, Passages, fit_latent_space
+from pulsemill.llm.latent_space import STRIDE, LatentSpace, Passages, fit_latent_space, row_lengths
 from pulsemill.llm.texts import ROW_BYTES, map_texts, text_or_empty
 from pulsemill.runtime.workspace import materialize
 
@@ -29,7 +29,8 @@ class LeakSearch:
     """How leaks are searched for and what counts as one.
 
     Attributes:
-        min_cosine: The latent cosine from which a pair of passages is a candidate.
+        min_cosine: The latent cosine from which a pair of passages is a candidate. A document's vector counts as no
+            longer than the item's, so that the words around a short item cannot drown it.
         verbatim_share: The share of an item's terms whose presence in order is a leak by itself.
         paraphrase_share: The lower share that is a leak together with the answer.
         answer_share: The share of the answer's terms, weighted by IDF, that must then be near.
@@ -102,7 +103,9 @@ class LeakFinder:
         self._item_ids = items["item_id"].to_pylist()
         self._items = Passages(items["text"], space.vocabulary)
         self._answers = Passages(items["answer"], space.vocabulary)
-        self._vectors = np.vstack(list(space.embed(self._items))).T.copy()
+        vectors = np.vstack(list(space.embed(self._items)))
+        self._lengths = row_lengths(vectors)
+        self._directions = np.ascontiguousarray(vectors.T / self._lengths)
 
     def __call__(self, texts: pa.Array) -> list[list[Leak]]:
         passages = Passages(texts, self._space.vocabulary)
@@ -119,13 +122,16 @@ class LeakFinder:
         hits = []
         done = 0
         for vectors in self._space.embed(passages):
-            cosines = (vectors @ self._vectors).ravel()
-            near = np.flatnonzero(cosines >= self._search.min_cosine)
-            hits.append((near + done * self._vectors.shape[1], cosines[near]))
+            shadows = vectors @ self._directions
+            lengths = row_lengths(vectors)
+            is_near = shadows >= self._search.min_cosine * lengths[:, None]
+            is_near |= shadows >= self._search.min_cosine * self._lengths
+            own, theirs = np.divmod(np.flatnonzero(is_near), len(self._lengths))
+            hits.append((done + own, theirs, shadows[own, theirs] / lengths[own]))
             done += len(vectors)
-        pairs, cosines = map(np.concatenate, zip(*hits, strict=True))
+        own, theirs, cosines = map(np.concatenate, zip(*hits, strict=True))
         best_first = np.argsort(-cosines, kind="stable")
-        own, theirs = np.divmod(pairs[best_first], self._vectors.shape[1])
+        own, theirs = own[best_first], theirs[best_first]
         starts = passages.places()[own] - self._items.places()[theirs]
         places = zip(passages.owners[own].tolist(), self._items.owners[theirs].tolist(), starts.tolist(), strict=True)
         candidates = {}
@@ -140,7 +146,11 @@ class LeakFinder:
             return None
         slack = STRIDE + len(wanted) // 4
         region = terms[max(start - slack, 0) : start + max(len(wanted), 2 * STRIDE) + slack]
-        lcs_share = lcs_length(wanted.tolist(), region.tolist()) / len(wanted)
+        present = set(region.tolist())
+        shared = [term for term in wanted.tolist() if term in present]
+        if len(shared) < search.paraphrase_share * len(wanted):
+            return None
+        lcs_share = lcs_length(shared, region.tolist()) / len(wanted)
         if lcs_share < search.paraphrase_share:
             return None
         idf = self._space.idf
