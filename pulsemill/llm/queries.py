@@ -19,6 +19,20 @@ from pulsemill.runtime.session import spread
 from pulsemill.runtime.workspace import materialize, new_work_folder
 from pulsemill.sources.tables import load_table
 
+# What ``archived_pages`` returns, in DuckDB's SQL.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, unhex(sha1(coalesce(html, '')))::BIT::TEXT AS bits,
+           nullif(max(page_id) OVER (PARTITION BY coalesce(html, '')), page_id) AS refers_to
+    FROM pages
+)
+SELECT page_id, payload_bytes,
+       array_to_string(['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[i : i + 4])::INT + 1]
+                        FOR i IN range(1, 160, 5)], '') AS payload_digest,
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM payloads
+"""
+
 
 def repetition_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure how much each document repeats itself, and say whether it is kept."""
