@@ -18,7 +18,7 @@ from pulsemill.ml.features import FEATURES
 from pulsemill.ml.history import TrainingRun
 from pulsemill.ml.optimizers import check_schedule
 from pulsemill.ml.perceptron import Network, softmax_rows
-from pulsemill.ml.shapley import sampled_shapley
+from pulsemill.ml.shapley import exact_shapley, sampled_shapley
 from pulsemill.ml.stages import Stage, param
 from pulsemill.operators.profiling import vector_mean
 from pulsemill.runtime.batches import map_vectors
@@ -57,8 +57,8 @@ class NetworkClassifier(_NetworkParams, Estimator):
     Solvers:
 
     * ``descent`` takes ``maxIter`` full-batch gradient steps, one pass over the rows each.
-    * ``counted`` takes the same steps. It suits inputs with few distinct values, whose rows it first
-      reduces to counts; if there are too many it goes on as ``descent``.
+    * ``counted`` takes ``maxIter`` steps too, but ``localSteps`` of them per pass, on shards of the rows'
+      counts that are averaged after each pass. It suits long schedules on inputs that repeat a lot.
     * ``adam`` runs ``maxIter`` epochs of mini-batches, and measures the validation rows after each.
     """
 
@@ -66,6 +66,7 @@ class NetworkClassifier(_NetworkParams, Estimator):
     solver = param("solver", "'descent', 'counted' or 'adam'")
     maxIter = param("maxIter", "number of steps, or of epochs")
     stepSize = param("stepSize", "learning rate")
+    localSteps = param("localSteps", "steps that a shard takes between two averagings")
     batchSize = param("batchSize", "rows per mini-batch")
     patience = param("patience", "if given, stop once this many epochs have not raised the train accuracy")
     seed = param("seed", "seed of the start weights and the mini-batch order")
@@ -78,6 +79,7 @@ class NetworkClassifier(_NetworkParams, Estimator):
         "solver": "descent",
         "maxIter": 50,
         "stepSize": 0.01,
+        "localSteps": 400,
         "batchSize": 128,
         "patience": None,
         "seed": 0,
@@ -94,16 +96,11 @@ class NetworkClassifier(_NetworkParams, Estimator):
         examples = self.examples(df, self.get("labelCol"), precision, self.get("validationIndicatorCol"))
 
         described = ["layers", "solver", "maxIter", "stepSize", "seed"]
-        described += ["batchSize", "patience"] if solver == "adam" else []
+        described += {"adam": ["batchSize", "patience"], "counted": ["localSteps"]}.get(solver, [])
         run = TrainingRun({"model": "network", **{name: self.get(name) for name in described}})
-        if solver == "counted" and (counted := training.counted_measure(examples, start.layers[-1])):
-            network = self._descend(counted, start, run)
-        else:
-            with training.cached_blocks(examples) as blocks:
-                if solver == "adam":
-                    network = self._train_epochs(blocks, start, run)
-                else:
-                    network = self._descend(partial(training.measure_blocks, blocks), start, run)
+        train = {"descent": self._descend, "counted": self._descend_shards, "adam": self._train_epochs}[solver]
+        with (training.counted_shards if solver == "counted" else training.cached_blocks)(examples) as cached_rows:
+            network = train(cached_rows, start, run)
         model = self._copyValues(NetworkModel(weights=network.weights.tolist(), fittedWith=run.params))
         model.run = run
         return model
@@ -116,14 +113,20 @@ class NetworkClassifier(_NetworkParams, Estimator):
             raise ValueError(f"{layers[-1]} outputs cannot stand for {len(self.get('classNames'))} classes")
         return start
 
-    def _descend(self, measure: training.Measure, start: Network, run: TrainingRun) -> Network:
+    def _descend(self, blocks: DataFrame, start: Network, run: TrainingRun) -> Network:
         last = start
+        measure = partial(training.measure_blocks, blocks)
         steps = training.descend(measure, start, self.get("maxIter"), self.get("stepSize"))
         for step, (network, fit) in enumerate(steps):
             last = network
             run.metrics[step] = {"loss": fit.loss, "accuracy": fit.accuracy}
         return last
 
+    def _descend_shards(self, shards: DataFrame, start: Network, run: TrainingRun) -> Network:
+        network, fits = training.descend_shards(shards, start, *map(self.get, ("maxIter", "stepSize", "localSteps")))
+        run.metrics.update(enumerate({"loss": fit.loss, "accuracy": fit.accuracy} for fit in fits))
+        return network
+
     def _train_epochs(self, blocks: DataFrame, start: Network, run: TrainingRun) -> Network:
         last = start
         schedule = map(self.get, ("maxIter", "stepSize", "batchSize", "seed"))
@@ -156,17 +159,18 @@ class NetworkModel(_NetworkParams, Model):
         """The layers and weights, in the form that tasks compute with."""
         return Network(self.get("layers"), np.array(self.get("weights"), dtype=float))
 
-    def explain(self, df: DataFrame, class_index: int, seed: int = 0) -> DataFrame:
+    def explain(self, df: DataFrame, class_index: int, samples: int | None = None, seed: int = 0) -> DataFrame:
         """Add one class's ``probability``, the ``base_value`` of the mean row, and each input's ``shapley_values``.
 
-        The values are exact for up to twelve inputs, and sampled beyond.
+        The values are exact, unless a number of ``samples`` is given to estimate them from.
         """
         network = self.network
         inputs = self.inputs(df)
         means = dict(vector_mean(df.select(inputs.alias(FEATURES)), FEATURES).select("slot", "mean").collect())
         background = np.array([[means.get(slot, 0.0) for slot in range(network.layers[0])]])
-        base_value, values = sampled_shapley(
-            inputs, lambda rows: softmax_rows(network.logits(rows))[:, class_index], background, seed
+        shapley = exact_shapley if samples is None else partial(sampled_shapley, seed=seed, samples=samples)
+        base_value, values = shapley(
+            inputs, lambda rows: softmax_rows(network.logits(rows))[:, class_index], background
         )
         probability = map_vectors(inputs, lambda rows: softmax_rows(network.repeatable_logits(rows)))[class_index]
         outputs = {"probability": probability, "base_value": F.lit(base_value), "shapley_values": values}

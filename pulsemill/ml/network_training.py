@@ -9,6 +9,7 @@ An *examples* table has ``features``, an array of floats or doubles, ``label``,
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
 from functools import partial
@@ -25,15 +26,16 @@ from pulsemill.ml.optimizers import Adam, check_schedule
 from pulsemill.ml.perceptron import Network, class_counts
 from pulsemill.operators.ranking import count_by
 from pulsemill.runtime.batches import row_chunks, sum_partitions, to_matrix
-from pulsemill.runtime.workspace import cached
+from pulsemill.runtime.workspace import cached, materialize
 
 LABEL = "label"
 HELD_OUT = "is_held_out"
 
 # A cached block holds at most this many rows, so that a layer's signals stay in the processor's cache.
 BLOCK_ROWS = 2048
-# The most distinct examples that are summed up in one table of counts.
-MAX_COUNTED_EXAMPLES = 20_000
+# Counted examples are dealt to at least this many shards, and to more so that each has about this many distinct ones.
+MIN_SHARDS = 4
+SHARD_EXAMPLES = 512
 
 
 class Fit(NamedTuple):
@@ -50,7 +52,7 @@ class Fit(NamedTuple):
         if totals is None or not totals[0]:
             return None
         means = totals[1:] / totals[0]
-        return cls(int(totals[0]), float(means[0]), float(means[1]), means[2:])
+        return cls(round(totals[0]), float(means[0]), float(means[1]), means[2:])
 
 
 Measure = Callable[[Network], Fit | None]
@@ -72,19 +74,44 @@ def measure_blocks(blocks: DataFrame, network: Network, held_out: bool = False)
     return Fit.from_totals(totals)
 
 
-def counted_measure(examples: DataFrame, n_classes: int) -> Measure | None:
-    """Sum up examples that repeat a lot in a table of counts, on which a step needs no further scan.
+def counted_shards(examples: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Cache examples that repeat a lot as ``(features, label, n_rows)``, with one shard per partition.
 
-    The loss and its gradient depend on the rows only through these counts. There is no such table,
-    and ``None`` is returned, beyond ``MAX_COUNTED_EXAMPLES`` distinct examples or without any.
+    The loss and its gradient depend on the rows only through these counts. A frequent example's count is
+    divided among several shards, so that every shard is a likeness of the whole table.
     """
-    counted = count_by(examples, [FEATURES, LABEL], ~F.col(HELD_OUT)).limit(MAX_COUNTED_EXAMPLES + 1).toArrow()
-    if not 0 < counted.num_rows <= MAX_COUNTED_EXAMPLES:
-        return None
-    inputs, column = np.unique(_input_matrix(counted[FEATURES]), axis=0, return_inverse=True)
-    counts = np.zeros((n_classes, len(inputs)), inputs.dtype)
-    counts[counted[LABEL].to_numpy(), column] = counted["n_rows"].to_numpy()
-    return lambda network: Fit.from_totals(network.totals(inputs, counts))
+    counted = materialize(count_by(examples, [FEATURES, LABEL], ~F.col(HELD_OUT)))
+    n_distinct, n_rows = counted.agg(F.count("*"), F.sum("n_rows")).first()
+    n_shards = max(MIN_SHARDS, math.ceil(n_distinct / SHARD_EXAMPLES))
+    pieces = F.least(F.ceil(F.col("n_rows") * (n_distinct / (n_rows or 1))), F.lit(n_shards))
+    divided = counted.withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
+    shard = F.pmod(F.hash(FEATURES, LABEL) + F.col("piece"), F.lit(n_shards)).cast("int")
+    dealt = divided.repartitionById(n_shards, shard)
+    return cached(dealt.select(FEATURES, LABEL, (F.col("n_rows") / pieces).alias("n_rows")))
+
+
+def descend_shards(
+    shards: DataFrame, start: Network, steps: int, rate: float, local_steps: int
+) -> tuple[Network, list[Fit]]:
+    """Return the network after ``steps`` gradient steps on ``counted_shards``, and the fit at the start and after each.
+
+    Every shard takes ``local_steps`` full-batch steps on its own counts, and the shards' weights are then
+    averaged by rows (McMahan et al., 2017). That is one Spark job. A step's fit is the mean by rows of the
+    shards' fits. With one local step this is exactly ``descend``.
+    """
+    check_schedule(steps, rate)
+    if local_steps < 1:
+        raise ValueError(f"the number of local steps must be positive, got {local_steps}")
+    network = start
+    fits = []
+    for taken in [*(min(local_steps, steps - done) for done in range(0, steps, local_steps)), 0]:
+        totals = sum_partitions(shards, partial(_descend_shard, network, taken, rate))
+        if totals is None:
+            break
+        measures, weights = np.split(totals, [-len(start.weights)])
+        fits += map(Fit.from_totals, measures.reshape(-1, 3))
+        network = Network(network.layers, weights / measures[0])
+    return network, fits
 
 
 def descend(measure: Measure, start: Network, steps: int, rate: float) -> Iterator[tuple[Network, Fit]]:
@@ -133,6 +160,24 @@ def train_epochs(
         yield network, fit, measure_blocks(blocks, network, held_out=True)
 
 
+def _descend_shard(start: Network, steps: int, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Yield a shard's totals before each step, or just once without steps, then its weights times its rows."""
+    if not (batches := list(batches)):
+        return
+    shard = pa.Table.from_batches(batches)
+    inputs, column = np.unique(_input_matrix(shard[FEATURES]), axis=0, return_inverse=True)
+    counts = np.zeros((start.layers[-1], len(inputs)), inputs.dtype)
+    counts[shard[LABEL].to_numpy(), column] = shard["n_rows"].to_numpy()
+    weights = start.weights.copy()
+    measures = np.empty((max(steps, 1), 3))
+    for measure in measures:
+        totals = Network(start.layers, weights).totals(inputs, counts)
+        measure[:] = totals[:3]
+        if steps:
+            weights -= rate / totals[0] * totals[3:]
+    yield np.concatenate([measures.ravel(), measures[0, 0] * weights])
+
+
 def _run_epoch(
     start: Network, state: Adam, rate: float, batch_size: int, seed: list[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[np.ndarray]:

@@ -53,14 +53,12 @@ def sampled_shapley(
 
     Sets are drawn by the Shapley kernel and paired with their complements (Covert and Lee, 2021). The
     values are their least-squares fit under the condition that they add up to the row's output less
-    the base value. If there are no more sets than ``samples``, the values are exact.
+    the base value.
     """
     width = background.shape[1]
-    if width <= MAX_EXACT_FEATURES and 2**width <= samples:
-        return exact_shapley(inputs, predict, background)
     random = np.random.default_rng(seed)
-    sizes = np.arange(1, width)
-    kernel = 1 / (sizes * (width - sizes))
+    sizes = np.arange(1, max(width, 2))
+    kernel = 1 / (sizes * sizes[::-1])
     drawn_sizes = random.choice(sizes, (samples // 2, 1), p=kernel / kernel.sum())
     drawn = random.random((samples // 2, width)).argsort(axis=1) < drawn_sizes
     sampled = np.vstack([drawn, ~drawn])

@@ -55,20 +55,45 @@ def test_equal_inputs_get_equal_bits_in_any_block():
     assert np.array_equal(network.repeatable_logits(inputs), alone)
 
 
-@pytest.mark.parametrize(("solver", "count_limit"), [("descent", 0), ("counted", 1000), ("counted", 10)])
-def test_descent_weighs_every_row_alike(points, monkeypatch, solver, count_limit):
-    monkeypatch.setattr(network_training, "MAX_COUNTED_EXAMPLES", count_limit)
+@pytest.mark.parametrize(("solver", "shard_examples"), [("descent", 1), ("counted", 1000), ("counted", 50)])
+def test_descent_weighs_every_row_alike(points, monkeypatch, solver, shard_examples):
+    monkeypatch.setattr(network_training, "SHARD_EXAMPLES", shard_examples)
     uneven = points.coalesce(1).union(points.where("label = 1").repartition(5))
     inputs = np.vstack([POINTS, POINTS[QUADRANTS == 1]])
     labels = [*QUADRANTS, *[1] * QUADRANTS.sum()]
     weights = Network.random(LAYERS, seed=0).weights
     for _ in range(2):
         weights = weights - 0.5 * plain.loss_gradient(LAYERS, weights, inputs, labels)
-    model = classifier(solver=solver).fit(uneven)
+    model = classifier(solver=solver, localSteps=1).fit(uneven)
     assert model.get("weights") == pytest.approx(weights, abs=1e-12)
     assert model.run.metrics[2]["loss"] == pytest.approx(plain.cross_entropy(LAYERS, weights, inputs, labels))
 
 
+@pytest.mark.parametrize("n_distinct", [300, 21_000])
+def test_shards_learn_few_or_many_distinct_examples_with_a_hot_one(spark, monkeypatch, n_distinct):
+    monkeypatch.setattr(network_training, "SHARD_EXAMPLES", 3000)
+    inputs = np.random.default_rng(1).uniform(-1, 1, (n_distinct, 2))
+    inputs = np.vstack([inputs, np.repeat(inputs[:1], n_distinct // 2, axis=0)])
+    labels = (inputs.prod(axis=1) > 0).astype(int)
+    rows = table(spark, "features array<double>, label int", zip(inputs.tolist(), labels.tolist(), strict=True))
+    model = classifier(solver="counted", maxIter=450, localSteps=100).fit(rows)
+    accuracy = np.mean(model.network.logits(inputs).argmax(axis=1) == labels)
+    assert list(model.run.metrics) == list(range(451))
+    assert model.run.metrics[450]["accuracy"] == pytest.approx(accuracy)
+    assert accuracy > 0.95
+
+
+def test_a_wide_network_is_explained_exactly_unless_samples_are_asked_for(spark):
+    names = [f"x{slot}" for slot in range(13)]
+    inputs = np.random.default_rng(0).normal(size=(2, 13))
+    weights = Network.random([13, 2], seed=0).weights.reshape(2, 14)
+    weights[:, 5] = 0
+    model = NetworkModel(layers=[13, 2], weights=weights.ravel().tolist(), classNames=["a", "b"], inputCols=names)
+    rows = table(spark, ", ".join(f"{name} double" for name in names), inputs.tolist())
+    exact, sampled = (model.explain(rows, 1, samples).first().shapley_values[5] for samples in (None, 200))
+    assert abs(exact) < 1e-15 < abs(sampled) < 0.01
+
+
 def test_averaged_epochs_learn_without_looking_at_held_out_rows(points):
     marked = points.coalesce(2).withColumn("held", F.hash("features") % 4 == 0)
     trainer = classifier(solver="adam", maxIter=8, stepSize=0.05, batchSize=8, validationIndicatorCol="held")
