@@ -30,9 +30,10 @@ def vocabulary_position(value: ColumnOrName, vocabulary: Sequence[str]) -> Colum
 
 def one_hot(index: ColumnOrName, width: int) -> Column:
     """Return ``width`` doubles with 1 at ``index``; all are 0 if that is null or out of range."""
-    # The block is a window on a constant with a single 1 in its middle; at either end it sees only zeros.
-    padded = literal_array([0] * width + [1] + [0] * width, "double")
-    return F.slice(padded, width + 1 - F.least(F.greatest(index, F.lit(-1)), F.lit(width)), width)
+    index = as_column(index).cast("int")
+    before, after = (F.array_repeat(F.lit(0.0), count) for count in (index, width - 1 - index))
+    block = F.concat(before, F.array(F.lit(1.0)), after)
+    return F.when(index.between(0, width - 1), block).otherwise(F.array_repeat(F.lit(0.0), width))
 
 
 def one_hot_fixed(value: ColumnOrName, vocabulary: Sequence[str]) -> Column:

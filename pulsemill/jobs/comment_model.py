@@ -6,11 +6,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsemill.declarations import POST_MEASURES, POST_TARGET
-from pulsemill.ml.design import DesignMatrix, DesignMatrixModel
+from pulsemill.ml.design import HOT_SLOTS, NUMBERS, DesignMatrix, DesignMatrixModel
 from pulsemill.ml.features import FEATURES
 from pulsemill.ml.history import record_runs
-from pulsemill.ml.linear import ADAM, SquaredError, fit_linear, normal_start
+from pulsemill.ml.linear import ADAM, LinearModel, SquaredError, fit_linear, normal_start
 from pulsemill.ml.stages import load_model, save_model
+from pulsemill.runtime.batches import local_table
 from pulsemill.runtime.session import run_together
 from pulsemill.sources.tables import read_table, table_path
 from pulsemill.sources.versions import Versions
@@ -26,6 +27,18 @@ def fit_design(posts: DataFrame) -> DesignMatrixModel:
     return DesignMatrix(spec=POST_MEASURES, targetCol=POST_TARGET).fit(posts)
 
 
+def squared_error(design: DesignMatrixModel, posts: DataFrame) -> SquaredError:
+    """Sum up raw posts for regression under a fitted design."""
+    return SquaredError.of(design.transform(posts), design.width)
+
+
+def named_weights(spark: SparkSession, design: DesignMatrixModel, model: LinearModel) -> DataFrame:
+    """List a linear model as ``(slot, feature, weight)``, with the intercept after the last slot."""
+    weights = local_table(spark, enumerate(model.get("weights")), "slot int, weight double")
+    named = weights.join(design.slots(spark), "slot", "left").fillna({"feature": "intercept"})
+    return named.select("slot", "feature", "weight")
+
+
 def run_comment_training(
     spark: SparkSession,
     posts_path: str,
@@ -43,10 +56,9 @@ def run_comment_training(
     """
     posts = read_table(spark, posts_path)
     design = fit_design(posts)
-    width = len(design.feature_names)
-    start = None if start_seed is None else normal_start(width, start_seed)
-    validation = SquaredError(design.transform(read_table(spark, validation_path)), width) if validation_path else None
-    model, run = fit_linear(SquaredError(design.transform(posts), width), method, steps, rate, start, validation)
+    start = None if start_seed is None else normal_start(design.width, start_seed)
+    validation = squared_error(design, read_table(spark, validation_path)) if validation_path else None
+    model, run = fit_linear(squared_error(design, posts), method, steps, rate, start, validation)
     path = Versions(spark, model_folder).next_path()
     run_together(
         spark,
@@ -61,4 +73,4 @@ def run_comment_training(
 def run_comment_forecast(spark: SparkSession, posts_path: str, model_folder: str) -> DataFrame:
     """Add the newest comment model's ``prediction`` to raw posts, on the scale of the cleaned ``target``."""
     model = load_model(spark, Versions(spark, model_folder).newest_path())
-    return model.transform(read_table(spark, posts_path)).drop(FEATURES)
+    return model.transform(read_table(spark, posts_path)).drop(FEATURES, NUMBERS, HOT_SLOTS)

@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemill.declarations import DEFAULT_SEED, POST_MEASURES
-from pulsemill.jobs.comment_model import ADAM_RATE, STEPS, fit_design
+from pulsemill.jobs.comment_model import ADAM_RATE, STEPS, fit_design, named_weights, squared_error
 from pulsemill.kinds import Kind, columns_of
 from pulsemill.ml.design import TARGET
-from pulsemill.ml.features import FEATURES
-from pulsemill.ml.linear import ADAM, LinearModel, SquaredError, fit_line, fit_linear, strongest_feature
-from pulsemill.operators.metrics import regression_metrics
+from pulsemill.ml.linear import ADAM, LinearModel, SquaredError, fit_linear
 from pulsemill.operators.profiling import column_profile, histogram
 from pulsemill.operators.sampling import SPLIT, TEST, TRAIN, exact_split
 from pulsemill.runtime.batches import local_table
@@ -50,35 +48,29 @@ def run_comment_study(
     posts = load_table(spark, report_folder, "posts")
     prepared = run_together(
         spark,
-        {
-            "design": partial(fit_design, posts),
-            "split": lambda: materialize(exact_split(posts, ["line_id"], seed, TRAIN_SHARE)),
-        },
+        {"design": partial(fit_design, posts), "rows": partial(exact_split, posts, ["line_id"], seed, TRAIN_SHARE)},
     )
-    design = prepared["design"]
-    names = prepared["design"].feature_names
-    rows = design.transform(prepared["split"])
-    train, test = (rows.where(F.col(SPLIT) == side) for side in (TRAIN, TEST))
-    fitted = run_together(
-        spark,
-        {
-            "train": partial(SquaredError, train, len(names)),
-            "test": partial(SquaredError, test, len(names)),
-            "line": partial(_best_line, rows, train, names),
-        },
-    )
-    model, run = fit_linear(fitted["train"], ADAM, STEPS, ADAM_RATE, validation=fitted["test"])
-    slot, slope, intercept = fitted["line"]
-    line_feature = None if slot is None else names[slot]
-    predictions = model.transform(rows).select(
+    design, rows = prepared.values()
+    sides = {side: partial(squared_error, design, rows.where(F.col(SPLIT) == side)) for side in (TRAIN, TEST)}
+    train, test = run_together(spark, sides).values()
+    full, run = fit_linear(train, ADAM, STEPS, ADAM_RATE, validation=test)
+    slot, line = _best_line(train, test)
+    line_feature = None if slot is None else design.slots(spark).where(F.col("slot") == slot).first().feature
+    predictions = line.transform(full.transform(design.transform(rows))).select(
         "line_id",
         SPLIT,
         TARGET,
         F.col("prediction").alias("full_prediction"),
         F.lit(line_feature).cast("string").alias("line_feature"),
-        (F.get(FEATURES, slot or 0) * slope + intercept).alias("line_prediction"),
+        "line_prediction",
     )
 
+    def weights() -> DataFrame:
+        slope, intercept, _ = train.line(slot or 0)
+        of_line = [("line", line_feature, slope), ("line", "intercept", intercept)]
+        of_full = named_weights(spark, design, full).select(F.lit("full"), "feature", "weight")
+        return local_table(spark, of_line, "model string, feature string, weight double").union(of_full)
+
     quantities = columns_of(POST_MEASURES, Kind.QUANTITATIVE)
     cleaned = posts.select(*[design.cleaned(name).alias(name) for name in quantities])
     curve = {"half_mse": "train_loss", "valid_half_mse": "test_loss", "valid_rmse": "test_rmse", "valid_r2": "test_r2"}
@@ -87,28 +79,28 @@ def run_comment_study(
         "raw_histograms": partial(histogram, posts, quantities),
         "clean_histograms": partial(histogram, cleaned, quantities),
         "learning_curve": lambda: run.curve(spark, list(curve)).withColumnsRenamed(curve),
-        "weights": partial(_weights, spark, model, names, {line_feature: slope, "intercept": intercept}),
-        "comparison": partial(compare_forecasts, predictions),
+        "weights": weights,
+        "comparison": partial(_compare, spark, test, {"full": full, "line": line}),
     }
     write_tables(spark, report_folder, tables)
     return predictions
 
 
-def compare_forecasts(predictions: DataFrame) -> DataFrame:
-    """Return the ``regression_metrics`` of the models ``full`` and ``line`` on the study's test lines."""
-    models = [F.col(f"{name}_prediction").alias(name) for name in ("full", "line")]
-    forecasts = predictions.where(F.col(SPLIT) == TEST).unpivot(TARGET, models, "model", "forecast")
-    return regression_metrics(forecasts, "forecast", TARGET, by=["model"])
+def _best_line(train: SquaredError, test: SquaredError) -> tuple[int | None, LinearModel]:
+    """Return the strongest feature's slot and its line. If none correlates, any slot gives the same flat line."""
+    slot, _ = (train + test).strongest_feature() or (None, None)
+    weights = [0.0] * (train.width + 1)
+    weights[slot or 0], weights[-1], _ = train.line(slot or 0)
+    return slot, LinearModel(weights=weights, predictionCol="line_prediction")
 
 
-def _best_line(rows: DataFrame, train: DataFrame, names: list[str]) -> tuple[int | None, float, float]:
-    """Return the strongest feature's slot and its line. If none correlates, any slot gives the same flat line."""
-    slot, _ = strongest_feature(rows, names) or (None, None)
-    line = fit_line(train, F.get(FEATURES, slot or 0)).first()
-    return slot, line.slope, line.intercept
+def _compare(spark: SparkSession, test: SquaredError, models: dict[str, LinearModel]) -> DataFrame:
+    """Return each model's ``regression_metrics`` on the test lines, from their sums."""
 
+    def measures(weights: list[float]) -> tuple:
+        mse, variance = test.at(weights)[0], test.prediction_variance(weights)
+        return test.n_rows, *test.metrics(mse).values(), 1 - mse / variance if variance else None
 
-def _weights(spark: SparkSession, model: LinearModel, names: list[str], line: dict[str | None, float]) -> DataFrame:
-    full = zip([*names, "intercept"], model.get("weights"), strict=True)
-    rows = [("full", *entry) for entry in full] + [("line", *entry) for entry in line.items()]
-    return local_table(spark, rows, "model string, feature string, weight double")
+    rows = [(name, *measures(model.get("weights"))) for name, model in models.items() if test.n_rows]
+    schema = "model string, n_rows bigint, half_mse double, rmse double, r2 double, r2_pred_var double"
+    return local_table(spark, rows, schema)

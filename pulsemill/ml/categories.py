@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
@@ -17,29 +18,38 @@ from pulsemill.operators.profiling import value_counts
 from pulsemill.runtime.batches import local_table
 from pulsemill.runtime.workspace import materialize
 
-# A vocabulary of up to this many values becomes a constant in the plan; a longer one stays a table.
-INLINE_VALUES = 2000
+# A vocabulary of up to this many values is searched as a constant in the plan; a longer one is joined by hash.
+INLINE_VALUES = 128
 INDEX_SUFFIX = "_index"
 
+BY_FREQUENCY = "frequency"
+BY_TEXT = "text"
+BY_NUMBER = "number"
+
 _VOCABULARY_SCHEMA = "column_name string, value string, value_index int"
+_SORT_KEYS = {
+    BY_FREQUENCY: lambda entry: (-entry.n_rows, entry.value),
+    BY_TEXT: lambda entry: entry.value,
+    BY_NUMBER: lambda entry: float(entry.value),
+}
 
 
-def index_categories(df: DataFrame, columns: Sequence[str], by_frequency: bool = True) -> DataFrame:
+def index_categories(df: DataFrame, columns: Sequence[str], order: str = BY_FREQUENCY) -> DataFrame:
     """Return ``(column_name, value, n_rows, value_index)`` for each column's values, taken as text.
 
-    Indexes count from 0, from the commonest value to the rarest and then in code-point order; without
-    ``by_frequency``, in code-point order alone.
+    Indexes count from 0: from the commonest value to the rarest, in code-point order, or from the smallest
+    number to the largest. Ties go by code point.
     """
-    order = [F.desc("n_rows"), "value"] if by_frequency else ["value"]
-    numbered = number_rows(value_counts(df, columns, as_text=True), order, "value_index", by=["column_name"])
+    leading = {BY_FREQUENCY: [F.desc("n_rows")], BY_TEXT: [], BY_NUMBER: [F.col("value").cast("double")]}[order]
+    numbered = number_rows(value_counts(df, columns, as_text=True), [*leading, "value"], "value_index", ["column_name"])
     return numbered.withColumn("value_index", (F.col("value_index") - 1).cast("int"))
 
 
 class _IndexerParams(Stage):
     inputCols = param("inputCols", "categorical columns; each gets an output named with '_index' appended")
-    byFrequency = param("byFrequency", "whether the commonest value comes first, or the smallest text")
+    order = param("order", "whether values are numbered by 'frequency', as 'text' or as 'number'")
     handleInvalid = param("handleInvalid", "for null and unseen values: 'keep' as one extra index, 'skip' or 'error'")
-    defaults = {"byFrequency": True, "handleInvalid": "keep"}
+    defaults = {"order": BY_FREQUENCY, "handleInvalid": "keep"}
 
 
 class CategoryIndexer(_IndexerParams, Estimator):
@@ -47,19 +57,19 @@ class CategoryIndexer(_IndexerParams, Estimator):
 
     def _fit(self, df: DataFrame) -> CategoryIndexerModel:
         columns = self.get("inputCols")
-        by_frequency = self.get("byFrequency")
-        entries = value_counts(df, columns, as_text=True).limit(INLINE_VALUES + 1).collect()
+        order = self.choice("order", BY_FREQUENCY, BY_TEXT, BY_NUMBER)
+        entries = value_counts(df, columns, as_text=True).limit(INLINE_VALUES * len(columns) + 1).collect()
         table = None
         long_sizes = {}
-        if len(entries) > INLINE_VALUES:
-            indexed = materialize(index_categories(df, columns, by_frequency))
+        if any(size > INLINE_VALUES for size in Counter(entry.column_name for entry in entries).values()):
+            indexed = materialize(index_categories(df, columns, order))
             long_sizes = dict(indexed.groupBy("column_name").count().where(F.col("count") > INLINE_VALUES).collect())
             is_long = F.col("column_name").isin(list(long_sizes))
             entries = indexed.where(~is_long).collect()
             table = indexed.where(is_long).drop("n_rows")
 
         inline = {name: [] for name in columns if name not in long_sizes}
-        for entry in sorted(entries, key=lambda entry: (-entry.n_rows if by_frequency else 0, entry.value)):
+        for entry in sorted(entries, key=_SORT_KEYS[order]):
             inline[entry.column_name].append(entry.value)
         model = CategoryIndexerModel(inline=inline, longSizes=long_sizes)
         model.long_vocabularies = table

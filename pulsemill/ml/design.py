@@ -2,23 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
+from itertools import accumulate
 
-from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Estimator
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemill.functions.columns import literal_array
-from pulsemill.functions.numbers import fill_missing
+from pulsemill.functions.numbers import fill_missing, nan_to_null
 from pulsemill.functions.vectors import assemble, one_hot
 from pulsemill.kinds import Kind, columns_of
+from pulsemill.ml.categories import BY_NUMBER, INDEX_SUFFIX, CategoryIndexer, CategoryIndexerModel
 from pulsemill.ml.features import FEATURES
 from pulsemill.ml.stages import Stage, param
-from pulsemill.operators.cleaning import FILLERS, OUTLIER_REACH, category_levels, level_name, outlier_fences
+from pulsemill.operators.cleaning import FILLERS, OUTLIER_REACH, outlier_fences
 from pulsemill.operators.quantiles import SortedColumns, interpolate, quantile_ranks
+from pulsemill.runtime.batches import local_table
 from pulsemill.runtime.session import run_together
 
 TARGET = "target"
+# A row of the design without its zeros: the values of its leading slots, and the further slots that are 1.
+NUMBERS = "numbers"
+HOT_SLOTS = "hot_slots"
+
+_LEVEL_SUFFIX = "_level"
+
+
+def one_hot_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace numeric categorical columns with ``<name>_flags`` on the right: a 0 or 1 per value, ascending."""
+    levels = df.withColumns({name: _level(nan_to_null(name)) for name in columns})
+    indexer = CategoryIndexer(inputCols=list(columns), order=BY_NUMBER).fit(levels)
+    flags = [one_hot(name + INDEX_SUFFIX, indexer.size(name)).alias(f"{name}_flags") for name in columns]
+    return indexer.transform(levels).select(*[name for name in df.columns if name not in columns], *flags)
+
+
+def _level(number: Column) -> Column:
+    """Turn -0.0 into 0.0, which has another text."""
+    return number + 0.0
 
 
 class _DesignParams(Stage):
@@ -27,6 +48,13 @@ class _DesignParams(Stage):
     reach = param("reach", "how many interquartile ranges beyond the quartiles a value may lie")
     defaults = {"reach": OUTLIER_REACH}
 
+    def _categories(self) -> list[str]:
+        return columns_of(self.get("spec"), Kind.CATEGORICAL)
+
+    def _levels(self) -> dict[str, Column]:
+        filler = FILLERS[Kind.CATEGORICAL]
+        return {name + _LEVEL_SUFFIX: _level(fill_missing(name, filler)) for name in self._categories()}
+
 
 class DesignMatrix(_DesignParams, Estimator):
     """Fits the steps of ``operators.cleaning`` together, each on the outcome of the one before.
@@ -36,20 +64,20 @@ class DesignMatrix(_DesignParams, Estimator):
     """
 
     def _fit(self, df: DataFrame) -> DesignMatrixModel:
-        spec = self.get("spec")
-        quantities = columns_of(spec, Kind.QUANTITATIVE)
-        categories = columns_of(spec, Kind.CATEGORICAL)
+        quantities = columns_of(self.get("spec"), Kind.QUANTITATIVE)
         if self.get("targetCol") not in quantities:
             raise ValueError(f"the target {self.get('targetCol')!r} must be declared quantitative")
-        filled = df.select(*[fill_missing(name, FILLERS[Kind.CATEGORICAL]).alias(name) for name in categories])
+        levels = self._levels()
         found = run_together(
             df.sparkSession,
             {
                 "quantities": partial(self._fit_quantities, df, quantities),
-                "levels": partial(category_levels, filled, categories),
+                "levels": partial(CategoryIndexer(inputCols=list(levels), order=BY_NUMBER).fit, df.withColumns(levels)),
             },
         )
-        return self._copyValues(DesignMatrixModel(**found))
+        model = found["levels"]._copyValues(DesignMatrixModel(quantities=found["quantities"]))
+        model.long_vocabularies = found["levels"].long_vocabularies
+        return self._copyValues(model)
 
     def _fit_quantities(self, df: DataFrame, columns: list[str]) -> dict[str, list[float]]:
         n_rows = df.count()
@@ -81,20 +109,30 @@ class DesignMatrix(_DesignParams, Estimator):
         return fitted
 
 
-class DesignMatrixModel(_DesignParams, Model):
+class DesignMatrixModel(_DesignParams, CategoryIndexerModel):
     """Adds ``features``: the other quantities and flags in declared order, then each category's slots.
 
-    ``target`` is added too when the table has the target column.
+    ``numbers`` and ``hot_slots`` hold the same row at a size that does not grow with the vocabularies, and
+    ``target`` is added too when the table has the target column. A long vocabulary is kept as a table.
     """
 
     quantities = param("quantities", "each quantity's median, and its lowest and highest value after clipping")
-    levels = param("levels", "each category's values, ascending")
 
     @property
-    def feature_names(self) -> list[str]:
-        """The name of every slot of ``features``."""
-        one_hots = [level_name(name, level) for name, levels in self.get("levels").items() for level in levels]
-        return self._plain_columns() + one_hots
+    def width(self) -> int:
+        """The number of slots of ``features``."""
+        return self._block_starts()[-1]
+
+    def slots(self, spark: SparkSession) -> DataFrame:
+        """Name every slot, as ``(slot, feature)``; a one-hot slot like ``hrs=24``, whole values without decimals."""
+        starts = zip(self._categories(), self._block_starts(), strict=False)
+        rows = [(name + _LEVEL_SUFFIX, name, start) for name, start in starts]
+        blocks = local_table(spark, rows, "column_name string, category string, start int")
+        number = F.col("value").cast("double")
+        level = F.when(number == F.rint(number), F.format_string("%.0f", number)).otherwise(F.col("value"))
+        one_hots = self.vocabulary(spark).join(F.broadcast(blocks), "column_name")
+        plain = local_table(spark, enumerate(self._plain_columns()), "slot int, feature string")
+        return plain.union(one_hots.select(F.col("start") + F.col("value_index"), F.concat_ws("=", "category", level)))
 
     def cleaned(self, name: str) -> Column:
         """Return a declared column filled and, if it is a quantity, clipped and scaled to ``[0, 1]``."""
@@ -108,13 +146,19 @@ class DesignMatrixModel(_DesignParams, Model):
         plain = columns_of(self.get("spec"), Kind.QUANTITATIVE, Kind.BINARY)
         return [name for name in plain if name != self.get("targetCol")]
 
+    def _block_starts(self) -> list[int]:
+        return list(accumulate(map(self.size, self.get("inputCols")), initial=len(self._plain_columns())))
+
     def _transform(self, df: DataFrame) -> DataFrame:
-        blocks = [
-            # Adding 0 turns -0.0 into the 0.0 that grouping made of it.
-            one_hot(F.array_position(literal_array(levels, "double"), self.cleaned(name) + 0.0) - 1, len(levels))
-            for name, levels in self.get("levels").items()
-        ]
-        outputs = {FEATURES: assemble(F.array(*map(self.cleaned, self._plain_columns())), *blocks)}
+        indexes = [(F.col(name + INDEX_SUFFIX), self.size(name)) for name in self.get("inputCols")]
+        hot = [F.when(index < size, start + index) for (index, size), start in zip(indexes, self._block_starts())]
+        numbers = F.array(*map(self.cleaned, self._plain_columns())).cast("array<double>")
+        outputs = {
+            FEATURES: assemble(numbers, *(one_hot(index, size) for index, size in indexes)),
+            NUMBERS: assemble(numbers),
+            HOT_SLOTS: F.array(*hot).cast("array<int>"),
+        }
         if self.get("targetCol") in df.columns:
             outputs[TARGET] = self.cleaned(self.get("targetCol"))
-        return df.withColumns(outputs)
+        indexed = super()._transform(df.withColumns(self._levels()))
+        return indexed.withColumns(outputs).select(*[name for name in df.columns if name not in outputs], *outputs)

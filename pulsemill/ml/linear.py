@@ -1,14 +1,19 @@
 """Linear regression by full-batch gradient steps, at the cost of one scan.
 
-With ``z = (features, 1, target)``, the squared error and its gradient at any weights follow from
-the mean of the outer products of ``z``. Spark sums those once, and any number of steps and runs
-then work on that small matrix.
+With ``z = (features, 1, target)``, the squared error and its gradient at any weights follow from the
+sum of the outer products of ``z``, and so do every correlation and least-squares line. Spark sums the
+products of each row's non-zero slots once, at any width. Any number of steps and runs then work on
+those sums.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,63 +23,142 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions.columns import literal_array
 from pulsemill.functions.vectors import array_sum, as_array
-from pulsemill.ml.design import TARGET
+from pulsemill.ml.design import HOT_SLOTS, NUMBERS, TARGET
 from pulsemill.ml.features import FEATURES
 from pulsemill.ml.history import TrainingRun
 from pulsemill.ml.optimizers import Adam, check_schedule
 from pulsemill.ml.stages import Stage, param
-from pulsemill.operators.profiling import target_correlations
-from pulsemill.runtime.batches import sum_partitions, to_matrix
+from pulsemill.runtime.batches import to_matrix
 
 ADAM = "adam"
 DESCENT = "descent"
 
-# With more features the matrix outgrows a task's memory, and every step scans the rows instead.
-MAX_MATRIX_WIDTH = 1024
 # Differences below this relative size are floating-point noise.
-_NOISE = 1e-13
+_NOISE = 1e-12
 
 
+class Line(NamedTuple):
+    """The least-squares line of the target on one feature."""
+
+    slope: float
+    intercept: float
+    rmse: float
+
+
+@dataclass(frozen=True)
 class SquaredError:
-    """The mean squared error over a table of ``features`` and ``target``, as a function of the weights."""
-
-    def __init__(self, df: DataFrame, width: int):
-        self.width = width
-        self._rows = df.select(F.concat(as_array(df, FEATURES), F.array(F.lit(1.0), TARGET)).alias("z"))
-        self._products = sum_partitions(self._rows, _outer_products) if width <= MAX_MATRIX_WIDTH else None
-        probes = np.zeros((width + 2, 2))
-        probes[-2:] = np.eye(2)
-        (count, total), (_, squares) = self._products_times(probes)[-2:]
-        self.n_rows = int(count)
-        spread = squares - total * total / count if count else 0.0
-        self.target_variance = spread / count if spread > _NOISE * squares else 0.0
+    """The mean squared error over a table, as a function of the weights.
+
+    It is held as the cells ``(left, right, total)`` of the summed outer products that are not zero.
+    """
+
+    width: int
+    left: np.ndarray
+    right: np.ndarray
+    totals: np.ndarray
+
+    @classmethod
+    def of(cls, df: DataFrame, width: int) -> SquaredError:
+        """Scan a table of ``features`` and ``target``, or the output of a ``DesignMatrixModel``."""
+        numbers, hot_slots = _compact_row(df)
+        rows = df.select(F.concat(numbers, F.array(F.lit(1.0), TARGET)).alias(NUMBERS), hot_slots.alias(HOT_SLOTS))
+        cells = rows.mapInArrow(partial(_outer_products, width), "cell bigint, total double")
+        sums = cells.groupBy("cell").agg(F.sum("total").alias("total")).toArrow().sort_by("cell")
+        return cls(width, *np.divmod(sums["cell"].to_numpy(), width + 2), sums["total"].to_numpy())
+
+    def __add__(self, other: SquaredError) -> SquaredError:
+        """Return the error over the rows of both."""
+        halves = zip((self.left, self.right, self.totals), (other.left, other.right, other.totals), strict=True)
+        return SquaredError(self.width, *map(np.concatenate, halves))
+
+    @cached_property
+    def n_rows(self) -> int:
+        """The number of rows."""
+        return int(self._sums_with(self.width)[self.width])
 
     def at(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """Return the mean squared error, and the gradient of half of it. The intercept comes last."""
         residual = np.append(weights, -1.0)
-        moments = self._products_times(residual) / self.n_rows
+        moments = self._means_times(residual)
         return max(float(residual @ moments), 0.0), moments[:-1]
 
     def metrics(self, mse: float, prefix: str = "") -> dict[str, float | None]:
         """Express a mean squared error over this table as ``half_mse``, ``rmse`` and ``r2``."""
-        r2 = 1 - mse / self.target_variance if self.target_variance else None
+        r2 = 1 - mse / float(self._variances[-1]) if self._variances[-1] else None
         return {f"{prefix}half_mse": mse / 2, f"{prefix}rmse": math.sqrt(mse), f"{prefix}r2": r2}
 
-    def _products_times(self, factor: np.ndarray) -> np.ndarray:
-        if self._products is not None:
-            return self._products.reshape(self.width + 2, self.width + 2) @ factor
-
-        def products(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            for rows in (to_matrix(batch["z"]) for batch in batches):
-                yield rows.T @ (rows @ factor)
-
-        total = sum_partitions(self._rows, products)
-        return np.zeros_like(factor) if total is None else total.reshape(factor.shape)
-
-
-def _outer_products(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for rows in (to_matrix(batch["z"]) for batch in batches):
-        yield rows.T @ rows
+    def prediction_variance(self, weights: Sequence[float]) -> float:
+        """Return the sample variance of what these weights predict."""
+        forecast = np.append(weights, 0.0)
+        moments = self._means_times(forecast)
+        square, mean = forecast @ moments, moments[self.width]
+        return float(square - mean**2) * self.n_rows / (self.n_rows - 1) if square - mean**2 > _NOISE * square else 0.0
+
+    def strongest_feature(self) -> tuple[int, float] | None:
+        """Return the slot that correlates most with the target and its correlation; ties go to the earlier.
+
+        There is none when the target or every feature is constant.
+        """
+        varying = np.flatnonzero(self._variances[: self.width] * self._variances[-1])
+        if not len(varying):
+            return None
+        correlations = self._covariances[varying] / np.sqrt(self._variances[varying] * self._variances[-1])
+        best = np.argmax(np.abs(correlations) >= np.abs(correlations).max() - _NOISE)
+        return int(varying[best]), float(correlations[best])
+
+    def line(self, slot: int) -> Line:
+        """Return the least-squares line on one slot; it is flat if that is constant."""
+        slope = self._covariances[slot] / self._variances[slot] if self._variances[slot] else 0.0
+        mse = max(self._variances[-1] - slope * self._covariances[slot], 0.0)
+        return Line(float(slope), float(self._means[-1] - slope * self._means[slot]), math.sqrt(mse))
+
+    @cached_property
+    def _means(self) -> np.ndarray:
+        return self._sums_with(self.width) / max(self.n_rows, 1)
+
+    @cached_property
+    def _variances(self) -> np.ndarray:
+        squares = self._sums_with(self.left) / max(self.n_rows, 1)
+        return np.where(squares - self._means**2 > _NOISE * squares, squares - self._means**2, 0.0)
+
+    @cached_property
+    def _covariances(self) -> np.ndarray:
+        return self._sums_with(self.width + 1) / max(self.n_rows, 1) - self._means * self._means[-1]
+
+    def _sums_with(self, slot: int | np.ndarray) -> np.ndarray:
+        return np.bincount(self.left, self.totals * (self.right == slot), self.width + 2)
+
+    def _means_times(self, factor: np.ndarray) -> np.ndarray:
+        return np.bincount(self.left, self.totals * factor[self.right], self.width + 2) / self.n_rows
+
+
+def _compact_row(df: DataFrame) -> tuple[Column, Column]:
+    if HOT_SLOTS in df.columns:
+        return F.col(NUMBERS), F.col(HOT_SLOTS)
+    return as_array(df, FEATURES), F.array().cast("array<int>")
+
+
+def _outer_products(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum each batch's products of numbers with numbers, of hot slots with numbers and of hot slots with each other."""
+    side = width + 2
+
+    def cells(places: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"cell": places[totals != 0].astype(np.int64), "total": totals[totals != 0] + 0.0})
+
+    for batch in filter(len, batches):
+        numbers = to_matrix(batch[NUMBERS])
+        dense = np.append(np.arange(numbers.shape[1] - 2), [width, width + 1])
+        yield cells(dense[:, None] * side + dense, numbers.T @ numbers)
+        # The slot of an unseen value is null, which arrives as NaN.
+        hot = to_matrix(batch[HOT_SLOTS]).T
+        for column in hot:
+            slots, which = np.unique(column, return_inverse=True)
+            sums = np.array([np.bincount(which, values) for values in numbers.T]) * ~np.isnan(slots)
+            yield cells(dense[:, None] * side + slots, sums)
+            yield cells(slots * side + dense[:, None], sums)
+        for one, other in product(hot, hot):
+            places, counts = np.unique(one * side + other, return_counts=True)
+            yield cells(places, counts * ~np.isnan(places))
 
 
 class LinearModel(Stage, Model):
@@ -86,9 +170,13 @@ class LinearModel(Stage, Model):
     defaults = {"fittedWith": {}, "predictionCol": "prediction"}
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        *slopes, intercept = self.get("weights")
-        terms = F.zip_with(as_array(df, FEATURES), literal_array(slopes, "double"), lambda x, slope: x * slope)
-        return df.withColumn(self.get("predictionCol"), array_sum(terms) + intercept)
+        weights = literal_array(self.get("weights"), "double")
+        numbers, hot_slots = _compact_row(df)
+        terms = F.concat(
+            F.transform(numbers, lambda number, slot: number * weights[slot]),
+            F.transform(hot_slots, lambda slot: F.coalesce(weights[slot], F.lit(0.0))),
+        )
+        return df.withColumn(self.get("predictionCol"), array_sum(terms) + self.get("weights")[-1])
 
 
 def normal_start(width: int, seed: int) -> np.ndarray:
@@ -127,25 +215,3 @@ def fit_linear(
             if validation and validation.n_rows:
                 run.metrics[step] |= validation.metrics(validation.at(weights)[0], "valid_")
     return LinearModel(weights=weights.tolist(), fittedWith=run.params), run
-
-
-def strongest_feature(design: DataFrame, names: Sequence[str]) -> tuple[int, float] | None:
-    """Return the slot that correlates most with ``target`` and its correlation; ties go to the earlier.
-
-    There is none when the target or every feature is constant.
-    """
-    correlations = target_correlations(design, FEATURES, names, TARGET).select("slot", "correlation").dropna()
-    found = sorted(map(tuple, correlations.collect()))
-    best = max((abs(correlation) for _, correlation in found), default=0.0)
-    return next(((slot, correlation) for slot, correlation in found if abs(correlation) >= best - _NOISE), None)
-
-
-def fit_line(df: DataFrame, x: Column, y: str = TARGET) -> DataFrame:
-    """Return the least-squares line as one row of ``(slope, intercept, rmse)``; it is flat for a constant ``x``."""
-    slope = F.when(F.min("x") < F.max("x"), F.regr_slope("y", "x")).otherwise(0.0)
-    mse = F.var_pop("y") - slope * F.covar_pop("x", "y")
-    return df.select(x.alias("x"), F.col(y).alias("y")).agg(
-        slope.alias("slope"),
-        F.coalesce(F.avg("y") - slope * F.avg("x"), F.lit(0.0)).alias("intercept"),
-        F.sqrt(F.greatest(mse, F.lit(0.0))).alias("rmse"),
-    )

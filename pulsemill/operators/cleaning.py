@@ -1,4 +1,4 @@
-"""Filling, clipping, scaling and encoding a numeric table by its own statistics.
+"""Filling, clipping and scaling a numeric table by its own statistics.
 
 These clean one table step by step. ``pulsemill.ml.design`` fits all steps at once and keeps the
 statistics for use on other data.
@@ -11,9 +11,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.functions.numbers import clamp, fill_missing, nan_to_null, unit_scale
+from pulsemill.functions.numbers import clamp, fill_missing, unit_scale
 from pulsemill.kinds import FeatureSpec, Kind, columns_of
-from pulsemill.operators.profiling import extremes, stack_cells
+from pulsemill.operators.profiling import extremes
 from pulsemill.operators.quantiles import SortedColumns
 
 # What a missing value becomes: a category of its own, an undecided flag, and for a quantity
@@ -21,8 +21,6 @@ from pulsemill.operators.quantiles import SortedColumns
 FILLERS = {Kind.CATEGORICAL: 0.0, Kind.BINARY: 0.5, Kind.QUANTITATIVE: 0.0}
 # How many interquartile ranges beyond the quartiles a value may lie.
 OUTLIER_REACH = 3.0
-# Dense one-hot rows wider than this point to a quantity that was declared categorical by mistake.
-MAX_ONE_HOT_SLOTS = 1_000_000
 
 
 def impute_by_kind(
@@ -56,30 +54,3 @@ def minmax_scale(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Scale each column to ``[0, 1]`` by its extremes. A constant column gives 0; missing values give null."""
     bounds = extremes(df, columns)
     return df.withColumns({name: unit_scale(name, *bounds.get(name, (0.0, 0.0))) for name in columns})
-
-
-def category_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
-    """Return the distinct values of numeric categorical columns, ascending and without missing ones."""
-    cells = stack_cells(df, [nan_to_null(name) for name in columns])
-    found = cells.distinct().limit(MAX_ONE_HOT_SLOTS + 1).collect()
-    if len(found) > MAX_ONE_HOT_SLOTS:
-        raise ValueError(f"{list(columns)} hold over {MAX_ONE_HOT_SLOTS} values, too many to one-hot encode")
-    levels = {name: [] for name in columns}
-    for position, value in sorted(found):
-        levels[columns[position]].append(value)
-    return levels
-
-
-def level_name(column: str, level: float) -> str:
-    """Name a one-hot slot like ``hrs=24``; whole values go without decimals."""
-    return f"{column}={int(level) if level.is_integer() else level}"
-
-
-def one_hot_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace numeric categorical columns with one 0/1 column per value, appended on the right."""
-    flags = [
-        F.col(name).eqNullSafe(level).cast("double").alias(level_name(name, level))
-        for name, levels in category_levels(df, columns).items()
-        for level in levels
-    ]
-    return df.select(*[name for name in df.columns if name not in columns], *flags)

@@ -86,9 +86,9 @@ def vector_mean(df: DataFrame, vectors: str) -> DataFrame:
 
 
 def target_correlations(
-    df: DataFrame, features: str, names: Sequence[str], target: str, threshold: float = 0.7
+    df: DataFrame, features: str, slots: DataFrame, target: str, threshold: float = 0.7
 ) -> DataFrame:
-    """Correlate each slot of a complete feature array with ``target``.
+    """Correlate each slot of a complete feature array with ``target``; ``slots`` is ``(slot, feature)``.
 
     Returns ``(slot, feature, correlation, is_strong)``. The Pearson correlation is null when either
     side is constant, and strong when its size is above ``threshold``. Only the cells that are not zero
@@ -105,6 +105,5 @@ def target_correlations(
     pearson = F.when(varies, F.try_divide(covariance, F.sqrt(variance_x * F.lit(variance_y))))
     correlations = cells.groupBy("slot").agg(pearson.alias("correlation"))
 
-    slots = local_table(df.sparkSession, enumerate(names), "slot int, feature string")
     is_strong = F.coalesce(F.abs("correlation") > threshold, F.lit(False))
-    return join_lookup(slots, correlations, ["slot"], max_rows=len(names)).withColumn("is_strong", is_strong)
+    return slots.join(correlations, "slot", "left").withColumn("is_strong", is_strong)

@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 
 from pulsemill.declarations import DEFAULT_SEED, POST_MEASURES, POST_TARGET
 from pulsemill.functions.numbers import fill_missing
-from pulsemill.jobs.comment_model import ADAM_RATE, STEPS, fit_design, run_comment_forecast, run_comment_training
+from pulsemill.jobs.comment_model import (
+    ADAM_RATE,
+    STEPS,
+    fit_design,
+    named_weights,
+    run_comment_forecast,
+    run_comment_training,
+    squared_error,
+)
 from pulsemill.jobs.comment_study import TRAIN_SHARE, run_comment_study, run_export_load
 from pulsemill.kinds import Kind, columns_of
-from pulsemill.ml.design import TARGET, DesignMatrixModel
+from pulsemill.ml.design import TARGET, DesignMatrixModel, one_hot_columns
 from pulsemill.ml.features import FEATURES
 from pulsemill.ml.history import compare_runs, record_runs
-from pulsemill.ml.linear import ADAM, DESCENT, SquaredError, fit_line, fit_linear, strongest_feature
+from pulsemill.ml.linear import ADAM, DESCENT, SquaredError, fit_linear
 from pulsemill.operators import cleaning, metrics, profiling, sampling, selection
 from pulsemill.runtime.batches import local_table
 from pulsemill.runtime.workspace import application_folder, new_work_folder
@@ -37,8 +45,9 @@ def _design(spark: SparkSession, data_dir: str) -> tuple[DesignMatrixModel, Data
 
 
 def _regression(spark: SparkSession, data_dir: str) -> tuple[DesignMatrixModel, SquaredError]:
-    design, rows = _design(spark, data_dir)
-    return design, SquaredError(rows, len(design.feature_names))
+    posts = _posts(spark, data_dir)
+    design = fit_design(posts)
+    return design, squared_error(design, posts)
 
 
 def comment_regression_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +104,10 @@ def scaled_post_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_category_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread the categorical measures over one named 0/1 column per value; a missing one counts as 0."""
+    """Spread the categorical measures over one 0/1 flag per value; a missing one counts as 0."""
     posts = _posts(spark, data_dir).select("post_id", *_CATEGORIES)
     filled = selection.transform_columns(posts, _CATEGORIES, lambda category: fill_missing(category, 0.0))
-    return cleaning.one_hot_columns(filled, _CATEGORIES)
+    return one_hot_columns(filled, _CATEGORIES)
 
 
 def post_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,17 +119,16 @@ def post_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every cleaned feature with the comment target and mark the strong ones."""
     design, rows = _design(spark, data_dir)
-    return profiling.target_correlations(rows, FEATURES, design.feature_names, TARGET)
+    return profiling.target_correlations(rows, FEATURES, design.slots(spark), TARGET)
 
 
 def best_feature_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a least-squares line on the feature that correlates best with the target, if any does."""
-    design, rows = _design(spark, data_dir)
-    lines = []
-    if strongest := strongest_feature(rows, design.feature_names):
-        slot, correlation = strongest
-        lines.append((design.feature_names[slot], correlation, *fit_line(rows, F.get(FEATURES, slot)).first()))
-    return local_table(spark, lines, "feature string, correlation double, slope double, intercept double, rmse double")
+    design, error = _regression(spark, data_dir)
+    strongest = error.strongest_feature()
+    lines = [(*strongest, *error.line(strongest[0]))] if strongest else []
+    schema = "slot int, correlation double, slope double, intercept double, rmse double"
+    return design.slots(spark).join(local_table(spark, lines, schema), "slot").drop("slot")
 
 
 def linear_adam_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +140,7 @@ def linear_descent_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the weights of the linear comment model after plain gradient descent."""
     design, error = _regression(spark, data_dir)
     model, _ = fit_linear(error, DESCENT, STEPS, _DESCENT_RATE)
-    named = zip([*design.feature_names, "intercept"], model.get("weights"), strict=True)
-    rows = [(slot, *entry) for slot, entry in enumerate(named)] if error.n_rows else []
-    return local_table(spark, rows, "slot int, feature string, weight double")
+    return named_weights(spark, design, model).where(F.lit(error.n_rows > 0))
 
 
 def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from pyspark.ml import PipelineModel
 
+from pulsemill.kinds import Kind
 from pulsemill.ml import linear
+from pulsemill.ml.design import DesignMatrix
 from pulsemill.ml.history import TrainingRun, compare_runs, learning_curves, read_history, record_runs
+from pulsemill.ml.stages import load_model, save_model
 from tests.helpers import plain
 from tests.helpers.tables import assert_same_rows, table, tuples
 
@@ -19,7 +22,7 @@ def design(spark, features, target):
 
 @pytest.fixture(scope="module")
 def error(spark):
-    return linear.SquaredError(design(spark, FEATURES, TARGET), 3)
+    return linear.SquaredError.of(design(spark, FEATURES, TARGET), 3)
 
 
 def test_planted_weights_are_recovered(error):
@@ -28,17 +31,41 @@ def test_planted_weights_are_recovered(error):
     assert run.metrics[1500]["r2"] == pytest.approx(1)
 
 
-@pytest.mark.parametrize("matrix_width", [0, 10])
 @pytest.mark.parametrize("method", [linear.ADAM, linear.DESCENT])
-def test_steps_equal_those_taken_on_the_rows(spark, monkeypatch, method, matrix_width):
-    monkeypatch.setattr(linear, "MAX_MATRIX_WIDTH", matrix_width)
-    model, _ = linear.fit_linear(linear.SquaredError(design(spark, FEATURES, TARGET), 3), method, steps=3, rate=0.1)
+def test_steps_equal_those_taken_on_the_rows(spark, method):
+    model, _ = linear.fit_linear(linear.SquaredError.of(design(spark, FEATURES, TARGET), 3), method, steps=3, rate=0.1)
     assert model.get("weights") == pytest.approx(plain.linear_steps(FEATURES, TARGET, method, 0.1, 3)[-1], abs=1e-12)
 
 
+@pytest.mark.parametrize("n_levels", [5, 1500])
+def test_a_design_of_any_width_is_summed_from_its_hot_slots_and_survives_saving(spark, tmp_path, n_levels):
+    random = np.random.default_rng(0)
+    raw = np.column_stack([np.arange(1600) % n_levels / 2 - 1, random.integers(3, size=1600), random.random((1600, 2))])
+    rows = table(spark, "wide double, narrow double, x double, y double", raw.tolist())
+    spec = dict.fromkeys(["wide", "narrow"], Kind.CATEGORICAL) | dict.fromkeys("xy", Kind.QUANTITATIVE)
+    fitted = DesignMatrix(spec=spec, targetCol="y").fit(rows)
+    model, _ = linear.fit_linear(linear.SquaredError.of(fitted.transform(rows), fitted.width), linear.DESCENT, 3, 0.1)
+
+    x, y = ((column - column.min()) / np.ptp(column) for column in raw.T[2:])
+    features = np.column_stack([x, *(column[:, None] == np.unique(column) for column in raw.T[:2])])
+    weights = plain.linear_steps(features, y, linear.DESCENT, 0.1, 3)[-1]
+    assert model.get("weights") == pytest.approx(weights, abs=1e-12)
+    assert sorted(tuples(fitted.slots(spark)))[:4] == [(0, "x"), (1, "wide=-1"), (2, "wide=-0.5"), (3, "wide=0")]
+    assert bool(fitted.get("longSizes")) == (n_levels > 5)
+
+    save_model(spark, PipelineModel([fitted, model]), str(tmp_path / "model"))
+    scored = load_model(spark, str(tmp_path / "model")).transform(rows).orderBy("x").select("features", "prediction")
+    found_features, predictions = map(np.array, zip(*tuples(scored), strict=True))
+    assert np.allclose(found_features, features[np.argsort(x)])
+    assert predictions == pytest.approx(found_features @ weights[:-1] + weights[-1])
+    unseen = linear.SquaredError.of(fitted.transform(rows.withColumn("wide", rows.wide + 0.1)), fitted.width)
+    features[:, 1 : 1 + n_levels] = 0
+    assert unseen.at(weights)[0] == pytest.approx(np.mean((features @ weights[:-1] + weights[-1] - y) ** 2))
+
+
 def test_start_weights_and_a_validation_table(spark, error):
     start = linear.normal_start(3, seed=42)
-    flat = linear.SquaredError(design(spark, FEATURES[:7], np.full(7, 0.3)), 3)
+    flat = linear.SquaredError.of(design(spark, FEATURES[:7], np.full(7, 0.3)), 3)
     model, run = linear.fit_linear(error, steps=1, rate=0.001, start=start, validation=flat)
     *slopes, intercept = model.get("weights")
     assert np.abs(model.get("weights") - start) == pytest.approx([0.001, 0.001, 0, 0.001])
@@ -56,9 +83,9 @@ def test_bad_settings_are_refused(error, settings):
 
 def test_the_earlier_of_equally_strong_features_wins(spark):
     rows = design(spark, np.column_stack([FEATURES[:, 2], 1 - FEATURES[:, 0], FEATURES[:, 0]]), TARGET)
-    slot, correlation = linear.strongest_feature(rows, ["flat", "falling", "rising"])
-    assert (slot, correlation) == (1, pytest.approx(-np.corrcoef(FEATURES[:, 0], TARGET)[0, 1]))
-    assert_same_rows(linear.fit_line(rows, F.get("features", 0)), [(0.0, TARGET.mean(), TARGET.std())])
+    error = linear.SquaredError.of(rows, 3)
+    assert error.strongest_feature() == (1, pytest.approx(-np.corrcoef(FEATURES[:, 0], TARGET)[0, 1]))
+    assert error.line(0) == pytest.approx((0.0, TARGET.mean(), TARGET.std()))
 
 
 def test_earlier_runs_stay_in_the_history(spark, tmp_path):

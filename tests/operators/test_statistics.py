@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions.times import DAY_MS
 from pulsemill.kinds import Kind
+from pulsemill.ml import categories
+from pulsemill.ml.design import one_hot_columns
 from pulsemill.operators import churn, cleaning, contingency, metrics, profiling, quantiles
 from tests.helpers.tables import NAN, assert_same_rows, pair_auc, table, tuples
 
@@ -40,7 +42,8 @@ def test_vector_mean_of_ragged_vectors(spark):
 
 def test_a_constant_has_no_correlation(spark):
     df = table(spark, "x array<double>, y double", [([-n, 0.1], n) for n in range(7)])
-    found = profiling.target_correlations(df, "x", ["falling", "flat"], "y")
+    slots = table(spark, "slot int, feature string", enumerate(["falling", "flat"]))
+    found = profiling.target_correlations(df, "x", slots, "y")
     assert_same_rows(found, [(0, "falling", -1.0, True), (1, "flat", None, False)])
 
 
@@ -88,10 +91,12 @@ def test_imputing_by_kind_and_by_rule(spark):
     assert tuples(cleaning.impute_by_kind(df.select("b"), {"b": Kind.BINARY})) == [(1.0,), (4.0,), (0.5,)]
 
 
-def test_one_hot_columns(spark):
-    encoded = cleaning.one_hot_columns(numeric_table(spark, c=[24.0, 0.5, None], x=[1.0, 2.0, 3.0]), ["c"])
-    assert encoded.columns == ["x", "c=0.5", "c=24"]
-    assert tuples(encoded) == [(1, 0, 1), (2, 1, 0), (3, 0, 0)]
+@pytest.mark.parametrize("inline_values", [1, 2])
+def test_one_hot_columns(spark, monkeypatch, inline_values):
+    monkeypatch.setattr(categories, "INLINE_VALUES", inline_values)
+    encoded = one_hot_columns(numeric_table(spark, c=[24.0, 3.5, None], x=[1.0, 2.0, 3.0]), ["c"])
+    assert encoded.columns == ["x", "c_flags"]
+    assert_same_rows(encoded, [(1.0, [0, 1]), (2.0, [1, 0]), (3.0, [0, 0])])
 
 
 def test_chi_square_agrees_with_spark_ml_and_with_its_own_cells(spark, nothing_fits_broadcast, monkeypatch):
