@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,15 +10,19 @@ from pyspark.sql import functions as F
 
 from pulsemill.declarations import LIKED
 from pulsemill.functions.text import has_flag
-from pulsemill.operators.activity import hourly_activity, segment_breakdown
+from pulsemill.operators.activity import count_by_hour, hourly_activity, segment_breakdown
 from pulsemill.operators.contingency import chi_square_test
+from pulsemill.operators.joins import join_lookup
 from pulsemill.operators.quantiles import approx_quantiles
-from pulsemill.operators.ranking import count_by, restrict_to_top_keys, top_n_per_group
+from pulsemill.operators.ranking import count_by, restrict_to_top_keys, sorted_report, top_keys, top_n_per_group
 from pulsemill.operators.selection import preview_row
+from pulsemill.runtime.session import run_together
+from pulsemill.runtime.workspace import materialize
 from pulsemill.sources.tables import read_table, write_tables
 
-# How many of the most active users are studied closely.
+# How many of the most active users are studied closely, and how many users and objects by the hour.
 ACTIVE_USERS = 100
+HOURLY_LEADERS = 3
 
 # The subject, item and value that each section gives to the report's summary.
 _SUMMARY_COLUMNS = {
@@ -42,19 +47,18 @@ def like_counts(impressions: DataFrame) -> DataFrame:
 
 def top_liked(impressions: DataFrame, n: int = 5) -> DataFrame:
     """Rank the ``n`` most-liked objects of each type."""
-    ranked = top_n_per_group(like_counts(impressions), ["object_type"], [F.desc("likes"), "object_id"], n)
-    return ranked.select("object_type", "rank", "object_id", "likes")
+    return _rank_by_likes(like_counts(impressions), n)
 
 
 def object_hours(impressions: DataFrame) -> DataFrame:
     """Count by hour of day all impressions, liked or not, of the three most-liked objects."""
-    hours = hourly_activity(impressions, "object_id", "audit_timestamp", ranked_by=is_liked())
+    hours = hourly_activity(impressions, "object_id", "audit_timestamp", HOURLY_LEADERS, is_liked())
     return hours.withColumnRenamed("key_rows", "likes")
 
 
 def user_hours(impressions: DataFrame) -> DataFrame:
     """Count by hour of day the impressions of the three most active users."""
-    return hourly_activity(impressions, "user_id", "audit_timestamp").drop("key_rows")
+    return hourly_activity(impressions, "user_id", "audit_timestamp", HOURLY_LEADERS).drop("key_rows")
 
 
 def gender_ages(impressions: DataFrame) -> DataFrame:
@@ -74,27 +78,30 @@ def active_user_rows(impressions: DataFrame) -> DataFrame:
 
 def dependence_tests(impressions: DataFrame) -> DataFrame:
     """Test what depends on the user among the most active; the user itself and a constant are controls."""
-    rows = active_user_rows(impressions).withColumn("constant", F.lit(1))
-    tests = chi_square_test(rows, ["object_type", "user_gender", "user_id", "owner_id", "constant"], "user_id")
-    return tests.select("feature", "n_rows", "statistic", "dof", F.bround("p_value", 6).alias("p_value"))
+    return _test_dependence(active_user_rows(impressions))
 
 
 def run_feed_report(spark: SparkSession, impressions_path: str, report_folder: str) -> DataFrame:
     """Write each section of the feed study as its own table.
 
+    Likes per object and rows per user are each counted once, for all sections that rank by them.
     Returns a summary of the written sections as ``(section, subject, item, value)``.
     """
     impressions = read_table(spark, impressions_path)
-    sections = {
-        "preview": partial(preview_row, key="impression_id"),
-        "top_liked": top_liked,
-        "object_hours": object_hours,
-        "user_hours": user_hours,
-        "gender": gender_ages,
-        "country_gender": country_genders,
-        "chi_square": dependence_tests,
+    unranked = {
+        "preview": partial(preview_row, impressions, "impression_id"),
+        "gender": partial(gender_ages, impressions),
+        "country_gender": partial(country_genders, impressions),
     }
-    tables = write_tables(spark, report_folder, {name: partial(build, impressions) for name, build in sections.items()})
+    written = run_together(
+        spark,
+        {
+            "unranked": lambda: write_tables(spark, report_folder, unranked),
+            "objects": lambda: write_tables(spark, report_folder, _object_sections(impressions)),
+            "users": lambda: write_tables(spark, report_folder, _user_sections(impressions)),
+        },
+    )
+    tables = {name: table for group in written.values() for name, table in group.items()}
     lines = [
         tables[section].selectExpr(
             f"'{section}' AS section",
@@ -105,3 +112,34 @@ def run_feed_report(spark: SparkSession, impressions_path: str, report_folder: s
         for section, (subject, item, value) in _SUMMARY_COLUMNS.items()
     ]
     return reduce(DataFrame.unionByName, lines)
+
+
+def _object_sections(impressions: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    likes = materialize(like_counts(impressions))
+    totals = likes.groupBy("object_id").agg(F.sum("likes").alias("likes"))
+    leaders = sorted_report(totals, [F.desc("likes"), "object_id"], HOURLY_LEADERS)
+    shown = join_lookup(impressions, leaders, ["object_id"], "inner", max_rows=HOURLY_LEADERS)
+    return {
+        "top_liked": partial(_rank_by_likes, likes),
+        "object_hours": partial(count_by_hour, shown, ["object_id", "likes"], "audit_timestamp"),
+    }
+
+
+def _user_sections(impressions: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    users = [row.user_id for row in sorted(top_keys(impressions, "user_id", ACTIVE_USERS).collect())]
+    leading, active = (impressions.where(F.col("user_id").isin(some)) for some in (users[:HOURLY_LEADERS], users))
+    return {
+        "user_hours": partial(count_by_hour, leading, ["user_id"], "audit_timestamp"),
+        "chi_square": partial(_test_dependence, active),
+    }
+
+
+def _rank_by_likes(likes: DataFrame, n: int = 5) -> DataFrame:
+    ranked = top_n_per_group(likes, ["object_type"], [F.desc("likes"), "object_id"], n)
+    return ranked.select("object_type", "rank", "object_id", "likes")
+
+
+def _test_dependence(rows: DataFrame) -> DataFrame:
+    features = ["object_type", "user_gender", "user_id", "owner_id", "constant"]
+    tests = chi_square_test(rows.withColumn("constant", F.lit(1)), features, "user_id")
+    return tests.select("feature", "n_rows", "statistic", "dof", F.bround("p_value", 6).alias("p_value"))

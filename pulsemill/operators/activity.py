@@ -27,8 +27,12 @@ def hourly_activity(df: DataFrame, key: str, time_ms: str, k: int = 3, ranked_by
 
     ``ranked_by`` picks the rows that rank the keys, which ``key_rows`` counts. ``n_rows`` counts all.
     """
-    leaders = restrict_to_top_keys(df, key, k, ranked_by)
-    return count_by(leaders, [key, "key_rows", hour_of_day(time_ms).alias("hour")])
+    return count_by_hour(restrict_to_top_keys(df, key, k, ranked_by), [key, "key_rows"], time_ms)
+
+
+def count_by_hour(df: DataFrame, keys: Sequence[str], time_ms: str) -> DataFrame:
+    """Count rows per key and UTC hour of day, as ``(*keys, hour, n_rows)``."""
+    return count_by(df, [*keys, hour_of_day(time_ms).alias("hour")])
 
 
 def segment_breakdown(df: DataFrame, outer: str, inner: str) -> DataFrame:

@@ -7,14 +7,16 @@ retry. Rows with equal keys share their draw, which is how a split keeps a user'
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemill.functions.draws import uniform_draw
-from pulsemill.operators.joins import join_lookup
+from pulsemill.operators.joins import fits_broadcast, join_lookup
 from pulsemill.operators.ordering import RANGE, earlier_rows, number_across_ranges
 from pulsemill.operators.ranking import count_by, sorted_report
 from pulsemill.runtime.session import shuffle_partitions
@@ -30,12 +32,18 @@ COPIES_PER_RUN = 10_000
 _BUCKETS_PER_TASK = 16
 
 
-def number_copies(df: DataFrame) -> DataFrame:
+def number_copies(df: DataFrame, key: str | None = None) -> DataFrame:
     """Add ``copy_no``, which tells identical rows apart from 0 on.
 
     Copies collapse into a count before the shuffle and are restored after it. A row with very many
-    is restored in runs by different tasks.
+    is restored in runs by different tasks. For a wide table name a ``key`` that copies share and that
+    is never null: only that column is counted, and only the rows of repeated keys are shuffled, as long
+    as those keys are few enough to broadcast.
     """
+    if key and fits_broadcast(repeated := materialize(count_by(df, [key]).where("n_rows > 1").select(key))):
+        single = df.join(F.broadcast(repeated), key, "left_anti").withColumn(COPY, F.lit(0))
+        copies = number_copies(df.join(F.broadcast(repeated), key, "left_semi"))
+        return single.unionByName(copies).select(*df.columns, COPY)
     counted = count_by(df, df.columns, name="_copies")
     is_rare = F.col("_copies") <= COPIES_PER_RUN
     starts = F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(COPIES_PER_RUN))
@@ -52,10 +60,20 @@ def sample_rows(df: DataFrame, keys: Sequence[str], seed: int, n: int = 10) -> D
 
 
 def sample_distinct(df: DataFrame, key: str, seed: int, n: int = 10) -> DataFrame:
-    """Draw ``n`` different keys, each as likely however often it repeats, and return one row of each."""
-    drawn = sample_rows(df.select(key).distinct(), [key], seed, n)
-    rows = join_lookup(df, drawn, [key], "inner", max_rows=n).dropDuplicates([key])
-    return rows.select("draw", *df.columns)
+    """Draw ``n`` different keys, each as likely however often it repeats, and return one row of each.
+
+    The table is scanned once, and each task passes on only the rows of its ``n`` lowest draws.
+    """
+
+    def keep_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lowest = []
+        for batch in batches:
+            rows = pa.concat_batches([*lowest, batch])
+            lowest = [rows.take(np.unique(rows["_draw"], return_index=True)[1][:n])]
+        yield from (rows.drop_columns("_draw") for rows in lowest)
+
+    candidates = df.withColumn("_draw", uniform_draw([key], seed, "sample")).mapInArrow(keep_lowest, df.schema)
+    return sample_rows(candidates.dropDuplicates([key]), [key], seed, n)
 
 
 def shuffle_rows(df: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
@@ -96,7 +114,7 @@ def exact_split(
     if strata:
         drawn = join_lookup(drawn, materialize(cuts), ["_stratum"])
     else:
-        drawn = drawn.withColumn("_cut", cuts.select("_cut").scalar())
+        drawn = drawn.withColumn("_cut", materialize(cuts.select("_cut")).scalar())
     return drawn.select(*df.columns, _side(F.col("_ticket") <= F.col("_cut")).alias(SPLIT))
 
 

@@ -97,6 +97,24 @@ def test_top_scored_skips_missing_scores_and_ranks_copies(spark):
     assert tuples(ranking.top_scored(df, "p", "id")) == [(1, 4, 0.9), (2, 4, 0.9), (3, 5, 0.9)]
 
 
+def test_a_segment_meets_every_condition(spark):
+    rows = [(1, "a", 1, 0), (2, "a", 2, 0), (3, "A", 1, 0), (4, "a", 3, 0), (5, "a", 1, None), (6, None, None, 0)]
+    df = table(spark, "id int, kind string, code int, age int", rows)
+    segment = selection.filter_segment(df, equals={"kind": "a"}, isin={"code": [1, 2]}, not_null=["age"])
+    assert_same_rows(segment, rows[:2])
+
+
+def test_hours_series_and_breakdown_by_hand(spark):
+    hour = 3_600_000
+    rows = [(1, 23 * hour, "x", 1), (1, 24 * hour, "x", 1), (1, 48 * hour + 1, "x", None), (2, hour, None, 2)]
+    df = table(spark, "user int, ms bigint, country string, gender int", [*rows, (3, 0, "x", 2), (None, 0, "y", None)])
+    hours = activity.hourly_activity(df, "user", "ms", k=2)
+    assert_same_rows(hours, [(1, 3, 0, 2), (1, 3, 23, 1), (2, 1, 1, 1)])
+    series = activity.collect_series(hours, ["user"], {"hours": "hour", "counts": "n_rows"})
+    assert_same_rows(series, [(1, [0, 23], [2, 1]), (2, [1], [1])])
+    assert_same_rows(activity.segment_breakdown(df, "country", "gender"), [("x", 1, 2), ("x", 2, 1), (None, 2, 1)])
+
+
 def test_daily_totals(spark):
     df = table(spark, "user int, ms bigint", [(1, 0), (1, 0), (2, 86_399_999), (1, 86_400_000)])
     totals = activity.daily_totals(df, "user", "ms").drop("day")
