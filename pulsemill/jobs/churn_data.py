@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemill.declarations import DEFAULT_SEED, FEED_FEATURES
+from pulsemill.kinds import FeatureSpec
 from pulsemill.operators import sampling
-from pulsemill.operators.churn import LABEL, attach_labels, churn_labels
+from pulsemill.operators.churn import LABEL, WAIT_DAYS, attach_labels, churn_labels
 from pulsemill.operators.sampling import COPY, SPLIT, TEST, TRAIN
 from pulsemill.operators.selection import select_features
 from pulsemill.runtime.workspace import materialize
@@ -19,20 +22,49 @@ ROW_KEY = ("impression_id", COPY)
 UNUSED = "unused"
 
 
-def label_impressions(impressions: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class ChurnSettings:
+    """What churn is and what it is learned from.
+
+    Attributes:
+        features: The columns that models may use.
+        user: The column that names who churns.
+        time: The column with each row's time, in epoch milliseconds.
+        wait_days: The longest absence that is not yet churn.
+        trees: The number of boosted trees.
+        depth: Their greatest depth.
+        rate: The share of each tree's correction that is applied.
+    """
+
+    features: FeatureSpec = field(default_factory=FEED_FEATURES.copy)
+    user: str = "user_id"
+    time: str = "audit_timestamp"
+    wait_days: float = WAIT_DAYS
+    trees: int = 10
+    depth: int = 5
+    rate: float = 0.3
+
+
+FEED_CHURN = ChurnSettings()
+
+
+def label_impressions(impressions: DataFrame, settings: ChurnSettings = FEED_CHURN) -> DataFrame:
     """Add to each impression whether its user has churned."""
-    return attach_labels(impressions, churn_labels(impressions, "user_id", "audit_timestamp"), "user_id")
+    labels = churn_labels(impressions, settings.user, settings.time, settings.wait_days)
+    return attach_labels(impressions, labels, settings.user)
 
 
-def training_table(impressions: DataFrame) -> DataFrame:
-    """Return ``impression_id``, ``user_id``, the declared features and ``is_churn`` for every impression."""
-    features = select_features(impressions, FEED_FEATURES, keep=["impression_id", "user_id", "audit_timestamp"])
-    return label_impressions(features).drop("audit_timestamp")
+def training_table(impressions: DataFrame, settings: ChurnSettings = FEED_CHURN) -> DataFrame:
+    """Return ``impression_id``, the user, the features and ``is_churn`` for every impression."""
+    features = select_features(impressions, settings.features, keep=["impression_id", settings.user, settings.time])
+    return label_impressions(features, settings).drop(settings.time)
 
 
-def drawable_rows(impressions: DataFrame) -> DataFrame:
+def drawable_rows(impressions: DataFrame, settings: ChurnSettings = FEED_CHURN) -> DataFrame:
     """Return the ``training_table`` with a unique ``ROW_KEY``, stored for the many scans that follow."""
-    return materialize(sampling.number_copies(training_table(impressions)))
+    labels = churn_labels(impressions, settings.user, settings.time, settings.wait_days)
+    features = select_features(impressions, settings.features, keep=["impression_id", settings.user])
+    return materialize(attach_labels(sampling.number_copies(features, "impression_id"), labels, settings.user))
 
 
 def balance_then_split(rows: DataFrame, seed: int) -> DataFrame:
@@ -42,23 +74,29 @@ def balance_then_split(rows: DataFrame, seed: int) -> DataFrame:
     return split.withColumn(SPLIT, F.when(kept, F.col(SPLIT)).otherwise(UNUSED)).drop("kept")
 
 
-def split_then_balance(rows: DataFrame, seed: int, by_user: bool = False) -> DataFrame:
+def split_then_balance(rows: DataFrame, seed: int, user: str | None = None) -> DataFrame:
     """Set 30 percent aside for testing, then undersample the rest. The test side keeps the true class shares.
 
     A split by row lets a model score well by recognising users, whose rows all share a label.
-    ``by_user`` tests it on users that it has not seen.
+    Naming the ``user`` column splits by that, and tests a model on users that it has not seen.
     """
-    split = sampling.random_split(rows, ["user_id"] if by_user else ROW_KEY, seed)
+    split = sampling.random_split(rows, [user] if user else ROW_KEY, seed)
     kept = sampling.undersampling(split.where(F.col(SPLIT) == TRAIN), LABEL, ROW_KEY, seed)
     return split.withColumn(SPLIT, F.when((F.col(SPLIT) == TEST) | kept, F.col(SPLIT)).otherwise(UNUSED))
 
 
-def run_churn_sample(spark: SparkSession, impressions_path: str, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def run_churn_sample(
+    spark: SparkSession,
+    impressions_path: str,
+    folder: str,
+    seed: int = DEFAULT_SEED,
+    settings: ChurnSettings = FEED_CHURN,
+) -> DataFrame:
     """Write the table ``balanced``: all churn rows and a random share of the others, with features and label.
 
     Returns every impression with its label and whether it was ``kept``.
     """
-    rows = drawable_rows(read_table(spark, impressions_path))
+    rows = drawable_rows(read_table(spark, impressions_path), settings)
     kept = sampling.undersampling(rows, LABEL, ROW_KEY, seed)
-    write_table(rows.where(kept).drop("user_id", COPY), folder, "balanced")
+    write_table(rows.where(kept).drop(settings.user, COPY), folder, "balanced")
     return rows.select("impression_id", LABEL, kept.alias("kept"))

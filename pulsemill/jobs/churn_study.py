@@ -10,9 +10,17 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemill.declarations import DEFAULT_SEED, FEED_FEATURES
+from pulsemill.declarations import DEFAULT_SEED
 from pulsemill.functions.columns import literal_array
-from pulsemill.jobs.churn_data import ROW_KEY, UNUSED, balance_then_split, drawable_rows, split_then_balance
+from pulsemill.jobs.churn_data import (
+    FEED_CHURN,
+    ROW_KEY,
+    UNUSED,
+    ChurnSettings,
+    balance_then_split,
+    drawable_rows,
+    split_then_balance,
+)
 from pulsemill.ml.classifiers import TERMS, fit_boosted_trees, fit_logistic, score_logistic, score_trees
 from pulsemill.ml.features import FEATURES, feature_blocks
 from pulsemill.ml.shapley import Explanation, sampled_shapley, shapley_summary
@@ -50,12 +58,20 @@ class ChurnStudy:
     If those rows lack a class there is nothing to learn: probabilities are null and explanations empty.
     """
 
-    def __init__(self, rows: DataFrame, names: Sequence[str], folder: str, seed: int = DEFAULT_SEED):
+    def __init__(
+        self,
+        rows: DataFrame,
+        names: Sequence[str],
+        folder: str,
+        seed: int = DEFAULT_SEED,
+        settings: ChurnSettings = FEED_CHURN,
+    ):
         self._spark = rows.sparkSession
         self._rows = rows
         self._names = names
         self._folder = folder
         self._seed = seed
+        self._settings = settings
         self.models = self._fit()
 
     def scores(self) -> DataFrame:
@@ -112,11 +128,13 @@ class ChurnStudy:
         churned, retained, _ = class_balance(train).first()
         if not churned or not retained:
             return {}
-        partitions = task_count(self._spark, churned + retained, *_TRAIN_ROWS_PER_TASK)
+        partitions = task_count(churned + retained, *_TRAIN_ROWS_PER_TASK)
         train = materialize(deal_rows(train, ROW_KEY, self._seed, partitions))
+        settings = self._settings
+        shape = {"trees": settings.trees, "depth": settings.depth, "rate": settings.rate}
         fits = {
-            TREE: partial(fit_boosted_trees, train, FEED_FEATURES, LABEL, self._seed),
-            LOGISTIC: partial(fit_logistic, train, FEED_FEATURES, LABEL),
+            TREE: partial(fit_boosted_trees, train, settings.features, LABEL, self._seed, **shape),
+            LOGISTIC: partial(fit_logistic, train, settings.features, LABEL),
         }
         return run_together(self._spark, {name: fits[name] for name in self._names})
 
@@ -130,7 +148,7 @@ class ChurnStudy:
         drawn = score_logistic(sample_rows(test, ROW_KEY, self._seed, BACKGROUND_ROWS), model, "probability")
         in_order = [terms for _, terms in sorted(drawn.select("draw", TERMS).collect())]
         # Without test rows nothing is explained, and any background will do.
-        background = np.array(in_order or [[0.0] * len(FEED_FEATURES)])
+        background = np.array(in_order or [[0.0] * len(self._settings.features)])
 
         def probability(terms: np.ndarray) -> np.ndarray:
             return (1 + np.tanh((intercept + terms.sum(axis=1)) / 2)) / 2
@@ -160,19 +178,29 @@ def summarize_explanations(explained: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_boosted_study(
-    spark: SparkSession, impressions_path: str, report_folder: str, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    impressions_path: str,
+    report_folder: str,
+    seed: int = DEFAULT_SEED,
+    settings: ChurnSettings = FEED_CHURN,
 ) -> DataFrame:
     """Train boosted trees on balanced churn data, measure them and explain the riskiest rows."""
-    rows = balance_then_split(drawable_rows(read_table(spark, impressions_path)), seed)
-    return ChurnStudy(rows, [TREE], report_folder, seed).report()
+    rows = balance_then_split(drawable_rows(read_table(spark, impressions_path), settings), seed)
+    return ChurnStudy(rows, [TREE], report_folder, seed, settings).report()
 
 
 def run_model_comparison(
-    spark: SparkSession, impressions_path: str, report_folder: str, seed: int = DEFAULT_SEED, by_user: bool = False
+    spark: SparkSession,
+    impressions_path: str,
+    report_folder: str,
+    seed: int = DEFAULT_SEED,
+    by_user: bool = False,
+    settings: ChurnSettings = FEED_CHURN,
 ) -> DataFrame:
     """Compare boosted trees with logistic regression on untouched test rows, and explain both.
 
     With ``by_user`` the test rows are those of users who are absent from training.
     """
-    rows = split_then_balance(drawable_rows(read_table(spark, impressions_path)), seed, by_user)
-    return ChurnStudy(rows, [TREE, LOGISTIC], report_folder, seed).report()
+    rows = drawable_rows(read_table(spark, impressions_path), settings)
+    split = split_then_balance(rows, seed, settings.user if by_user else None)
+    return ChurnStudy(split, [TREE, LOGISTIC], report_folder, seed, settings).report()

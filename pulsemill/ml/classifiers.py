@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +12,7 @@ from pulsemill.functions.columns import evaluate_once, literal_array
 from pulsemill.functions.vectors import array_sum, assemble, vector_element
 from pulsemill.kinds import FeatureSpec
 from pulsemill.ml.categories import INDEX_SUFFIX, CategoryIndexerModel
-from pulsemill.ml.features import (
-    FEATURES,
-    LINEAR,
-    MAX_NOMINAL_VALUES,
-    TREE,
-    feature_blocks,
-    feature_pipeline,
-    feature_slots,
-)
+from pulsemill.ml.features import FEATURES, LINEAR, TREE, feature_blocks, feature_pipeline, feature_slots
 from pulsemill.ml.scaling import MeanScalerModel
 from pulsemill.ml.stages import stage_of
 from pulsemill.runtime.batches import local_table
@@ -30,28 +22,45 @@ TERMS = "terms"
 WEIGHTS_SCHEMA = "slot int, feature string, weight double"
 
 _CHANCES = "class_probabilities"
+_LEAST_BINS = 128
 
 
 def fit_boosted_trees(
     train: DataFrame, spec: FeatureSpec, label: str, seed: int, trees: int = 10, depth: int = 5, rate: float = 0.3
 ) -> PipelineModel:
-    """Fit gradient-boosted trees on mean-filled numbers and category indexes."""
+    """Fit gradient-boosted trees on mean-filled numbers and on categories, which are split by sets of values.
+
+    There are as many bins as the largest vocabulary needs. A column in which no two train rows agree is an
+    identifier and not a category: Spark has no bins for its sets, and it stays a plain number.
+    """
+    encoding, examples = _encode(train, spec, TREE, label)
+    n_rows = examples.count()
+    slots = examples.schema[FEATURES].metadata["ml_attr"]
+    nominal = [slot for slot in slots["attrs"].get("nominal", []) if slot["num_vals"] <= n_rows]
+    examples = examples.withMetadata(FEATURES, {"ml_attr": slots | {"attrs": {"nominal": nominal} if nominal else {}}})
+    bins = max([_LEAST_BINS, *(slot["num_vals"] for slot in nominal)])
     booster = GBTClassifier(
-        maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=MAX_NOMINAL_VALUES, minInstancesPerNode=20, seed=seed
+        maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=bins, minInstancesPerNode=20, seed=seed
     )
-    return _fit_encoded(train, feature_pipeline(spec, TREE), booster.setLabelCol(label))
+    return _fit_behind(encoding, booster.setLabelCol(label), examples)
 
 
 def fit_logistic(train: DataFrame, spec: FeatureSpec, label: str, max_iterations: int = 100) -> PipelineModel:
     """Fit a logistic regression without a penalty on scaled numbers and one-hot categories."""
+    encoding, examples = _encode(train, spec, LINEAR, label)
     regression = LogisticRegression(labelCol=label, maxIter=max_iterations, tol=1e-4, family="binomial")
-    return _fit_encoded(train, feature_pipeline(spec, LINEAR), regression)
+    return _fit_behind(encoding, regression, examples)
+
 
+def _encode(train: DataFrame, spec: FeatureSpec, family: str, label: str) -> tuple[PipelineModel, DataFrame]:
+    """Fit an encoding and store the encoded rows, so that a classifier's many tasks do not carry their plan."""
+    encoding = feature_pipeline(spec, family).fit(train)
+    return encoding, materialize(encoding.transform(train).select(FEATURES, label))
 
-def _fit_encoded(train: DataFrame, pipeline: Pipeline, classifier: GBTClassifier | LogisticRegression) -> PipelineModel:
-    """Store the encoded rows first, so that the tasks of the classifier's many passes do not carry their plan."""
-    encoding = pipeline.fit(train)
-    examples = materialize(encoding.transform(train).select(FEATURES, classifier.getLabelCol()))
+
+def _fit_behind(
+    encoding: PipelineModel, classifier: GBTClassifier | LogisticRegression, examples: DataFrame
+) -> PipelineModel:
     classifier.setFeaturesCol(FEATURES).setProbabilityCol(_CHANCES).setRawPredictionCol("").setPredictionCol("")
     return PipelineModel([*encoding.stages, classifier.fit(examples)])
 

@@ -28,9 +28,6 @@ TREE = "tree"
 LINEAR = "linear"
 FEATURES = "features"
 
-# Trees split a category with up to this many indexes by sets of values, and a larger one by its
-# index, that is by how common the value is.
-MAX_NOMINAL_VALUES = 128
 # Wider one-hot vectors are built sparse.
 MAX_DENSE_WIDTH = 1024
 
@@ -77,7 +74,7 @@ class FeatureAssembler(Stage, Transformer):
         if not self.get("oneHot"):
             layout = _Layout(len(numbers) + len(indexes), [])
             slots = enumerate(sizes, start=len(numbers))
-            nominal = [{"idx": slot, "num_vals": size + 1} for slot, size in slots if 0 < size < MAX_NOMINAL_VALUES]
+            nominal = [{"idx": slot, "num_vals": size + 1} for slot, size in slots if size]
 
         build = {"vector": layout.vector, "array": layout.dense, "sparse": layout.sparse}
         cells = df.withColumn(_CELLS, assemble(F.array(*numbers, *indexes).cast("array<double>")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
 from functools import partial
 from typing import Any, ClassVar, TypeVar
 
@@ -62,11 +64,21 @@ def stage_of(model: PipelineModel, stage_type: type[StageType]) -> StageType:
     raise ValueError(f"the pipeline has no {stage_type.__name__}")
 
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    """Save a fitted pipeline's stages side by side to a new folder, which appears only once it is complete."""
+def stage_path(model_path: str, position: int) -> str:
+    """Return where ``save_model`` puts the stage at a position."""
+    return f"{model_path}/stage-{position}"
+
+
+def save_model(spark: SparkSession, model: PipelineModel, path: str, settings: Mapping | None = None) -> None:
+    """Save a fitted pipeline's stages side by side to a new folder, which appears only once it is complete.
+
+    The ``settings`` that it was trained with are put beside them as ``settings.json``.
+    """
 
     def write(folder: str) -> None:
-        run_together(spark, {at: partial(stage.save, f"{folder}/stage-{at}") for at, stage in enumerate(model.stages)})
+        run_together(spark, {at: partial(stage.save, stage_path(folder, at)) for at, stage in enumerate(model.stages)})
+        if settings:
+            files.write_bytes(spark, f"{folder}/settings.json", json.dumps(settings, indent=2).encode())
 
     files.publish(spark, path, write)
 
@@ -76,5 +88,5 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     count = sum(name.startswith("stage-") for name in files.list_names(spark, path))
     if not count:
         raise FileNotFoundError(f"there is no model at {path}")
-    loads = {at: partial(DefaultParamsReader.loadParamsInstance, f"{path}/stage-{at}", spark) for at in range(count)}
+    loads = {at: partial(DefaultParamsReader.loadParamsInstance, stage_path(path, at), spark) for at in range(count)}
     return PipelineModel(list(run_together(spark, loads).values()))

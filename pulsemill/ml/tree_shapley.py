@@ -46,11 +46,13 @@ class Leaf(NamedTuple):
 
 
 def save_trees(spark: SparkSession, trees: GBTClassificationModel, path: str) -> list[Leaf]:
-    """Save the trees with their splits, leaf values and train row counts, and read their leaves back.
-
-    The saved form is the only one in which Spark shows the row counts.
-    """
+    """Save the trees with their splits, leaf values and train row counts, and read their leaves back."""
     files.publish(spark, path, trees.save)
+    return read_leaves(spark, trees, path)
+
+
+def read_leaves(spark: SparkSession, trees: GBTClassificationModel, path: str) -> list[Leaf]:
+    """Return the leaves of trees that are saved at ``path``, the only form in which Spark shows their row counts."""
     nodes = defaultdict(dict)
     for tree, node in spark.read.parquet(f"{path}/data").select("treeID", "nodeData").collect():
         nodes[tree][node.id] = node
@@ -79,6 +81,7 @@ def tree_shapley(features: ColumnOrName, leaves: Sequence[Leaf]) -> Explanation:
     point_weights = point_weights / 2
 
     def explain_batch(rows: np.ndarray) -> np.ndarray:
+        rows = np.asfortranarray(rows)
         values = np.zeros(rows.shape[::-1])
         for leaf in (leaf for leaf in leaves if leaf.turns):
             absent = _shares(leaf)[:, None]

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemill.declarations import DEFAULT_SEED, FEED_FEATURES
-from pulsemill.jobs import churn_data, churn_study
+from pulsemill.jobs import churn_data, churn_model, churn_study
 from pulsemill.jobs.churn_study import LOGISTIC, TREE, ChurnStudy
 from pulsemill.jobs.feed_streams import run_churn_stream
 from pulsemill.ml.classifiers import WEIGHTS_SCHEMA, fit_logistic, logistic_weights
 from pulsemill.operators import churn, sampling
+from pulsemill.runtime import files
 from pulsemill.runtime.batches import local_table
 from pulsemill.runtime.session import run_together
-from pulsemill.runtime.workspace import materialize, new_work_folder
+from pulsemill.runtime.workspace import application_folder, materialize, new_work_folder
 from pulsemill.sources.tables import read_table, table_path
+from pulsemill.sources.versions import Versions
 
 
 def _log_path(data_dir: str) -> str:
@@ -27,9 +29,9 @@ def _impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, _log_path(data_dir))
 
 
-def _compared_models(spark: SparkSession, data_dir: str, *names: str, by_user: bool = False) -> ChurnStudy:
+def _compared_models(spark: SparkSession, data_dir: str, *names: str, user: str | None = None) -> ChurnStudy:
     """Fit some of the models of ``churn_model_comparison``; seeded draws make them the same ones."""
-    rows = churn_data.split_then_balance(churn_data.drawable_rows(_impressions(spark, data_dir)), DEFAULT_SEED, by_user)
+    rows = churn_data.split_then_balance(churn_data.drawable_rows(_impressions(spark, data_dir)), DEFAULT_SEED, user)
     return ChurnStudy(rows, names, new_work_folder(spark, "churn_models"))
 
 
@@ -88,7 +90,7 @@ def churn_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_unseen_user_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure both models on users who were absent from training, which a split by row flatters."""
-    study = _compared_models(spark, data_dir, TREE, LOGISTIC, by_user=True)
+    study = _compared_models(spark, data_dir, TREE, LOGISTIC, user="user_id")
     return study.compare(study.scores())
 
 
@@ -107,3 +109,15 @@ def churn_driver_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     study = _compared_models(spark, data_dir, TREE, LOGISTIC)
     explained = run_together(spark, {name: partial(study.explain, name) for name in (TREE, LOGISTIC)})
     return churn_study.summarize_explanations(explained)
+
+
+def churn_log_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and explain every impression with the saved trees, training them first if there are none."""
+    log_path = _log_path(data_dir)
+    models = Versions(spark, application_folder(spark, f"churn_model-{files.fingerprint(spark, log_path)}"))
+    if models.newest() < 0:
+        churn_model.run_churn_training(spark, log_path, models.folder)
+    if models.newest() < 0:
+        unknown = [F.lit(None).cast(kind).alias(name) for name, kind in churn_model.SCORE_TYPES.items()]
+        return _impressions(spark, data_dir).select("impression_id", *unknown)
+    return churn_model.run_churn_scoring(spark, models.folder, log_path, new_work_folder(spark, "churn_scores"))

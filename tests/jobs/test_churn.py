@@ -1,5 +1,7 @@
 """Churn sampling, models and explanations on the impression log."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
@@ -8,7 +10,8 @@ import pytest
 from pulsemill.declarations import FEED_FEATURES
 from pulsemill.functions.times import DAY_MS
 from pulsemill.functions.vectors import vector_element
-from pulsemill.jobs.churn_data import drawable_rows, run_churn_sample, split_then_balance
+from pulsemill.jobs.churn_data import ChurnSettings, drawable_rows, run_churn_sample, split_then_balance
+from pulsemill.jobs.churn_model import run_churn_scoring, run_churn_training
 from pulsemill.jobs.churn_study import run_model_comparison
 from pulsemill.kinds import Kind, columns_of
 from pulsemill.ml.stages import load_model
@@ -70,7 +73,7 @@ def test_the_stratified_split_is_exact_by_class_and_even_by_day(spark, copied_di
 
 
 def test_a_split_by_user_tests_on_unseen_users_only(spark, small_data_dir):
-    rows = split_then_balance(drawable_rows(load_table(spark, small_data_dir, "impressions")), seed=1, by_user=True)
+    rows = split_then_balance(drawable_rows(load_table(spark, small_data_dir, "impressions")), seed=1, user="user_id")
     users = frame(rows).groupby("split").user_id.agg(set)
     assert users["test"].isdisjoint(users["train"] | users["unused"])
 
@@ -169,3 +172,44 @@ def test_nothing_is_learned_from_one_class(spark, small_data_dir, tmp_path):
     assert len(scores) == 20
     assert scores[["tree_probability", "logistic_probability"]].isna().all(axis=None)
     assert queries.churn_logistic_weights(spark, str(tmp_path)).isEmpty()
+    assert frame(queries.churn_log_scoring(spark, str(tmp_path))).isna().sum().tolist() == [0, 20, 20, 20, 20]
+
+
+def test_a_log_of_twenty_rows_from_twenty_countries_is_learned_and_measured(spark, small_data_dir, tmp_path):
+    rows = load_table(spark, small_data_dir, "impressions").limit(1).selectExpr("*", "explode(sequence(0L, 19L)) AS n")
+    different = dict.fromkeys(["impression_id", "user_id", "user_country"], rows.n)
+    log = rows.withColumns(different | {"audit_timestamp": rows.n % 2 * 20 * DAY_MS})
+    log.write.parquet(f"{tmp_path}/impressions.parquet")
+    scores = frame(run_model_comparison(spark, f"{tmp_path}/impressions.parquet", f"{tmp_path}/report", by_user=True))
+    assert len(scores) == 20 and scores.tree_probability.between(0, 1).all()
+
+    test = scores[scores.split == "test"]
+    measured = frame(queries.churn_unseen_user_metrics(spark, str(tmp_path))).set_index("model")
+    for model in ("tree", "logistic"):
+        assert measured.accuracy[model] == ((test[f"{model}_probability"] > 0.5) == test.is_churn).mean()
+    # Only the country tells users apart, so the logistic model knows its train users and no others.
+    assert measured.loc[["tree", "logistic"], ["train_auc", "test_auc"]].to_numpy().tolist() == [[0.5, 0.5], [1, 0.5]]
+
+
+def test_the_saved_trees_score_and_explain_every_row_like_the_compared_ones(spark, data_dir, report):
+    rows = frame(queries.churn_log_scoring(spark, data_dir)).sort_values("impression_id")
+    compared = stored_frame(report, "scores").sort_values("impression_id")
+    log_odds = np.log(compared.tree_probability / (1 - compared.tree_probability)).to_numpy()
+    assert rows.probability.to_numpy() == pytest.approx(compared.tree_probability.to_numpy(), abs=1e-9)
+    assert (rows.base_value + rows.shapley_values.map(sum)).to_numpy() == pytest.approx(log_odds, abs=1e-9)
+    assert rows.base_value.iloc[0] == pytest.approx(log_odds[compared.split == "train"].mean())
+
+
+def test_training_takes_its_settings_and_scoring_needs_only_the_features(spark, small_data_dir, tmp_path):
+    log = load_table(spark, small_data_dir, "impressions")
+    renamed = log.selectExpr("impression_id", "user_id who", "audit_timestamp ms", "platform", "user_age")
+    renamed.write.parquet(f"{tmp_path}/a")
+    log.selectExpr("impression_id", "'unseen' platform", "user_age").limit(7).write.parquet(f"{tmp_path}/b")
+    features = {"platform": Kind.CATEGORICAL, "user_age": Kind.QUANTITATIVE}
+    settings = ChurnSettings(features, user="who", time="ms", wait_days=3, trees=2, depth=2)
+    run_churn_training(spark, f"{tmp_path}/a", f"{tmp_path}/model", settings=settings)
+    assert json.loads((tmp_path / "model/version=0/settings.json").read_text())["wait_days"] == 3
+    assert load_model(spark, f"{tmp_path}/model/version=0").stages[-1].getNumTrees == 2
+    scores = frame(run_churn_scoring(spark, f"{tmp_path}/model", f"{tmp_path}/b", str(tmp_path)))
+    assert np.stack(scores.shapley_values).shape == (7, 2)
+    assert stored_frame(tmp_path, "features").sort_values("position").feature.tolist() == ["user_age", "platform"]

@@ -73,6 +73,13 @@ def test_tree_values_follow_the_definition(spark, tmp_path):
         assert found[2] == 0
 
 
+@pytest.mark.parametrize("n_values", [20, 300])
+def test_a_category_of_any_size_is_split_by_sets_of_values(spark, n_values):
+    df = spark.range(3 * n_values).selectExpr(f"id % {n_values} + 1000 AS code", "double(id % 2) AS label").coalesce(1)
+    model = fit_boosted_trees(df, {"code": Kind.CATEGORICAL}, "label", seed=1, trees=1, depth=1)
+    assert score_trees(df, model, "p").where("(p > 0.5) != (label = 1)").isEmpty()
+
+
 def test_trees_without_a_category_or_a_split_explain_nothing(spark, tmp_path):
     df = table(spark, "flat double, label double", [(None, 0.0), (None, 1.0)]).coalesce(1)
     model = fit_boosted_trees(df, {"flat": Kind.QUANTITATIVE}, "label", seed=1, trees=1)
