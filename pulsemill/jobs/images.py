@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,14 @@ from pyspark.sql import functions as F
 from pulsemill.declarations import DEFAULT_SEED
 from pulsemill.functions.images import IMAGE_SIDE
 from pulsemill.functions.vectors import top_class
-from pulsemill.ml.categories import CategoryIndexer, CategoryIndexerModel
+from pulsemill.ml.categories import BY_TEXT, CategoryIndexer, CategoryIndexerModel
 from pulsemill.ml.features import FEATURES
 from pulsemill.ml.history import record_runs
 from pulsemill.ml.network import NetworkClassifier, NetworkModel, stored_network
 from pulsemill.ml.stages import load_model, save_model, stage_of
 from pulsemill.operators.images import decode_files, is_accepted, labelled_files
 from pulsemill.operators.metrics import multiclass_metrics
-from pulsemill.operators.sampling import SPLIT, TEST, deal_rows
+from pulsemill.operators.sampling import SPLIT, TEST, TRAIN, deal_rows
 from pulsemill.runtime import files
 from pulsemill.runtime.session import run_together, spread, task_count
 from pulsemill.runtime.workspace import materialize
@@ -39,7 +40,7 @@ _IMAGES_PER_TASK = (1_000, 20_000)
 
 def fit_classes(labelled: DataFrame) -> CategoryIndexerModel:
     """Number the class folders in code-point order, and log the class list."""
-    indexer = CategoryIndexer(inputCols=["class_name"], byFrequency=False).fit(labelled)
+    indexer = CategoryIndexer(inputCols=["class_name"], order=BY_TEXT).fit(labelled)
     names = indexer.get("inline").get("class_name", "too many to list")
     logger.info("%d image classes: %s", indexer.size("class_name"), names)
     return indexer
@@ -96,24 +97,26 @@ def run_image_training(
     images_path: str,
     model_folder: str,
     epochs: int = 30,
-    patience: int = 5,
+    patience: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train a classifier on the ``train`` class folders, unless the model folder already holds a model.
 
-    Training ends early after ``patience`` epochs without a rise in train accuracy. The folder also gets
-    each epoch's train and test measures in ``history``, and the files that were set aside in
+    Classes, partitions and batches come from the train files alone; test files are only measured. With a
+    ``patience``, training ends early after that many epochs without a rise in train accuracy. The folder
+    also gets each epoch's train and test measures in ``history``, and the files that were set aside in
     ``unreadable``. Returns the prediction for every readable labelled file.
     """
     labelled = labelled_files(read_image_files(spark, images_path)).drop("content_type")
-    partitions = task_count(spark, labelled.count(), *_IMAGES_PER_TASK)
-    decoded = materialize(decode_files(deal_rows(labelled, ["file_path"], seed, partitions)))
+    sides = {side: labelled.where(F.col(SPLIT) == side) for side in (TRAIN, TEST)}
+    dealt = run_together(spark, {side: partial(_deal_and_decode, rows, seed) for side, rows in sides.items()})
+    decoded = dealt[TRAIN].union(dealt[TEST])
     images = _readable(decoded)
     if files.exists(spark, f"{model_folder}/model"):
         logger.info("%s already holds a model; training is skipped", model_folder)
         model = _load(spark, model_folder)
     else:
-        model = _train(images, fit_classes(labelled), epochs, patience, seed)
+        model = _train(images, fit_classes(sides[TRAIN]), epochs, patience, seed)
         unreadable = decoded.where(F.isnull("pixels")).select("file_path", SPLIT, "class_name")
         run_together(
             spark,
@@ -127,7 +130,14 @@ def run_image_training(
     return model.transform(images).withColumn("answer", answer).select("file_path", SPLIT, "class_name", "answer.*")
 
 
-def _train(images: DataFrame, indexer: CategoryIndexerModel, epochs: int, patience: int, seed: int) -> NetworkModel:
+def _deal_and_decode(labelled: DataFrame, seed: int) -> DataFrame:
+    partitions = task_count(labelled.count(), *_IMAGES_PER_TASK)
+    return materialize(decode_files(deal_rows(labelled, ["file_path"], seed, partitions)))
+
+
+def _train(
+    images: DataFrame, indexer: CategoryIndexerModel, epochs: int, patience: int | None, seed: int
+) -> NetworkModel:
     numbered = indexer.vocabulary(images.sparkSession).select("value_index", "value").collect()
     # A network needs an output, so that of an empty folder gets one that stands for no class.
     classes = [name for _, name in sorted(numbered)] or [""]

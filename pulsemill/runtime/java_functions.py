@@ -6,12 +6,14 @@ import io
 import zipfile
 from functools import cache
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 from pulsemill.runtime import files
 from pulsemill.runtime.workspace import new_work_folder
 
 _OBJECT = "Ljava/lang/Object;"
+_NEEDED_CLASSES = ("org.codehaus.janino.SimpleCompiler", "javassist.ClassPool")
 
 
 @cache
@@ -21,6 +23,9 @@ def register_java_source(spark: SparkSession, class_name: str, source: str, retu
     The source is compiled by Janino, which comes with Spark. Executors, also those that join later,
     fetch the jar from the shared folder.
     """
+    for needed in _NEEDED_CLASSES:
+        if not isinstance(getattr(getattr(spark, "_jvm", None), needed, None), JavaClass):
+            raise RuntimeError(f"compiling {class_name} needs a classic Spark session with {needed} on its class path")
     compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
     compiler.cook(source)
     jar = io.BytesIO()

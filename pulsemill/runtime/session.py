@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
     ),
 }
 
+_WANTED_TASKS = 8
+
 
 def build_session(name: str = "pulsemill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults, overridden by ``settings``."""
@@ -39,10 +41,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(int(initial or 0), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def task_count(spark: SparkSession, rows: int, least: int, most: int) -> int:
-    """Return how many tasks keep the cluster busy with between ``least`` and ``most`` rows each."""
-    busy = min(spark.sparkContext.defaultParallelism, rows // least)
-    return max(1, busy, math.ceil(rows / most))
+def task_count(rows: int, least: int, most: int) -> int:
+    """Return a number of tasks with between ``least`` and ``most`` rows each.
+
+    It follows from the rows alone, so that a model that depends on it is the same on every cluster.
+    """
+    return max(1, min(_WANTED_TASKS, rows // least), math.ceil(rows / most))
 
 
 def spread(df: DataFrame) -> DataFrame:

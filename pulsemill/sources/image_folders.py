@@ -2,29 +2,70 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import chain
+
+import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemill.runtime import files
+from pulsemill.runtime.batches import local_table
+from pulsemill.runtime.session import task_count
+from pulsemill.runtime.task_files import list_folder, open_mapped
+from pulsemill.runtime.workspace import materialize
 from pulsemill.sources.tables import is_table, read_table
 
+_FOLDERS_PER_TASK = (1, 100)
+_BYTES_PER_TASK = (2**20, 2**26)
+
 
 def read_image_folder(spark: SparkSession, root: str) -> DataFrame:
     """Read every file under ``root`` as ``(file_path, content_type, file_bytes)``.
 
-    Paths are relative to ``root``, and the content type follows from the file's ending. Spark's
-    file scan passes over files of no bytes and names that start with a dot or an underscore.
+    Paths are relative to ``root``, and the content type follows from the file's ending. Executors list the
+    folders level by level and read the files, because Spark's file scan would pass over files of no bytes and
+    names that start with a dot or an underscore.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    ending = F.lower(F.substring_index("path", ".", -1))
     prefix = files.qualified(spark, root).rstrip("/") + "/"
-    return found.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
+    folders = local_table(spark, [("",)], "file_path string")
+    levels = []
+    while n_folders := folders.count():
+        dealt = folders.repartition(task_count(n_folders, *_FOLDERS_PER_TASK))
+        entries = materialize(dealt.mapInArrow(partial(_list_folders, prefix), "file_path string, size bigint"))
+        levels.append(entries.where(F.isnotnull("size")))
+        folders = entries.where(F.col("file_path").endswith("/"))
+    found = reduce(DataFrame.union, levels)
+
+    @F.arrow_udf("binary")
+    def read_files(paths: pa.Array) -> pa.Array:
+        return pa.array([_read_file(prefix + path) for path in paths.to_pylist()], pa.binary())
+
+    ending = F.lower(F.substring_index("file_path", ".", -1))
+    tasks = task_count(found.agg(F.sum("size")).first()[0] or 0, *_BYTES_PER_TASK)
+    return found.repartition(tasks, "file_path").select(
+        "file_path",
         F.when(ending == "png", "image/png").when(ending.isin("jpg", "jpeg"), "image/jpeg").alias("content_type"),
-        F.col("content").alias("file_bytes"),
+        read_files("file_path").alias("file_bytes"),
     )
 
 
 def read_image_files(spark: SparkSession, path: str) -> DataFrame:
     """Read an image folder, or a ``*.parquet`` table into which such a folder was packed."""
     return read_table(spark, path) if is_table(path) else read_image_folder(spark, path)
+
+
+def _list_folders(prefix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List what the folders hold. A folder's path ends in a slash, and only a file has a size."""
+    for folder in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
+        entries = list_folder(prefix + folder)
+        paths = [folder + entry.base_name + ("/" if entry.type == FileType.Directory else "") for entry in entries]
+        sizes = pa.array([entry.size for entry in entries], pa.int64())
+        yield pa.record_batch({"file_path": pa.array(paths, pa.string()), "size": sizes})
+
+
+def _read_file(path: str) -> bytes:
+    with open_mapped(path) as file:
+        return file.read()

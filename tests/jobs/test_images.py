@@ -3,6 +3,8 @@
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from pulsemill.jobs.images import run_image_index, run_image_scoring, run_image_training
@@ -129,3 +131,46 @@ def test_training_on_a_folder_records_its_run_and_is_not_repeated(spark, tmp_pat
     assert tuples(spark.read.parquet(f"{model_folder}/unreadable").select("file_path")) == [("train/Red/broken.jpg",)]
     scored = run_image_scoring(spark, str(root), model_folder).where("status = 'scored'")
     assert_same_rows(scored.select("file_path", "pred_class"), [(row[0], row[3]) for row in trained])
+
+
+def shapes(split, names, count):
+    random = np.random.default_rng(count)
+    paths = [f"{split}/{name}/{number}.png" for name in names for number in range(count)]
+    return {path: encode_png(random.integers(0, 256, (4, 4, 3), np.uint8)) for path in paths}
+
+
+def pack(content, path):
+    columns = {"file_path": list(content), "content_type": ["image/png"] * len(content), "file_bytes": content.values()}
+    pq.write_table(pa.table(columns), path)
+    return str(path)
+
+
+def test_a_folder_and_its_table_give_the_same_index(spark, tmp_path):
+    content = shapes("train", ["_other", "a"], 1) | {"test/a/empty.png": b""}
+    content |= dict.fromkeys(["train/a/_DSC1.png", "train/a/.hidden.png"], content["train/a/0.png"])
+    for path, data in content.items():
+        (tmp_path / "images" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "images" / path).write_bytes(data)
+    of_table = tuples(run_image_index(spark, pack(content, tmp_path / "packed.parquet")))
+    assert len(of_table) == 5
+    assert_same_rows(run_image_index(spark, str(tmp_path / "images")), of_table)
+
+
+def test_test_files_leave_the_model_unchanged(spark, tmp_path):
+    def train_predictions(name, content):
+        trained = run_image_training(spark, pack(content, tmp_path / f"{name}.parquet"), str(tmp_path / name), epochs=2)
+        return tuples(trained.where("split = 'train'"))
+
+    train = shapes("train", "ab", 100)
+    with_tests = train_predictions("with", train | shapes("test", ["a", "only here"], 1100))
+    assert_same_rows(with_tests, train_predictions("without", train), tolerance=0)
+
+
+def test_the_training_curve_has_every_epoch_of_learning_two_images_by_heart(spark, tmp_path):
+    train = shapes("train", "ab", 1)
+    half_mislabelled = {"test/a/0.png": train["train/a/0.png"], "test/a/1.png": train["train/b/0.png"]}
+    pack(train | half_mislabelled, tmp_path / "image_files.parquet")
+    curve = frame(queries.image_training_curve(spark, str(tmp_path))).set_index("step").sort_index()
+    assert curve.index.tolist() == list(range(1, 31))
+    assert (curve.accuracy[30], curve.valid_accuracy[30]) == (1, 0.5)
+    assert curve.loss[30] < 0.01 < curve.valid_loss[30]

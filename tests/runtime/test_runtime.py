@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pulsemill.runtime import batches, files, session, workspace
+from pulsemill.runtime import batches, files, java_functions, session, task_files, workspace
 from tests.helpers.tables import evaluate
 
 
@@ -73,7 +73,26 @@ def test_spread_shuffles_only_inputs_with_few_partitions(spark):
     wide = spark.range(100, numPartitions=50)
     assert session.spread(wide) is wide
     assert session.spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
-    assert [session.task_count(spark, rows, 10, 100) for rows in (0, 25, 90, 1000)] == [1, 2, cores, 10]
+
+
+def test_the_task_count_follows_from_the_rows_alone():
+    assert [session.task_count(rows, 10, 100) for rows in (0, 25, 90, 1000)] == [1, 2, 8, 10]
+
+
+def test_a_lost_attempt_leaves_no_visible_file(tmp_path):
+    with pytest.raises(ConnectionError), task_files.create(f"file:{tmp_path}/shard.bin") as stream:
+        stream.write(b"half")
+        raise ConnectionError
+    assert not (tmp_path / "shard.bin").exists()
+    with task_files.create(f"file:{tmp_path}/shard.bin") as stream:
+        stream.write(b"whole")
+    assert (tmp_path / "shard.bin").read_bytes() == b"whole"
+
+
+def test_a_missing_java_compiler_is_named(spark, monkeypatch):
+    monkeypatch.setattr(java_functions, "_NEEDED_CLASSES", ["absent.Compiler"])
+    with pytest.raises(RuntimeError, match="absent.Compiler on its class path"):
+        java_functions.register_java_source(spark, "Unbuilt", "", "int")
 
 
 def test_run_together_returns_results_and_raises_failures(spark):
