@@ -1,14 +1,17 @@
-"""Strict reading of flat JSON objects.
+"""Strict reading of the top-level fields of JSON objects.
 
-``from_json`` does the parsing. Two of its habits are made up for here: it ignores whatever follows
-the first value, and it respells values that are not strings, so that ``3.00`` comes out as ``3.0``.
+``from_json`` does the parsing, but it ignores whatever follows the first value, respells values that are not
+strings, so that ``3.00`` comes out as ``3.0``, and refuses very long numbers and very deep nesting. The first
+habit is made up for by an expression. The few texts that the others could affect are read again token by token.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -20,10 +23,17 @@ MALFORMED = "_malformed"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": MALFORMED}
 _WHITE_SPACE = " \t\r\n"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _MAYBE_RESPELLED = r'\A(?:[\[{]|0\z|-?\d++\.|"-?Infinity")'
-# A value nested deeper than this keeps its content, but in the parser's spelling.
-_VERBATIM_DEPTH = 8
+
+# A token is a string (s), another plain value (v), a sign, or a fault (x); a closed bracket counts as a value.
+_TOKEN = re.compile(
+    r"""(?P<s>"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")
+      | (?P<v>-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null)
+      | [][{}:,]
+      | (?P<x>[^ \t\r\n].*)""",
+    re.VERBOSE | re.DOTALL,
+)
+_WELL_FORMED = re.compile(r"\{(?:s:[sv](?:,s:[sv])*+)?\}|\[(?:[sv](?:,[sv])*+)?\]")
 
 
 def parse_object(text: ColumnOrName, fields: Sequence[str]) -> Column:
@@ -33,7 +43,7 @@ def parse_object(text: ColumnOrName, fields: Sequence[str]) -> Column:
 
 
 def is_single_object(text: ColumnOrName, malformed: ColumnOrName) -> Column:
-    """Tell whether a text that went through ``parse_object`` is one JSON object and nothing more."""
+    """Tell whether ``parse_object`` took a text for one JSON object, and there is nothing more in it."""
     body = F.btrim(text, F.lit(_WHITE_SPACE))
     length = F.length(body)
     # The object ends at the last brace if there is no other, or if it is incomplete without it.
@@ -42,14 +52,44 @@ def is_single_object(text: ColumnOrName, malformed: ColumnOrName) -> Column:
     return F.coalesce(whole, F.lit(False))
 
 
-def as_written(text: ColumnOrName, field: str, parsed: ColumnOrName) -> Column:
-    """Return a parsed field with a string's content unchanged and any other value as it was written."""
-    nested = ""
-    for _ in range(_VERBATIM_DEPTH):
-        nested = rf'|[\[{{](?:[^"\[\]{{}}]++|{_STRING}{nested})*+[\]}}]'
-    other = rf'(?:[^\s",\[\]{{}}]++{nested})?+'
-    # The capture holds the field's last value, and is empty if that is a string.
-    member = rf'(?:"{re.escape(field)}"\s*+:\s*+({other})|{_STRING}\s*+:\s*+{other})(?:{_STRING})?+'
-    written = F.regexp_extract(text, rf"\A\s*+\{{(?:\s*+(?:{member})\s*+[,}}])*+\s*+\z", 1)
-    if_found = F.get(F.array_remove(F.array(written), ""), 0)
-    return F.coalesce(F.when(as_column(parsed).rlike(_MAYBE_RESPELLED), if_found), parsed)
+def may_be_respelled(parsed: ColumnOrName) -> Column:
+    """Tell whether a field of ``parse_object`` could differ from how its value was written."""
+    return F.coalesce(as_column(parsed).rlike(_MAYBE_RESPELLED), F.lit(False))
+
+
+def fields_as_written(text: ColumnOrName, fields: Sequence[str]) -> Column:
+    """Return an array with each field's string content, or its other value as written; null unless one whole object."""
+
+    @F.arrow_udf("array<string>")
+    def read_fields(texts: pa.Array) -> pa.Array:
+        objects = (None if each is None else _members(each) for each in texts.to_pylist())
+        values = [None if each is None else [_content(each.get(name, "null")) for name in fields] for each in objects]
+        return pa.array(values, pa.list_(pa.string()))
+
+    return read_fields(F.make_valid_utf8(text))
+
+
+def _members(text: str) -> dict[str, str] | None:
+    """Return the source of each top-level value by name, the last of a repeated name. Depth and length are free."""
+    unclosed: list[list[tuple[str, int, int]]] = [[]]
+    closed = []
+    for token in _TOKEN.finditer(text):
+        kind = token.lastgroup or token[0]
+        if kind in "[{":
+            unclosed.append([])
+        unclosed[-1].append((kind, *token.span()))
+        if kind in "]}":
+            closed = unclosed.pop()
+            if not _WELL_FORMED.fullmatch("".join(kind for kind, _, _ in closed)):
+                return None
+            unclosed[-1].append(("v", closed[0][1], token.end()))
+    if list(map(len, unclosed)) != [1] or not closed or closed[0][0] != "{":
+        return None
+    sources = [text[start:end] for _, start, end in closed[1:-1]]
+    return dict(zip(map(json.loads, sources[::4]), sources[2::4], strict=True))
+
+
+def _content(source: str) -> str | None:
+    if source.startswith('"'):
+        return json.loads(source).encode(errors="replace").decode()
+    return None if source == "null" else source

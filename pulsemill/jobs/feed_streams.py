@@ -1,22 +1,25 @@
 """Publishing the feed as messages, and the streams that follow the feed.
 
 A topic is a folder or ``kafka://host:port/name``. Without an ``interval`` a stream works off what has
-arrived and returns; with one it runs until it is stopped.
+arrived and returns; with one it runs until it is stopped. ``intake_limit`` is the most messages that it
+takes in at once; the others wait.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from pulsemill.declarations import MESSAGE_FIELDS, MESSAGE_LAYOUT
 from pulsemill.operators.messages import to_messages
 from pulsemill.sources.tables import read_table, stream_table
-from pulsemill.sources.topics import open_topic
+from pulsemill.sources.topics import INTAKE_LIMIT, KafkaTopic, open_topic
 from pulsemill.streaming.churn import VISIT_SCHEMA, ChurnTracker
 from pulsemill.streaming.messages import MessageTable
 from pulsemill.streaming.online_regression import OnlineRegression, UpdateRule
+from pulsemill.streaming.topic_learning import TopicLearner
 
 
 def run_message_publish(spark: SparkSession, impressions_path: str, topic: str) -> DataFrame:
@@ -27,16 +30,20 @@ def run_message_publish(spark: SparkSession, impressions_path: str, topic: str)
     return destination.read(spark)
 
 
-def run_message_decoding(spark: SparkSession, topic: str, state_folder: str, interval: str | None = None) -> DataFrame:
+def run_message_decoding(
+    spark: SparkSession, topic: str, state_folder: str, interval: str | None = None, intake_limit: int = INTAKE_LIMIT
+) -> DataFrame:
     """Append each message's typed fields to a table, flagging broken messages."""
-    table = MessageTable.decoded(open_topic(topic).read_stream(spark), MESSAGE_LAYOUT, state_folder)
+    table = MessageTable.decoded(open_topic(topic, intake_limit).read_stream(spark), MESSAGE_LAYOUT, state_folder)
     table.start(interval).awaitTermination()
     return table.read()
 
 
-def run_message_features(spark: SparkSession, topic: str, state_folder: str, interval: str | None = None) -> DataFrame:
+def run_message_features(
+    spark: SparkSession, topic: str, state_folder: str, interval: str | None = None, intake_limit: int = INTAKE_LIMIT
+) -> DataFrame:
     """Append each message's features and label to a table, flagging broken messages."""
-    table = MessageTable.featurized(open_topic(topic).read_stream(spark), MESSAGE_LAYOUT, state_folder)
+    table = MessageTable.featurized(open_topic(topic, intake_limit).read_stream(spark), MESSAGE_LAYOUT, state_folder)
     table.start(interval).awaitTermination()
     return table.read()
 
@@ -48,13 +55,38 @@ def run_online_regression(
     base_weights: Sequence[float] | None = None,
     penalty: float = 0.0,
     interval: str | None = None,
+    intake_limit: int = INTAKE_LIMIT,
 ) -> DataFrame:
     """Learn an object's photo count from the messages, and return the weights after every second's batch."""
     learner = OnlineRegression(spark, state_folder, MESSAGE_LAYOUT, UpdateRule(base_weights, penalty))
-    learner.start(open_topic(topic).read_stream(spark), interval).awaitTermination()
+    learner.start(open_topic(topic, intake_limit).read_stream(spark), interval).awaitTermination()
     return learner.weight_updates()
 
 
+def run_topic_learning(
+    spark: SparkSession,
+    impressions_path: str,
+    topic: str,
+    state_folder: str,
+    intake_limit: int = INTAKE_LIMIT,
+    where: Column | None = None,
+) -> DataFrame:
+    """Append a log's impressions to a topic, then learn every message there that has not been learned yet.
+
+    ``where`` picks the impressions to publish. No batch exceeds the intake limit. Returns every message
+    learned so far, with its batch, its label and the prediction just after that batch.
+    """
+    impressions = read_table(spark, impressions_path, recursive=True)
+    source = open_topic(topic, intake_limit)
+    if isinstance(source, KafkaTopic):
+        source = replace(source, starting_offsets="earliest")
+    published = impressions if where is None else impressions.where(where)
+    source.publish(to_messages(published, MESSAGE_FIELDS, "impression_id"))
+    learner = TopicLearner(spark, state_folder, MESSAGE_LAYOUT, intake_limit)
+    learner.start(source.read_stream(spark)).awaitTermination()
+    return learner.predictions()
+
+
 def run_churn_stream(
     spark: SparkSession, impressions_path: str, state_folder: str, interval: str | None = None
 ) -> DataFrame:

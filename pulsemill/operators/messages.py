@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.functions.columns import expand_once
-from pulsemill.functions.json_objects import MALFORMED, as_written, is_single_object, parse_object
+from pulsemill.functions.json_objects import (
+    MALFORMED,
+    fields_as_written,
+    is_single_object,
+    may_be_respelled,
+    parse_object,
+)
 from pulsemill.functions.numbers import parse_number, scale_fixed
 from pulsemill.functions.vectors import assemble, one_hot_fixed
 from pulsemill.operators.selection import missing_as_null
@@ -47,12 +53,15 @@ def decode_messages(messages: DataFrame, layout: MessageLayout) -> DataFrame:
 
     A text field takes any value as it is written. A numeric field takes a number, quoted or not.
     """
-    parsed = messages.select("*", expand_once(parse_object("msg_value", [*layout.vocabularies, *layout.ranges])))
-    checked = parsed.withColumn("is_valid", is_single_object("msg_value", MALFORMED))
-    fields = {name: as_written("msg_value", name, name) for name in layout.vocabularies}
-    fields |= {name: parse_number(name) for name in layout.ranges}
-    valid_fields = [F.when(F.col("is_valid"), value).alias(name) for name, value in fields.items()]
-    return checked.select(*messages.columns, "is_valid", *valid_fields)
+    names = [*layout.vocabularies, *layout.ranges]
+    parsed = messages.select("*", expand_once(parse_object("msg_value", names)))
+    is_respelled = F.array_contains(F.array(F.lit(False), *map(may_be_respelled, layout.vocabularies)), True)
+    checked = parsed.withColumn("_settled", is_single_object("msg_value", MALFORMED) & ~is_respelled)
+    read_again = fields_as_written(F.when(~F.col("_settled"), F.col("msg_value")), names)
+    read = checked.withColumn("_values", F.when(F.col("_settled"), F.array(*names)).otherwise(read_again))
+    values = {name: F.get("_values", position) for position, name in enumerate(names)}
+    fields = [(parse_number(value) if name in layout.ranges else value).alias(name) for name, value in values.items()]
+    return read.select(*messages.columns, F.isnotnull("_values").alias("is_valid"), *fields)
 
 
 def featurize_messages(messages: DataFrame, layout: MessageLayout) -> DataFrame:

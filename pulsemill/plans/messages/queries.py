@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import math
+from datetime import UTC, datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsemill.declarations import MESSAGE_FIELDS, MESSAGE_LAYOUT
 from pulsemill.jobs import feed_streams
 from pulsemill.runtime.workspace import new_work_folder
-from pulsemill.sources.tables import table_path
+from pulsemill.sources.tables import read_table, table_path
 
 _BASE_WEIGHT = 0.01
 _PENALTY = 0.05
+_SECOND_PUBLISH_MS = int(datetime(2024, 3, 1, tzinfo=UTC).timestamp()) * 1000
+_LEAST_INTAKE = 100
 
 
 def _topic(data_dir: str) -> str:
@@ -46,3 +53,15 @@ def online_regression_anchored(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "anchored_regression")
     base = [_BASE_WEIGHT] * MESSAGE_LAYOUT.width
     return feed_streams.run_online_regression(spark, _topic(data_dir), folder, base, _PENALTY)
+
+
+def feed_topic_learning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish February's impressions and later the rest, and learn each message once, a tenth of them at a time."""
+    log_path = table_path(data_dir, "impressions")
+    folder = new_work_folder(spark, "topic_learning")
+    limit = max(_LEAST_INTAKE, math.ceil(read_table(spark, log_path).count() / 10))
+    learn = partial(feed_streams.run_topic_learning, spark, log_path, f"{folder}/topic", f"{folder}/state", limit)
+    is_early = F.col("audit_timestamp") < _SECOND_PUBLISH_MS
+    learn(where=is_early)
+    impression_id = F.col("msg_key").cast("bigint").alias("impression_id")
+    return learn(where=~is_early).select(impression_id, "message_id", "batch_no", "label", "prediction")

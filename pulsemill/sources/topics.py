@@ -5,32 +5,49 @@ from __future__ import annotations
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemill.sources.tables import FILES_PER_DELIVERY, stream_table
+from pulsemill.runtime import files
+from pulsemill.sources.tables import stream_table
 
 # What a reader of either kind of topic gets.
 MESSAGE_SCHEMA = "message_id bigint, topic_lane int, arrived_at timestamp, msg_key string, msg_value string"
+# How many messages a stream takes in per delivery unless told otherwise.
+INTAKE_LIMIT = 10_000_000
+
+# A message's id is its offset in its lane, followed by this many bits for the lane.
+_LANE_BITS = 22
+_MOST_MESSAGES_PER_FILE = 1_000_000
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of message files. A stream takes in at most ``max_files`` of them per delivery."""
+    """A folder of message files, with one publisher at a time.
+
+    A stream takes in as many whole files per delivery as stay within ``max_messages``, going by the largest file
+    that is there when it starts. Publishing keeps every file within that limit; a larger one that was written
+    by other means is a delivery by itself.
+    """
 
     path: str
-    max_files: int = FILES_PER_DELIVERY
+    max_messages: int = INTAKE_LIMIT
 
     def publish(self, messages: DataFrame) -> None:
-        """Append ``(msg_key, msg_value)`` rows, stamped with a lane, a time and an id within this call."""
+        """Append ``(msg_key, msg_value)`` rows, stamped with a lane, a time and an id above all earlier ones."""
+        spark = messages.sparkSession
+        last_id = self.read(spark).agg(F.max("message_id")).first()[0] if files.exists(spark, self.path) else None
+        first_offset = 0 if last_id is None else (last_id >> _LANE_BITS) + 1
+        # The low 33 bits of this id count the rows of a partition.
+        offset = first_offset + F.monotonically_increasing_id() % 2**33
         stamped = messages.select(
-            F.monotonically_increasing_id().alias("message_id"),
+            _message_id(offset, F.spark_partition_id()),
             F.spark_partition_id().alias("topic_lane"),
             F.current_timestamp().alias("arrived_at"),
             "msg_key",
             "msg_value",
         )
-        stamped.write.mode("append").parquet(self.path)
+        stamped.write.mode("append").option("maxRecordsPerFile", self._file_limit).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return all messages published so far."""
@@ -38,7 +55,13 @@ class FolderTopic:
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """Follow the topic from its first message."""
-        return stream_table(spark, self.path, MESSAGE_SCHEMA, self.max_files)
+        largest = self.read(spark).groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
+        max_files = max(self.max_messages // (largest or self._file_limit), 1)
+        return stream_table(spark, self.path, MESSAGE_SCHEMA, max_files)
+
+    @property
+    def _file_limit(self) -> int:
+        return min(self.max_messages, _MOST_MESSAGES_PER_FILE)
 
 
 @dataclass(frozen=True)
@@ -50,7 +73,7 @@ class KafkaTopic:
 
     servers: str
     name: str
-    max_messages: int = 1_000_000
+    max_messages: int = INTAKE_LIMIT
     starting_offsets: str = "latest"
 
     def publish(self, messages: DataFrame) -> None:
@@ -74,23 +97,29 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(address: str) -> Topic:
+def open_topic(address: str, intake_limit: int = INTAKE_LIMIT) -> Topic:
     """Return the topic at ``kafka://host:port/name``, or the folder topic at any other address."""
+    if intake_limit < 1:
+        raise ValueError(f"the intake limit must be positive, got {intake_limit}")
     parts = urlsplit(address)
     if parts.scheme != "kafka":
-        return FolderTopic(address)
+        return FolderTopic(address, intake_limit)
     name = parts.path.strip("/")
     if not parts.netloc or not name:
         raise ValueError(f"expected kafka://host:port/topic, got {address!r}")
-    return KafkaTopic(parts.netloc, name)
+    return KafkaTopic(parts.netloc, name, intake_limit)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Bring the Kafka connector's records to ``MESSAGE_SCHEMA``."""
     return records.select(
-        F.col("offset").alias("message_id"),
+        _message_id(F.col("offset"), F.col("partition")),
         F.col("partition").alias("topic_lane"),
         F.col("timestamp").alias("arrived_at"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
     )
+
+
+def _message_id(offset: Column, lane: Column) -> Column:
+    return (offset * 2**_LANE_BITS + lane).alias("message_id")

@@ -3,7 +3,8 @@
 A *batch* is all valid messages of one second. Its effect on the weights depends only on the sum of
 the outer products of ``(features, label, 1)``, which the executors compute and the job stores. A
 late message is added to its second's sum, and the weights are worked out again from that second on,
-without reading any earlier message.
+without reading any earlier message. That last step is sequential. It reads one row of sums per second,
+so a message that is a day late costs one task 86,400 small updates, however many messages the day held.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from pulsemill.runtime.workspace import cached, materialize
 from pulsemill.sources.versions import ChangeLog, Versions
 from pulsemill.streaming.runner import start_stream
 
-_SUMS_SCHEMA = "batch_at timestamp, products array<double>"
-_STATE_SCHEMA = f"{_SUMS_SCHEMA}, n_rows bigint, weights array<double>"
+_LEARNED = "products array<double>, n_rows bigint, weights array<double>"
+_STATE_SCHEMA = f"batch_at timestamp, {_LEARNED}"
 
 
 @dataclass(frozen=True)
@@ -93,16 +94,15 @@ class OnlineRegression:
         """Learn one delivery. Doing so again, as after a stop, changes nothing."""
         parsed = featurize_messages(spread(messages), self._layout).select(
             F.date_trunc("second", "arrived_at").alias("batch_at"),
-            F.concat("features", F.array("label", F.lit(1.0))).alias("example"),
+            learning_example(),
             F.when(~F.col("is_valid"), F.struct(*messages.columns)).alias("invalid"),
         )
         with cached(parsed):
             self._invalid.put(parsed.where(F.isnotnull("invalid")).select("invalid.*"), delivery)
-            self._batches.put(self._relearn(_sum_by_second(parsed.drop("invalid")), delivery), delivery)
+            self._batches.put(self._relearn(sum_by_batch(parsed.drop("invalid")), delivery), delivery)
 
     def _relearn(self, arrived: DataFrame, delivery: int) -> DataFrame:
         """Return the state rows of the earliest second that has new messages and of all later ones."""
-        rule = self._rule
         start = self._start
         if delivery:
             arrived = materialize(arrived)
@@ -112,39 +112,51 @@ class OnlineRegression:
             start = np.array(settled.weights) if settled else start
             affected = self._batches.read(delivery - 1, lambda rows: rows.where(is_affected))
             arrived = arrived.unionByName(affected.select(arrived.columns))
+        return learn_in_order(arrived, self._rule, start)
 
-        def learn_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            weights = start
-            for batch in batches:
-                products = to_matrix(batch["products"])
-                trace = []
-                for second in products:
-                    weights = rule.learn(weights, second)
-                    trace.append(weights)
-                counted = batch.append_column("n_rows", pa.array(products[:, -1].astype(np.int64)))
-                yield counted.append_column("weights", from_matrix(np.array(trace)))
 
-        cells = arrived.select("batch_at", F.posexplode("products").alias("cell", "product"))
-        totals = cells.groupBy("batch_at", "cell").agg(F.sum("product").alias("product"))
-        seconds = collect_series(totals, ["batch_at"], {"cells": "cell", "products": "product"}).drop("cells")
-        # Each batch starts from the one before, so one task streams through them: a row per second, not per message.
-        return seconds.repartition(1).sortWithinPartitions("batch_at").mapInArrow(learn_in_order, _STATE_SCHEMA)
+def learning_example() -> Column:
+    """Return ``(features, label, 1)`` of a featurized message as ``example``; it is null for an invalid one."""
+    return F.concat("features", F.array("label", F.lit(1.0))).alias("example")
 
 
-def _last_second(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("batch_at") == rows.agg(F.max("batch_at")).scalar())
-
-
-def _sum_by_second(examples: DataFrame) -> DataFrame:
-    """Reduce each Arrow batch of ``(batch_at, example)`` to one sum of outer products per second."""
+def sum_by_batch(examples: DataFrame) -> DataFrame:
+    """Reduce each Arrow batch of ``(<batch>, example)`` to ``(<batch>, products)``, one sum of outer products each."""
+    key = examples.columns[0]
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for valid in filter(len, (batch.drop_null() for batch in batches)):
-            seconds = valid["batch_at"].dictionary_encode()
+            keys = valid[key].dictionary_encode()
             rows = to_matrix(valid["example"])
-            which = seconds.indices.to_numpy()
+            which = keys.indices.to_numpy()
             groups = np.split(rows[np.argsort(which, kind="stable")], np.cumsum(np.bincount(which))[:-1])
             products = np.array([(group.T @ group).ravel() for group in groups])
-            yield pa.record_batch({"batch_at": seconds.dictionary, "products": from_matrix(products)})
+            yield pa.record_batch({key: keys.dictionary, "products": from_matrix(products)})
+
+    return examples.mapInArrow(sum_batches, f"{' '.join(examples.dtypes[0])}, products array<double>")
+
 
-    return examples.mapInArrow(sum_batches, _SUMS_SCHEMA)
+def learn_in_order(sums: DataFrame, rule: UpdateRule, start: np.ndarray) -> DataFrame:
+    """Add up each batch's rows of ``sum_by_batch``, and add its ``n_rows`` and the ``weights`` after learning it."""
+    key = sums.columns[0]
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = start
+        for batch in batches:
+            products = to_matrix(batch["products"])
+            trace = []
+            for summed in products:
+                weights = rule.learn(weights, summed)
+                trace.append(weights)
+            counted = batch.append_column("n_rows", pa.array(products[:, -1].astype(np.int64)))
+            yield counted.append_column("weights", from_matrix(np.array(trace)))
+
+    cells = sums.select(key, F.posexplode("products").alias("cell", "product"))
+    totals = cells.groupBy(key, "cell").agg(F.sum("product").alias("product"))
+    merged = collect_series(totals, [key], {"cells": "cell", "products": "product"}).drop("cells")
+    # Each batch starts from the one before, so one task streams through them: a row per batch, not per message.
+    return merged.repartition(1).sortWithinPartitions(key).mapInArrow(learn, f"{' '.join(sums.dtypes[0])}, {_LEARNED}")
+
+
+def _last_second(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("batch_at") == rows.agg(F.max("batch_at")).scalar())

@@ -30,6 +30,13 @@ def test_text_fields_keep_values_as_written(spark):
     assert [kind for _, kind, _ in decode(spark, texts)] == written
 
 
+def test_depth_escaped_names_and_long_numbers_change_nothing(spark):
+    deep = "[" * 3000 + "1.0" + "]" * 3000
+    texts = [f'{{"x": {extra}, "kind": 3.00, "size": 1}}' for extra in ("[[[[[[[[[0]]]]]]]]]", deep, "7" * 1500)]
+    assert decode(spark, [*texts, '{"\\u006bind": 3.00, "size": "1"}']) == [(True, "3.00", 1.0)] * 4
+    assert decode(spark, [f'{{"kind": {deep}}}', f'{{"kind": {deep}]}}']) == [(True, deep, None), (False, None, None)]
+
+
 def test_strings_absent_fields_and_repeated_names(spark):
     cases = {
         "{}": None,

@@ -78,6 +78,7 @@ def test_strict_reading_fails_on_the_first_bad_line(spark, tmp_path):
 def test_topics_are_opened_by_address():
     assert topics.open_topic("kafka://a:1,b:2/feed") == topics.KafkaTopic("a:1,b:2", "feed")
     assert topics.open_topic("hdfs://a/feed") == topics.FolderTopic("hdfs://a/feed")
+    assert topics.open_topic("kafka://a:1/feed", 100).max_messages == topics.open_topic("feed", 100).max_messages == 100
     with pytest.raises(ValueError, match="kafka://host"):
         topics.open_topic("kafka://a:1")
 
@@ -85,12 +86,13 @@ def test_topics_are_opened_by_address():
 def test_both_kinds_of_topic_give_the_same_columns(spark, tmp_path):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     from_kafka = topics.from_kafka_records(table(spark, schema, [(b"7", "шаг".encode(), 2, 41, at(0))]))
-    assert tuples(from_kafka) == [(41, 2, at(0), "7", "шаг")]
+    assert tuples(from_kafka) == [(41 * 2**22 + 2, 2, at(0), "7", "шаг")]
     folder = topics.FolderTopic(str(tmp_path))
     folder.publish(from_kafka)
     folder.publish(from_kafka)
     assert folder.read(spark).dtypes == folder.read_stream(spark).dtypes == from_kafka.dtypes
     assert tuples(folder.read(spark).select("msg_key", "msg_value")) == [("7", "шаг")] * 2
+    assert folder.read(spark).select("message_id").distinct().count() == 2
 
 
 def test_image_folder_paths_are_relative_and_typed_by_ending(spark, tmp_path):
