@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsemill.declarations import PORTAL_RULES
-from pulsemill.operators.catalog import CATALOG_SCHEMA, catalog_entries, upsert_documents, with_embedding
-from pulsemill.operators.embedding import Encoder, embed_text, word_encoder
+from pulsemill.functions.text import content_key
+from pulsemill.operators.catalog import (
+    CATALOG_SCHEMA,
+    catalog_entries,
+    encoder_report,
+    is_stale,
+    reembed_stale,
+    upsert_documents,
+)
+from pulsemill.operators.embedding import WORD_ENCODER, Encoder, embed_text
+from pulsemill.operators.joins import join_lookup
 from pulsemill.operators.pages import FETCH_SCHEMA, SectionRule, build_documents, parse_pages
+from pulsemill.operators.similarity.cells import IndexSettings
 from pulsemill.operators.similarity.matching import Cut
-from pulsemill.operators.similarity.search import approximate_search, semantic_search
-from pulsemill.runtime.session import run_together, spread
+from pulsemill.operators.similarity.search import DEFAULT_INDEX, DEFAULT_RECALL, approximate_search, semantic_search
 from pulsemill.runtime.workspace import materialize
 from pulsemill.sources.tables import is_table, read_table, stream_table
 from pulsemill.sources.versions import Versions, read_current
 from pulsemill.streaming.catalog import CatalogRefresher
 
+logger = logging.getLogger(__name__)
+
 
 def run_catalog_ingest(
     spark: SparkSession,
@@ -25,21 +38,34 @@ def run_catalog_ingest(
     catalog_folder: str,
     initial_catalog: str | None = None,
     rules: Sequence[SectionRule] = PORTAL_RULES,
-    encoder: Encoder = word_encoder,
+    encoder: Encoder = WORD_ENCODER,
 ) -> DataFrame:
     """Upsert the documents of crawled pages into the catalogue, as its next version.
 
     A catalogue that does not exist yet is created, from the table ``initial_catalog`` if one is given.
     Returns the new version, whose ``action`` says what became of each document.
     """
-    if is_table(catalog_folder):
-        raise ValueError("the catalogue is a folder of versions; pass a plain table as initial_catalog")
-    versions = Versions(spark, catalog_folder)
+    versions = _catalog_versions(spark, catalog_folder)
     stored = read_current(spark, catalog_folder if versions.newest() >= 0 else initial_catalog, CATALOG_SCHEMA)
     documents = build_documents(parse_pages(read_table(spark, pages_path), rules), rules)
     return versions.add(upsert_documents(stored, catalog_entries(documents, rules), encoder))
 
 
+def run_catalog_reembed(spark: SparkSession, catalog_folder: str, encoder: Encoder = WORD_ENCODER) -> DataFrame:
+    """Bring the catalogue into one encoder's vector space, embedding only the documents that are not in it.
+
+    How many documents each encoder had embedded, and how many lacked a vector, is logged and added to the
+    folder's ``encoder_reports``. Returns the catalogue with ``was_stale``; if none was, no version is added.
+    """
+    versions = _catalog_versions(spark, catalog_folder)
+    catalog = read_current(spark, versions.newest_path(), CATALOG_SCHEMA)
+    report = Versions(spark, f"{catalog_folder}/encoder_reports").add(encoder_report(catalog)).collect()
+    logger.info("documents by encoder: %s", report)
+    if all(row.encoder_id == encoder.name and not row.n_without_vector for row in report):
+        return catalog.withColumn("was_stale", F.lit(False))
+    return versions.add(reembed_stale(catalog, encoder))
+
+
 def run_catalog_refresh(
     spark: SparkSession,
     pages_path: str,
@@ -47,7 +73,7 @@ def run_catalog_refresh(
     initial_catalog: str | None = None,
     interval: str | None = None,
     rules: Sequence[SectionRule] = PORTAL_RULES,
-    encoder: Encoder = word_encoder,
+    encoder: Encoder = WORD_ENCODER,
 ) -> DataFrame:
     """Keep the catalogue current from pages as they arrive, and return it once the stream stops."""
     refresher = CatalogRefresher(read_current(spark, initial_catalog, CATALOG_SCHEMA), state_folder, rules, encoder)
@@ -62,11 +88,18 @@ def run_vector_search(
     hits: int = 5,
     min_certainty: float = 0.7,
     approximate: bool = False,
+    index: IndexSettings = DEFAULT_INDEX,
 ) -> DataFrame:
-    """Answer each search's ``query_vector`` with its nearest catalogue documents, by their stored embeddings."""
+    """Answer each search's ``query_vector`` with its nearest catalogue documents, by their stored embeddings.
+
+    A catalogue with vectors of several encoders is refused, since a query could reach only a part of it.
+    """
     searches = read_table(spark, searches_path)
     catalog = read_current(spark, catalog_path, CATALOG_SCHEMA)
-    return (approximate_search if approximate else semantic_search)(searches, catalog, Cut(hits, min_certainty))
+    if len(spaces := encoder_report(catalog).where("n_embedded > 0").take(2)) > 1:
+        raise ValueError(f"the catalogue mixes the encoders {[row.encoder_id for row in spaces]}; re-embed it first")
+    search = approximate_search if approximate else semantic_search
+    return search(searches, catalog, Cut(hits, min_certainty), settings=index)
 
 
 def run_text_search(
@@ -74,23 +107,30 @@ def run_text_search(
     searches_path: str,
     catalog_path: str,
     hits: int = 5,
-    min_certainty: float = 0.0,
-    encoder: Encoder = word_encoder,
+    min_certainty: float = 0.7,
+    approximate: bool = False,
+    index: IndexSettings = DEFAULT_INDEX,
+    encoder: Encoder = WORD_ENCODER,
 ) -> DataFrame:
-    """Answer each search's ``query_text`` with its nearest catalogue documents.
+    """Answer each search's ``query_text`` with its nearest catalogue documents, by their stored embeddings.
 
-    Stored embeddings may come from other encoders, so documents and queries are both embedded here.
-    With the default encoder a certainty near 0.5 means that no word is shared, and a text without
-    words has no hits.
+    Only the distinct query texts are embedded, so a catalogue with stale documents is refused. Hits below
+    ``min_certainty`` fill the answer up and have ``is_certain`` false. With the default encoder a certainty
+    near 0.5 means that no word is shared, and a text without words has no hits.
     """
-    documents = spread(read_current(spark, catalog_path, CATALOG_SCHEMA).select("doc_key", "title", "uri", "content"))
-    searches = spread(read_table(spark, searches_path).select("search_id", "query_text"))
-    query_vector = embed_text(["query_text"], encoder).alias("query_vector")
-    embedded = run_together(
-        spark,
-        {
-            "catalog": lambda: materialize(with_embedding(documents, encoder).drop("content")),
-            "searches": lambda: materialize(searches.select("search_id", query_vector)),
-        },
-    )
-    return semantic_search(embedded["searches"], embedded["catalog"], Cut(hits, min_certainty))
+    catalog = read_current(spark, catalog_path, CATALOG_SCHEMA)
+    if not catalog.where(is_stale(encoder)).isEmpty():
+        raise ValueError(f"some documents have no vector of the encoder {encoder.name}; re-embed the catalogue first")
+    searches = read_table(spark, searches_path).withColumn("text_key", content_key("query_text"))
+    texts = searches.select(F.col("text_key").alias("search_id"), "query_text").distinct()
+    queries = materialize(texts.select("search_id", embed_text(["query_text"], encoder).alias("query_vector")))
+    found = semantic_search(queries, catalog, Cut(hits, 0.0), DEFAULT_RECALL if approximate else None, index)
+    answers = materialize(found.withColumnRenamed("search_id", "text_key"))
+    answered = join_lookup(searches.select("search_id", "text_key"), answers, ["text_key"], "inner").drop("text_key")
+    return answered.withColumn("is_certain", F.col("certainty") >= min_certainty)
+
+
+def _catalog_versions(spark: SparkSession, folder: str) -> Versions:
+    if is_table(folder):
+        raise ValueError("the catalogue is a folder of versions; pass a plain table to the ingest as initial_catalog")
+    return Versions(spark, folder)

@@ -1,20 +1,21 @@
-"""The search catalogue: one document per title."""
+"""The search catalogue: one document per title, each with a vector and the name of the encoder that made it."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.functions.text import content_key
 from pulsemill.functions.vectors import vocabulary_position
-from pulsemill.operators.embedding import Encoder, embed_text, word_encoder
+from pulsemill.operators.embedding import WORD_ENCODER, Encoder, embed_text
 from pulsemill.operators.pages import SectionRule
 from pulsemill.operators.ranking import latest_per_key
 
 ENTRY_SCHEMA = "doc_key string, title string, uri string, content string, written_at timestamp"
-CATALOG_SCHEMA = f"{ENTRY_SCHEMA}, embedding array<float>"
+# A table without encoder_id is read with nulls there, which stand for an unknown encoder.
+CATALOG_SCHEMA = f"{ENTRY_SCHEMA}, encoder_id string, embedding array<float>"
 
 
 def catalog_entries(documents: DataFrame, rules: Sequence[SectionRule], per_crawl: bool = False) -> DataFrame:
@@ -30,12 +31,31 @@ def catalog_entries(documents: DataFrame, rules: Sequence[SectionRule], per_craw
     return latest.select("doc_key", "title", "uri", "content", F.col("crawl_at").alias("written_at"))
 
 
-def with_embedding(entries: DataFrame, encoder: Encoder = word_encoder) -> DataFrame:
-    """Set ``embedding`` from title and content."""
-    return entries.withColumn("embedding", embed_text(["title", "content"], encoder))
+def with_embedding(entries: DataFrame, encoder: Encoder = WORD_ENCODER) -> DataFrame:
+    """Set ``embedding`` from title and content, and ``encoder_id``."""
+    embedding = embed_text(["title", "content"], encoder)
+    return entries.withColumns({"encoder_id": F.lit(encoder.name), "embedding": embedding})
 
 
-def upsert_documents(stored: DataFrame, entries: DataFrame, encoder: Encoder = word_encoder) -> DataFrame:
+def is_stale(encoder: Encoder) -> Column:
+    """Tell whether a document's vector is absent or comes from another encoder."""
+    return ~F.col("encoder_id").eqNullSafe(encoder.name) | F.isnull("embedding")
+
+
+def reembed_stale(catalog: DataFrame, encoder: Encoder = WORD_ENCODER) -> DataFrame:
+    """Embed the stale documents anew and add ``was_stale``. The others never reach the encoder."""
+    marked = catalog.withColumn("was_stale", is_stale(encoder))
+    return marked.where(~F.col("was_stale")).unionByName(with_embedding(marked.where("was_stale"), encoder))
+
+
+def encoder_report(catalog: DataFrame) -> DataFrame:
+    """Count per ``encoder_id`` the documents that have a vector, ``n_embedded``, and those that lack one."""
+    return catalog.groupBy("encoder_id").agg(
+        F.count("embedding").alias("n_embedded"), F.count_if(F.isnull("embedding")).alias("n_without_vector")
+    )
+
+
+def upsert_documents(stored: DataFrame, entries: DataFrame, encoder: Encoder = WORD_ENCODER) -> DataFrame:
     """Merge ``catalog_entries`` into the catalogue and add ``action``: inserted, updated or kept.
 
     An entry replaces its stored document whole and is embedded anew. Nothing is deleted, and kept

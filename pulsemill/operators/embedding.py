@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +17,23 @@ from pyspark.sql import functions as F
 from pulsemill.functions.columns import ColumnOrName
 from pulsemill.runtime.batches import from_matrix
 
-# An encoder is called once per task, to load its model. It returns a function from a list of texts
-# to a matrix with one vector per text.
-Encoder = Callable[[], Callable[[list[str]], np.ndarray]]
-
 WORD_VECTOR_SIZE = 384
 
 _WORD = re.compile(r"[^\W_]+")
 _CACHED_WORDS = 2**16
 
 
-def word_encoder() -> Callable[[list[str]], np.ndarray]:
+class Encoder(NamedTuple):
+    """A vector space: its ``name``, which is stored beside each vector, and how to compute its vectors.
+
+    ``load`` is called once per task. It returns a function from a list of texts to a matrix with one vector per text.
+    """
+
+    name: str
+    load: Callable[[], Callable[[list[str]], np.ndarray]]
+
+
+def load_word_encoder() -> Callable[[list[str]], np.ndarray]:
     """The default encoder, which needs no model file and sees shared words but not shared meaning.
 
     A word stands for the random signs that its hash spells. A text is the sum of its words, each
@@ -47,12 +54,15 @@ def word_encoder() -> Callable[[list[str]], np.ndarray]:
     return lambda texts: np.array([encode(text) for text in texts])
 
 
-def embed_text(parts: Sequence[ColumnOrName], encoder: Encoder = word_encoder) -> Column:
+WORD_ENCODER = Encoder(f"hashed-words-{WORD_VECTOR_SIZE}", load_word_encoder)
+
+
+def embed_text(parts: Sequence[ColumnOrName], encoder: Encoder = WORD_ENCODER) -> Column:
     """Return the vector of the text columns joined by a space. Documents and queries share one space."""
 
     @F.arrow_udf("array<float>")
     def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = encoder()
+        encode = encoder.load()
         for texts in batches:
             distinct = texts.dictionary_encode()
             vectors = np.asarray(encode(distinct.dictionary.to_pylist()), np.float32)

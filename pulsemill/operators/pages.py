@@ -12,13 +12,14 @@ from dataclasses import dataclass
 from urllib.parse import urljoin
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from pulsemill.functions.columns import expand_once
 from pulsemill.functions.html import Element, Page, Selector
+from pulsemill.functions.text import flatten_text
 from pulsemill.operators.joins import join_lookup
 from pulsemill.operators.ranking import latest_per_key
 from pulsemill.runtime.session import spread
@@ -82,12 +83,14 @@ def parse_pages(fetches: DataFrame, rules: Sequence[SectionRule]) -> DataFrame:
         return pa.array([_extract(by_section, *page) for page in pages], arrow_type)
 
     extracted = expand_once(extract("page_kind", "site_section", "url", "html"))
-    return spread(fetches).select(*[name for name in fetches.columns if name != "html"], extracted)
+    parsed = spread(fetches).select(*[name for name in fetches.columns if name != "html"], extracted)
+    cards = F.transform("cards", lambda card: card.withField("title", _title(card["title"], rules)))
+    return parsed.withColumns({"cards": cards, "description": flatten_text("description")})
 
 
 def extract_links(fetches: DataFrame, rules: Sequence[SectionRule]) -> DataFrame:
-    """Return every card of every listing fetch as ``(fetch_id, crawl_at, site_section, card_no, title, uri)``."""
-    return _cards(parse_pages(fetches.where(F.col("page_kind") == LISTING), rules))
+    """Return the ``listed_cards`` of every listing fetch."""
+    return listed_cards(parse_pages(fetches.where(F.col("page_kind") == LISTING), rules))
 
 
 def extract_content(fetches: DataFrame, rules: Sequence[SectionRule]) -> DataFrame:
@@ -103,14 +106,23 @@ def build_documents(parsed: DataFrame, rules: Sequence[SectionRule]) -> DataFram
     The content is the description on the card's page. Without one it is the text of the external page
     that is linked there, empty if that was not fetched; and without such a link it is the title.
     """
-    pages = materialize(latest_per_key(parsed, ["crawl_at", "url"], ["fetch_id"]))
+    pages = materialize(last_tries(parsed))
+    return describe_cards(listed_cards(pages), pages, rules)
+
+
+def last_tries(fetches: DataFrame) -> DataFrame:
+    """Keep the last fetch of each url in each crawl."""
+    return latest_per_key(fetches, ["crawl_at", "url"], ["fetch_id"])
+
+
+def describe_cards(cards: DataFrame, pages: DataFrame, rules: Sequence[SectionRule]) -> DataFrame:
+    """Follow the links of some ``listed_cards`` into the ``last_tries`` of parsed pages, for ``build_documents``."""
     kind = F.col("page_kind")
     url = F.col("url")
     details = pages.where(kind == DETAIL).select("crawl_at", url.alias("uri"), "description", "external_links")
     externals = pages.where(kind == EXTERNAL).select(
         "crawl_at", url.alias("external_uri"), F.col("description").alias("external_text")
     )
-    cards = _cards(pages)
     linked = join_lookup(cards, details, ["crawl_at", "uri"])
     linked = linked.withColumn("external_uri", F.try_element_at("external_links", "site_section"))
     linked = join_lookup(linked, externals, ["crawl_at", "external_uri"])
@@ -128,12 +140,24 @@ def build_documents(parsed: DataFrame, rules: Sequence[SectionRule]) -> DataFram
     return linked.select(*cards.columns, content.alias("content"), source.alias("content_source"))
 
 
-def _cards(parsed: DataFrame) -> DataFrame:
-    origin = ["fetch_id", "crawl_at", "site_section"]
+def listed_cards(parsed: DataFrame) -> DataFrame:
+    """Return the cards of parsed pages as ``(fetch_id, crawl_at, site_section, url, card_no, title, uri)``."""
+    origin = ["fetch_id", "crawl_at", "site_section", "url"]
     cards = parsed.select(*origin, F.posexplode("cards").alias("position", "card"))
     return cards.select(*origin, (F.col("position") + 1).alias("card_no"), "card.title", "card.uri")
 
 
+def _title(found: Column, rules: Sequence[SectionRule]) -> Column:
+    """Finish a card's title by its section's rule: lines are put on one, and attributes stay as they are written."""
+
+    def finish(rule: SectionRule) -> Column:
+        if rule.title_attributes:
+            return F.concat(found, F.lit(rule.title_suffix))
+        return flatten_text(found, rule.title_separator, collapse=False, suffix=rule.title_suffix)
+
+    return F.coalesce(*[F.when(F.col("site_section") == rule.section, finish(rule)) for rule in rules], found)
+
+
 def _extract(rules: dict[str, SectionRule], kind: str, section: str, url: str, html: str | None) -> dict:
     page = Page(html or "")
     rule = rules.get(section)
@@ -150,15 +174,16 @@ def _extract(rules: dict[str, SectionRule], kind: str, section: str, url: str, h
 def _read_card(page: Page, card: Element, rule: SectionRule, url: str) -> dict:
     head = page.find(*rule.title_element, within=card)
     if rule.title_attributes:
-        parts = [head.attributes.get(name, "") if head else "" for name in rule.title_attributes]
+        attributes = head.attributes if head else {}
+        title = rule.title_separator.join(attributes.get(name, "") for name in rule.title_attributes)
     else:
-        parts = page.lines(head) if head else []
+        title = _text(page, head) or ""
     link = card.parent if rule.link_on_parent else page.find(*rule.link_element, within=card)
-    return {"title": rule.title_separator.join(parts) + rule.title_suffix, "uri": _resolve(url, link)}
+    return {"title": title, "uri": _resolve(url, link)}
 
 
 def _text(page: Page, element: Element | None) -> str | None:
-    return (" ".join(page.lines(element)) or None) if element else None
+    return ("\n".join(page.lines(element)) or None) if element else None
 
 
 def _resolve(url: str, link: Element | None) -> str | None:

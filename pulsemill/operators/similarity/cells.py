@@ -22,18 +22,32 @@ from pulsemill.operators.similarity.matching import DOCUMENT, QUERY, VECTOR, Cut
 from pulsemill.runtime.batches import row_chunks, sum_partitions
 from pulsemill.runtime.workspace import materialize
 
-# The centres travel to every task, which bounds their number.
-MAX_CELLS = 8192
 # A tile holds about this many documents and this many queries at most.
 TILE_ROWS = 32_768
 
-_SAMPLE_PER_CELL = 64
 _CENTRE_PASSES = 4
 _ROWS_PER_STEP = 512
 # Angles are widened by this much before a cell is ruled out, to cover errors in the arc cosine.
 _ANGLE_SLACK = 1e-6
 
 
+@dataclass(frozen=True)
+class IndexSettings:
+    """How an index is fitted. Every document is indexed whatever these are, and exact results never change.
+
+    Attributes:
+        max_cells: The most cells; their centres travel to every task.
+        sample_per_cell: How many documents per cell the centres are fitted on.
+        tuning_searches: How many searches the approximate search measures its recall on.
+        seed: The seed of both samples.
+    """
+
+    max_cells: int = 8192
+    sample_per_cell: int = 64
+    tuning_searches: int = 1000
+    seed: int = 0
+
+
 def hit_schema(queries: DataFrame, documents: DataFrame) -> str:
     """Return the schema of ``DocumentBlock.hits`` for the key types of these tables."""
     query = queries.schema[QUERY].dataType
@@ -51,9 +65,9 @@ class CellIndex:
     radii: np.ndarray
 
     @classmethod
-    def build(cls, documents: DataFrame, n_documents: int, seed: int) -> CellIndex:
+    def build(cls, documents: DataFrame, n_documents: int, settings: IndexSettings) -> CellIndex:
         """Index all documents in about as many cells as each cell has members."""
-        centres = _fit_centres(documents, n_documents, min(math.isqrt(n_documents), MAX_CELLS), seed)
+        centres = _fit_centres(documents, n_documents, settings)
 
         @F.arrow_udf("cell int, cosine double")
         def nearest_centre(vectors: pa.Array) -> pa.Array:
@@ -117,9 +131,11 @@ def _tiled(rows: DataFrame, key: str, counts: np.ndarray, other_key: str, other_
     )
 
 
-def _fit_centres(documents: DataFrame, n_documents: int, n_cells: int, seed: int) -> np.ndarray:
+def _fit_centres(documents: DataFrame, n_documents: int, settings: IndexSettings) -> np.ndarray:
     """Run spherical k-means on a sample. The centres affect the cost of a search, not what is indexed."""
-    is_sampled = uniform_draw([DOCUMENT], seed, "centres") < _SAMPLE_PER_CELL * n_cells / n_documents
+    seed = settings.seed
+    n_cells = min(math.isqrt(n_documents), settings.max_cells)
+    is_sampled = uniform_draw([DOCUMENT], seed, "centres") < settings.sample_per_cell * n_cells / n_documents
     sample = materialize(documents.where(is_sampled).hint("rebalance", DOCUMENT))
     centres = unit_rows(sample_rows(sample, [DOCUMENT], seed, n_cells).toArrow().sort_by("draw")[VECTOR])
     for _ in range(_CENTRE_PASSES):

@@ -18,46 +18,55 @@ from pyspark.sql import functions as F
 from pulsemill.operators.joins import fits_broadcast, join_lookup
 from pulsemill.operators.ranking import top_n_per_group
 from pulsemill.operators.sampling import sample_rows
-from pulsemill.operators.similarity.cells import CellIndex, hit_schema
+from pulsemill.operators.similarity.cells import CellIndex, IndexSettings, hit_schema
 from pulsemill.operators.similarity.matching import DOCUMENT, QUERY, VECTOR, Cut, DocumentBlock, unit_rows
 from pulsemill.runtime.batches import local_table
 from pulsemill.runtime.session import spread
 from pulsemill.runtime.workspace import materialize
 
 DEFAULT_CUT = Cut()
+DEFAULT_INDEX = IndexSettings()
+DEFAULT_RECALL = 0.96
 
 # The exact search first visits this many cells, to learn how near a query's hits are.
 _SCOUTED_CELLS = 4
-# The approximate search tunes itself on the exact hits of this many random searches.
-_TUNING_SEARCHES = 1000
 
 # Takes queries, documents and the number of those, and returns the hits.
 Matcher = Callable[[DataFrame, DataFrame, int], DataFrame]
 
 
-def semantic_search(searches: DataFrame, catalog: DataFrame, cut: Cut = DEFAULT_CUT, seed: int = 0) -> DataFrame:
-    """Return the exact hits as ``(search_id, rank, doc_key, title, uri, certainty)``.
+def semantic_search(
+    searches: DataFrame,
+    catalog: DataFrame,
+    cut: Cut = DEFAULT_CUT,
+    recall: float | None = None,
+    settings: IndexSettings = DEFAULT_INDEX,
+) -> DataFrame:
+    """Return the hits as ``(search_id, rank, doc_key, title, uri, certainty)``; without a ``recall``, exactly.
 
     A catalogue that is measured to be small is broadcast, and the searches are not shuffled. A large
     one is indexed, and each distinct query vector visits only the cells that could hold one of its
-    hits. The seed affects that index but never the result.
+    hits. With a ``recall`` it visits those that ``approximate_search`` would.
     """
-    hits = _hits(searches, catalog, partial(_match_exactly, cut, seed))
+    match = partial(_match_exactly, cut, settings) if recall is None else _nearby_matcher(cut, recall, settings)
+    hits = _hits(searches, catalog, match)
     described = join_lookup(hits, catalog.select("doc_key", "title", "uri"), ["doc_key"], "inner")
     return described.select("search_id", "rank", "doc_key", "title", "uri", "certainty")
 
 
 def approximate_search(
-    searches: DataFrame, catalog: DataFrame, cut: Cut = DEFAULT_CUT, recall: float = 0.96, seed: int = 0
+    searches: DataFrame,
+    catalog: DataFrame,
+    cut: Cut = DEFAULT_CUT,
+    recall: float = DEFAULT_RECALL,
+    settings: IndexSettings = DEFAULT_INDEX,
 ) -> DataFrame:
     """Return ``(search_id, doc_keys, certainties)`` for every search, from its nearest cells only.
 
     The number of cells is the least that finds the share ``recall`` of the exact hits of a sample of the
     searches, so it adapts to how well the vectors cluster. Certainties are exact.
     """
-    if not 0 < recall <= 1:
-        raise ValueError(f"recall must be above 0 and at most 1, got {recall}")
-    hits = _hits(searches, catalog, partial(_match_nearby, cut, recall, seed))
+    hits = _hits(searches, catalog, _nearby_matcher(cut, recall, settings))
     in_order = F.sort_array(F.collect_list(F.struct("rank", "doc_key", "certainty")))
     return searches.join(hits.groupBy("search_id").agg(in_order.alias("hits")), "search_id", "left").select(
         "search_id",
@@ -85,10 +94,12 @@ def _usable(df: DataFrame) -> DataFrame:
     return df.where((largest > 0) & ~F.array_contains(VECTOR, F.lit(float("nan")).cast("float")))
 
 
-def _match_exactly(cut: Cut, seed: int, queries: DataFrame, documents: DataFrame, count: int) -> DataFrame:
+def _match_exactly(
+    cut: Cut, settings: IndexSettings, queries: DataFrame, documents: DataFrame, count: int
+) -> DataFrame:
     if fits_broadcast(documents):
         return _match_broadcast(queries, documents, cut)
-    index = CellIndex.build(documents, count, seed)
+    index = CellIndex.build(documents, count, settings)
 
     def match_distinct(distinct: DataFrame) -> DataFrame:
         scouts = materialize(distinct.withColumn("cells", index.nearest_cells(_SCOUTED_CELLS)))
@@ -112,19 +123,26 @@ def _match_broadcast(queries: DataFrame, documents: DataFrame, cut: Cut) -> Data
     return queries.mapInArrow(match_batches, hit_schema(queries, documents))
 
 
+def _nearby_matcher(cut: Cut, recall: float, settings: IndexSettings) -> Matcher:
+    if not 0 < recall <= 1:
+        raise ValueError(f"recall must be above 0 and at most 1, got {recall}")
+    return partial(_match_nearby, cut, recall, settings)
+
+
 def _match_nearby(
-    cut: Cut, recall: float, seed: int, queries: DataFrame, documents: DataFrame, count: int
+    cut: Cut, recall: float, settings: IndexSettings, queries: DataFrame, documents: DataFrame, count: int
 ) -> DataFrame:
-    index = CellIndex.build(documents, count, seed)
-    cells = index.nearest_cells(_probes_for_recall(index, queries, cut, recall, seed))
+    index = CellIndex.build(documents, count, settings)
+    cells = index.nearest_cells(_probes_for_recall(index, queries, cut, recall, settings))
     return _per_distinct_vector(
         queries, lambda distinct: _best(index.search(materialize(distinct.withColumn("cells", cells)), cut), cut)
     )
 
 
-def _probes_for_recall(index: CellIndex, queries: DataFrame, cut: Cut, recall: float, seed: int) -> int:
+def _probes_for_recall(index: CellIndex, queries: DataFrame, cut: Cut, recall: float, settings: IndexSettings) -> int:
     """Return how many nearest cells hold the wanted share of a sample's exact hits."""
-    sample = sample_rows(queries, [QUERY], seed, _TUNING_SEARCHES).select((F.col("draw") - 1).alias(QUERY), VECTOR)
+    drawn = sample_rows(queries, [QUERY], settings.seed, settings.tuning_searches)
+    sample = drawn.select((F.col("draw") - 1).alias(QUERY), VECTOR)
     asked = sample.toArrow().sort_by(QUERY)
     if not asked.num_rows:
         return 1

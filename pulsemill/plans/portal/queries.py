@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsemill.declarations import PORTAL_RULES
-from pulsemill.jobs.portal import run_catalog_ingest, run_catalog_refresh, run_text_search, run_vector_search
+from pulsemill.jobs.portal import (
+    run_catalog_ingest,
+    run_catalog_reembed,
+    run_catalog_refresh,
+    run_text_search,
+    run_vector_search,
+)
 from pulsemill.operators import pages
 from pulsemill.operators.embedding import embed_text
 from pulsemill.operators.profiling import vector_mean
@@ -47,14 +53,23 @@ def crawl_document_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the crawled documents into the catalogue by title."""
-    return _ingest(spark, data_dir, new_work_folder(spark, "catalog")).drop("embedding")
+    return _ingest(spark, data_dir, new_work_folder(spark, "catalog")).drop("encoder_id", "embedding")
 
 
 def catalog_hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrive at the same catalogue by following the crawls as a stream."""
     fetches = table_path(data_dir, "portal_pages")
     stored = table_path(data_dir, "catalog_docs")
-    return run_catalog_refresh(spark, fetches, new_work_folder(spark, "catalog_refresh"), stored).drop("embedding")
+    refreshed = run_catalog_refresh(spark, fetches, new_work_folder(spark, "catalog_refresh"), stored)
+    return refreshed.drop("encoder_id", "embedding")
+
+
+def catalog_reembed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the pages, then embed the documents that still have an outside encoder's vector or none."""
+    folder = new_work_folder(spark, "catalog")
+    _ingest(spark, data_dir, folder)
+    columns = ["doc_key", "title", "uri", "content", "written_at", "was_stale", "encoder_id", "embedding"]
+    return run_catalog_reembed(spark, folder).select(columns)
 
 
 def catalog_mean_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +88,8 @@ def semantic_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portal_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the pages, then answer every search by its text with five documents."""
+    """Ingest the pages, bring the catalogue into one vector space, and answer every search's text from it."""
     folder = new_work_folder(spark, "catalog")
     _ingest(spark, data_dir, folder)
+    run_catalog_reembed(spark, folder)
     return run_text_search(spark, table_path(data_dir, "search_requests"), folder)

@@ -5,9 +5,10 @@ import re
 import numpy as np
 import pytest
 
-from pulsemill.jobs.portal import run_catalog_ingest
+from pulsemill.jobs.portal import run_catalog_ingest, run_catalog_reembed, run_text_search, run_vector_search
 from pulsemill.jobs.search_log import run_log_merge
 from pulsemill.operators.clicks import LOG_SCHEMA, click_metrics
+from pulsemill.operators.embedding import WORD_ENCODER
 from pulsemill.plans.clicks import queries as clicks
 from pulsemill.plans.portal import queries as portal
 from tests.helpers import plain
@@ -78,6 +79,37 @@ def test_ingest_creates_the_catalogue_and_a_second_run_changes_no_document(spark
     assert_same_rows(run_catalog_ingest(spark, *paths), [(*document, "updated") for *document, _ in first], tolerance=0)
 
 
+def test_reembedding_gives_every_document_the_current_encoders_vector(spark, data_dir, catalog):
+    rows = frame(portal.catalog_reembed(spark, data_dir))
+    assert dict(zip(rows.doc_key, rows.was_stale, strict=True)) == {key: not n_crawls for key, *_, n_crawls in catalog}
+    assert set(rows.encoder_id) == {WORD_ENCODER.name}
+    assert np.allclose(np.stack(rows.embedding), WORD_ENCODER.load()(rows.title + " " + rows.content), atol=1e-6)
+
+
+def test_searches_use_stored_vectors_of_one_space(spark, small_data_dir, tmp_path):
+    folder, searches = str(tmp_path / "catalog"), str(tmp_path / "searches")
+    tables = (f"{small_data_dir}/portal_pages.parquet", folder, f"{small_data_dir}/catalog_docs.parquet")
+    document = run_catalog_ingest(spark, *tables).where("action = 'inserted'").orderBy("doc_key").first()
+    text = f"{document.title}: {document.content}"
+    asked = [(search_id, text, document.embedding) for search_id in range(3)]
+    table(spark, "search_id bigint, query_text string, query_vector array<float>", asked).write.parquet(searches)
+    for search in (run_vector_search, run_text_search):
+        with pytest.raises(ValueError, match="re-embed"):
+            search(spark, searches, folder)
+
+    run_catalog_reembed(spark, folder)
+    only_the_query = WORD_ENCODER._replace(load=lambda: lambda texts: [{text: document.embedding}[t] for t in texts])
+    assert run_catalog_reembed(spark, folder, only_the_query).where("was_stale").isEmpty()
+    assert not (tmp_path / "catalog" / "version=2").exists()
+    for hits in (
+        run_vector_search(spark, searches, folder),
+        run_text_search(spark, searches, folder, encoder=only_the_query).where("is_certain"),
+        run_text_search(spark, searches, folder, approximate=True, encoder=only_the_query),
+    ):
+        best = hits.where("rank = 1").select("search_id", "doc_key")
+        assert_same_rows(best, [(search_id, document.doc_key) for search_id in range(3)])
+
+
 def test_approximate_search_finds_nine_in_ten_exact_hits(spark, data_dir):
     exact = frame(portal.semantic_search(spark, data_dir))
     weakest = exact.groupby("search_id").certainty.min()
@@ -91,6 +123,7 @@ def test_text_search_puts_a_document_with_a_query_word_first(spark, data_dir, ca
     asked = {row["search_id"]: words(row["query_text"]) for row in stored_records(data_dir, "search_requests")}
     hits = frame(portal.portal_text_search(spark, data_dir))
     assert hits.groupby("search_id").doc_key.nunique().to_dict() == {key: 5 for key, text in asked.items() if text}
+    assert (hits.is_certain == (hits.certainty >= 0.7)).all()
     known = set().union(*documents.values())
     best = hits[hits["rank"] == 1].itertuples()
     answerable = [hit for hit in best if asked[hit.search_id] & known]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pulsemill.declarations import PORTAL_RULES
 from pulsemill.functions.html import Page, Selector
 from pulsemill.operators import catalog, pages
-from pulsemill.operators.embedding import embed_text
+from pulsemill.operators.embedding import Encoder, embed_text
 from tests.helpers.portal import SITE, detail, fetch, listing
 from tests.helpers.tables import assert_same_rows, at, evaluate, table, tuples
 
@@ -30,8 +30,9 @@ def documents_of(spark, fetches):
         ('<p class="X">a</p><p class="x-1">b</p><p class="x">c</p><p class="x">d</p>', ["c"]),
         ('<![broken]><div class="x">a<![if b]>c</div>', ["ac"]),
         ('<div class="x">' + "<i>" * 5000 + "deep</div>", ["deep"]),
+        (f'<div class="x">a&#{"9" * 5000};<p title="&#{"9" * 5000};">&#{"0" * 5000}98;<p>c', ["a\ufffd", "b", "c"]),
     ],
-    ids=["spaces", "unclosed", "hidden", "stray", "look-alikes", "marked", "deep"],
+    ids=["spaces", "unclosed", "hidden", "stray", "look-alikes", "marked", "deep", "overlong"],
 )
 def test_visible_lines(html, lines):
     page = Page(html)
@@ -84,13 +85,14 @@ def test_the_last_card_of_a_title_wins_by_crawl_then_section(spark):
 
 
 def test_upsert_embeds_only_what_it_writes(spark):
-    stored = table(spark, catalog.CATALOG_SCHEMA, [(key, "t", "u", "c", at(0), [9.0]) for key in "ab"])
+    stored = table(spark, catalog.CATALOG_SCHEMA, [(key, "t", "u", "c", at(0), None, [9.0]) for key in "ab"])
     entries = table(spark, catalog.ENTRY_SCHEMA, [(key, "new", None, "", at(1)) for key in "bc"])
-    merged = catalog.upsert_documents(stored, entries, lambda: lambda texts: [[len(text)] for text in texts])
+    by_length = Encoder("length", lambda: lambda texts: [[len(text)] for text in texts])
+    merged = catalog.upsert_documents(stored, entries, by_length)
     assert sorted(tuples(merged)) == [
-        ("a", "t", "u", "c", at(0), [9.0], "kept"),
-        ("b", "new", None, "", at(1), [4.0], "updated"),
-        ("c", "new", None, "", at(1), [4.0], "inserted"),
+        ("a", "t", "u", "c", at(0), None, [9.0], "kept"),
+        ("b", "new", None, "", at(1), "length", [4.0], "updated"),
+        ("c", "new", None, "", at(1), "length", [4.0], "inserted"),
     ]
 
 

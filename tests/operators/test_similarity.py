@@ -45,7 +45,7 @@ def test_exact_search_of_an_indexed_catalogue(tables, vectors, nothing_fits_broa
 
 def test_the_index_rules_out_most_cells_of_clustered_vectors(spark):
     index = cells.CellIndex.build(
-        table(spark, "document int, vector array<float>", enumerate(clustered(400, 4))), 400, 0
+        table(spark, "document int, vector array<float>", enumerate(clustered(400, 4))), 400, cells.IndexSettings()
     )
     queries = table(spark, "vector array<float>, wanted double", [(vector, 0.95) for vector in clustered(50, 5)])
     visited = [len(row[0]) for row in queries.select(index.reachable_cells(queries.wanted)).collect()]
