@@ -59,11 +59,19 @@ def click_metrics(log: DataFrame, max_position: int = MAX_POSITION) -> DataFrame
     ``ahc`` is the mean position of the clicked searches. A stray position counts there but in no
     click-through. Quotients have four decimals and are 0 without a denominator.
     """
+    return metrics_of_counts(click_position_counts(log, max_position), max_position)
+
+
+def metrics_of_counts(counts: DataFrame, max_position: int = MAX_POSITION) -> DataFrame:
+    """Return the ``click_metrics`` of a log from its ``click_position_counts``."""
     position = F.col("link_pos")
-    searches = F.count("*")
+
+    def searches(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n_searches"))), F.lit(0))
+
+    every = searches(F.lit(True))
     click_through = [
-        rounded_ratio(F.count_if(position.between(1, at)), searches).alias(f"ctr_{at}")
-        for at in range(1, max_position + 1)
+        rounded_ratio(searches(position.between(1, at)), every).alias(f"ctr_{at}") for at in range(1, max_position + 1)
     ]
-    mean_position = rounded_ratio(F.sum(position), F.count_if(position != 0))
-    return log.agg(searches.alias("searches_count"), *click_through, mean_position.alias("ahc"))
+    mean_position = rounded_ratio(F.sum(position * F.col("n_searches")), searches(position != 0))
+    return counts.agg(every.alias("searches_count"), *click_through, mean_position.alias("ahc"))

@@ -104,6 +104,10 @@ class ChangeLog:
             rows = narrow(rows).select(rows.columns)
         return self._newest_rows(rows) if len(parts) > 1 else rows.drop(VERSION)
 
+    def rows(self, version: int) -> DataFrame:
+        """Return the rows stored up to ``version`` without merging them, which suits keys that are written once."""
+        return self._scan(_parts(version)).drop(VERSION)
+
     def _scan(self, versions: Sequence[int]) -> DataFrame:
         reader = self._versions.spark.read.schema(f"{self._schema}, {VERSION} int")
         return reader.option("basePath", self._versions.folder).parquet(*map(self._versions.path, versions))

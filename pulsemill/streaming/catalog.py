@@ -4,14 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pulsemill.functions.text import content_key
 from pulsemill.operators.catalog import CATALOG_SCHEMA, ENTRY_SCHEMA, catalog_entries, with_embedding
-from pulsemill.operators.embedding import Encoder, word_encoder
+from pulsemill.operators.embedding import WORD_ENCODER, Encoder
 from pulsemill.operators.joins import join_lookup
-from pulsemill.operators.pages import PARSED_SCHEMA, SectionRule, build_documents, parse_pages
+from pulsemill.operators.pages import (
+    PARSED_SCHEMA,
+    SectionRule,
+    build_documents,
+    describe_cards,
+    last_tries,
+    listed_cards,
+    parse_pages,
+)
 from pulsemill.operators.records import lookup_records
 from pulsemill.runtime.workspace import materialize
 from pulsemill.sources.versions import ChangeLog
@@ -21,12 +30,12 @@ from pulsemill.streaming.runner import start_stream
 class CatalogRefresher:
     """Upserts each crawl's documents into a stored catalogue, whatever order its pages arrive in.
 
-    A page is parsed once and its extract kept. A delivery rebuilds the entries of the crawls that it
-    adds pages to, and rewrites only the documents whose entries changed. That includes taking an
-    entry back, when a later try at a listing page no longer shows its card.
+    A page is parsed once and its extract kept. A delivery rebuilds only the entries of the cards whose
+    listing, detail or external page it brings, and rewrites only the documents whose entries changed.
+    That includes taking an entry back, when a later try at a listing page no longer shows its card.
     """
 
-    def __init__(self, stored: DataFrame, folder: str, rules: Sequence[SectionRule], encoder: Encoder = word_encoder):
+    def __init__(self, stored: DataFrame, folder: str, rules: Sequence[SectionRule], encoder: Encoder = WORD_ENCODER):
         spark = stored.sparkSession
         self._stored = stored
         self._folder = folder
@@ -55,11 +64,19 @@ class CatalogRefresher:
         self._written.put(self._changed_documents(changes, delivery), delivery)
 
     def _changed_entries(self, fetches: DataFrame, delivery: int) -> DataFrame:
-        """Return the new, changed and withdrawn entries of these fetches' crawls; ``n_crawls`` is 1, 0 and -1."""
-        of_crawls = _crawl_filter(fetches) if delivery else lambda rows, _: rows
-        pages = self._pages.read(delivery, lambda rows: of_crawls(rows, "crawl_at"))
-        rebuilt = catalog_entries(build_documents(pages, self._rules), self._rules, per_crawl=True)
-        known = self._entries.read(delivery - 1, lambda rows: of_crawls(rows, "written_at"))
+        """Return the entries that these fetches add, change and withdraw; ``n_crawls`` is 1, 0 and -1."""
+        if delivery:
+            arrived = materialize(fetches.select("crawl_at", "url").distinct())
+            in_crawls = _crawl_bounds(arrived)
+            pages = self._pages.rows(delivery).where(in_crawls("crawl_at"))
+            titles = _touched_titles(pages, arrived)
+            documents = _documents_titled(pages, titles, self._rules)
+            keys = titles.select(content_key("title").alias("doc_key"), F.col("crawl_at").alias("written_at"))
+            known = self._entries.read(delivery - 1, lambda rows: _among(rows.where(in_crawls("written_at")), keys))
+        else:
+            documents = build_documents(self._pages.read(delivery), self._rules)
+            known = self._entries.read(delivery - 1)
+        rebuilt = catalog_entries(documents, self._rules, per_crawl=True)
         text = F.struct("title", "uri", "content")
         before = known.select("doc_key", "written_at", text.alias("before"))
         changed = rebuilt.join(before, ["doc_key", "written_at"], "full").where(~text.eqNullSafe(F.col("before")))
@@ -90,12 +107,29 @@ class CatalogRefresher:
         return with_embedding(winners.select("doc_key", "entry.*", "n_crawls"), self._encoder)
 
 
-def _crawl_filter(fetches: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
-    """Return a function that keeps the rows whose given time column names a crawl of these fetches."""
-    crawls = materialize(fetches.select("crawl_at").distinct())
-    bounds = crawls.agg(F.unix_micros(F.min("crawl_at")), F.unix_micros(F.max("crawl_at"))).first()
-    first, last = (F.timestamp_micros(F.lit(micros)) for micros in bounds)
-    # The constant bounds let a scan skip the files of older crawls.
-    return lambda rows, time: join_lookup(
-        rows.where(F.col(time).between(first, last)), crawls.toDF(time), [time], "left_semi"
-    )
+def _crawl_bounds(fetches: DataFrame) -> Callable[[str], Column]:
+    """Return a test for times within the crawls of these fetches. Its constants let a scan skip older files."""
+    bounds = fetches.agg(F.unix_micros(F.min("crawl_at")), F.unix_micros(F.max("crawl_at"))).first()
+    return lambda time: F.col(time).between(*(F.timestamp_micros(F.lit(micros)) for micros in bounds))
+
+
+def _touched_titles(pages: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Return ``(crawl_at, title)`` of the cards that stand on an arrived url, or reach one by a link or two."""
+    exits = pages.select("crawl_at", F.col("url").alias("uri"), F.explode(F.map_values("external_links")).alias("url"))
+    targets = materialize(_among(exits, arrived).select("crawl_at", "uri").union(arrived))
+    cards = listed_cards(pages)
+    return materialize(_among(cards, arrived).union(_among(cards, targets)).select("crawl_at", "title").distinct())
+
+
+def _documents_titled(pages: DataFrame, titles: DataFrame, rules: Sequence[SectionRule]) -> DataFrame:
+    """Return the rows of ``build_documents`` with these titles, shuffling only the pages that they rest on."""
+    cards = materialize(_among(listed_cards(pages), titles))
+    listings = _among(pages.select("crawl_at", "url", "fetch_id"), cards.select("crawl_at", "url").distinct())
+    shown = materialize(cards.join(last_tries(listings), "fetch_id", "left_semi"))
+    details = materialize(_among(pages, shown.select("crawl_at", F.col("uri").alias("url")).distinct()))
+    exits = details.select("crawl_at", F.explode(F.map_values("external_links")).alias("url")).distinct()
+    return describe_cards(shown, materialize(last_tries(details.union(_among(pages, exits)))), rules)
+
+
+def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    return join_lookup(rows, wanted, wanted.columns, "left_semi").select(rows.columns)

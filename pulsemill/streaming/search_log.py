@@ -2,77 +2,110 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsemill.operators.clicks import LOG_SCHEMA, click_metrics
+from pulsemill.operators.clicks import LOG_SCHEMA, click_position_counts, metrics_of_counts
 from pulsemill.operators.joins import join_lookup
-from pulsemill.operators.records import lookup_records
 from pulsemill.operators.search_calls import CALL_SCHEMA, GET, call_outcomes, merge_calls, validate_calls
 from pulsemill.runtime.session import run_together
 from pulsemill.runtime.workspace import materialize
-from pulsemill.sources.tables import read_table
-from pulsemill.sources.versions import ChangeLog, Versions
+from pulsemill.sources.versions import ChangeLog, Versions, read_current
 from pulsemill.streaming.runner import start_stream
 
+# State files are sorted by this many hash buckets of the record id, so that a scan can skip the untouched ones.
+BUCKETS = 4096
+
+_COUNTS_SCHEMA = "link_pos int, n_searches bigint"
+
 
 class SearchLogTracker:
     """Applies calls to a stored log in the order in which they were made, however late they arrive.
 
     A late call can change what every later call to its record does. So valid calls are kept, and a
-    delivery replays the records that it touches, and only those. Invalid calls go under ``invalid``.
+    delivery replays the records that it touches, and only those. The metrics follow from counts per
+    clicked position, to which a delivery adds its difference. Only the first delivery reads the whole
+    stored log. Invalid calls go under ``invalid``.
     """
 
     def __init__(self, stored_log: DataFrame, folder: str):
-        spark = stored_log.sparkSession
+        self._spark = spark = stored_log.sparkSession
         self._stored = stored_log
         self._folder = folder
-        self._calls = ChangeLog(spark, f"{folder}/calls", CALL_SCHEMA, ["call_id"])
-        self._records = ChangeLog(spark, f"{folder}/records", f"{LOG_SCHEMA}, is_present boolean", ["record_id"])
+        self._initial = Versions(spark, f"{folder}/initial")
+        self._calls = ChangeLog(spark, f"{folder}/calls", f"{CALL_SCHEMA}, bucket int", ["bucket", "call_id"])
+        record_schema = f"{LOG_SCHEMA}, is_present boolean, bucket int"
+        self._records = ChangeLog(spark, f"{folder}/records", record_schema, ["bucket", "record_id"])
         self._invalid = Versions(spark, f"{folder}/invalid")
+        self._counts = Versions(spark, f"{folder}/counts")
         self._metrics = Versions(spark, f"{folder}/metrics")
 
     def start(self, calls: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start following a stream of calls."""
         return start_stream(calls.writeStream.foreachBatch(self.take_delivery), self._folder, interval)
 
-    def log(self, delivery: int | None = None) -> DataFrame:
-        """Return the log after a delivery, by default the last."""
-        replayed = self._records.read(delivery)
-        untouched = self._stored.join(replayed, "record_id", "left_anti")
-        return untouched.unionByName(replayed.where("is_present").drop("is_present"))
+    def log(self) -> DataFrame:
+        """Return the log after the last delivery."""
+        return _overlaid(self._stored, self._records.read())
 
     def metrics(self) -> DataFrame:
-        """Return the ``click_metrics`` that were stored after the last delivery."""
-        newest = self._metrics.newest()
-        if newest < 0:
-            return click_metrics(self._stored)
-        return read_table(self._metrics.spark, self._metrics.path(newest))
+        """Return the ``click_metrics`` after the last delivery."""
+        return metrics_of_counts(self._counts_after(self._counts.newest()))
 
     def take_delivery(self, calls: DataFrame, delivery: int) -> None:
         """Apply one delivery. Doing so again, as after a stop, changes nothing."""
         checked = materialize(validate_calls(calls))
         changes = checked.where(F.isnull("reason") & (F.col("verb") != GET))
-        run_together(
-            calls.sparkSession,
-            {
-                "invalid": lambda: self._invalid.put(checked.where(F.isnotnull("reason")), delivery),
-                "calls": lambda: self._calls.put(changes.drop("reason"), delivery),
-                "records": lambda: self._records.put(self._replay(changes, delivery), delivery),
-            },
-        )
-        self._metrics.put(click_metrics(self.log(delivery)), delivery)
-
-    def _replay(self, changes: DataFrame, delivery: int) -> DataFrame:
-        touched = changes.select("record_id").distinct()
+        steps = {
+            "invalid": lambda: self._invalid.put(checked.where(F.isnotnull("reason")), delivery),
+            "calls": lambda: self._calls.put(_by_bucket(changes.drop("reason")), delivery),
+            "records": lambda: self._replay(changes, delivery),
+        }
+        if not delivery:
+            steps["initial"] = lambda: self._initial.put(_by_bucket(self._stored, clustered=True), delivery)
+        run_together(calls.sparkSession, steps)
+        self._metrics.put(metrics_of_counts(self._counts_after(delivery)), delivery)
+
+    def _replay(self, changes: DataFrame, delivery: int) -> None:
+        touched = materialize(changes.select("record_id").distinct())
         if delivery:
-            touched = materialize(touched)
-            of_touched = partial(join_lookup, lookup=touched, keys=["record_id"], how="left_semi")
-            earlier = self._calls.read(delivery - 1, of_touched)
+            of_touched = _picker(touched)
+            initial = read_current(self._spark, self._initial.folder, f"{LOG_SCHEMA}, bucket int")
+            stored = materialize(of_touched(initial).drop("bucket"))
+            before = _overlaid(stored, self._records.read(delivery - 1, of_touched))
+            earlier = self._calls.read(delivery - 1, of_touched).drop("bucket")
             changes = changes.unionByName(earlier, allowMissingColumns=True).dropDuplicates(["call_id"])
-        stored = lookup_records(self._stored, "record_id", touched)
-        merged = merge_calls(stored, call_outcomes(self._stored, changes)).withColumn("is_present", F.lit(True))
-        return touched.join(merged, "record_id", "left").fillna({"is_present": False})
+        else:
+            stored = before = materialize(join_lookup(self._stored, touched, ["record_id"], "left_semi"))
+        merged = merge_calls(stored, call_outcomes(stored, changes)).withColumn("is_present", F.lit(True))
+        after = materialize(touched.join(merged, "record_id", "left").fillna({"is_present": False}))
+        difference = after.where("is_present").select("link_pos", F.lit(1)).union(before.select("link_pos", F.lit(-1)))
+        counts = self._counts_after(delivery - 1).union(difference)
+        self._records.put(_by_bucket(after), delivery)
+        self._counts.put(counts.groupBy("link_pos").agg(F.sum("n_searches").alias("n_searches")), delivery)
+
+    def _counts_after(self, delivery: int) -> DataFrame:
+        if delivery < 0:
+            return click_position_counts(self._stored)
+        return read_current(self._spark, self._counts.path(delivery), _COUNTS_SCHEMA)
+
+
+def _overlaid(stored: DataFrame, replayed: DataFrame) -> DataFrame:
+    untouched = stored.join(replayed, "record_id", "left_anti")
+    return untouched.unionByName(replayed.where("is_present").select(stored.columns))
+
+
+def _by_bucket(rows: DataFrame, clustered: bool = False) -> DataFrame:
+    """Add ``bucket`` and sort each partition by it; if ``clustered``, also gather each bucket in one partition."""
+    bucketed = rows.withColumn("bucket", F.pmod(F.hash("record_id"), F.lit(BUCKETS)))
+    return (bucketed.repartition("bucket") if clustered else bucketed).sortWithinPartitions("bucket")
+
+
+def _picker(touched: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Return a function that keeps the state rows of these records, by a filter that reaches the scan."""
+    buckets = [row.bucket for row in _by_bucket(touched).select("bucket").distinct().collect()]
+    in_buckets = F.expr(f"bucket IN ({', '.join(map(str, [-1, *buckets]))})")
+    return lambda rows: join_lookup(rows.where(in_buckets), touched, ["record_id"], "left_semi")

@@ -4,7 +4,7 @@ import pytest
 
 from pulsemill.operators import clicks, search_calls
 from tests.helpers import plain
-from tests.helpers.calls import LOG, random_calls
+from tests.helpers.calls import HIT, LOG, random_calls
 from tests.helpers.tables import assert_same_rows, at, table, tuples
 
 
@@ -53,3 +53,25 @@ def test_the_first_tap_on_a_shown_position_wins(spark):
 )
 def test_click_metrics(spark, positions, expected):
     assert tuples(clicks.click_metrics(table(spark, "link_pos int", [(p,) for p in positions]))) == [expected]
+
+
+def test_position_counts_have_zeros_and_strays(spark):
+    counts = clicks.click_position_counts(table(spark, "link_pos int", [(0,), (2,), (2,), (9,)]))
+    assert_same_rows(counts, [(0, 1), (1, 0), (2, 2), (3, 0), (4, 0), (5, 0), (9, 1)])
+
+
+def test_a_call_is_refused_for_its_first_fault(spark):
+    cases = [
+        (("POST", "", [], 5), None),
+        (("PUT", None, None, 9), None),
+        (("DELETE", None, [None], 9), None),
+        (("post", "q", [], 0), "bad_verb"),
+        (("POST", None, None, None), "no_query"),
+        (("POST", "q", None, None), "no_results"),
+        (("PUT", None, [HIT | {"uri": "x"}, None], 0), "no_title"),
+        (("POST", "q", [HIT | {"uri": "ftp://a.test"}], 6), "bad_uri"),
+        (("POST", "q", [HIT], 6), "bad_position"),
+    ]
+    rows = [(n, at(0), verb, "r", *fields) for n, ((verb, *fields), _) in enumerate(cases)]
+    checked = search_calls.validate_calls(table(spark, search_calls.CALL_SCHEMA, rows))
+    assert_same_rows(checked.select("call_id", "reason"), enumerate(reason for _, reason in cases))

@@ -3,29 +3,36 @@
 import json
 import random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pulsemill.declarations import MESSAGE_LAYOUT, PORTAL_RULES
+from pulsemill.declarations import MESSAGE_FIELDS, MESSAGE_LAYOUT, PORTAL_RULES
 from pulsemill.functions.times import DAY_MS
 from pulsemill.jobs import feed_streams
 from pulsemill.operators.catalog import CATALOG_SCHEMA
 from pulsemill.operators.clicks import LOG_SCHEMA, click_metrics
+from pulsemill.operators.embedding import Encoder
 from pulsemill.operators.pages import FETCH_SCHEMA
 from pulsemill.operators.search_calls import CALL_SCHEMA
+from pulsemill.plans.messages.queries import feed_topic_learning
 from pulsemill.sources.tables import stream_table
 from pulsemill.sources.topics import MESSAGE_SCHEMA, FolderTopic
 from pulsemill.sources.versions import ChangeLog
+from pulsemill.streaming import catalog
 from pulsemill.streaming.catalog import CatalogRefresher
 from pulsemill.streaming.churn import VISIT_SCHEMA
 from pulsemill.streaming.messages import MessageTable
 from pulsemill.streaming.online_regression import OnlineRegression
 from pulsemill.streaming.search_log import SearchLogTracker
+from pulsemill.streaming.topic_learning import TopicLearner
 from tests.helpers import plain
 from tests.helpers.calls import LOG, random_calls
 from tests.helpers.portal import detail, fetch, listing
-from tests.helpers.tables import assert_same_rows, at, records, table, tuples
+from tests.helpers.tables import assert_same_rows, at, frame, records, stored_frame, table, tuples
+
+LENGTH_ENCODER = Encoder("length", lambda: lambda texts: [[len(text)] for text in texts])
 
 
 class Inbox:
@@ -75,7 +82,8 @@ def messages(first_id, seconds):
 
 def test_messages_are_appended_once_within_the_intake_limit(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, MESSAGE_SCHEMA)
-    decoded = MessageTable.decoded(FolderTopic(inbox.path, max_files=1).read_stream(spark), MESSAGE_LAYOUT, inbox.state)
+    topic = FolderTopic(inbox.path, max_messages=3)
+    decoded = MessageTable.decoded(topic.read_stream(spark), MESSAGE_LAYOUT, inbox.state)
     inbox.deliver(messages(0, [0, 0]))
     decoded.start().awaitTermination()
     inbox.deliver(messages(10, [1, 1, 1]))
@@ -111,6 +119,35 @@ def test_online_regression_counts_exactly_however_a_second_is_spread_over_tasks(
     assert_same_rows(counts, [(2 * second + 1,) for second in range(60)])
 
 
+def assert_predicted_after_their_batch(rows, texts):
+    timed = [{"arrived_at": at(batch), "msg_value": text} for batch, text in zip(rows.batch_no, texts, strict=True)]
+    weights = np.reshape([weight for *_, weight in plain.online_weights(timed)], (-1, 18))
+    features, labels = zip(*(plain.message_example(plain.message_fields(text)) for text in texts), strict=True)
+    assert rows.label.tolist() == pytest.approx(labels)
+    assert rows.prediction.to_numpy() == pytest.approx((features * weights[rows.batch_no - 1]).sum(axis=1), abs=1e-9)
+
+
+def test_a_large_delivery_is_learned_in_limited_batches_and_never_twice(spark, tmp_path):
+    learner = TopicLearner(spark, str(tmp_path), MESSAGE_LAYOUT, batch_limit=3)
+    deliveries = [messages(0, [0] * 8), messages(10, [0]), messages(20, [0] * 3)]
+    for number in (0, 0, 1, 2):
+        learner.take_delivery(table(spark, MESSAGE_SCHEMA, [tuple(row.values()) for row in deliveries[number]]), number)
+    rows = frame(learner.predictions()).sort_values("message_id")
+    assert rows.batch_no.tolist() == [1, 1, 1, 2, 2, 2, 3, 4, 4]
+    assert_predicted_after_their_batch(rows, [row["msg_value"] for delivery in deliveries for row in delivery[1:]])
+
+
+def test_two_publishes_are_learned_once_within_the_intake_limit(spark, small_data_dir):
+    log = stored_frame(small_data_dir, "impressions").sort_values("impression_id")
+    rows = frame(feed_topic_learning(spark, small_data_dir)).sort_values("impression_id")
+    sizes = rows.batch_no.value_counts().sort_index()
+    assert rows.impression_id.tolist() == log.impression_id.tolist() and rows.message_id.is_unique
+    assert sizes.index.tolist() == list(range(1, len(sizes) + 1)) and sizes.max() <= max(100, -(-len(log) // 10))
+    fields = log[list(MESSAGE_FIELDS)].astype({"resource_type": "Int64"})
+    texts = fields.to_json(orient="records", lines=True, double_precision=15).splitlines()
+    assert_predicted_after_their_batch(rows, texts)
+
+
 def test_users_age_without_new_rows_and_late_rows_do_not_rewind_them(spark, tmp_path, crash_after_writing):
     inbox = Inbox(spark, tmp_path, VISIT_SCHEMA)
 
@@ -142,11 +179,36 @@ def test_the_search_log_takes_late_and_repeated_calls_in_their_own_order(spark,
     assert set_aside == {call_id for call_id, outcome in outcomes.items() if outcome == "invalid"}
 
 
+def test_a_later_delivery_never_reads_the_stored_log_and_writes_only_its_records(spark, tmp_path):
+    def put(call_id, position):
+        return table(spark, CALL_SCHEMA, [(call_id, at(call_id), "PUT", "7", None, None, position)])
+
+    results = "cast(array() AS array<struct<title:string,uri:string>>) results"
+    stored = spark.range(2000).selectExpr("string(id) record_id", "'q' query_text", results, "0 link_pos")
+    SearchLogTracker(stored, str(tmp_path)).take_delivery(put(0, 1), 0)
+    resumed = SearchLogTracker(stored.where("raise_error(record_id) IS NULL"), str(tmp_path))
+    resumed.take_delivery(put(1, 2), 1)
+    assert tuples(resumed.metrics()) == [(2000, 0, 0.0005, 0.0005, 0.0005, 0.0005, 2)]
+    assert spark.read.parquet(f"{tmp_path}/records/version=1").count() == 1
+
+
+def test_a_late_external_page_rebuilds_only_the_card_that_leads_to_it(spark, tmp_path, monkeypatch):
+    refresher = CatalogRefresher(table(spark, CATALOG_SCHEMA, []), str(tmp_path), PORTAL_RULES, LENGTH_ENCODER)
+    first = [listing(1, "shop", *map(str, range(200))), detail(2, "shop", site="https://shop.test/")]
+    late = [fetch(3, "external", "https://shop.test/", "<body>Shop text")]
+    describe, described = catalog.describe_cards, []
+    monkeypatch.setattr(catalog, "describe_cards", lambda *given: described.append(given[0]) or describe(*given))
+    for number, fetches in enumerate((first, late)):
+        refresher.take_delivery(table(spark, FETCH_SCHEMA, [tuple(row.values()) for row in fetches]), number)
+    assert [card.title for cards in described for card in cards.collect()] == ["shop"]
+    assert_same_rows(refresher.catalog().drop("encoder_id", "embedding"), plain.catalog([], first + late))
+
+
 def test_the_catalogue_follows_late_pages_old_crawls_and_withdrawn_cards(spark, tmp_path, crash_after_writing):
     inbox = Inbox(spark, tmp_path, FETCH_SCHEMA)
-    seeded = [(*row[:-1], [0.0]) for row in plain.catalog([], [listing(0, "stored", "untouched", crawl=-9)])]
+    seeded = [(*row[:-1], "length", [0.0]) for row in plain.catalog([], [listing(0, "stored", "untouched", crawl=-9)])]
     stored = table(spark, CATALOG_SCHEMA, seeded)
-    refresher = CatalogRefresher(stored, inbox.state, PORTAL_RULES, lambda: lambda texts: [[len(t)] for t in texts])
+    refresher = CatalogRefresher(stored, inbox.state, PORTAL_RULES, LENGTH_ENCODER)
     deliveries = [
         [listing(20, "stored", "both", "only", crawl=2), listing(21, "steady", crawl=2, path="second")],
         [detail(22, "steady", "B", crawl=2), listing(10, "both", "steady", crawl=1), detail(11, "both", "A", crawl=1)],
@@ -159,7 +221,7 @@ def test_the_catalogue_follows_late_pages_old_crawls_and_withdrawn_cards(spark,
             crash_after_writing(lambda: refresher.start(inbox.stream()).awaitTermination())
         refresher.start(inbox.stream()).awaitTermination()
         expected = [
-            (key, title, uri, content, written_at, [len(f"{title} {content}") if n_crawls else 0], n_crawls)
+            (key, title, uri, content, written_at, "length", [len(f"{title} {content}") if n_crawls else 0], n_crawls)
             for key, title, uri, content, written_at, n_crawls in plain.catalog(records(stored), inbox.rows)
         ]
         assert_same_rows(refresher.catalog(), expected)
