@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsemill.jobs import (
     churn_data,
+    churn_model,
     churn_study,
     comment_model,
     comment_study,
@@ -59,14 +61,18 @@ JOBS: Sequence[Job] = (
     churn_data.run_churn_sample,
     churn_study.run_boosted_study,
     churn_study.run_model_comparison,
+    churn_model.run_churn_training,
+    churn_model.run_churn_scoring,
     stored_networks.run_network_training,
     user_classifier.run_user_classifier,
     feed_streams.run_message_publish,
     feed_streams.run_message_decoding,
     feed_streams.run_message_features,
     feed_streams.run_online_regression,
+    feed_streams.run_topic_learning,
     feed_streams.run_churn_stream,
     portal.run_catalog_ingest,
+    portal.run_catalog_reembed,
     portal.run_catalog_refresh,
     portal.run_vector_search,
     portal.run_text_search,
@@ -79,6 +85,12 @@ JOBS: Sequence[Job] = (
 )
 
 
+def _setting_groups(job: Job) -> dict[str, type]:
+    """Return the classes of a job's parameters that bundle settings; their fields become arguments too."""
+    parameters = inspect.signature(job).parameters.values()
+    return {each.name: type(each.default) for each in parameters if dataclasses.is_dataclass(each.default)}
+
+
 def build_parser() -> argparse.ArgumentParser:
     """Return the parser of all commands."""
     parser = argparse.ArgumentParser(prog="pulsemill")
@@ -89,7 +101,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-        for parameter in inspect.signature(job).parameters.values():
+        owners = [job, *_setting_groups(job).values()]
+        for parameter in (each for owner in owners for each in inspect.signature(owner).parameters.values()):
             kind = _ARGUMENT_KINDS.get(parameter.annotation)
             if kind is None:
                 continue
@@ -106,6 +119,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     settings = vars(build_parser().parse_args(arguments))
     job = settings.pop("job")
     output = settings.pop("output")
+    for name, group in _setting_groups(job).items():
+        given = [field.name for field in dataclasses.fields(group) if field.name in settings]
+        settings[name] = group(**{field: settings.pop(field) for field in given})
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("pulsemill").setLevel(logging.INFO)
     result = job(build_session(), **settings)

@@ -30,14 +30,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def tables_of_size(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return tables_of_size("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return tables_of_size("sf0.001")
 
 
 @pytest.fixture

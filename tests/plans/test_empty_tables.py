@@ -1,10 +1,11 @@
-"""Every query runs on tables without rows, and its plan avoids the operators that do not scale."""
+"""Every query runs on tables without rows, and no plan that it stores or returns has an operator that cannot scale."""
 
 import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from pulsemill.plans.registry import all_queries
 
@@ -36,8 +37,16 @@ def empty_dir(tmp_path_factory, small_data_dir):
     return str(folder)
 
 
+@pytest.fixture
+def explained_steps(monkeypatch):
+    """Print the plan of everything that is checkpointed or written, which the final plan no longer shows."""
+    checkpoint, write = DataFrame.checkpoint, DataFrame.write.fget
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df: df.explain() or checkpoint(df))
+    monkeypatch.setattr(DataFrame, "write", property(lambda df: df.explain() or write(df)))
+
+
 @pytest.mark.parametrize("name", all_queries())
-def test_query_runs_without_rows(spark, empty_dir, capsys, name):
+def test_query_runs_without_rows(spark, empty_dir, explained_steps, capsys, name):
     result = all_queries()[name](spark, empty_dir)
     result.explain()
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", capsys.readouterr().out)

@@ -7,7 +7,7 @@ from pulsemill.jobs.feed_streams import run_online_regression
 
 
 def test_a_job_takes_its_parameters_as_arguments():
-    arguments = "online-regression topic state --base-weights 1 2.5 --penalty 0.1".split()
+    arguments = "online-regression topic state --base-weights 1 2.5 --penalty 0.1 --intake-limit 100".split()
     assert vars(build_parser().parse_args(arguments)) == {
         "job": run_online_regression,
         "topic": "topic",
@@ -15,6 +15,7 @@ def test_a_job_takes_its_parameters_as_arguments():
         "base_weights": [1.0, 2.5],
         "penalty": 0.1,
         "interval": None,
+        "intake_limit": 100,
         "output": None,
     }
 
@@ -33,3 +34,10 @@ def test_a_query_is_shown_or_written(spark, small_data_dir, tmp_path, capsys, mo
     assert spark.read.parquet(str(tmp_path / "result")).count() == 1
     with pytest.raises(ValueError, match="top_liked_objects"):
         main(["query", "absent", small_data_dir])
+
+
+def test_the_fields_of_a_jobs_settings_are_arguments_too(spark, small_data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("pulsemill.cli.build_session", lambda: spark)
+    log = f"{small_data_dir}/impressions.parquet"
+    main(["churn-sample", log, str(tmp_path), "--wait-days", "-1", "--output", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).where("is_churn = 0").isEmpty()
