@@ -165,7 +165,9 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch, text:
     rows = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS_TYPE).alias("leaks"))
     for number, items in enumerate(_benchmark_blocks(benchmark, search.block_bytes)):
         queries = pa.concat_arrays([items["text"], items["answer"].unique()])
-        space = fit_latent_space(docs, queries, search.rank, search.fit_documents, search.common_terms, search.seed, text)
+        space = fit_latent_space(
+            docs, queries, search.rank, search.fit_documents, search.common_terms, search.seed, text
+        )
         found = map_texts(F.col("row")[text], LeakFinder(items, space, search), _LEAKS_TYPE)
         # Storing the rows between blocks keeps a task from holding more than one block.
         rows = (materialize(rows) if number else rows).withColumn("leaks", F.concat("leaks", found))

@@ -19,7 +19,8 @@ from pulsemill.llm.texts import split_words
 
 # Tags that part blocks, tags whose content a reader does not see, and the open tags that a start tag ends.
 BLOCK_TAGS = """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
-    figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table td th tr ul""".split()
+    figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table td th tr
+    ul""".split()
 UNSEEN_TAGS = frozenset("audio canvas datalist iframe noscript object select svg template textarea title video".split())
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDED_BY["tr"] = {"td", "th", "tr"}
@@ -175,7 +176,8 @@ class _PageReader:
             is_unseen = is_unseen or "hidden" in attributes or bool(_NOT_SHOWN.search(attributes.get("style", "")))
         path = parent.path | region | _TAG_BITS.get(tag, 0) | (_LINK if "href" in attributes else 0)
         depth = parent.depth + (tag in _TAG_BITS)
-        self._current = _Element(tag, parent, parent.box, path, region or parent.region, depth, is_unseen, len(self.leaves))
+        nearest_region = region or parent.region
+        self._current = _Element(tag, parent, parent.box, path, nearest_region, depth, is_unseen, len(self.leaves))
         self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:

@@ -54,7 +54,8 @@ class Layout:
         inside, outside = (after, "") if self._naming != "none" and self._chance(0.35) else ("", after)
         body = heading + self._nested("".join(blocks), 0.3) + inside
         article = self._named("article", body) if self._chance(0.85) else f"<div>{body}</div>"
-        middle = self._named("article", article + outside) if self._chance(0.3) else self._nested(article + outside, 0.3)
+        middle = article + outside
+        middle = self._named("article", middle) if self._chance(0.3) else self._nested(middle, 0.3)
         page = self._nested("".join([*self._regions(BEFORE), middle, *self._regions(CLOSING)]), 0.3)
         if self._chance(0.1):
             page = self._named(self._random.choice(("form", "sidebar", "article")), page)
@@ -68,7 +69,7 @@ class Layout:
         return self._random.choice(_BLOCK_FORMS).format(" ".join(words))
 
     def _regions(self, chances: dict[str, float]) -> list[str]:
-        return [self._named(region, self._filling(region)) for region, chance in chances.items() if self._chance(chance)]
+        return [self._named(name, self._filling(name)) for name, chance in chances.items() if self._chance(chance)]
 
     def _filling(self, region: str) -> str:
         caption = self._line(self._random.choice(("h2", "h3", "h4")), 1, 3) if self._chance(0.6) else ""

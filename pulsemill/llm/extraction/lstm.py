@@ -67,10 +67,9 @@ class SequenceLabeller:
             error = errors[step.rows][:, :, None]
             d_state = d_states[:, :running] + error * self.output
             d_cell = d_cells[:, :running] + d_state * show * (1 - step.squashed_cell**2)
-            d_gates = np.stack(
-                [d_cell * (2 * candidate - 1), d_cell * step.cell_before, d_state * step.squashed_cell, 2 * d_cell * admit]
-            )
-            d_gates *= step.gates * (1 - step.gates)
+            d_admit, d_forget = d_cell * (2 * candidate - 1), d_cell * step.cell_before
+            d_show, d_candidate = d_state * step.squashed_cell, 2 * d_cell * admit
+            d_gates = np.stack([d_admit, d_forget, d_show, d_candidate]) * step.gates * (1 - step.gates)
             d_inputs = (d_gates @ self.gate_weights.mT).sum(axis=0)
             d_embedded[[[0], [1]], step.rows] = d_inputs[..., :width]
             d_states[:, :running] = d_inputs[..., width:]

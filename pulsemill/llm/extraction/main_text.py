@@ -43,11 +43,12 @@ def fit_block_labeller(
     give the same model. Without any page to sample, the labeller learns from the layouts' markup alone.
     """
     spark = pages.sparkSession
-    sample = materialize(sample_texts(pages, html, sample_pages, seed).where(F.octet_length("text") <= max_sample_bytes))
+    drawn = sample_texts(pages, html, sample_pages, seed)
+    sample = materialize(drawn.where(F.octet_length("text") <= max_sample_bytes))
     sampled = sample.count()
     sample = sample if sampled else local_table(spark, [("",)], "text string")
     each = -(-n_layouts // max(sampled, 1))
-    seeded = sample.withColumn("seed", F.xxhash64("text", F.lit(seed))).repartition(spark.sparkContext.defaultParallelism)
+    seeded = spread(sample).withColumn("seed", F.xxhash64("text", F.lit(seed)))
     examples = seeded.mapInArrow(partial(_examples, layouts_per_page=each), "vectors binary, labels binary").collect()
     sequences = [
         (np.frombuffer(vectors, np.float16).reshape(-1, VECTOR_SIZE).astype(np.float32), np.frombuffer(labels, bool))

@@ -95,7 +95,7 @@ def _split_cells(rows: DataFrame, pivots: np.ndarray, max_distance: int) -> Data
     anchor, *others = (f"bit_count(fingerprint ^ {pivot}L)" for pivot in pivots)
     relative = [f"{distance} - {anchor}" for distance in others]
     n_bands = max_distance + _AGREEING_BANDS
-    bands = {f"band_{band}": F.expr(f"xxhash64({band}, {', '.join(relative[band::n_bands])})") for band in range(n_bands)}
+    bands = {f"band_{at}": F.expr(f"xxhash64({at}, {', '.join(relative[at::n_bands])})") for at in range(n_bands)}
     parts = [F.xxhash64("cell", *chosen) for chosen in combinations(bands, _AGREEING_BANDS)]
     return rows.withColumns(bands).select(F.explode(F.array(*parts)).alias("cell"), "fingerprint")
 

@@ -56,7 +56,8 @@ def test_at_every_moment_each_source_has_got_the_integral_of_its_schedule(spark)
         weights = np.interp(moments, np.linspace(0, 1, len(knots)), knots)
         for end in range(601, 6002, 600):
             demand = own[0]["target"] * np.trapezoid(weights[:end]) / np.trapezoid(weights)
-            assert sum(row["size"] for row in own if row["position"] <= moments[end - 1]) == pytest.approx(demand, abs=3.6)
+            served = sum(row["size"] for row in own if row["position"] <= moments[end - 1])
+            assert served == pytest.approx(demand, abs=3.6)
         assert len({row["doc_id"] for row in own[:500]}) == 500
 
 
@@ -69,8 +70,8 @@ def test_caps_pass_their_excess_on_by_weight(spark, budget):
 
 
 def test_odd_rows_give_one_plan_in_any_order_and_partitioning(spark, request):
-    rows = [(None, "a", 5), (None, "a", 7), (1, "a", 4), (1, "a", 4), (2, "a", None), (3, "void", 0), (4, "unlisted", 9)]
-    rows += [(5, None, 10**12)]
+    rows = [(None, "a", 5), (None, "a", 7), (1, "a", 4), (1, "a", 4), (2, "a", None), (3, "void", 0)]
+    rows += [(4, "unlisted", 9), (5, None, 10**12)]
     schedules = schedules_of(spark, {"a": [1.0], "void": [1.0], None: [1.0], "absent": [1.0]})
 
     def planned(docs):

@@ -49,7 +49,8 @@ def test_the_randomised_svd_keeps_nearly_as_much_as_the_exact_one(spark):
 
     def weighted_rows(side):
         passages = Passages(pa.array(side), space.vocabulary)
-        counts = [np.bincount(passages.strides[at : at + 2].ravel(), minlength=len(space.idf)) for at in passages.starts]
+        terms = [passages.strides[at : at + 2].ravel() for at in passages.starts]
+        counts = [np.bincount(each, minlength=len(space.idf)) for each in terms]
         rows = counts * space.idf
         return rows / np.linalg.norm(rows, axis=1, keepdims=True) / np.sqrt(len(rows))
 

@@ -68,7 +68,8 @@ def test_leaf_blocks(page, texts):
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
-    model = SequenceLabeller(*(5.0 * each.astype(float) for each in vars(SequenceLabeller.untrained(3, 4, 2, random)).values()))
+    untrained = SequenceLabeller.untrained(3, 4, 2, random)
+    model = SequenceLabeller(*(5.0 * each.astype(float) for each in vars(untrained).values()))
     vectors, lengths, labels = random.normal(size=(9, 3)), np.array([2, 0, 6, 1]), random.random(9) < 0.5
 
     def loss():

@@ -61,7 +61,8 @@ def test_suffixes_prefixes_and_repeats_match_their_definitions(symbols):
 
 
 def test_odd_texts_are_measured_each_on_its_own(spark):
-    texts = [None, "", " \n\t\n \n", "a a a a", "x y z", "x y z", "é#\u00a0| b\né#\u00a0| b\n\n\x0b\n\x0b\nb\r\nb", prose(80, 1)]
+    texts = [None, "", " \n\t\n \n", "a a a a", "x y z", "x y z", prose(80, 1)]
+    texts.append("é# | b\né# | b\n\n\x0b\n\x0b\nb\r\nb")
     assert_measured(records(score_repetition(documents(spark, texts))), texts)
 
 

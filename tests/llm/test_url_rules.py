@@ -33,7 +33,7 @@ def mined(spark):
 def test_mined_rules_are_those_of_counting_every_combination(spark, mined):
     baskets = [set(tokens) for tokens in evaluate(spark, "string", [url for url, _ in EXAMPLES], url_tokens("x"))]
     rules = {}
-    for tokens in {chosen for basket in baskets for size in range(1, 5) for chosen in combinations(sorted(basket), size)}:
+    for tokens in {some for basket in baskets for size in range(1, 5) for some in combinations(sorted(basket), size)}:
         labels = [bad for basket, (_, bad) in zip(baskets, EXAMPLES, strict=True) if basket >= set(tokens)]
         for verdict, support in (("block", labels.count(True)), ("allow", labels.count(False))):
             if support >= 5 and support / len(labels) >= 0.9:
