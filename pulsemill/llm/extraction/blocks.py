@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import operator
 import re
 import zlib
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -40,8 +42,9 @@ WORD_BUCKETS = 64
 
 # A tag path is a set of bits: one per block tag and per region along it, then one for a link.
 _TAG_BITS = {tag: 1 << place for place, tag in enumerate(BLOCK_TAGS)}
-REGION_BITS = {region: 1 << place for place, region in enumerate(REGION_WORDS, len(BLOCK_TAGS))}
-_WORD_BITS = {word: REGION_BITS[region] for region, words in REGION_WORDS.items() for word in words.split()}
+_REGION_BITS = {region: 1 << place for place, region in enumerate(REGION_WORDS, len(BLOCK_TAGS))}
+_ANY_REGION = sum(_REGION_BITS.values())
+_WORD_BITS = {word: _REGION_BITS[region] for region, words in REGION_WORDS.items() for word in words.split()}
 _PATH_BITS = len(BLOCK_TAGS) + len(REGION_WORDS) + 1
 _LINK = 1 << (_PATH_BITS - 1)
 _SHAPE_SIZE = 9
@@ -60,6 +63,12 @@ class Block(NamedTuple):
     near: int
     shape: tuple[float, ...]
 
+    @property
+    def is_marked_as_article(self) -> bool:
+        """Whether the markup puts the block in an article and in no other region but that article's own header."""
+        own_header = _REGION_BITS["header"] if self.path & _TAG_BITS["article"] else 0
+        return self.path & _ANY_REGION & ~own_header == _REGION_BITS["article"]
+
 
 @dataclass(slots=True, eq=False)
 class _Element:
@@ -85,6 +94,10 @@ class _Leaf(NamedTuple):
     box: _Element
     link_share: float
 
+    @property
+    def near(self) -> int:
+        return _TAG_BITS[self.box.tag] | self.box.region
+
     @property
     def holder(self) -> _Element:
         return self.box.outer_box or self.box
@@ -102,6 +115,9 @@ def leaf_blocks(html: str) -> list[Block]:
     total = prose.total() + 1
     fullest = max(prose, key=prose.get)
     headed = next((leaf.holder for leaf in reversed(leaves) if leaf.box.tag == "h1"), fullest)
+    # A region that wraps a whole page with its article, such as one great form, says nothing about any block.
+    wrappers = reduce(operator.and_, (leaf.path for leaf in leaves), _ANY_REGION & ~_REGION_BITS["article"])
+    telling = ~wrappers if any(leaf.path & _REGION_BITS["article"] for leaf in leaves) else -1
 
     def shape(place: int, leaf: _Leaf, before: _Leaf) -> tuple[float, ...]:
         return (
@@ -117,7 +133,7 @@ def leaf_blocks(html: str) -> list[Block]:
         )
 
     return [
-        Block(leaf.text, leaf.path, _TAG_BITS[leaf.box.tag] | leaf.box.region, shape(place, leaf, before))
+        Block(leaf.text, leaf.path & telling, leaf.near & telling, shape(place, leaf, before))
         for place, (leaf, before) in enumerate(zip(leaves, [leaves[0], *leaves]))
     ]
 
@@ -194,9 +210,7 @@ class _PageReader:
             return
         raw = "".join(piece for piece, _ in self._pieces)
         if text := " ".join(raw.split()):
-            shared_path = -1
-            for piece, path in self._pieces:
-                shared_path &= path if piece.strip() else -1
+            shared_path = reduce(operator.and_, (path for piece, path in self._pieces if piece.strip()))
             linked = sum(len(piece) for piece, path in self._pieces if path & _LINK)
             self.leaves.append(_Leaf(text, shared_path, self._current.box, linked / len(raw)))
         self._pieces = []

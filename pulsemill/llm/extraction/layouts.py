@@ -7,7 +7,8 @@ the labeller to trust the markup where there is some, and the context where ther
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from html import escape
 from random import Random
 
@@ -27,6 +28,7 @@ _BLOCK_FORMS = ["<p>{}</p>"] * 24 + [
     *(f"<{outer}><p>{{}}</p></{outer}>" for outer in ("blockquote", "section", "div")),
     *(f"<table><tr><{cell}>{{}}</{cell}></tr></table>" for cell in ("td", "th")),
 ]
+_LIST_SEAM = re.compile(r"</(ul|ol|dl|table)><\1>")
 
 
 class Layout:
@@ -36,6 +38,7 @@ class Layout:
         self._words = words
         self._random = random
         self._naming = random.choice(("tags", "tags", "classes", "classes", "none"))
+        self._names_article = self._chance(0.85)
         self._article = [self._phrase(2, 10), *article]
         self.html = self._page()
         self.main_text = "\n\n".join(self._article)
@@ -46,30 +49,39 @@ class Layout:
         heading = self._random.choice(["<h1>{}</h1>"] * 4 + ["<h2>{}</h2>", "<p>{}</p>"]).format(title)
         if self._naming != "none" and self._chance(0.2):
             heading = self._named("header", heading)
-        blocks = [self._block(text) for text in self._article[1:]]
-        if self._naming != "none":
-            for region in self._regions(WITHIN):
-                blocks.insert(self._random.randint(0, len(blocks)), region)
-        after = "".join(self._regions(AFTER))
-        inside, outside = (after, "") if self._naming != "none" and self._chance(0.35) else ("", after)
-        body = heading + self._nested("".join(blocks), 0.3) + inside
-        article = self._named("article", body) if self._chance(0.85) else f"<div>{body}</div>"
+        blocks = list(self._blocks())
+        is_named = self._naming != "none"
+        for region in self._regions(WITHIN if is_named else {}, unnamed=0):
+            blocks.insert(self._random.randint(0, len(blocks)), region)
+        after = "".join(self._regions(AFTER, unnamed=0))
+        inside, outside = (after, "") if is_named and self._chance(0.35) else ("", after)
+        body = heading + self._nested(_LIST_SEAM.sub("", "".join(blocks)), 0.3) + inside
+        article = self._named("article", body) if self._names_article else f"<div>{body}</div>"
         middle = article + outside
         middle = self._named("article", middle) if self._chance(0.3) else self._nested(middle, 0.3)
-        page = self._nested("".join([*self._regions(BEFORE), middle, *self._regions(CLOSING)]), 0.3)
+        unnamed = 0.15 if self._names_article else 0
+        page = self._nested("".join([*self._regions(BEFORE, unnamed), middle, *self._regions(CLOSING, unnamed)]), 0.3)
         if self._chance(0.1):
             page = self._named(self._random.choice(("form", "sidebar", "article")), page)
         return f"<html><head>{head}</head><body>{page}</body></html>"
 
-    def _block(self, text: str) -> str:
-        words = escape(text).split(" ")
-        if self._chance(0.2):
-            linked = self._random.randrange(len(words))
-            words[linked] = f'<a href="/">{words[linked]}</a>'
-        return self._random.choice(_BLOCK_FORMS).format(" ".join(words))
-
-    def _regions(self, chances: dict[str, float]) -> list[str]:
-        return [self._named(name, self._filling(name)) for name, chance in chances.items() if self._chance(chance)]
+    def _blocks(self) -> Iterator[str]:
+        form = _BLOCK_FORMS[0]
+        for text in self._article[1:]:
+            words = escape(text).split(" ")
+            if self._chance(0.2):
+                linked = self._random.randrange(len(words))
+                words[linked] = f'<a href="/">{words[linked]}</a>'
+            form = form if self._chance(0.4) else self._random.choice(_BLOCK_FORMS)
+            yield form.format(" ".join(words))
+
+    def _regions(self, chances: dict[str, float], unnamed: float) -> Iterator[str]:
+        for region in (region for region, chance in chances.items() if self._chance(chance)):
+            filling = self._filling(region)
+            if self._chance(unnamed):
+                yield f"<div>{filling}</div>"
+            else:
+                yield self._named(region, self._named("article", filling) if self._chance(0.08) else filling)
 
     def _filling(self, region: str) -> str:
         caption = self._line(self._random.choice(("h2", "h3", "h4")), 1, 3) if self._chance(0.6) else ""
@@ -107,7 +119,8 @@ class Layout:
             tag = self._random.choice(tags)
             return f"<{tag}>{content}</{tag}>"
         tag = self._random.choice(("div", "div", "div", "section"))
-        return f'<{tag} class="{"" if self._naming == "none" else self._random.choice(names)}">{content}</{tag}>'
+        name = ("main-" if self._chance(0.15) else "") + self._random.choice(names)
+        return f'<{tag} class="{"" if self._naming == "none" else name}">{content}</{tag}>'
 
     def _nested(self, content: str, chance: float) -> str:
         while self._chance(chance):

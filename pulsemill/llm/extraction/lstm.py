@@ -15,6 +15,8 @@ import numpy as np
 from pulsemill.llm.texts import offsets_of
 from pulsemill.ml.optimizers import Adam
 
+_LENGTH_POOLS = 5
+
 
 class _Step(NamedTuple):
     rows: np.ndarray
@@ -112,13 +114,20 @@ def train_labeller(
     width: int = 32,
     n_units: int = 16,
 ) -> SequenceLabeller:
-    """Fit a labeller to pairs of item vectors and labels by Adam, at a rate that falls to zero."""
+    """Fit a labeller to pairs of item vectors and labels by Adam, at a rate that falls to zero.
+
+    A batch takes as long as its longest sequence, so each is drawn from among sequences of like length.
+    """
     random = np.random.default_rng(seed)
     model = SequenceLabeller.untrained(sequences[0][0].shape[1], width, n_units, random)
     optimizers = {name: Adam() for name in vars(model)}
+    by_length = np.argsort([len(labels) for _, labels in sequences], kind="stable")
+    pools = np.array_split(by_length, min(_LENGTH_POOLS, len(sequences)))
     for step in range(steps):
-        vectors, labels = zip(*(sequences[drawn] for drawn in random.integers(len(sequences), size=batch_size)))
-        slopes = model.gradients(np.vstack(vectors), np.array([len(each) for each in labels]), np.concatenate(labels))
+        drawn = random.choice(pools[step % len(pools)], batch_size)
+        vectors, labels = zip(*(sequences[index] for index in drawn), strict=True)
+        lengths = np.array([len(each) for each in labels])
+        slopes = model.gradients(np.vstack(vectors, dtype=np.float32), lengths, np.concatenate(labels))
         for name, weights in vars(model).items():
             weights -= rate * (1 - step / steps) * optimizers[name].direction(vars(slopes)[name])
     return model

@@ -15,14 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.llm.extraction.blocks import REGION_BITS, VECTOR_SIZE, Block, block_vectors, leaf_blocks
+from pulsemill.llm.extraction.blocks import VECTOR_SIZE, Block, block_vectors, leaf_blocks
 from pulsemill.llm.extraction.layouts import Layout
 from pulsemill.llm.extraction.lstm import SequenceLabeller, train_labeller
 from pulsemill.llm.texts import map_texts, sample_texts
 from pulsemill.runtime.batches import local_table
+from pulsemill.runtime.session import spread
 from pulsemill.runtime.workspace import materialize
 
-_ANY_REGION = sum(REGION_BITS.values())
 _EMBEDDED_AT_ONCE = 4096
 _LONGEST_LAID_OUT_ARTICLE = 40
 
@@ -31,8 +31,8 @@ def fit_block_labeller(
     pages: DataFrame,
     sample_pages: int = 300,
     max_sample_bytes: int = 50_000,
-    n_layouts: int = 2400,
-    steps: int = 250,
+    n_layouts: int = 3600,
+    steps: int = 400,
     seed: int = 0,
     html: str = "html",
 ) -> SequenceLabeller:
@@ -51,7 +51,7 @@ def fit_block_labeller(
     seeded = spread(sample).withColumn("seed", F.xxhash64("text", F.lit(seed)))
     examples = seeded.mapInArrow(partial(_examples, layouts_per_page=each), "vectors binary, labels binary").collect()
     sequences = [
-        (np.frombuffer(vectors, np.float16).reshape(-1, VECTOR_SIZE).astype(np.float32), np.frombuffer(labels, bool))
+        (np.frombuffer(vectors, np.float16).reshape(-1, VECTOR_SIZE), np.frombuffer(labels, bool))
         for vectors, labels in sorted(examples)
     ]
     return train_labeller(sequences, steps, seed)
@@ -90,7 +90,7 @@ def _examples(batches: Iterator[pa.RecordBatch], layouts_per_page: int) -> Itera
 
 def _labelled_pages(html: str, n_layouts: int, random: Random) -> Iterator[tuple[list[Block], list[bool]]]:
     blocks = leaf_blocks(html)
-    is_marked = [block.path & _ANY_REGION == REGION_BITS["article"] for block in blocks]
+    is_marked = [block.is_marked_as_article for block in blocks]
     if any(is_marked):
         yield blocks, is_marked
     texts = [block.text for block in (compress(blocks, is_marked) if any(is_marked) else blocks)]

@@ -108,7 +108,7 @@ def test_held_out_accuracy(labeller, data_dir):
     articles = ([prose(5 + 7 * (n + at) % 60, f"{n} {at}") + "." for at in range(1 + n % 9)] for n in range(300))
     layouts = [Layout(article, VOCABULARY, Random(f"held out {n}")) for n, article in enumerate(articles)]
     extracted = main_texts(pa.array([layout.html for layout in layouts]), labeller)
-    assert np.mean([text == layout.main_text for text, layout in zip(extracted, layouts, strict=True)]) > 0.85
+    assert np.mean([text == layout.main_text for text, layout in zip(extracted, layouts, strict=True)]) > 0.9
 
 
 def test_odd_rows_and_a_very_long_page(spark, labeller):
