@@ -97,10 +97,7 @@ def score_logistic(df: DataFrame, model: PipelineModel, name: str) -> DataFrame:
 def logistic_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """List a logistic model as ``(slot, feature, weight)``, with the intercept after the last slot."""
     regression = stage_of(model, LogisticRegressionModel)
-    weights = regression.coefficients.toArray().tolist()
-    slots = feature_slots(spark, model).select(
-        "slot",
-        F.concat_ws("=", "column_name", "value").alias("feature"),
-        F.get(literal_array(weights, "double"), "slot").alias("weight"),
-    )
-    return slots.unionByName(local_table(spark, [(len(weights), "intercept", regression.intercept)], WEIGHTS_SCHEMA))
+    weights = [*regression.coefficients.toArray().tolist(), regression.intercept]
+    names = feature_slots(spark, model).select("slot", F.concat_ws("=", "column_name", "value").alias("feature"))
+    named = local_table(spark, enumerate(weights), "slot int, weight double").join(names, "slot", "left")
+    return named.select("slot", F.coalesce("feature", F.lit("intercept")).alias("feature"), "weight")
