@@ -48,15 +48,14 @@ class TopicLearner:
 
     def take_delivery(self, messages: DataFrame, delivery: int) -> None:
         """Learn one delivery. Doing so again, as after a stop, changes nothing."""
-        valid = featurize_messages(messages, self._layout).select("msg_key", "message_id", "features", "label")
-        examples = materialize(valid).where(F.isnotnull("label"))
-        n_batches = -(-examples.count() // self._batch_limit)
         last_batch, start = self._state_before(delivery)
+        examples = featurize_messages(messages, self._layout).withColumn("batch_no", F.lit(last_batch + 1))
+        stored = materialize(examples.select("msg_key", "message_id", "batch_no", "features", "label"))
+        batched = stored.where(F.isnotnull("label"))
+        n_batches = -(-batched.count() // self._batch_limit)
         if n_batches > 1:
-            waited = F.floor((F.col("place") - 1) / self._batch_limit).cast("int")
-            batched = number_rows(examples, ["message_id"], "place").withColumn("batch_no", last_batch + 1 + waited)
-        else:
-            batched = examples.withColumn("batch_no", F.lit(last_batch + 1))
+            batch_no = F.col("batch_no") + F.floor((F.col("place") - 1) / self._batch_limit).cast("int")
+            batched = number_rows(batched, ["message_id"], "place").withColumn("batch_no", batch_no)
 
         learned = learn_in_order(sum_by_batch(batched.select("batch_no", learning_example())), UpdateRule(), start)
         self._weights.put(learned.drop("products"), delivery)
