@@ -4,6 +4,8 @@ import re
 from itertools import product
 from random import Random
 
+from pyspark import TaskContext
+
 from tests.helpers.tables import table
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string"
@@ -29,6 +31,17 @@ def with_clashing_columns(df, *names):
     return df.selectExpr("*", *(f"'mine' AS `{name}`" for name in (*names, "a.b")))
 
 
+def failing_once(df):
+    """Have the first attempt of every task die after it has passed on its rows, as when an executor is lost."""
+
+    def pass_on(batches):
+        yield from batches
+        if not TaskContext.get().attemptNumber():
+            raise ConnectionError("lost on purpose")
+
+    return df.mapInArrow(pass_on, df.schema)
+
+
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -16,7 +16,7 @@ from pulsemill.llm import recipe, tokenizing
 from pulsemill.llm.queries import token_file_index
 from pulsemill.llm.token_files import read_token_files, write_token_files
 from tests.helpers.tables import records, stored_records, table, tuples
-from tests.llm.corpus import DOCUMENT_SCHEMA, documents, prose, with_clashing_columns
+from tests.llm.corpus import DOCUMENT_SCHEMA, documents, failing_once, prose, with_clashing_columns
 
 FRAGMENTS = "Été STRAßE Дом İ ΟΔΟΣ J \u030c \u0338 's ' ! ., < = 12 <|endoftext|> <|ENDOFTEXT|> 語 🙂 \0".split(" ")
 FRAGMENTS += [" ", "\n", "\u00a0", "\u2028", "\x1c", "\x0b"]
@@ -84,6 +84,12 @@ def test_the_stored_order_is_kept_for_any_tokenizer_and_wide_ids(spark, tmp_path
     assert read_back(spark, tmp_path / "ids") == expected[::-1]
 
 
+def test_retried_tasks_write_every_document_once(spark, tokenizer, tmp_path):
+    docs = spark.range(6000, numPartitions=2).selectExpr("id AS doc_id", "string(id) AS text")
+    write_token_files(failing_once(docs), str(tmp_path / "ids"), recipe.tokenizer_file(), recipe.END_ID, order=None)
+    assert read_back(spark, tmp_path / "ids") == [(key, plain_ids(tokenizer, str(key))) for key in range(6000)]
+
+
 def test_an_empty_table_gives_no_shard(spark, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path / "ids"), recipe.tokenizer_file(), 1).count() == 0
     assert read_back(spark, tmp_path / "ids") == []

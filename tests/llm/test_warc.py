@@ -13,7 +13,7 @@ from pulsemill.llm.queries import ARCHIVED_PAGES_SQL, archived_pages
 from pulsemill.llm.warc import read_archives, resolve_revisits, write_archives
 from pulsemill.llm.warc_records import Capture, read_records, response_record
 from tests.helpers.tables import assert_same_rows, records, table
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import failing_once, with_clashing_columns
 
 PAGE_SCHEMA = "page_id bigint, url string, html string"
 LOOK_ALIKE = "é\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"
@@ -67,6 +67,13 @@ def test_a_revisit_without_its_response_stays_unresolved(spark, tmp_path):
     assert (row["record_type"], row["refers_to"], row["payload"]) == ("revisit", None, None)
 
 
+def test_retried_tasks_write_every_record_once_with_a_payload_on_a_third_of_the_pages(spark, tmp_path):
+    pages = spark.range(6000, numPartitions=2).selectExpr("id page_id", "'u' url", "string(id * sign(id % 3)) html")
+    write_archives(failing_once(pages), str(tmp_path / "warc"))
+    expected = [(key, 5997 if key % 3 == 0 and key != 5997 else None) for key in range(6000)]
+    assert_same_rows(resolved(spark, tmp_path / "warc").select("page_id", "refers_to"), expected)
+
+
 def test_an_empty_table_gives_no_record(spark, tmp_path):
     assert write_archives(table(spark, PAGE_SCHEMA, []), str(tmp_path / "warc")) == 0
     assert resolved(spark, tmp_path / "warc").count() == 0
