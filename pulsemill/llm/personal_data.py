@@ -1,7 +1,8 @@
 """Finding and masking e-mail addresses, IP addresses, card numbers and phone numbers, plain or disguised.
 
 A text is searched as it is written, and again after each transducer that changes it. What turns up in a rewritten
-text is traced back through the rewrites to the characters of the source. Nothing is shuffled.
+text is traced back through the rewrites to the characters of the source. A transducer reads only the texts in
+which a vectorised search finds its trigger, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import compress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -48,7 +51,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", cascade: Sequence[Tr
     input column named ``spans`` is replaced.
     """
     result_type = "array<struct<kind string, start bigint, end bigint, disguised boolean>>"
-    return docs.withColumn("spans", _per_text(text, cascade, lambda _, spans: spans, result_type))
+    return docs.withColumn("spans", _with_cascade(text, find_spans, cascade, result_type))
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text", cascade: Sequence[Transducer] | None = None) -> DataFrame:
@@ -56,36 +59,41 @@ def mask_personal_data(docs: DataFrame, text: str = "text", cascade: Sequence[Tr
 
     Spans that overlap get the one tag of the first. All other characters stay as they are.
     """
-    return docs.withColumn(text, _per_text(text, cascade, _mask, "string"))
+    return docs.withColumn(text, _with_cascade(text, _mask_texts, cascade, "string"))
 
 
-def find_spans(text: str, cascade: Sequence[Transducer]) -> list[Span]:
-    """Return the identifiers of one text."""
-    spans = [Span(*found, False) for found in _detect(text)]
-    rewrites: list[Rewrite] = []
+def find_spans(texts: pa.Array, cascade: Sequence[Transducer]) -> list[list[Span]]:
+    """Return the identifiers of each of some texts."""
+    readings = [_Reading(text) for text in texts.to_pylist()]
     for transducer in cascade:
-        if edits := list(transducer.edits(text)):
-            rewrites.append(Rewrite(text, edits))
-            text = rewrites[-1].text
-            for kind, start, end in _detect(text):
-                for rewrite in reversed(rewrites):
+        is_triggered = pc.match_substring_regex(texts, transducer.trigger, ignore_case=True)
+        if rewritten := [reading.rewrite(transducer) for reading in compress(readings, is_triggered.to_pylist())]:
+            texts = pc.replace_with_mask(texts, is_triggered, pa.array(rewritten, texts.type))
+    return [_without_covered(reading.spans) for reading in readings]
+
+
+class _Reading:
+    """A text as the transducers so far have left it, and the spans of its source that were found on the way."""
+
+    def __init__(self, text: str):
+        self._text = text
+        self._rewrites: list[Rewrite] = []
+        self.spans = [Span(*found, False) for found in _detect(text)]
+
+    def rewrite(self, transducer: Transducer) -> str:
+        if edits := list(transducer.edits(self._text)):
+            self._rewrites.append(Rewrite(self._text, edits))
+            self._text = self._rewrites[-1].text
+            for kind, start, end in _detect(self._text):
+                for rewrite in reversed(self._rewrites):
                     start, end = rewrite.source_span(start, end)
-                spans.append(Span(kind, start, end, True))
-    return _without_covered(spans)
+                self.spans.append(Span(kind, start, end, True))
+        return self._text
 
 
-def _per_text(
-    text: str, cascade: Sequence[Transducer] | None, finish: Callable[[str, list[Span]], object], result_type: str
-) -> Column:
-    cascade = default_cascade() if cascade is None else cascade
-    any_trigger = "|".join(transducer.trigger for transducer in cascade)
-
-    def search(texts: pa.Array) -> list:
-        triggered = pc.match_substring_regex(texts, any_trigger, ignore_case=True).to_pylist()
-        pairs = zip(texts.to_pylist(), triggered, strict=True)
-        return [finish(source, find_spans(source, cascade if suspect else ())) for source, suspect in pairs]
-
-    return map_texts(text, search, result_type, slice_bytes=2**23)
+def _with_cascade(text: str, compute: Callable, cascade: Sequence[Transducer] | None, result_type: str) -> Column:
+    compute = partial(compute, cascade=default_cascade() if cascade is None else cascade)
+    return map_texts(text, compute, result_type, slice_bytes=2**22)
 
 
 def _detect(text: str) -> Iterator[tuple[str, int, int]]:
@@ -124,6 +132,10 @@ def _without_covered(spans: list[Span]) -> list[Span]:
     return sorted(kept, key=lambda span: (KINDS.index(span.kind), span.start, span.end))
 
 
+def _mask_texts(texts: pa.Array, cascade: Sequence[Transducer]) -> list[str]:
+    return list(map(_mask, texts.to_pylist(), find_spans(texts, cascade)))
+
+
 def _mask(text: str, spans: list[Span]) -> str:
     pieces = []
     done = 0

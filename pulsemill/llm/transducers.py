@@ -83,7 +83,8 @@ class Homoglyphs:
         plain = {character: _plain_form(character) for character in map(chr, range(0x80, _LAST_SYMBOL))}
         self._table = {character: form for character, form in plain.items() if form is not None}
         self._table.update(zip(*LOOK_ALIKES, strict=True))
-        self.trigger = f"[{''.join(self._table)}]"
+        # Case must count here, or the Kelvin sign and the long s would stand for every k and s.
+        self.trigger = f"(?-i:[{''.join(self._table)}])"
 
     def edits(self, text: str) -> Iterator[Edit]:
         for found in re.finditer(r"[^\x00-\x7f]", text):
@@ -101,7 +102,8 @@ class SpelledDigits:
         gap = rf"(?:{_DISGUISED_DOT}| dash |[ ()-]{{1,3}}|\.)"
         self._token = re.compile(token, re.IGNORECASE)
         self._run = re.compile(rf"(?P<plus>\bplus |\+ )?{token}(?:{gap}{token})++", re.IGNORECASE)
-        self.trigger = f"(?:{words}|[0-9]){gap}(?:{words}|[0-9])"
+        after_digit = f"{gap}(?:{words})|(?:{_DISGUISED_DOT}| dash )[0-9]"
+        self.trigger = rf"\b(?:{words}){gap}(?:{words}|[0-9])|[0-9](?:{after_digit})|plus [0-9]"
 
     def edits(self, text: str) -> Iterator[Edit]:
         for run in self._run.finditer(text):
@@ -119,7 +121,7 @@ class SpelledDigits:
 class SpokenAddresses:
     """Restores the signs of "ann dot lee at example dot com", but not of "find us at example.com"."""
 
-    trigger = f"(?:{_DISGUISED_DOT}|\\.)(?:{'|'.join(DOMAIN_ENDINGS)})"
+    trigger = rf"(?:{_DISGUISED_AT}|{_DISGUISED_DOT})(?:\S*\.)?(?:{'|'.join(DOMAIN_ENDINGS)})\b"
 
     def __init__(self):
         name = rf"(?<![\w.%+-])[\w.%+-]++(?:(?:{_DISGUISED_DOT})[\w.%+-]++){{0,4}}"

@@ -3,6 +3,7 @@
 import hashlib
 import re
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
@@ -32,23 +33,34 @@ def plain_spans(text):
         "card": (r"[0-9]([ -]?[0-9])+", lambda found: 13 <= len(digits(found)) <= 19 and passes_luhn(found)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (shape, check) in kinds.items() for m in re.finditer(shape, text) if check(m[0])]
+    matches = ((kind, found) for kind, (shape, _) in kinds.items() for found in re.finditer(shape, text))
+    return [(kind, *found.span()) for kind, found in matches if kinds[kind][1](found[0])]
 
 
-@given(JUMBLES)
-@settings(max_examples=1500, deadline=None, database=None)
-def test_undisguised_spans_are_the_leftmost_matches_that_pass_their_check(text):
-    assert [span[:3] for span in find_spans(text, CASCADE) if not span.disguised] == plain_spans(text)
+def spans_of(text):
+    return find_spans(pa.array(["before", text, "after"])[1:], CASCADE)[0]
+
+
+@given(st.lists(JUMBLES, min_size=10, max_size=10))
+@settings(max_examples=150, deadline=None, database=None)
+def test_undisguised_spans_are_the_leftmost_matches_that_pass_their_check(texts):
+    found = [[span[:3] for span in spans if not span.disguised] for spans in find_spans(pa.array(texts), CASCADE)]
+    assert found == list(map(plain_spans, texts))
 
 
 @given(JUMBLES)
-@settings(max_examples=200, deadline=None, database=None)
+@settings(max_examples=600, deadline=None, database=None)
 def test_a_transducer_edits_only_texts_that_hold_its_trigger(text):
     for transducer in CASCADE:
         if any(transducer.edits(text)):
             assert pc.match_substring_regex(text, transducer.trigger, ignore_case=True).as_py()
 
 
+def test_plain_prose_and_plain_identifiers_trigger_nothing():
+    text = "Ask Søren, ann@example.com, at 192.0.2.17 or +1 (555) 555-0123"
+    assert not any(pc.match_substring_regex(text, each.trigger, ignore_case=True).as_py() for each in CASCADE)
+
+
 @pytest.mark.parametrize(
     ("kind", "disguise"),
     [
@@ -73,7 +85,7 @@ def test_a_transducer_edits_only_texts_that_hold_its_trigger(text):
 )
 def test_a_disguised_identifier_is_traced_to_exactly_its_source(kind, disguise):
     text = f"🙂 ⓐ\u200b un {disguise}, and so on"
-    assert [(span.kind, text[span.start : span.end]) for span in find_spans(text, CASCADE)] == [(kind, disguise)]
+    assert [(span.kind, text[span.start : span.end]) for span in spans_of(text)] == [(kind, disguise)]
 
 
 @pytest.mark.parametrize(
@@ -89,7 +101,7 @@ def test_a_disguised_identifier_is_traced_to_exactly_its_source(kind, disguise):
     ],
 )
 def test_ordinary_wording_adds_nothing(text):
-    assert not any(span.disguised for span in find_spans(text, CASCADE))
+    assert not any(span.disguised for span in spans_of(text))
 
 
 def test_a_rewrite_maps_copied_replaced_and_dropped_characters():
