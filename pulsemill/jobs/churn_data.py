@@ -61,10 +61,12 @@ def training_table(impressions: DataFrame, settings: ChurnSettings = FEED_CHURN)
 
 
 def drawable_rows(impressions: DataFrame, settings: ChurnSettings = FEED_CHURN) -> DataFrame:
-    """Return the ``training_table`` with a unique ``ROW_KEY``, stored for the many scans that follow."""
+    """Return the ``training_table`` with a unique ``ROW_KEY``, in a form that is cheap to scan many times."""
     labels = churn_labels(impressions, settings.user, settings.time, settings.wait_days)
     features = select_features(impressions, settings.features, keep=["impression_id", settings.user])
-    return materialize(attach_labels(sampling.number_copies(features, "impression_id"), labels, settings.user))
+    return sampling.number_and_join(
+        features, "impression_id", materialize(labels.select(settings.user, LABEL)), settings.user
+    )
 
 
 def balance_then_split(rows: DataFrame, seed: int) -> DataFrame:

@@ -17,6 +17,8 @@ BROADCAST_ROWS = 100_000
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1000
 
+SALT = "_salt"
+
 _WORD_BYTES = 8
 
 
@@ -40,18 +42,21 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     Only the lookup rows of hot keys are copied. The salt is the number of the input partition, which
     also parts identical rows and is the same when a task is retried.
     """
+    salted, copied = salted_sides(facts, lookup, keys, F.spark_partition_id())
+    return salted.join(copied, [*keys, SALT], how).drop(SALT)
+
+
+def salted_sides(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: Column) -> tuple[DataFrame, DataFrame]:
+    """Add ``SALT`` to both sides of a join on it and the keys. A hot key's fact rows are parted by ``salt``."""
     key_hash = F.xxhash64(*keys)
     counts = facts.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") >= HOT_KEY_ROWS)
     hot = [row.key_hash for row in counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
-    if not hot:
-        return facts.join(lookup, list(keys), how)
     salts = shuffle_partitions(facts.sparkSession)
     is_hot = key_hash.isin(hot)
-    salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salted = facts.withColumn(SALT, F.when(is_hot, F.pmod(salt, F.lit(salts))).otherwise(0))
     # Equal keys hash alike only if they are of one type.
     aligned = lookup.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})
-    copied = aligned.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return salted, aligned.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
 
 
 def fits_broadcast(df: DataFrame) -> bool:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemill.functions.draws import uniform_draw
-from pulsemill.operators.joins import fits_broadcast, join_lookup
+from pulsemill.operators.joins import MAX_HOT_KEYS, SALT, fits_broadcast, join_lookup, salted_join, salted_sides
 from pulsemill.operators.ordering import RANGE, earlier_rows, number_across_ranges
 from pulsemill.operators.ranking import count_by, sorted_report
 from pulsemill.runtime.session import shuffle_partitions
@@ -32,18 +32,12 @@ COPIES_PER_RUN = 10_000
 _BUCKETS_PER_TASK = 16
 
 
-def number_copies(df: DataFrame, key: str | None = None) -> DataFrame:
+def number_copies(df: DataFrame) -> DataFrame:
     """Add ``copy_no``, which tells identical rows apart from 0 on.
 
     Copies collapse into a count before the shuffle and are restored after it. A row with very many
-    is restored in runs by different tasks. For a wide table name a ``key`` that copies share and that
-    is never null: only that column is counted, and only the rows of repeated keys are shuffled, as long
-    as those keys are few enough to broadcast.
+    is restored in runs by different tasks.
     """
-    if key and fits_broadcast(repeated := materialize(count_by(df, [key]).where("n_rows > 1").select(key))):
-        single = df.join(F.broadcast(repeated), key, "left_anti").withColumn(COPY, F.lit(0))
-        copies = number_copies(df.join(F.broadcast(repeated), key, "left_semi"))
-        return single.unionByName(copies).select(*df.columns, COPY)
     counted = count_by(df, df.columns, name="_copies")
     is_rare = F.col("_copies") <= COPIES_PER_RUN
     starts = F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(COPIES_PER_RUN))
@@ -54,6 +48,26 @@ def number_copies(df: DataFrame, key: str | None = None) -> DataFrame:
     return runs.select(*df.columns, F.explode(numbers).alias(COPY))
 
 
+def number_and_join(df: DataFrame, row_id: str, lookup: DataFrame, key: str) -> DataFrame:
+    """Like ``number_copies`` and then a left join on ``key``, for a wide table that is read many times afterwards.
+
+    Copies share a ``row_id``, which is never null, and only that column is counted. If the repeated ids and the
+    materialized ``lookup`` can both be broadcast, only the copies are shuffled and stored. Otherwise the join's
+    one shuffle serves the numbering too, with the most repeated ids kept apart, and its result is stored.
+    """
+    repeated = materialize(count_by(df, [row_id]).where(F.col("n_rows") > 1))
+    is_small = fits_broadcast(lookup) and fits_broadcast(repeated)
+    apart = F.broadcast(repeated if is_small else materialize(repeated.orderBy(F.desc("n_rows")).limit(MAX_HOT_KEYS)))
+    copies = materialize(number_copies(df.join(apart, row_id, "left_semi")))
+    others = df.join(apart, row_id, "left_anti")
+    if is_small:
+        return others.withColumn(COPY, F.lit(0)).unionByName(copies).join(F.broadcast(lookup), key, "left")
+    salted, copied = salted_sides(others, lookup, [key], F.hash(row_id))
+    place = F.row_number().over(Window.partitionBy(key, SALT, row_id).orderBy(row_id))
+    numbered = salted.join(copied, [key, SALT], "left").withColumn(COPY, place - 1).drop(SALT)
+    return materialize(numbered.unionByName(salted_join(copies, lookup, [key])))
+
+
 def sample_rows(df: DataFrame, keys: Sequence[str], seed: int, n: int = 10) -> DataFrame:
     """Draw exactly ``n`` rows with unique ``keys``, or all if there are fewer, numbered from 1 in ``draw``."""
     return sorted_report(df, [uniform_draw(keys, seed, "sample"), *keys], n).withColumnRenamed("rank", "draw")
