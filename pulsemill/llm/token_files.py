@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 
@@ -118,9 +118,9 @@ def _in_stored_order(docs: DataFrame, key: str, text: str) -> DataFrame:
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
     """Cut batches into pieces of bounded size whose rows belong to one run."""
     for batch in batches:
-        for run in batch["run"].unique():
-            rows = batch.filter(pc.equal(batch["run"], run))
-            yield from ((run.as_py(), rows[part]) for part in text_slices(rows["text"], _ENCODED_BYTES))
+        for start, end in pairwise([0, *pc.run_end_encode(batch["run"]).run_ends.to_pylist()]):
+            rows = batch[start:end]
+            yield from ((rows["run"][0].as_py(), rows[part]) for part in text_slices(rows["text"], _ENCODED_BYTES))
 
 
 def _write_shard(path: str, pieces: Iterable[pa.RecordBatch], encoder: Encoder) -> dict[str, int]:

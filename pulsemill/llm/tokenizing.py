@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import re
 import string
-from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +13,8 @@ from tokenizers import Tokenizer
 
 from pulsemill.llm.texts import offsets_of, split_words
 
-# The most words whose ids an encoder remembers.
-REMEMBERED_WORDS = 500_000
+# The most words whose ids an encoder remembers, at some 30 bytes each. Beyond that it forgets the newer half.
+REMEMBERED_WORDS = 1_200_000
 
 # The steps of an uncased tokenizer whose tokens hold no white space and never end a run of letters with punctuation.
 _WORD_LEVEL_NORMALIZERS = [
@@ -49,7 +48,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _is_word_level(json.loads(definition))
-        self._remembered: dict[str, bytes] = {}
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
         self._end_id = end_id
         self.dtype = np.dtype("<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
 
@@ -67,23 +66,33 @@ class Encoder:
         words, owners = split_words(texts)
         distinct = words.dictionary_encode()
         stems, tails = _stems_and_tails(distinct.dictionary)
-        packed = pc.binary_join_element_wise(self._look_up(stems), self._look_up(tails), b"").take(distinct.indices)
+        found = self._look_up(pa.concat_arrays([stems, tails]))
+        packed = pc.binary_join_element_wise(found[: len(stems)], found[len(stems) :], b"").take(distinct.indices)
         counts = np.bincount(owners, pc.binary_length(packed), len(texts)).astype(np.int64) // self.dtype.itemsize
         return np.frombuffer(packed.buffers()[2] or b"", self.dtype, counts.sum()), counts
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """Return each word's ids as bytes, and have the tokenizer encode the words that are new."""
-        if len(self._remembered) > REMEMBERED_WORDS:
-            self._remembered.clear()
-        distinct = words.dictionary_encode()
-        wanted = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
-        for new in batched([word for word in wanted if word not in self._remembered], _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoding.ids, self.dtype).tobytes()
-            sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new)) * self.dtype.itemsize
-            for word, (start, end) in zip(new, pairwise(offsets_of(sizes).tolist()), strict=True):
-                self._remembered[word] = packed[start:end]
-        return pa.array([self._remembered[word] for word in wanted], pa.binary()).take(distinct.indices)
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known = self._known[: REMEMBERED_WORDS // 2]
+        wanted = words.dictionary_encode()
+        known = self._known.filter(pc.is_in(self._known["word"], wanted.dictionary))
+        new = self._encode_new(wanted.dictionary.filter(pc.invert(pc.is_in(wanted.dictionary, known["word"]))))
+        self._known = pa.concat_tables([self._known, new])
+        found = pa.concat_tables([known, new])
+        return found["ids"].combine_chunks().take(pc.index_in(wanted.dictionary, found["word"]).take(wanted.indices))
+
+    def _encode_new(self, words: pa.Array) -> pa.Table:
+        packed = bytearray()
+        counts = np.zeros(len(words), np.int64)
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            packed += np.array(encoding.ids, self.dtype).tobytes()
+            np.add.at(counts, start + np.array(encoding.word_ids, np.int64), 1)
+        bounds = (offsets_of(counts) * self.dtype.itemsize).astype(np.int32)
+        ids = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(bounds), pa.py_buffer(packed)])
+        return pa.table({"word": words, "ids": ids})
 
 
 def _is_word_level(definition: dict) -> bool:
@@ -97,10 +106,10 @@ def _is_word_level(definition: dict) -> bool:
 
 def _stems_and_tails(words: pa.Array) -> tuple[pa.Array, pa.Array]:
     """Cut plain words into their lower-cased letters and their closing punctuation. Any other word is all stem."""
-    words = words.cast(pa.large_string())
+    words = words.cast(pa.string())
     trimmed = pc.ascii_rtrim(words, string.punctuation)
     is_plain = pc.match_substring_regex(trimmed, _PLAIN_STEM)
     cuts = np.repeat(offsets_of(pc.binary_length(words).to_numpy()), 2)[:-1]
     cuts[1::2] += pc.if_else(is_plain, pc.binary_length(trimmed), pc.binary_length(words)).to_numpy()
-    halves = pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), words.buffers()[2])
+    halves = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(cuts.astype(np.int32)), words.buffers()[2])
     return pc.if_else(is_plain, pc.utf8_lower(trimmed), words), halves[1::2]
