@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions.columns import ColumnOrName, as_column, literal_array
 from pulsemill.functions.draws import uniform_draw
-from pulsemill.operators.joins import join_lookup
 from pulsemill.operators.ordering import earlier_rows
 from pulsemill.runtime.session import shuffle_partitions
 from pulsemill.runtime.workspace import materialize
 
 _PLANNED = ("size", "source_size", "target", "positions", "taken")
+_BUCKETS_PER_TASK = 8
 
 
 def deal_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]], source: str = "source") -> DataFrame:
@@ -58,7 +58,7 @@ def plan_mix(
     rows = docs.select(
         F.struct("*").alias("row"),
         _group(source),
-        F.floor(draw * shuffle_partitions(docs.sparkSession)).alias("bucket"),
+        F.floor(draw * (_BUCKETS_PER_TASK * shuffle_partitions(docs.sparkSession))).alias("bucket"),
         draw.alias("draw"),
         F.coalesce(as_column(size).cast("bigint"), F.lit(0)).alias("size"),
     )
@@ -67,7 +67,7 @@ def plan_mix(
     bases = buckets.select("group", "bucket", _size_before(["group"], ["bucket"]).alias("base"))
 
     lined_up = rows.withColumn("offset", _size_before(["group", "bucket"], ["draw", "size"]))
-    joined = join_lookup(lined_up, materialize(bases.join(targets, "group")), ["group", "bucket"])
+    joined = lined_up.join(materialize(bases.join(targets, "group")), ["group", "bucket"])
     middle = F.col("base") + F.col("offset") + F.col("size") / 2
     epochs = F.sequence(F.lit(0), F.floor((F.col("target") - middle) / F.greatest("source_size", F.lit(1))))
     moments = F.transform(epochs, lambda epoch: _moment((epoch * F.col("source_size") + middle) / F.col("target")))
