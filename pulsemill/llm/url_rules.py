@@ -1,7 +1,8 @@
 """Allowing and blocking URLs by listed rules and by association rules, in DataFrame functions and Spark ML alone.
 
 FP-growth finds the combinations of URL tokens that go with a verdict in labelled examples. Each rule is filed under
-its rarest token, so a URL is tested only against the rules that one of its own tokens leads to.
+its rarest token, so a URL is tested only against the rules that one of its own tokens leads to. URLs with the same
+tokens, as when only a number differs, are tested once.
 """
 
 from __future__ import annotations
@@ -117,13 +118,14 @@ def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule]
     """
     rows = pages.select(F.struct("*").alias("row"), F.coalesce(F.col(url), F.lit("")).alias("url"))
     parted = rows.withColumns({"host": url_host("url"), "path": url_path("url")}).withColumn("listed", _longest(listed))
+    parted = parted.withColumn("own", F.when(F.isnull("listed"), url_tokens("url")))
 
-    undecided = parted.where(F.isnull("listed")).select("url", url_tokens("url").alias("own"))
+    undecided = parted.select("own").distinct()
     reached = join_lookup(undecided.withColumn("token", F.explode_outer("own")), mined, ["token"], "inner")
     fitting = reached.where(F.size(F.array_except("tokens", "own")) == 0)
-    best = fitting.groupBy("url").agg(F.max(F.struct("confidence", "support", "verdict", "tokens")).alias("mined"))
+    best = fitting.groupBy("own").agg(F.max(F.struct("confidence", "support", "verdict", "tokens")).alias("mined"))
 
-    return join_lookup(parted, materialize(best), ["url"]).select(
+    return join_lookup(parted, materialize(best), ["own"]).select(
         *(F.col("row")[name].alias(name) for name in pages.columns if name.lower() not in _JUDGED),
         "host",
         "path",
