@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pulsemill.declarations import DEFAULT_SEED, POST_MEASURES
 from pulsemill.jobs.comment_model import ADAM_RATE, STEPS, fit_design, named_weights, squared_error
 from pulsemill.kinds import Kind, columns_of
-from pulsemill.ml.design import TARGET
+from pulsemill.ml.design import TARGET, DesignMatrixModel
 from pulsemill.ml.linear import ADAM, LinearModel, SquaredError, fit_linear
 from pulsemill.operators.profiling import column_profile, histogram
 from pulsemill.operators.sampling import SPLIT, TEST, TRAIN, exact_split
@@ -71,21 +72,36 @@ def run_comment_study(
         of_full = named_weights(spark, design, full).select(F.lit("full"), "feature", "weight")
         return local_table(spark, of_line, "model string, feature string, weight double").union(of_full)
 
-    quantities = columns_of(POST_MEASURES, Kind.QUANTITATIVE)
-    cleaned = posts.select(*[design.cleaned(name).alias(name) for name in quantities])
     curve = {"half_mse": "train_loss", "valid_half_mse": "test_loss", "valid_rmse": "test_rmse", "valid_r2": "test_r2"}
     tables = {
         "profile": partial(column_profile, posts, list(POST_MEASURES)),
-        "raw_histograms": partial(histogram, posts, quantities),
-        "clean_histograms": partial(histogram, cleaned, quantities),
         "learning_curve": lambda: run.curve(spark, list(curve)).withColumnsRenamed(curve),
         "weights": weights,
         "comparison": partial(_compare, spark, test, {"full": full, "line": line}),
     }
-    write_tables(spark, report_folder, tables)
+    run_together(
+        spark,
+        {
+            "tables": lambda: write_tables(spark, report_folder, tables),
+            "histograms": lambda: write_tables(spark, report_folder, _histograms(posts, design)),
+        },
+    )
     return predictions
 
 
+def _histograms(posts: DataFrame, design: DesignMatrixModel) -> dict[str, Callable[[], DataFrame]]:
+    """Count the quantities before and after cleaning in the same scans."""
+    raw = columns_of(POST_MEASURES, Kind.QUANTITATIVE)
+    cleaned = {f"clean:{name}": design.cleaned(name) for name in raw}
+    both = materialize(histogram(posts.withColumns(cleaned), [*raw, *cleaned]))
+    is_raw = F.col("column_name").isin(raw)
+    measure = F.substring_index("column_name", ":", -1)
+    return {
+        "raw_histograms": lambda: both.where(is_raw),
+        "clean_histograms": lambda: both.where(~is_raw).withColumn("column_name", measure),
+    }
+
+
 def _best_line(train: SquaredError, test: SquaredError) -> tuple[int | None, LinearModel]:
     """Return the strongest feature's slot and its line. If none correlates, any slot gives the same flat line."""
     slot, _ = (train + test).strongest_feature() or (None, None)

@@ -128,7 +128,8 @@ def exact_split(
     if strata:
         drawn = join_lookup(drawn, materialize(cuts), ["_stratum"])
     else:
-        drawn = drawn.withColumn("_cut", materialize(cuts.select("_cut")).scalar())
+        found = [F.struct(*map(F.lit, row["_cut"])) for row in cuts.collect()]
+        drawn = drawn.withColumn("_cut", F.coalesce(*found, F.lit(None)).cast(dict(cuts.dtypes)["_cut"]))
     return drawn.select(*df.columns, _side(F.col("_ticket") <= F.col("_cut")).alias(SPLIT))
 
 
