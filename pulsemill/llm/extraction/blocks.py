@@ -124,7 +124,7 @@ def leaf_blocks(html: str) -> list[Block]:
             min(math.log(len(leaf.text)) / 4, 2),
             leaf.link_share,
             leaf.text[-1] in ".!?。",
-            leaf.text in page.title,
+            page.title.startswith(leaf.text) or page.title.endswith(leaf.text),
             prose[leaf.holder] / total,
             fullest.first_leaf <= place < fullest.end_leaf,
             headed.first_leaf <= place < headed.end_leaf,

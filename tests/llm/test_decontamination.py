@@ -29,7 +29,7 @@ def leaked_items(found):
 
 
 @given(st.lists(st.integers(0, 3), max_size=70), st.lists(st.integers(0, 4), max_size=70))
-@settings(deadline=None, database=None)
+@settings(deadline=None, database=None, derandomize=True)
 def test_the_subsequence_length_is_that_of_the_full_table(item, region):
     lengths = np.zeros((len(item) + 1, len(region) + 1), int)
     for i, j in np.ndindex(len(item), len(region)):

@@ -42,14 +42,14 @@ def spans_of(text):
 
 
 @given(st.lists(JUMBLES, min_size=10, max_size=10))
-@settings(max_examples=150, deadline=None, database=None)
+@settings(max_examples=150, deadline=None, database=None, derandomize=True)
 def test_undisguised_spans_are_the_leftmost_matches_that_pass_their_check(texts):
     found = [[span[:3] for span in spans if not span.disguised] for spans in find_spans(pa.array(texts), CASCADE)]
     assert found == list(map(plain_spans, texts))
 
 
 @given(JUMBLES)
-@settings(max_examples=600, deadline=None, database=None)
+@settings(max_examples=600, deadline=None, database=None, derandomize=True)
 def test_a_transducer_edits_only_texts_that_hold_its_trigger(text):
     for transducer in CASCADE:
         if any(transducer.edits(text)):

@@ -45,7 +45,7 @@ def assert_measured(rows, texts):
 
 
 @given(st.lists(st.integers(1, 3), max_size=40))
-@settings(deadline=None, database=None)
+@settings(deadline=None, database=None, derandomize=True)
 def test_suffixes_prefixes_and_repeats_match_their_definitions(symbols):
     symbols = [*symbols, 0]
     order = sorted(range(len(symbols)), key=lambda start: symbols[start:])

@@ -43,7 +43,7 @@ def read_back(spark, folder):
 
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1, max_size=4))
-@settings(max_examples=400, deadline=None, database=None)
+@settings(max_examples=400, deadline=None, database=None, derandomize=True)
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(tokenizer, encoder, texts):
     ids, counts = encoder.encode(pa.array(texts))
     expected = [plain_ids(tokenizer, text) for text in texts]
