@@ -24,6 +24,8 @@ TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 # Stands for a line break in a role, where a real one would end the role.
 ROLE_BREAK = "<|newline|>"
+# How many turn numbers one output row spans unless told otherwise.
+SEGMENT_TURNS = 1000
 
 
 class PartVisitor(ABC):
@@ -86,7 +88,7 @@ def format_conversations(
     parts: ColumnOrName = "parts",
     visitor: PartVisitor = Flattener(),
     trained_role: str = "assistant",
-    segment_turns: int = 1000,
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
     """Format rows ``(conv_id, turn, role, parts)`` into one row per ``conv_id`` and ``segment``.
 
