@@ -101,7 +101,7 @@ def format_conversations(
 
     A null role, text or list of parts is empty, and texts of any length are kept whole. A null ``conv_id`` is one
     conversation and a null turn comes last. Rows that tie in turn go by role, then parts, and a repeated row is a turn
-    each time. Other columns are ignored.
+    each time. An empty table gives no row, and other columns are ignored.
     """
     keys = ["conv_id", "segment"]
     rows = turns.select(

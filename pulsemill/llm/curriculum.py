@@ -52,7 +52,7 @@ def plan_mix(
 
     A null source is a source like any other, and one without a schedule gets nothing. A null size is 0, and a row of
     size 0 is not placed. Rows with equal or null keys each count, and line up by size. Reruns agree in any row order
-    and partitioning.
+    and partitioning, and an empty table gives an empty plan.
     """
     draw = uniform_draw([key], seed, "curriculum")
     rows = docs.select(

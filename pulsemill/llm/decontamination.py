@@ -69,7 +69,8 @@ def find_leaks(
 
     The benchmark has ``item_id``, ``text`` and optionally ``answer``. Case, punctuation and white space do not matter.
     A null or empty text, on either side, matches nothing, and texts of any length are searched whole. Repeated
-    documents get equal results, a repeated item counts once, and an input column named ``leaks`` is replaced.
+    documents get equal results, a repeated item counts once, and an input column named ``leaks`` is replaced. Of
+    equally good matches that with the higher cosine is reported. With either table empty, nothing is found.
     """
     passed_on = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "leaks"]
     return _with_leaks(docs, benchmark, search, text).select(*passed_on, F.sort_array("leaks").alias("leaks"))

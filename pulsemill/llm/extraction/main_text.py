@@ -61,7 +61,8 @@ def extract_main_text(pages: DataFrame, labeller: SequenceLabeller, html: str =
     """Add ``text``: the blocks that the labeller takes for the article, in page order and parted by blank lines.
 
     Every block of a page is labelled, however long the page is, in the context of all others. A null page, or one
-    without an article, gives the empty text. Repeated rows get equal results, and an input ``text`` is replaced.
+    without an article, gives the empty text. A block on which the labeller is undecided is left out. Repeated rows
+    get equal results, an empty table stays empty, and an input column named ``text`` is replaced.
     """
     return pages.withColumn("text", map_texts(html, partial(main_texts, labeller=labeller), "string", 2**21))
 

@@ -47,8 +47,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", cascade: Sequence[Tr
     parts of at most 255, 13 to 19 digits with a Luhn sum, or 9 to 15 digits. A disguised span is added unless one of
     its kind already covers it. Spans may overlap.
 
-    A null or empty text has no span, a text of any length is searched whole, repeated rows get equal results, and an
-    input column named ``spans`` is replaced.
+    A null or empty text has no span, a text of any length is searched whole, repeated rows get equal results, an
+    empty table stays empty, and an input column named ``spans`` is replaced.
     """
     result_type = "array<struct<kind string, start bigint, end bigint, disguised boolean>>"
     return docs.withColumn("spans", _with_cascade(text, find_spans, cascade, result_type))

@@ -61,7 +61,7 @@ def score_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()
     - ``base_failed`` and ``kept``.
 
     A null or empty text measures zero throughout and fails for its length. A text of any length is measured
-    whole, repeated rows get equal results, and a value that ties with its limit passes.
+    whole, repeated rows get equal results, a value that ties with its limit passes, and an empty table stays empty.
     """
     return docs.withColumns(_judgement(text, rules))
 

@@ -45,7 +45,8 @@ def near_duplicate_components(
 
     Fingerprints link at ``max_distance`` or fewer differing bits. Null and empty texts have the fingerprint 0 and
     link like any other, and a text of any length is read whole. Every input row gives one row, also a repeated one.
-    A null key names a component only if that has no other. Other columns are ignored.
+    A null key names a component only if that has no other. A bit on which the shingles tie is 0. An empty table
+    gives no row, and other columns are ignored.
     """
     rows = _with_components(docs.select(F.col(key).alias("key"), simhash(text, shingle_words)), max_distance)
     return rows.select(F.col("key").alias(key), "fingerprint", F.coalesce("first", "key").alias("component_id"))

@@ -113,8 +113,8 @@ def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule]
     The longest listed rule that fits decides. Where none does, the mined rule with the highest confidence, then
     support, decides, and without one the URL is allowed. A tie goes to blocking.
 
-    A null URL, or one without ``://``, has an empty host and path. A URL of any length is matched whole, and
-    repeated rows get equal results.
+    A null URL, or one without ``://``, has an empty host and path. A URL of any length is matched whole, repeated
+    rows get equal results, and an empty table stays empty.
     """
     rows = pages.select(F.struct("*").alias("row"), F.coalesce(F.col(url), F.lit("")).alias("url"))
     parted = rows.withColumns({"host": url_host("url"), "path": url_path("url")}).withColumn("listed", _longest(listed))
