@@ -21,6 +21,10 @@ from pulsemill.llm.latent_space import STRIDE, LatentSpace, Passages, fit_latent
 from pulsemill.llm.texts import ROW_BYTES, map_texts, text_or_empty
 from pulsemill.runtime.workspace import materialize
 
+RANK_BYTES = 2**16
+# The most blocks that a task holds. The rows are stored between two such groups.
+BLOCKS_PER_PASS = 8
+
 _LEAKS_TYPE = "array<struct<item_id bigint, cosine double, lcs_share double, answer_share double>>"
 
 
@@ -36,7 +40,8 @@ class LeakSearch:
         answer_share: The share of the answer's terms, weighted by IDF, that must then be near.
         answer_terms: How many of its rarest terms stand for the answer of an item that has none.
         min_item_terms: Shorter items cannot be told from chance and are not searched for.
-        rank: The dimensions of the latent space.
+        rank: The dimensions of the latent space for every ``RANK_BYTES`` of a block's items, begun or full. With
+            too few for its items, nearly every passage would be a candidate.
         fit_documents: The most documents that the SVD is fitted on. All documents are counted and searched.
         common_terms: How many of their commonest terms the space has beside the benchmark's.
         block_bytes: About how much of the benchmark is collected and sent to the tasks at once.
@@ -51,7 +56,7 @@ class LeakSearch:
     rank: int = 128
     fit_documents: int = 1000
     common_terms: int = 2048
-    block_bytes: int = 2**20
+    block_bytes: int = 2**18
     seed: int = 0
 
 
@@ -166,12 +171,12 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch, text:
     rows = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS_TYPE).alias("leaks"))
     for number, items in enumerate(_benchmark_blocks(benchmark, search.block_bytes)):
         queries = pa.concat_arrays([items["text"], items["answer"].unique()])
-        space = fit_latent_space(
-            docs, queries, search.rank, search.fit_documents, search.common_terms, search.seed, text
-        )
+        rank = search.rank * math.ceil(queries.nbytes / RANK_BYTES)
+        space = fit_latent_space(docs, queries, rank, search.fit_documents, search.common_terms, search.seed, text)
         found = map_texts(F.col("row")[text], LeakFinder(items, space, search), _LEAKS_TYPE)
-        # Storing the rows between blocks keeps a task from holding more than one block.
-        rows = (materialize(rows) if number else rows).withColumn("leaks", F.concat("leaks", found))
+        if number and number % BLOCKS_PER_PASS == 0:
+            rows = materialize(rows)
+        rows = rows.withColumn("leaks", F.concat("leaks", found))
     return rows
 
 

@@ -47,10 +47,10 @@ class Layout:
         title = escape(self._article[0])
         head = f"<title>{title}</title>" if self._chance(0.7) else ""
         heading = self._random.choice(["<h1>{}</h1>"] * 4 + ["<h2>{}</h2>", "<p>{}</p>"]).format(title)
-        if self._naming != "none" and self._chance(0.2):
+        is_named = self._naming != "none"
+        if is_named and self._chance(0.2):
             heading = self._named("header", heading)
         blocks = list(self._blocks())
-        is_named = self._naming != "none"
         for region in self._regions(WITHIN if is_named else {}, unnamed=0):
             blocks.insert(self._random.randint(0, len(blocks)), region)
         after = "".join(self._regions(AFTER, unnamed=0))

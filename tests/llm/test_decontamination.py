@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pulsemill.llm import decontamination
 from pulsemill.llm.decontamination import LeakSearch, drop_contaminated, find_leaks, lcs_length
 from pulsemill.llm.latent_space import Passages, fit_latent_space, split_terms
 from pulsemill.llm.queries import benchmark_leaks
@@ -91,7 +92,9 @@ def test_a_short_item_is_found_in_near_copies_that_make_up_the_whole_space(spark
     assert leaked_items(find_leaks(docs, table(spark, ITEM_SCHEMA, [(1, item)]), SEARCH)) == [[1]] * 20
 
 
-def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
+@pytest.mark.parametrize("blocks_per_pass", [1, 8])
+def test_odd_rows_and_a_benchmark_in_several_blocks(spark, monkeypatch, blocks_per_pass):
+    monkeypatch.setattr(decontamination, "BLOCKS_PER_PASS", blocks_per_pass)
     long_item = prose(3000, "long")
     items = [(0, ITEMS[0]), (0, ITEMS[0]), (None, ITEMS[1]), (2, None), (3, ""), (4, VOCABULARY[0]), (5, long_item)]
     texts = [None, "", f"{prose(100_000, 1)} {ITEMS[0]}", ITEMS[1], ITEMS[1], f"{long_item} {ITEMS[0]}", prose(99, 2)]
