@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from pulsemill.runtime.session import shuffle_partitions
+from pulsemill.runtime.workspace import materialize
 
 # A lookup table is broadcast up to this measured size, or if it cannot have more than this many narrow rows.
 BROADCAST_BYTES = 64 * 2**20
 BROADCAST_ROWS = 100_000
-# Hot keys are the most frequent ones with this many rows. Any other holds under a thousandth of the table.
+# A key is hot if it has more than this many rows, and more than ``HOT_KEY_LOAD`` of what an average task joins.
 HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 1000
+HOT_KEY_LOAD = 0.25
 
 SALT = "_salt"
 
+_KEY_HASH = "_key_hash"
 _WORD_BYTES = 8
 
 
@@ -47,16 +49,20 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 
 def salted_sides(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: Column) -> tuple[DataFrame, DataFrame]:
-    """Add ``SALT`` to both sides of a join on it and the keys. A hot key's fact rows are parted by ``salt``."""
+    """Add ``SALT`` to both sides of a join on it and the keys.
+
+    Every hot key's fact rows are parted by ``salt``, into as many parts as make none of them hot.
+    """
     key_hash = F.xxhash64(*keys)
-    counts = facts.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") >= HOT_KEY_ROWS)
-    hot = [row.key_hash for row in counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
-    salts = shuffle_partitions(facts.sparkSession)
-    is_hot = key_hash.isin(hot)
-    salted = facts.withColumn(SALT, F.when(is_hot, F.pmod(salt, F.lit(salts))).otherwise(0))
+    hot = F.broadcast(_parts_of_hot_keys(facts, key_hash))
+    parts = F.coalesce(SALT, F.lit(1))
+
+    def salted(side: DataFrame, salts: Column) -> DataFrame:
+        return side.join(hot, key_hash == F.col(_KEY_HASH), "left").drop(_KEY_HASH).withColumn(SALT, salts)
+
     # Equal keys hash alike only if they are of one type.
     aligned = lookup.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})
-    return salted, aligned.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted(facts, F.pmod(salt, parts)), salted(aligned, F.explode(F.sequence(F.lit(0), parts - 1)))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -65,6 +71,19 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def _parts_of_hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame:
+    """Return each hot key's hash, and its number of parts as ``SALT``: at most ``1 / HOT_KEY_LOAD`` rows per task."""
+    rows = F.col("count")
+    counts = facts.groupBy(key_hash.alias(_KEY_HASH)).count()
+    # All rare keys share one row with a null hash, which is only there for the total.
+    unless_rare = F.when(rows > HOT_KEY_ROWS, F.col(_KEY_HASH)).alias(_KEY_HASH)
+    frequent = materialize(counts.groupBy(unless_rare).agg(F.sum(rows).alias("count")))
+    total = frequent.agg(F.sum(rows)).first()[0] or 0
+    part_rows = max(HOT_KEY_ROWS, HOT_KEY_LOAD * total / shuffle_partitions(facts.sparkSession))
+    hot = frequent.where(F.isnotnull(_KEY_HASH) & (rows > part_rows))
+    return hot.select(_KEY_HASH, F.ceil(rows / part_rows).cast("int").alias(SALT))
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))

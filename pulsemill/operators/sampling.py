@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemill.functions.draws import uniform_draw
-from pulsemill.operators.joins import MAX_HOT_KEYS, SALT, fits_broadcast, join_lookup, salted_join, salted_sides
+from pulsemill.operators.joins import HOT_KEY_LOAD, SALT, fits_broadcast, join_lookup, salted_join, salted_sides
 from pulsemill.operators.ordering import RANGE, earlier_rows, number_across_ranges
 from pulsemill.operators.ranking import count_by, sorted_report
 from pulsemill.runtime.session import shuffle_partitions
@@ -53,11 +53,12 @@ def number_and_join(df: DataFrame, row_id: str, lookup: DataFrame, key: str) ->
 
     Copies share a ``row_id``, which is never null, and only that column is counted. If the repeated ids and the
     materialized ``lookup`` can both be broadcast, only the copies are shuffled and stored. Otherwise the join's
-    one shuffle serves the numbering too, with the most repeated ids kept apart, and its result is stored.
+    one shuffle serves the numbering too, with all ids that could be hot kept apart, and its result is stored.
     """
     repeated = materialize(count_by(df, [row_id]).where(F.col("n_rows") > 1))
     is_small = fits_broadcast(lookup) and fits_broadcast(repeated)
-    apart = F.broadcast(repeated if is_small else materialize(repeated.orderBy(F.desc("n_rows")).limit(MAX_HOT_KEYS)))
+    most_hot = int(shuffle_partitions(df.sparkSession) / HOT_KEY_LOAD)
+    apart = F.broadcast(repeated if is_small else materialize(repeated.orderBy(F.desc("n_rows")).limit(most_hot)))
     copies = materialize(number_copies(df.join(apart, row_id, "left_semi")))
     others = df.join(apart, row_id, "left_anti")
     if is_small:

@@ -50,6 +50,15 @@ def test_salted_join_spreads_even_identical_rows(spark, nothing_fits_broadcast):
     assert joined.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_every_hot_key_is_parted_by_its_size_however_many_there_are(spark, nothing_fits_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "shuffle_partitions", lambda _: 1000)
+    sizes = table(spark, "key int, n int", [(0, 4000), *((key, 8) for key in range(1, 1500)), (1500, 4), (1501, 4)])
+    facts = sizes.select("key", F.explode(F.sequence(F.lit(1), "n")).alias("place"))
+    salted, copied = joins.salted_sides(facts, sizes, ["key"], F.col("place"))
+    assert tuples(salted.groupBy("key", joins.SALT).count().select("count").distinct()) == [(4,)]
+    assert_same_rows(copied.select("key", joins.SALT), tuples(salted.select("key", joins.SALT).distinct()))
+
+
 def test_the_size_check_counts_nested_content(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
     schema = "items array<struct<text:string>>, tags map<string,string>"
