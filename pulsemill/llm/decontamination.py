@@ -2,7 +2,8 @@
 
 Every passage of every document is compared by cosine with the benchmark's passages in a latent space. Around each
 candidate, the longest common subsequence (LCS) with the whole item and the presence of its answer decide. The
-benchmark is taken in blocks of bounded size, and for each block the search is a map over the corpus.
+benchmark is taken in blocks of bounded size. A group of blocks costs two maps over the corpus: one counts their
+terms and one searches for them.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.llm.latent_space import STRIDE, LatentSpace, Passages, fit_latent_space, row_lengths
+from pulsemill.llm.latent_space import STRIDE, LatentSpace, Passages, fit_latent_spaces, row_lengths, sample_corpus
 from pulsemill.llm.texts import ROW_BYTES, map_texts, text_or_empty
 from pulsemill.runtime.workspace import materialize
 
@@ -169,14 +171,14 @@ class LeakFinder:
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch, text: str) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS_TYPE).alias("leaks"))
-    for number, items in enumerate(_benchmark_blocks(benchmark, search.block_bytes)):
-        queries = pa.concat_arrays([items["text"], items["answer"].unique()])
-        rank = search.rank * math.ceil(queries.nbytes / RANK_BYTES)
-        space = fit_latent_space(docs, queries, rank, search.fit_documents, search.common_terms, search.seed, text)
-        found = map_texts(F.col("row")[text], LeakFinder(items, space, search), _LEAKS_TYPE)
-        if number and number % BLOCKS_PER_PASS == 0:
-            rows = materialize(rows)
-        rows = rows.withColumn("leaks", F.concat("leaks", found))
+    sample = sample_corpus(docs, search.fit_documents, search.common_terms, search.seed, text)
+    for number, blocks in enumerate(batched(_benchmark_blocks(benchmark, search.block_bytes), BLOCKS_PER_PASS)):
+        query_sets = [pa.concat_arrays([items["text"], items["answer"].unique()]) for items in blocks]
+        ranks = [search.rank * math.ceil(queries.nbytes / RANK_BYTES) for queries in query_sets]
+        spaces = fit_latent_spaces(docs, sample, query_sets, ranks, search.seed, text)
+        finders = [LeakFinder(items, space, search) for items, space in zip(blocks, spaces, strict=True)]
+        found = [map_texts(F.col("row")[text], finder, _LEAKS_TYPE) for finder in finders]
+        rows = (materialize(rows) if number else rows).withColumn("leaks", F.concat("leaks", *found))
     return rows
 
 

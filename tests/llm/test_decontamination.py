@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from pulsemill.llm import decontamination
 from pulsemill.llm.decontamination import LeakSearch, drop_contaminated, find_leaks, lcs_length
-from pulsemill.llm.latent_space import Passages, fit_latent_space, split_terms
+from pulsemill.llm.latent_space import Passages, fit_latent_spaces, sample_corpus, split_terms
 from pulsemill.llm.queries import benchmark_leaks
 from tests.helpers.tables import records, stored_records, table
 from tests.llm.corpus import DOCUMENT_SCHEMA, VOCABULARY, documents, physical_plan, prose, with_clashing_columns
@@ -46,7 +46,8 @@ def test_terms_ignore_case_and_punctuation():
 
 def test_the_randomised_svd_keeps_nearly_as_much_as_the_exact_one(spark):
     texts = [prose(64, number) for number in range(100)]
-    space = fit_latent_space(documents(spark, texts), pa.array(ITEMS[:10]), 20, 600, 300, seed=0)
+    docs = documents(spark, texts)
+    [space] = fit_latent_spaces(docs, sample_corpus(docs, 600, 300, seed=0), [pa.array(ITEMS[:10])], [20], seed=0)
 
     def weighted_rows(side):
         passages = Passages(pa.array(side), space.vocabulary)
@@ -104,6 +105,26 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark, monkeypatch, blocks_p
     assert found.columns == ["doc_id", "text", "row", "a.b", "leaks"]
 
 
+def test_several_blocks_read_the_corpus_no_more_often_than_one(spark):
+    stored = documents(spark, [planted(item, seed) for seed, item in enumerate(ITEMS)])
+
+    def rows_read(block_bytes):
+        read = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+
+        docs = stored.mapInArrow(counted, stored.schema)
+        search = replace(SEARCH, block_bytes=block_bytes)
+        found = records(find_leaks(docs, table(spark, ITEM_SCHEMA, enumerate(ITEMS)), search))
+        assert all([leak["item_id"] for leak in row["leaks"]] == [row["doc_id"]] for row in found)
+        return read.value
+
+    assert rows_read(8000) == rows_read(2**20) > 0
+
+
 def test_dropping_keeps_all_columns_without_a_shuffle_and_takes_empty_tables(spark):
     benchmark = table(spark, ITEM_SCHEMA, [(0, ITEMS[0])])
     docs = with_clashing_columns(table(spark, DOCUMENT_SCHEMA, [(None, None), (1, planted(ITEMS[0], 1))]), "leaks")
