@@ -1,9 +1,9 @@
-"""Finding the documents that hold a benchmark item, word for word or paraphrased.
+"""Finding the documents that hold a benchmark item, word for word, paraphrased or as a long excerpt.
 
 Every passage of every document is compared by cosine with the benchmark's passages in a latent space. Around each
-candidate, the longest common subsequence (LCS) with the whole item and the presence of its answer decide. The
-benchmark is taken in blocks of bounded size. A group of blocks costs two maps over the corpus: one counts their
-terms and one searches for them.
+candidate, the longest common subsequence (LCS) with the item and the presence of its answer decide. The benchmark is
+taken in blocks of bounded size. A group of blocks costs two maps over the corpus: one counts their terms and one
+searches for them.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ class LeakSearch:
         paraphrase_share: The lower share that is a leak together with the answer.
         answer_share: The share of the answer's terms, weighted by IDF, that must then be near.
         answer_terms: How many of its rarest terms stand for the answer of an item that has none.
+        excerpt_terms: Of a longer item, ``verbatim_share`` of this many terms in a row is a leak as well.
         min_item_terms: Shorter items cannot be told from chance and are not searched for.
         rank: The dimensions of the latent space for every ``RANK_BYTES`` of a block's items, begun or full. With
             too few for its items, nearly every passage would be a candidate.
@@ -54,6 +55,7 @@ class LeakSearch:
     paraphrase_share: float = 0.5
     answer_share: float = 0.6
     answer_terms: int = 6
+    excerpt_terms: int = 64
     min_item_terms: int = 6
     rank: int = 128
     fit_documents: int = 1000
@@ -102,6 +104,16 @@ def lcs_length(item: Sequence[int], region: Sequence[int]) -> int:
     return len(item) - row.bit_count()
 
 
+class _Candidate(NamedTuple):
+    """An item laid over a text from the term ``start`` on, with the best cosine and the item's places that match."""
+
+    text: int
+    item: int
+    start: int
+    cosine: float
+    places: list[int]
+
+
 class LeakFinder:
     """One block of the benchmark, embedded, and the search of documents for its items."""
 
@@ -118,15 +130,16 @@ class LeakFinder:
     def __call__(self, texts: pa.Array) -> list[list[Leak]]:
         passages = Passages(texts, self._space.vocabulary)
         found: list[dict[int, Leak]] = [{} for _ in range(len(texts))]
-        for (text, item, start), cosine in self._candidates(passages).items():
-            to_beat = found[text][item].lcs_share if item in found[text] else 0
-            leak = self._verify(passages.terms(text), item, start, cosine) if to_beat < 1 else None
+        for candidate in self._candidates(passages):
+            leaks = found[candidate.text]
+            to_beat = leaks[candidate.item].lcs_share if candidate.item in leaks else 0
+            leak = self._verify(passages.terms(candidate.text), candidate) if to_beat < 1 else None
             if leak and leak.lcs_share > to_beat:
-                found[text][item] = leak
+                leaks[candidate.item] = leak
         return [list(leaks.values()) for leaks in found]
 
-    def _candidates(self, passages: Passages) -> dict[tuple[int, int, int], float]:
-        """Return the best cosine for each text, item and term at which the item would start there, best first."""
+    def _candidates(self, passages: Passages) -> list[_Candidate]:
+        """Gather the near pairs of passages by text, item and start, best cosine first."""
         hits = []
         done = 0
         for vectors in self._space.embed(passages):
@@ -140,34 +153,50 @@ class LeakFinder:
         own, theirs, cosines = map(np.concatenate, zip(*hits, strict=True))
         best_first = np.argsort(-cosines, kind="stable")
         own, theirs = own[best_first], theirs[best_first]
-        starts = passages.places()[own] - self._items.places()[theirs]
-        places = zip(passages.owners[own].tolist(), self._items.owners[theirs].tolist(), starts.tolist(), strict=True)
+        places = self._items.places()[theirs]
+        overlays = np.column_stack([passages.owners[own], self._items.owners[theirs], passages.places()[own] - places])
         candidates = {}
-        for place, cosine in zip(places, cosines[best_first].tolist(), strict=True):
-            candidates.setdefault(place, cosine)
-        return candidates
+        for overlay, cosine, place in zip(overlays.tolist(), cosines[best_first].tolist(), places.tolist()):
+            candidates.setdefault(tuple(overlay), _Candidate(*overlay, cosine, [])).places.append(place)
+        return list(candidates.values())
 
-    def _verify(self, terms: np.ndarray, item: int, start: int, cosine: float) -> Leak | None:
+    def _verify(self, terms: np.ndarray, candidate: _Candidate) -> Leak | None:
         search = self._search
+        _, item, start, cosine, places = candidate
         wanted = self._items.terms(item)
         if len(wanted) < search.min_item_terms:
             return None
-        slack = STRIDE + len(wanted) // 4
-        region = terms[max(start - slack, 0) : start + max(len(wanted), 2 * STRIDE) + slack]
+        is_long = len(wanted) > search.excerpt_terms
+        is_quoted = is_long and any(self._holds_excerpt(terms, wanted, start, place) for place in places)
+        least_share = 0 if is_quoted else search.paraphrase_share
+        region = _region(terms, start, len(wanted))
         present = set(region.tolist())
         shared = [term for term in wanted.tolist() if term in present]
-        if len(shared) < search.paraphrase_share * len(wanted):
+        if len(shared) < least_share * len(wanted):
             return None
         lcs_share = lcs_length(shared, region.tolist()) / len(wanted)
-        if lcs_share < search.paraphrase_share:
+        if lcs_share < least_share:
             return None
         idf = self._space.idf
         rarest = sorted(np.unique(wanted), key=idf.item)[-search.answer_terms :]
         answer = self._answers.terms(item) if self._answers.lengths[item] else rarest
         answer_share = float(np.average(np.isin(answer, region), weights=idf[answer]))
-        is_leak = lcs_share >= search.verbatim_share or answer_share >= search.answer_share
+        is_leak = is_quoted or lcs_share >= search.verbatim_share or answer_share >= search.answer_share
         return Leak(self._item_ids[item], round(cosine, 3), lcs_share, round(answer_share, 3)) if is_leak else None
 
+    def _holds_excerpt(self, terms: np.ndarray, wanted: np.ndarray, start: int, place: int) -> bool:
+        """Tell whether the excerpt around the item's passage at ``place`` is in the text, nearly word for word."""
+        length = self._search.excerpt_terms
+        first = min(max(place + STRIDE - length // 2, 0), len(wanted) - length)
+        common = lcs_length(wanted[first : first + length].tolist(), _region(terms, start + first, length).tolist())
+        return common >= self._search.verbatim_share * length
+
+
+def _region(terms: np.ndarray, start: int, length: int) -> np.ndarray:
+    """Return the terms on which a match of ``length`` from ``start`` may lie, with room for words put in."""
+    slack = STRIDE + length // 4
+    return terms[max(start - slack, 0) : start + max(length, 2 * STRIDE) + slack]
+
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch, text: str) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS_TYPE).alias("leaks"))

@@ -87,6 +87,15 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     assert leaked_items(find_leaks(docs, benchmark, SEARCH)) == [[1], *[[]] * 201]
 
 
+def test_an_excerpt_of_a_long_item_is_a_leak_but_a_phrase_or_its_shuffled_words_are_not(spark):
+    words = prose(900, "reading passage").split()
+    excerpts = [words[first : first + 80] for first in range(0, 821, 41)]
+    harmless = [*(part[:20] for part in excerpts), *(Random(0).sample(part, 80) for part in excerpts), *[[]] * 100]
+    docs = documents(spark, [planted(" ".join(part), seed) for seed, part in enumerate(excerpts + harmless)])
+    found = leaked_items(find_leaks(docs, table(spark, ITEM_SCHEMA, [(7, " ".join(words))]), SEARCH))
+    assert found == [[7]] * len(excerpts) + [[]] * len(harmless)
+
+
 def test_a_short_item_is_found_in_near_copies_that_make_up_the_whole_space(spark):
     item = prose(7, "short")
     docs = documents(spark, [f"{planted(item, 3)} {number}" for number in range(20)])
