@@ -81,7 +81,7 @@ def _with_components(keyed_prints: DataFrame, max_distance: int) -> DataFrame:
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     components = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("size").alias("size"))
     shared = materialize(components.where(F.col("size") > 1).select("root", "first"))
-    firsts = roots.join(shared, "root").select("fingerprint", "first").union(shared)
+    firsts = join_lookup(roots, shared, ["root"], "inner").select("fingerprint", "first").union(shared)
     return join_lookup(rows, materialize(firsts), ["fingerprint"])
 
 
