@@ -13,7 +13,7 @@ from pulsemill.llm.repetition import score_repetition
 from pulsemill.llm.simhash import near_duplicate_components
 from pulsemill.llm.texts import word_count
 from pulsemill.llm.token_files import read_token_files, write_token_files
-from pulsemill.llm.url_rules import judge_urls, mine_url_rules
+from pulsemill.llm.url_rules import host_has_word, judge_urls, mine_url_rules
 from pulsemill.llm.warc import read_archives, resolve_revisits, write_archives
 from pulsemill.runtime.session import spread
 from pulsemill.runtime.workspace import materialize, new_work_folder
@@ -76,10 +76,14 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Allow or block each page's URL. The rules are mined from the pages whose id has a label: toxic or poor blocks."""
+    """Allow or block each page's URL.
+
+    The rules are mined from the pages whose id has a label. The bad examples are toxic, poor or on an unwanted host.
+    """
     urls = load_table(spark, sf_dir, "pages").select("page_id", "url")
     examples = urls.join(load_table(spark, sf_dir, "labels"), F.col("page_id") == F.col("doc_id"))
-    mined = mine_url_rules(examples, (F.col("toxic") == 1) | (F.col("quality") == 0))
+    is_bad = (F.col("toxic") == 1) | (F.col("quality") == 0) | host_has_word("url", recipe.UNWANTED_HOST_WORDS)
+    mined = mine_url_rules(examples, is_bad)
     judged = judge_urls(urls, mined, recipe.LISTED_URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
 

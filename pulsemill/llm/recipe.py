@@ -26,6 +26,8 @@ LISTED_URL_RULES = (
     ListedRule(BLOCK, "example.com", "/de/"),
     ListedRule(ALLOW, "org", "/fr/"),
 )
+# Words of gambling, adult and spam sites. A labelled page on such a host is a bad example however well it reads.
+UNWANTED_HOST_WORDS = "adult bets betting casino escort gambling jackpot pills poker porn slots viagra xxx".split()
 
 
 def tokenizer_file(folder: str | None = None) -> str:

@@ -16,7 +16,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.functions.columns import ColumnOrName, as_column
+from pulsemill.functions.columns import ColumnOrName, as_column, literal_array
 from pulsemill.operators.joins import join_lookup
 from pulsemill.runtime.batches import local_table
 from pulsemill.runtime.workspace import materialize
@@ -27,6 +27,8 @@ BLOCK = "block"
 RULE_SCHEMA = "tokens array<string>, verdict string, confidence double, support bigint, token string"
 
 _JUDGED = ("host", "path", "rule", "mined_rule", "verdict")
+# The standard deviations of a 95 percent interval.
+_INTERVAL_WIDTH = 1.96
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,11 @@ def url_tokens(url: ColumnOrName) -> Column:
     return F.array_distinct(F.concat(site, words("host", 1), words("path", 2), words("query", 3)))
 
 
+def host_has_word(url: ColumnOrName, words: Sequence[str]) -> Column:
+    """Tell whether one of some lower-case words stands by itself in a URL's host."""
+    return F.arrays_overlap(url_tokens(url), literal_array([f"host:{word}" for word in words], "string"))
+
+
 def mine_url_rules(
     examples: DataFrame,
     blocked: ColumnOrName,
@@ -110,8 +117,9 @@ def mine_url_rules(
 def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule] = (), url: str = "url") -> DataFrame:
     """Add every row's ``host``, ``path``, ``rule``, ``mined_rule`` and ``verdict``, in place of columns so named.
 
-    The longest listed rule that fits decides. Where none does, the mined rule with the highest confidence, then
-    support, decides, and without one the URL is allowed. A tie goes to blocking.
+    The longest listed rule that fits decides. Where none does, the mined rule with the highest lower bound on its
+    confidence decides, so that a few examples that agree by chance cannot overrule many. Without either the URL is
+    allowed. A tie goes to blocking.
 
     A null URL, or one without ``://``, has an empty host and path. A URL of any length is matched whole, repeated
     rows get equal results, and an empty table stays empty.
@@ -123,7 +131,7 @@ def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule]
     undecided = parted.select("own").distinct()
     reached = join_lookup(undecided.withColumn("token", F.explode_outer("own")), mined, ["token"], "inner")
     fitting = reached.where(F.size(F.array_except("tokens", "own")) == 0)
-    best = fitting.groupBy("own").agg(F.max(F.struct("confidence", "support", "verdict", "tokens")).alias("mined"))
+    best = fitting.groupBy("own").agg(F.max(F.struct(_assured_confidence(), "verdict", "tokens")).alias("mined"))
 
     return join_lookup(parted, materialize(best), ["own"]).select(
         *(F.col("row")[name].alias(name) for name in pages.columns if name.lower() not in _JUDGED),
@@ -148,6 +156,14 @@ def _longest(rules: Sequence[ListedRule]) -> Column:
     return F.coalesce(*map(if_fitting, by_precedence), F.lit(None).cast("struct<name string, verdict string>"))
 
 
+def _assured_confidence() -> Column:
+    """Return the lower end of the Wilson score interval around a rule's confidence."""
+    confidence = F.col("confidence")
+    doubt = _INTERVAL_WIDTH**2 * confidence / F.col("support")
+    margin = F.sqrt(doubt * (confidence * (1 - confidence) + doubt / 4))
+    return ((confidence + doubt / 2 - margin) / (1 + doubt)).alias("assured")
+
+
 def _prune(rules: DataFrame) -> DataFrame:
     shortened = rules.withColumn("left_out", F.explode("tokens"))
     shortened = shortened.withColumn("fewer", F.array_except("tokens", F.array("left_out")))

@@ -6,7 +6,7 @@ import pytest
 
 from pulsemill.llm.queries import url_verdicts
 from pulsemill.llm.recipe import LISTED_URL_RULES
-from pulsemill.llm.url_rules import RULE_SCHEMA, judge_urls, mine_url_rules, url_tokens
+from pulsemill.llm.url_rules import RULE_SCHEMA, host_has_word, judge_urls, mine_url_rules, url_tokens
 from tests.helpers.tables import assert_same_rows, evaluate, records, stored_records, table, tuples
 from tests.llm.corpus import runs_python, with_clashing_columns
 
@@ -80,6 +80,21 @@ def test_a_tie_blocks_and_empty_tables_give_nothing(spark):
     assert tuples(unlearned) == judged(spark, [], unlearned) == []
 
 
+def test_few_examples_that_agree_do_not_overrule_many(spark):
+    rules = [
+        (["path:a"], "allow", 1.0, 10, "path:a"),
+        (["path:b"], "block", 0.9, 900, "path:b"),
+        (["path:c"], "allow", 1.0, 100, "path:c"),
+    ]
+    rows = judged(spark, ["http://x/a/b", "http://x/b/c"], table(spark, RULE_SCHEMA, rules))
+    assert [row["verdict"] for row in rows] == ["block", "allow"]
+
+
+def test_only_a_whole_word_of_the_host_marks_an_example(spark):
+    urls = ["http://m.POKER-24.test/", "http://pokerface.test/", "http://news.test/poker", None]
+    assert evaluate(spark, "string", urls, host_has_word("x", ["poker"])) == [True, False, False, False]
+
+
 def test_the_query_judges_every_page(spark, data_dir):
     rows = {row["page_id"]: row for row in records(url_verdicts(spark, data_dir))}
     for page in stored_records(data_dir, "pages"):
