@@ -11,6 +11,7 @@ import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,8 @@ ALLOW = "allow"
 BLOCK = "block"
 
 RULE_SCHEMA = "tokens array<string>, verdict string, confidence double, support bigint, token string"
+# FP-growth lists every subset of a frequent basket, so many baskets longer than this are counted level by level.
+LONG_BASKET_TOKENS = 12
 
 _JUDGED = ("host", "path", "rule", "mined_rule", "verdict")
 # The standard deviations of a 95 percent interval.
@@ -76,42 +79,36 @@ def mine_url_rules(
     min_support: float = 0.002,
     min_examples: int = 10,
     min_confidence: float = 0.8,
-    basket_tokens: int = 8,
     url: str = "url",
 ) -> DataFrame:
     """Mine rules ``tokens -> verdict`` from all URLs whose ``blocked`` is true or false, as ``RULE_SCHEMA``.
 
     A rule needs ``min_confidence``, and as support both the share ``min_support`` of the examples and
-    ``min_examples`` of them. It is pruned if it is no more confident than a rule with one token less. An example
-    enters FP-growth with its ``basket_tokens`` most telling tokens, which bounds the number of combinations by
-    ``2 ** (basket_tokens + 1) / min_support``; URLs are later matched on all their tokens.
+    ``min_examples`` of them. It is pruned if it is no more confident than a rule with one token less. Support and
+    confidence are exact, over all tokens of every example. Where long URLs are too common for FP-growth, joins that
+    skip the combinations bound to be pruned give the same rules.
 
     Rows with a null label are left out, repeated rows count each time, and too few examples give no rule.
     """
     is_blocked = as_column(blocked)
     labelled = examples.where(F.isnotnull(is_blocked)).select(is_blocked.alias("blocked"), F.col(url).alias("url"))
     numbered = materialize(labelled.withColumn("example", F.monotonically_increasing_id()))
-    total, block_rate = numbered.agg(F.count("*"), F.avg(F.col("blocked").cast("double"))).first()
+    total = numbered.count()
     support = max(min_examples, math.ceil(min_support * total), 1)
     if total < support:
         return local_table(examples.sparkSession, [], RULE_SCHEMA)
 
     mentions = numbered.select("example", "blocked", F.explode(url_tokens("url")).alias("token"))
-    surprise = F.abs(F.count_if("blocked") - block_rate * F.count("*")) / F.sqrt(F.count("*"))
-    counted = mentions.groupBy("token").agg(F.count("*").alias("uses"), surprise.alias("surprise"))
-    frequent = materialize(counted.where(F.col("uses") >= support))
-
-    telling = F.slice(F.sort_array(F.collect_list(F.struct("surprise", "token")), asc=False).token, 1, basket_tokens)
-    items = F.array_append(telling, F.when(F.col("blocked"), BLOCK).otherwise(ALLOW))
-    baskets = join_lookup(mentions, frequent, ["token"]).groupBy("example", "blocked").agg(items.alias("items"))
-    model = FPGrowth(minSupport=(support - 0.5) / total, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.select(
-        F.sort_array("antecedent").alias("tokens"),
-        F.col("consequent")[0].alias("verdict"),
-        "confidence",
-        F.round(F.col("support") * total).cast("bigint").alias("support"),
-    )
-    return materialize(_file_by_token(_prune(materialize(rules.where(F.col("verdict").isin(ALLOW, BLOCK)))), frequent))
+    frequent = materialize(mentions.groupBy("token").agg(F.count("*").alias("uses")).where(F.col("uses") >= support))
+    own = F.sort_array(F.collect_list(F.when(F.isnotnull("uses"), F.col("token")))).alias("own")
+    baskets = materialize(join_lookup(mentions, frequent, ["token"]).groupBy("example", "blocked").agg(own))
+
+    # While short baskets give half of every support, FP-growth finds at most 2 ** (their length + 2) / min_support.
+    if baskets.where(F.size("own") > LONG_BASKET_TOKENS).count() <= support / 2:
+        rules = _rules_by_growth(baskets, total, support, min_confidence)
+    else:
+        rules = _rules_by_level(baskets, support, min_confidence)
+    return materialize(_file_by_token(_prune(materialize(rules)), frequent))
 
 
 def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule] = (), url: str = "url") -> DataFrame:
@@ -164,11 +161,59 @@ def _assured_confidence() -> Column:
     return ((confidence + doubt / 2 - margin) / (1 + doubt)).alias("assured")
 
 
+def _rules_by_growth(baskets: DataFrame, total: int, support: int, min_confidence: float) -> DataFrame:
+    items = baskets.select(F.array_append("own", F.when(F.col("blocked"), BLOCK).otherwise(ALLOW)).alias("items"))
+    model = FPGrowth(minSupport=(support - 0.5) / total, minConfidence=min_confidence).fit(items)
+    rules = model.associationRules.select(
+        F.sort_array("antecedent").alias("tokens"),
+        F.col("consequent")[0].alias("verdict"),
+        "confidence",
+        F.round(F.col("support") * total).cast("bigint").alias("support"),
+    )
+    return rules.where(F.col("verdict").isin(ALLOW, BLOCK))
+
+
+def _rules_by_level(baskets: DataFrame, support: int, min_confidence: float) -> DataFrame:
+    """Count ever longer combinations, until none is left that could lead to a rule that survives pruning.
+
+    A combination leads to none if all its examples agree, or if it has the same examples without one of its tokens,
+    as when two tokens always occur together. Every longer one is then as confident with a token less.
+    """
+    blocks, allows = F.col(BLOCK), F.col(ALLOW)
+    votes = F.count_if("blocked").alias(BLOCK), F.count_if(~F.col("blocked")).alias(ALLOW)
+    held = baskets.groupBy("own").agg(*votes).withColumn("tokens", F.array().cast("array<string>"))
+    step = {"tokens": F.array_append("tokens", F.col("col")), "own": F.slice("own", F.col("pos") + 2, F.size("own"))}
+    levels = []
+    growing = None
+    while True:
+        longer = held.select("*", F.posexplode("own")).withColumns(step).select(held.columns)
+        counted = longer.groupBy("tokens").agg(F.sum(blocks).alias(BLOCK), F.sum(allows).alias(ALLOW))
+        counted = counted.where(F.greatest(blocks, allows) >= support)
+        if growing is not None:
+            simpler = growing.select(F.col("tokens").alias("fewer"), (blocks + allows).alias("uses"))
+            narrower = _shortened(counted).join(simpler, "fewer").where(blocks + allows < F.col("uses"))
+            counted = narrower.groupBy(counted.columns).count().where(F.col("count") == F.size("tokens")).drop("count")
+        levels.append(materialize(counted))
+        growing = levels[-1].where(F.least(blocks, allows) > 0)
+        if growing.isEmpty():
+            break
+        held = materialize(join_lookup(longer, growing.select("tokens"), ["tokens"], "left_semi"))
+
+    combinations = reduce(DataFrame.unionByName, levels).withColumn("uses", blocks + allows)
+    rules = combinations.unpivot(["tokens", "uses"], [BLOCK, ALLOW], "verdict", "support")
+    rules = rules.select("tokens", "verdict", (F.col("support") / F.col("uses")).alias("confidence"), "support")
+    return rules.where((F.col("support") >= support) & (F.col("confidence") >= min_confidence))
+
+
+def _shortened(combinations: DataFrame) -> DataFrame:
+    """Repeat each row for each of its tokens, with the others as ``fewer``."""
+    repeated = combinations.withColumn("left_out", F.explode("tokens"))
+    return repeated.withColumn("fewer", F.array_except("tokens", F.array("left_out")))
+
+
 def _prune(rules: DataFrame) -> DataFrame:
-    shortened = rules.withColumn("left_out", F.explode("tokens"))
-    shortened = shortened.withColumn("fewer", F.array_except("tokens", F.array("left_out")))
     simpler = rules.select(F.col("tokens").alias("fewer"), "verdict", F.col("confidence").alias("to_beat"))
-    needless = shortened.join(simpler, ["fewer", "verdict"]).where(F.col("confidence") <= F.col("to_beat"))
+    needless = _shortened(rules).join(simpler, ["fewer", "verdict"]).where(F.col("confidence") <= F.col("to_beat"))
     return rules.join(needless.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti")
 
 

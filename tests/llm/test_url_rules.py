@@ -1,6 +1,8 @@
 """Listed and mined URL rules. All addresses are made up."""
 
+from collections import Counter
 from itertools import combinations, product
+from random import Random
 
 import pytest
 
@@ -47,6 +49,37 @@ def test_mined_rules_are_those_of_counting_every_combination(spark, mined):
     assert all(rule["token"] in rule["tokens"] for rule in records(mined))
 
 
+@pytest.mark.parametrize("n_words", [8, 12])
+def test_long_urls_are_counted_with_all_their_tokens(spark, n_words):
+    random = Random(n_words)
+    paths = [[word for word in "abcdefghijkl"[:n_words] if random.random() < 0.85] for _ in range(40)]
+    examples = [(f"http://x/{'/'.join(path)}", random.random() < 0.6) for path in paths] + [("http://rare", False)]
+    baskets = evaluate(spark, "string", [url for url, _ in examples], url_tokens("x"))
+    uses, supports = Counter(), Counter()
+    for basket, (_, bad) in zip(baskets, examples, strict=True):
+        subsets = [some for size in range(len(basket)) for some in combinations(sorted(basket), size + 1)]
+        uses.update(subsets)
+        supports.update((some, "block" if bad else "allow") for some in subsets)
+    confidences = {rule: support / uses[rule[0]] for rule, support in supports.items() if support >= 10}
+    expected = [
+        (list(tokens), verdict, confidence, supports[tokens, verdict])
+        for (tokens, verdict), confidence in confidences.items()
+        if confidence >= 0.6
+        and all(confidences.get((fewer, verdict), 0) < confidence for fewer in combinations(tokens, len(tokens) - 1))
+    ]
+    assert expected and max(map(len, baskets)) > 8
+    rules = mine_url_rules(table(spark, "url string, bad boolean", examples), "bad", min_confidence=0.6)
+    assert_same_rows(rules.drop("token"), expected)
+
+
+def test_many_tokens_that_always_occur_together_each_get_their_rule(spark):
+    words = list(map("".join, product("abcdefgh", repeat=2)))
+    path = "/".join(words)
+    examples = [(f"http://x/{path}?win", True), (f"http://x/{path}", False), ("http://x/?win", False)] * 10
+    rules = mine_url_rules(table(spark, "url string, bad boolean", examples), "bad")
+    assert_same_rows(rules.drop("token"), [([f"path:{word}", "query:win"], "block", 1.0, 10) for word in words])
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_a_combination_blocks_unseen_urls_and_its_parts_do_not(spark, mined, request, is_large):
     if is_large:
