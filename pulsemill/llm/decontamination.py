@@ -1,9 +1,9 @@
-"""Finding the documents that hold a benchmark item, word for word, paraphrased or as a long excerpt.
+"""Finding the documents that hold a benchmark item, word for word, paraphrased or in part.
 
 Every passage of every document is compared by cosine with the benchmark's passages in a latent space. Around each
-candidate, the longest common subsequence (LCS) with the item and the presence of its answer decide. The benchmark is
-taken in blocks of bounded size. A group of blocks costs two maps over the corpus: one counts their terms and one
-searches for them.
+candidate, the longest common subsequence (LCS) with the item and the presence of its answer decide. A verbatim quote
+may fill too little of a passage to be near, so quotes are also looked up exactly. The benchmark is taken in blocks of
+bounded size. A group of blocks costs two maps over the corpus: one counts their terms and one searches for them.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ RANK_BYTES = 2**16
 BLOCKS_PER_PASS = 8
 
 _LEAKS_TYPE = "array<struct<item_id bigint, cosine double, lcs_share double, answer_share double>>"
+_HASH_FACTOR = 1_099_511_628_211
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,8 @@ class LeakSearch:
         answer_share: The share of the answer's terms, weighted by IDF, that must then be near.
         answer_terms: How many of its rarest terms stand for the answer of an item that has none.
         excerpt_terms: Of a longer item, ``verbatim_share`` of this many terms in a row is a leak as well.
+        quote_terms: This many of an item's terms in a row, word for word, are always a leak.
+        min_quote_terms: So is a shorter quote, down to this length, that makes up ``paraphrase_share`` of the item.
         min_item_terms: Shorter items cannot be told from chance and are not searched for.
         rank: The dimensions of the latent space for every ``RANK_BYTES`` of a block's items, begun or full. With
             too few for its items, nearly every passage would be a candidate.
@@ -55,7 +59,9 @@ class LeakSearch:
     paraphrase_share: float = 0.5
     answer_share: float = 0.6
     answer_terms: int = 6
-    excerpt_terms: int = 64
+    excerpt_terms: int = 32
+    quote_terms: int = 24
+    min_quote_terms: int = 8
     min_item_terms: int = 6
     rank: int = 128
     fit_documents: int = 1000
@@ -114,6 +120,39 @@ class _Candidate(NamedTuple):
     places: list[int]
 
 
+class _QuoteIndex:
+    """Every run of an item's terms that is just long enough to be a leak by itself."""
+
+    def __init__(self, items: Passages, search: LeakSearch):
+        self._places: dict[bytes, dict[int, int]] = {}
+        self._lengths: set[int] = set()
+        for item in np.flatnonzero(items.lengths >= max(search.min_item_terms, 1)).tolist():
+            terms = items.terms(item)
+            part = max(math.ceil(search.paraphrase_share * len(terms)), search.min_quote_terms)
+            length = min(part, search.quote_terms, len(terms))
+            self._lengths.add(length)
+            for place in range(len(terms) - length + 1):
+                self._places.setdefault(terms[place : place + length].tobytes(), {}).setdefault(item, place)
+        self._shortest = min(self._lengths, default=1)
+        self._openings = _run_hashes(items.strides.ravel(), self._shortest).unique()
+
+    def find(self, passages: Passages) -> dict[tuple[int, int], tuple[int, int]]:
+        """Return for each text and each item that it quotes where the first quote begins in either."""
+        terms = passages.strides.ravel()
+        may_open = pc.is_in(_run_hashes(terms, self._shortest), self._openings)
+        openings = np.flatnonzero(may_open.to_numpy(zero_copy_only=False))
+        texts = np.searchsorted(passages.first_strides, openings // STRIDE, side="right") - 1
+        starts = openings - passages.first_strides[texts] * STRIDE
+        quotes = {}
+        for at, text, start in zip(openings.tolist(), texts.tolist(), starts.tolist(), strict=True):
+            for length in self._lengths:
+                places = self._places.get(terms[at : at + length].tobytes())
+                if places and start + length <= passages.lengths[text]:
+                    for item, place in places.items():
+                        quotes.setdefault((text, item), (start, place))
+        return quotes
+
+
 class LeakFinder:
     """One block of the benchmark, embedded, and the search of documents for its items."""
 
@@ -123,6 +162,7 @@ class LeakFinder:
         self._item_ids = items["item_id"].to_pylist()
         self._items = Passages(items["text"], space.vocabulary)
         self._answers = Passages(items["answer"], space.vocabulary)
+        self._quotes = _QuoteIndex(self._items, search)
         vectors = np.vstack(list(space.embed(self._items)))
         self._lengths = row_lengths(vectors)
         self._directions = np.ascontiguousarray(vectors.T / self._lengths)
@@ -130,16 +170,20 @@ class LeakFinder:
     def __call__(self, texts: pa.Array) -> list[list[Leak]]:
         passages = Passages(texts, self._space.vocabulary)
         found: list[dict[int, Leak]] = [{} for _ in range(len(texts))]
-        for candidate in self._candidates(passages):
+        quotes = self._quotes.find(passages)
+        for candidate in self._candidates(passages, quotes):
             leaks = found[candidate.text]
             to_beat = leaks[candidate.item].lcs_share if candidate.item in leaks else 0
-            leak = self._verify(passages.terms(candidate.text), candidate) if to_beat < 1 else None
+            is_quoted = (candidate.text, candidate.item) in quotes
+            leak = self._verify(passages.terms(candidate.text), candidate, is_quoted) if to_beat < 1 else None
             if leak and leak.lcs_share > to_beat:
                 leaks[candidate.item] = leak
         return [list(leaks.values()) for leaks in found]
 
-    def _candidates(self, passages: Passages) -> list[_Candidate]:
-        """Gather the near pairs of passages by text, item and start, best cosine first."""
+    def _candidates(self, passages: Passages, quotes: dict[tuple[int, int], tuple[int, int]]) -> list[_Candidate]:
+        """Gather the pairs of passages that are near or open a quote by text, item and start, best cosine first."""
+        pairs = [(passages.at(text, at), self._items.at(item, place)) for (text, item), (at, place) in quotes.items()]
+        quoting, quoted = np.array(pairs, np.int64).reshape(-1, 2).T
         hits = []
         done = 0
         for vectors in self._space.embed(passages):
@@ -147,6 +191,8 @@ class LeakFinder:
             lengths = row_lengths(vectors)
             is_near = shadows >= self._search.min_cosine * lengths[:, None]
             is_near |= shadows >= self._search.min_cosine * self._lengths
+            in_block = (quoting >= done) & (quoting < done + len(vectors))
+            is_near[quoting[in_block] - done, quoted[in_block]] = True
             own, theirs = np.divmod(np.flatnonzero(is_near), len(self._lengths))
             hits.append((done + own, theirs, shadows[own, theirs] / lengths[own]))
             done += len(vectors)
@@ -160,14 +206,13 @@ class LeakFinder:
             candidates.setdefault(tuple(overlay), _Candidate(*overlay, cosine, [])).places.append(place)
         return list(candidates.values())
 
-    def _verify(self, terms: np.ndarray, candidate: _Candidate) -> Leak | None:
+    def _verify(self, terms: np.ndarray, candidate: _Candidate, is_quoted: bool) -> Leak | None:
         search = self._search
         _, item, start, cosine, places = candidate
         wanted = self._items.terms(item)
         if len(wanted) < search.min_item_terms:
             return None
-        is_long = len(wanted) > search.excerpt_terms
-        is_quoted = is_long and any(self._holds_excerpt(terms, wanted, start, place) for place in places)
+        is_quoted = is_quoted or any(self._holds_excerpt(terms, wanted, start, place) for place in places)
         least_share = 0 if is_quoted else search.paraphrase_share
         region = _region(terms, start, len(wanted))
         present = set(region.tolist())
@@ -185,11 +230,24 @@ class LeakFinder:
         return Leak(self._item_ids[item], round(cosine, 3), lcs_share, round(answer_share, 3)) if is_leak else None
 
     def _holds_excerpt(self, terms: np.ndarray, wanted: np.ndarray, start: int, place: int) -> bool:
-        """Tell whether the excerpt around the item's passage at ``place`` is in the text, nearly word for word."""
-        length = self._search.excerpt_terms
-        first = min(max(place + STRIDE - length // 2, 0), len(wanted) - length)
-        common = lcs_length(wanted[first : first + length].tolist(), _region(terms, start + first, length).tolist())
-        return common >= self._search.verbatim_share * length
+        """Tell whether any excerpt near the item's passage at ``place`` is in the text, nearly word for word."""
+        length = min(self._search.excerpt_terms, len(wanted))
+        needed = self._search.verbatim_share * length
+        first = min(max(place - STRIDE, 0), len(wanted) - length)
+        around = wanted[first : place + STRIDE + length].tolist()
+        region = _region(terms, start + first, len(around)).tolist()
+        if sum(map(set(region).__contains__, around)) < needed or lcs_length(around, region) < needed:
+            return False
+        return any(lcs_length(around[at : at + length], region) >= needed for at in range(len(around) - length + 1))
+
+
+def _run_hashes(terms: np.ndarray, length: int) -> pa.Array:
+    """Return a hash of every ``length`` terms in a row."""
+    hashes = np.zeros(max(len(terms) - length + 1, 0), np.int64)
+    for offset in range(length):
+        hashes *= _HASH_FACTOR
+        hashes += terms[offset : offset + len(hashes)]
+    return pa.array(hashes)
 
 
 def _region(terms: np.ndarray, start: int, length: int) -> np.ndarray:

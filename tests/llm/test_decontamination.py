@@ -96,6 +96,29 @@ def test_an_excerpt_of_a_long_item_is_a_leak_but_a_phrase_or_its_shuffled_words_
     assert found == [[7]] * len(excerpts) + [[]] * len(harmless)
 
 
+def test_every_partial_quote_is_a_leak_whatever_the_length_of_its_item(spark):
+    sizes = [(59, 25), (900, 40), (900, 24), (30, 15), (16, 8)]
+    items = [prose(n_words, f"quoted {number}").split() for number, (n_words, _) in enumerate(sizes)]
+    quotes = [
+        (number, items[number][first : first + length])
+        for number, (n_words, length) in enumerate(sizes)
+        for first in np.linspace(0, n_words - length, 9, dtype=int)
+    ]
+    texts = [planted(" ".join(quote), seed) for seed, (_, quote) in enumerate(quotes)]
+    benchmark = table(spark, ITEM_SCHEMA, enumerate(map(" ".join, items)))
+    found = find_leaks(documents(spark, [*texts, *(prose(200, seed) for seed in range(100))]), benchmark, SEARCH)
+    assert leaked_items(found) == [[number] for number, _ in quotes] + [[]] * 100
+
+
+def test_a_touched_up_excerpt_is_a_leak_but_a_quote_split_over_two_documents_is_not(spark):
+    words = prose(300, "reading passage").split()
+    touched_up = ["other" if at % 12 == 11 else word for at, word in enumerate(words[100:140])]
+    halves = [" ".join(words[:16]), " ".join(words[16:32])] * 10
+    texts = [planted(" ".join(touched_up), 0), *halves, *(prose(200, seed) for seed in range(100))]
+    found = find_leaks(documents(spark, texts), table(spark, ITEM_SCHEMA, [(7, " ".join(words))]), SEARCH)
+    assert leaked_items(found) == [[7]] + [[]] * 120
+
+
 def test_a_short_item_is_found_in_near_copies_that_make_up_the_whole_space(spark):
     item = prose(7, "short")
     docs = documents(spark, [f"{planted(item, 3)} {number}" for number in range(20)])
