@@ -27,8 +27,10 @@ DIGIT_WORDS = (
 )
 # Words that are too common to show by themselves that a number is being spelled.
 WEAK_WORDS = frozenset({"oh", "un", "uno"})
-# The endings that mark an address whose "at" or "dot" stands without brackets.
+# The endings that mark an address where its wording could also be prose. Elsewhere any ending does.
 DOMAIN_ENDINGS = "com org net edu gov info biz io co eu uk us ca au de ch fr es nl ru jp cn br mx".split()
+# Words that make "at ... dot" read as prose, as in "look at the dot product".
+DETERMINERS = "a an the this that each every any some one another which what my your his her its our their".split()
 
 _AT_WORD = "at|ät|arobase|arroba"
 _DOT_WORD = "dot|punkt|point|punto"
@@ -36,6 +38,7 @@ _MARKED_AT = rf" ?[\[({{<] ?(?:{_AT_WORD}|@) ?[\])}}>] ?|_at_"
 _MARKED_DOT = rf" ?[\[({{<] ?(?:{_DOT_WORD}|\.) ?[\])}}>] ?|_dot_"
 _DISGUISED_AT = f"{_MARKED_AT}| (?:{_AT_WORD}|@) "
 _DISGUISED_DOT = rf"{_MARKED_DOT}| (?:{_DOT_WORD}|\.) "
+_SPELLED_DOT = f"{_MARKED_DOT}| (?:{_DOT_WORD}) "
 _IDENTIFIER_CHARACTERS = frozenset(string.ascii_letters + string.digits + " %()+-.@[]_")
 _LAST_SYMBOL = 0x1FFFF
 
@@ -119,14 +122,33 @@ class SpelledDigits:
 
 
 class SpokenAddresses:
-    """Restores the signs of "ann dot lee at example dot com", but not of "find us at example.com"."""
+    """Restores the signs of "ann dot lee at example dot pl", but not of "find us at example.com".
 
-    trigger = rf"(?:{_DISGUISED_AT}|{_DISGUISED_DOT})(?:\S*\.)?(?:{'|'.join(DOMAIN_ENDINGS)})\b"
+    With a dot spelled out, any alphabetic ending is taken. One of ``DOMAIN_ENDINGS`` is needed without, as in
+    "met at home . Then", and in wording like "look at the dot product" or "water at boiling point is".
+    """
+
+    trigger = (
+        rf"(?:{_DISGUISED_AT}|{_DISGUISED_DOT})(?:\S*\.)?(?:{'|'.join(DOMAIN_ENDINGS)})\b"
+        rf"|(?:{_DISGUISED_AT}|@)\S+(?:{_DISGUISED_DOT})|(?:{_DISGUISED_DOT})\S+(?:{_DISGUISED_AT}|@)"
+    )
 
     def __init__(self):
-        name = rf"(?<![\w.%+-])[\w.%+-]++(?:(?:{_DISGUISED_DOT})[\w.%+-]++){{0,4}}"
-        domain = rf"(?:[a-z0-9-]++(?:{_DISGUISED_DOT}|\.)){{1,8}}(?:{'|'.join(DOMAIN_ENDINGS)})(?![\w@])"
-        self._address = re.compile(f"{name}(?:{_DISGUISED_AT}|@){domain}", re.IGNORECASE)
+        word, label = r"[\w.%+-]++", "[a-z0-9-]++"
+        at, dot = f"(?:{_DISGUISED_AT}|@)", rf"(?:{_DISGUISED_DOT}|\.)"
+        more_words = f"(?:(?:{_DISGUISED_DOT}){word}){{0,4}}"
+        labels = f"(?:{label}{dot}){{1,8}}"
+        listed = rf"(?:{'|'.join(DOMAIN_ENDINGS)})(?![\w@])"
+        goes_on = rf"(?:{_SPELLED_DOT}|\.)[a-z0-9]"
+        # In "me at ann dot lee at example dot com", "lee" ends a name and not a domain.
+        ends_name = rf"[\w.%+-]*+{more_words}{at}(?:{label}{goes_on}|{labels}{listed})"
+        unlisted = rf"(?<! \. )[a-z]{{2,}}+(?![\w@])(?!{ends_name})"
+        spelled = rf"{word}(?:{at}(?:{label}{dot}){{0,7}}{label})?(?:{_SPELLED_DOT})"
+        noun_phrase = f"{more_words} at (?:{'|'.join(DETERMINERS)}) (?:dot|point)|(?: at |@)[a-z0-9.-]++ point"
+        prose = f"{word}(?:{noun_phrase}) {label}(?!{goes_on})"
+        head = f"{word}{more_words}{at}{labels}"
+        address = rf"(?<![\w.%+-])(?:(?={spelled})(?!{prose}){head}(?:{listed}|{unlisted})|{head}{listed})"
+        self._address = re.compile(address, re.IGNORECASE)
         self._sign = re.compile(f"(?P<at>{_DISGUISED_AT})|{_DISGUISED_DOT}", re.IGNORECASE)
         self._mention = re.compile(r"[A-Za-z-]+\.? [Aa]t [A-Za-z0-9.-]+|[A-Z-]+ AT [A-Z0-9.-]+|[0-9.%]+ at [a-z0-9.-]+")
 

@@ -67,6 +67,15 @@ def test_plain_prose_and_plain_identifiers_trigger_nothing():
         ("email", "ann [at] example [dot] test"),
         ("email", "ann(AT)example(DOT)org"),
         ("email", "ann dot lee at mail dot example dot com"),
+        *(("email", f"ann dot lee at example dot {ending}") for ending in "pl se it in me dev ai museum".split()),
+        ("email", "ann at example dot pl"),
+        ("email", "ann at example dot co dot za"),
+        ("email", "ann at my dot example dot se"),
+        ("email", "ann dot lee at example.pl"),
+        ("email", "ann@example dot pl"),
+        ("email", "ann [at] example dot pl"),
+        ("email", "ann at example [dot] pl"),
+        ("email", "ann arobase example point be"),
         ("email", "ann at example [dot] com"),
         ("email", "ann.lee at example.com"),
         ("email", "ann AT example.com"),
@@ -94,6 +103,10 @@ def test_a_disguised_identifier_is_traced_to_exactly_its_source(kind, disguise):
         "find us at example.com",
         "FIND US AT EXAMPLE.COM",
         "look at the dot product",
+        "the dot product at this point is zero",
+        "water at boiling point is hot",
+        "we met at home . Then we left",
+        "ask ann@example.com point taken",
         "one two three, at one point four of them",
         "the server at 192.0.2.17 un jour",
         "write to me at ann.co@example.com",
@@ -104,6 +117,13 @@ def test_ordinary_wording_adds_nothing(text):
     assert not any(span.disguised for span in spans_of(text))
 
 
+@pytest.mark.parametrize("ending", ["com", "pl"])
+def test_an_at_before_or_after_a_spoken_address_is_no_part_of_it(ending):
+    address = f"ann dot may dot lee at example dot {ending}"
+    text = f"write to me at {address} at noon"
+    assert [text[span.start : span.end] for span in spans_of(text)] == [address]
+
+
 def test_a_rewrite_maps_copied_replaced_and_dropped_characters():
     rewrite = Rewrite("ab--one.c", [(2, 4, ""), (4, 7, "1")])
     assert rewrite.text == "ab1.c"
