@@ -3,7 +3,8 @@
 Every passage of every document is compared by cosine with the benchmark's passages in a latent space. Around each
 candidate, the longest common subsequence (LCS) with the item and the presence of its answer decide. A verbatim quote
 may fill too little of a passage to be near, so quotes are also looked up exactly. The benchmark is taken in blocks of
-bounded size. A group of blocks costs two maps over the corpus: one counts their terms and one searches for them.
+bounded size. One map over the corpus stores the passages that all spaces are fitted on, and one more for each group
+of blocks searches for their items.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.llm.latent_space import STRIDE, LatentSpace, Passages, fit_latent_spaces, row_lengths, sample_corpus
+from pulsemill.llm.latent_space import STRIDE, LatentSpace, Passages, fit_latent_spaces, row_lengths, store_corpus
 from pulsemill.llm.texts import ROW_BYTES, map_texts, text_or_empty
 from pulsemill.runtime.workspace import materialize
 
@@ -49,8 +50,7 @@ class LeakSearch:
         min_item_terms: Shorter items cannot be told from chance and are not searched for.
         rank: The dimensions of the latent space for every ``RANK_BYTES`` of a block's items, begun or full. With
             too few for its items, nearly every passage would be a candidate.
-        fit_documents: The most documents that the SVD is fitted on. All documents are counted and searched.
-        common_terms: How many of their commonest terms the space has beside the benchmark's.
+        common_terms: How many of the corpus's commonest terms the space has beside the benchmark's.
         block_bytes: About how much of the benchmark is collected and sent to the tasks at once.
     """
 
@@ -64,7 +64,6 @@ class LeakSearch:
     min_quote_terms: int = 8
     min_item_terms: int = 6
     rank: int = 128
-    fit_documents: int = 1000
     common_terms: int = 2048
     block_bytes: int = 2**18
     seed: int = 0
@@ -134,7 +133,8 @@ class _QuoteIndex:
             for place in range(len(terms) - length + 1):
                 self._places.setdefault(terms[place : place + length].tobytes(), {}).setdefault(item, place)
         self._shortest = min(self._lengths, default=1)
-        self._openings = _run_hashes(items.strides.ravel(), self._shortest).unique()
+        openings = np.array([np.frombuffer(run, np.int32, self._shortest) for run in self._places], np.int32)
+        self._openings = _run_hashes(openings.ravel(), self._shortest)[:: self._shortest].unique()
 
     def find(self, passages: Passages) -> dict[tuple[int, int], tuple[int, int]]:
         """Return for each text and each item that it quotes where the first quote begins in either."""
@@ -258,11 +258,11 @@ def _region(terms: np.ndarray, start: int, length: int) -> np.ndarray:
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch, text: str) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS_TYPE).alias("leaks"))
-    sample = sample_corpus(docs, search.fit_documents, search.common_terms, search.seed, text)
+    corpus = store_corpus(docs, search.common_terms, text)
     for number, blocks in enumerate(batched(_benchmark_blocks(benchmark, search.block_bytes), BLOCKS_PER_PASS)):
         query_sets = [pa.concat_arrays([items["text"], items["answer"].unique()]) for items in blocks]
         ranks = [search.rank * math.ceil(queries.nbytes / RANK_BYTES) for queries in query_sets]
-        spaces = fit_latent_spaces(docs, sample, query_sets, ranks, search.seed, text)
+        spaces = fit_latent_spaces(corpus, query_sets, ranks, search.seed)
         finders = [LeakFinder(items, space, search) for items, space in zip(blocks, spaces, strict=True)]
         found = [map_texts(F.col("row")[text], finder, _LEAKS_TYPE) for finder in finders]
         rows = (materialize(rows) if number else rows).withColumn("leaks", F.concat("leaks", *found))

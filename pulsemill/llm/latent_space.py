@@ -3,15 +3,16 @@
 A text is cut into strides of ``STRIDE`` terms, and every two neighbouring strides form a passage. With ``A`` the
 matrix of passages, each pass of the SVD (Halko, Martinsson and Tropp, 2011) has the tasks multiply a thin basis by
 ``A.T @ A`` for their own passages. The partial products are summed in a tree, and only the basis is ever collected.
+Every passage of every document takes part. The texts are split once for all passes and stored as term numbers.
 """
 
 from __future__ import annotations
 
-import math
 import string
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.llm.texts import offsets_of, sample_texts, split_words, text_or_empty, text_slices
+from pulsemill.llm.texts import offsets_of, split_words, text_or_empty, text_slices
 from pulsemill.runtime.batches import row_chunks, sum_partitions
 from pulsemill.runtime.workspace import materialize
 
@@ -27,8 +28,13 @@ STRIDE = 16
 
 _OVERSAMPLING = 8
 _POWER_PASSES = 2
-_DOCUMENTS_PER_TASK = 250
 _PASSAGES_AT_ONCE = 512
+_PASSAGES_PER_STEP = 8192
+_TERM_BUCKETS = 2**17
+# A term's bucket is the sum of one of these for each two neighbouring bytes.
+_PAIR_HASHES = np.random.default_rng(0).integers(_TERM_BUCKETS, size=2**16, dtype=np.uint32)
+# A task hands on a product of the size of the basis however little it read, so it takes this many partitions.
+_PARTITIONS_PER_TASK = 8
 _SEPARATORS = bytes(range(32)) + string.punctuation.encode()
 _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 _IDEOGRAPH_OR_SIGN = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7f\pL\pN\pM]"
@@ -37,17 +43,23 @@ _IDEOGRAPH_OR_SIGN = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7f\pL\pN\pM]
 class Passages:
     """Some texts' terms as numbers in a vocabulary, padded to whole strides. Number ``len(vocabulary)`` is no term.
 
-    Passage ``i`` belongs to the text ``owners[i]`` and covers the stride ``starts[i]`` and the next one.
+    Passage ``i`` belongs to the text ``owners[i]`` and covers the stride ``starts[i]`` and the next one. Without a
+    ``vocabulary``, the texts' own terms are taken.
     """
 
-    def __init__(self, texts: pa.Array, vocabulary: pa.Array):
+    def __init__(self, texts: pa.Array, vocabulary: pa.Array | None = None):
         terms, owners = split_terms(texts)
+        if vocabulary is None:
+            encoded = terms.dictionary_encode()
+            vocabulary, numbers = encoded.dictionary, encoded.indices.to_numpy()
+        else:
+            numbers = _term_numbers(terms, vocabulary)
+        self.vocabulary = vocabulary
         self.lengths = np.bincount(owners, minlength=len(texts))
         n_strides = np.maximum(-(-self.lengths // STRIDE), 2)
         self.first_strides = offsets_of(n_strides)
         self.strides = np.full((n_strides.sum(), STRIDE), len(vocabulary), np.int32)
         padding = self.first_strides * STRIDE - offsets_of(self.lengths)
-        numbers = pc.index_in(terms, vocabulary).fill_null(len(vocabulary)).to_numpy()
         self.strides.ravel()[np.arange(len(terms)) + padding[owners]] = numbers
         self.owners = np.repeat(np.arange(len(texts)), n_strides - 1)
         self.starts = np.arange(len(self.owners)) + self.owners
@@ -76,55 +88,47 @@ class LatentSpace:
     def embed(self, passages: Passages) -> Iterator[np.ndarray]:
         """Yield the latent vectors of the passages in order, in blocks."""
         for starts in row_chunks(passages.starts, _PASSAGES_AT_ONCE):
-            first, *others = passages.strides[starts[0] : starts[-1] + 2].T
-            sums = self.loadings.take(first, axis=0)
-            for numbers in others:
-                sums += self.loadings.take(numbers, axis=0)
+            sums = _sum_rows(self.loadings, passages.strides[starts[0] : starts[-1] + 2])
             yield sums[starts - starts[0]] + sums[starts - starts[0] + 1]
 
 
 @dataclass(frozen=True)
-class CorpusSample:
-    """The stored texts that spaces are fitted on, and their commonest terms."""
+class Corpus:
+    """The stored passages of all documents, which spaces are fitted on, and their commonest terms."""
 
-    texts: DataFrame
+    passages: DataFrame
     common_terms: list[str]
 
 
-def sample_corpus(docs: DataFrame, n_documents: int, n_terms: int, seed: int, text: str = "text") -> CorpusSample:
-    """Draw at most ``n_documents`` texts and find their ``n_terms`` commonest terms."""
-    tasks = math.ceil(n_documents / _DOCUMENTS_PER_TASK)
-    texts = materialize(sample_texts(docs, text, n_documents, seed).repartition(tasks))
-    counted = texts.mapInArrow(_count_terms, "values string, counts bigint")
-    uses = counted.groupBy("values").agg(F.sum("counts").alias("n"))
-    return CorpusSample(texts, [term for term, _ in uses.orderBy(F.desc("n"), "values").limit(n_terms).collect()])
+def store_corpus(docs: DataFrame, n_terms: int, text: str = "text") -> Corpus:
+    """Split all texts in one scan and find their ``n_terms`` commonest terms; equally common ones go by their text."""
+    packed = docs.select(text_or_empty(text)).mapInArrow(_pack_passages, "terms string, strides binary, starts binary")
+    stored = materialize(packed)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    passages = stored.coalesce(max(cores, stored.rdd.getNumPartitions() // _PARTITIONS_PER_TASK))
+    return Corpus(passages, _commonest_terms(passages, n_terms) if n_terms else [])
 
 
 def fit_latent_spaces(
-    docs: DataFrame,
-    sample: CorpusSample,
-    query_sets: Sequence[pa.Array],
-    ranks: Sequence[int],
-    seed: int,
-    text: str = "text",
+    corpus: Corpus, query_sets: Sequence[pa.Array], ranks: Sequence[int], seed: int
 ) -> list[LatentSpace]:
     """Fit for each set of query texts a space of its rank, in which to search a corpus for them.
 
-    The IDF is counted over every stride of every document, in one scan for all sets. Each SVD is fitted on the
-    passages of its queries and of the sample, with equal weight on both sides, so that the space keeps the queries
-    apart. Its terms are those of its queries and the sample's common ones.
+    The IDF is counted over every stride of every document, in one pass for all sets. Each SVD is fitted on the
+    passages of its queries and of all documents, with equal weight on both sides, so that the space keeps the queries
+    apart. Its terms are those of its queries and the corpus's common ones.
     """
-    own_terms = [{*sample.common_terms, *split_terms(queries)[0].to_pylist()} for queries in query_sets]
+    own_terms = [{*corpus.common_terms, *split_terms(queries)[0].to_pylist()} for queries in query_sets]
     vocabularies = [pa.array(sorted(terms), pa.string()) for terms in own_terms]
     all_terms = pa.concat_arrays(vocabularies).unique()
-    frequencies = sum_partitions(docs.select(text_or_empty(text)), partial(_stride_frequencies, vocabulary=all_terms))
+    frequencies = sum_partitions(corpus.passages, partial(_stride_frequencies, vocabulary=all_terms))
     frequencies = np.zeros(len(all_terms) + 1) if frequencies is None else frequencies
     all_idf = np.log((frequencies[-1] + 2) / (frequencies[:-1] + 1))
 
     spaces = []
     for queries, vocabulary, rank in zip(query_sets, vocabularies, ranks, strict=True):
         idf = np.append(all_idf[pc.index_in(vocabulary, all_terms).to_numpy()], 0).astype(np.float32)
-        directions = _singular_directions(sample.texts, queries, vocabulary, idf, rank, seed)
+        directions = _singular_directions(corpus.passages, queries, vocabulary, idf, rank, seed)
         spaces.append(LatentSpace(vocabulary, idf, (idf[:, None] * directions).astype(np.float32)))
     return spaces
 
@@ -144,34 +148,104 @@ def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split_words(pa.StringArray.from_buffers(len(spaced), bounds, content, offset=spaced.offset))
 
 
+def _commonest_terms(passages: DataFrame, n_terms: int) -> list[str]:
+    """Return exactly the commonest terms, without shuffling the many rare ones.
+
+    No term has more uses than its hash bucket, so only terms in buckets that reach the last winner's uses can win.
+    """
+    bucket_uses = sum_partitions(passages, _bucket_uses)
+    if bucket_uses is None:
+        return []
+
+    def winners(floor: float) -> dict[str, int]:
+        counted = passages.mapInArrow(partial(_count_terms, is_wanted=bucket_uses >= floor), "term string, n bigint")
+        uses = counted.groupBy("term").agg(F.sum("n").alias("n"))
+        return dict(uses.orderBy(F.desc("n"), "term").limit(n_terms).collect())
+
+    guess = np.sort(bucket_uses)[-2 * n_terms :][0]
+    found = winners(guess)
+    least = min(found.values()) if len(found) == n_terms else 1
+    return list(found if least >= guess else winners(least))
+
+
 def _singular_directions(
-    sample: DataFrame, queries: pa.Array, vocabulary: pa.Array, idf: np.ndarray, rank: int, seed: int
+    passages: DataFrame, queries: pa.Array, vocabulary: pa.Array, idf: np.ndarray, rank: int, seed: int
 ) -> np.ndarray:
     """Return the ``rank`` leading right singular vectors of the passages of both sides, as columns."""
+    asked = list(_pack_passages([pa.record_batch({"text": queries})]))
 
     def multiply(basis: np.ndarray) -> np.ndarray:
         product = partial(_gram_products, vocabulary=vocabulary, idf=idf, basis=basis.astype(np.float32))
-        sides = [sum(product([pa.record_batch({"text": queries})])), sum_partitions(sample, product)]
+        sides = [sum(product(asked)), sum_partitions(passages, product, basis.nbytes)]
         return sum(side[:-1].reshape(basis.shape) / side[-1] for side in sides if side is not None)
 
     basis = np.random.default_rng(seed).standard_normal((len(idf), rank + _OVERSAMPLING))
-    for _ in range(_POWER_PASSES):
+    for _ in range(_POWER_PASSES - 1):
         basis = np.linalg.qr(multiply(basis)).Q
-    return basis @ np.linalg.eigh(basis.T @ multiply(basis)).eigenvectors[:, -rank:]
+    # The Nystrom method takes the directions from the last product itself. The shift keeps it stable at low rank.
+    product = multiply(basis)
+    shift = max(1e-6 * np.linalg.norm(product), 1e-30)
+    product += shift * basis
+    values, vectors = np.linalg.eigh(basis.T @ product)
+    return np.linalg.svd(product @ vectors / np.sqrt(np.maximum(values, shift)), full_matrices=False).U[:, :rank]
 
 
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
     return (batch[0][rows] for batch in batches for rows in text_slices(batch[0]))
 
 
-def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (pa.RecordBatch.from_struct_array(split_terms(batch[0])[0].value_counts()) for batch in batches)
+def _term_numbers(terms: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    return pc.index_in(terms, vocabulary).fill_null(len(vocabulary)).to_numpy()
+
+
+def _pack_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield a row per slice of texts: its distinct terms, its strides as numbers among those, and its passages."""
+    for passages in map(Passages, _slices(batches)):
+        terms = passages.vocabulary
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(terms)], terms), " ")
+        strides = passages.strides.astype(np.min_scalar_type(len(terms)))
+        starts = passages.starts.astype(np.int32)
+        yield pa.record_batch({"terms": joined, "strides": [strides.tobytes()], "starts": [starts.tobytes()]})
+
+
+def _unpack_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    for row in (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows)):
+        terms, _ = split_words(row["terms"])
+        strides = np.frombuffer(row["strides"][0].as_buffer(), np.min_scalar_type(len(terms)))
+        yield terms, strides.reshape(-1, STRIDE), np.frombuffer(row["starts"][0].as_buffer(), np.int32)
+
+
+def _read_passages(batches: Iterable[pa.RecordBatch], vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the ``strides`` and ``starts`` that ``Passages`` with this vocabulary would have for each packed row."""
+    for terms, strides, starts in _unpack_passages(batches):
+        yield np.append(_term_numbers(terms, vocabulary), np.int32(len(vocabulary))).take(strides), starts
+
+
+def _term_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Yield the terms of each packed row that has any, their hash buckets, and how often the row uses them."""
+    for terms, strides, _ in _unpack_passages(batches):
+        if len(terms):
+            bounds = offsets_of(pc.binary_length(terms).to_numpy())
+            content = np.frombuffer(terms.buffers()[2], np.uint8, bounds[-1])
+            before = np.roll(content, 1).astype(np.uint16)
+            before[bounds[:-1]] = 0
+            hashes = np.add.reduceat(_PAIR_HASHES.take(before << 8 | content), bounds[:-1], dtype=np.uint32)
+            yield terms, hashes % _TERM_BUCKETS, np.bincount(strides.ravel())[: len(terms)]
+
+
+def _bucket_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (np.bincount(buckets, uses, _TERM_BUCKETS) for _, buckets, uses in _term_uses(batches))
+
+
+def _count_terms(batches: Iterable[pa.RecordBatch], is_wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for terms, buckets, uses in _term_uses(batches):
+        yield pa.record_batch({"term": terms, "n": uses}).filter(is_wanted[buckets])
 
 
 def _stride_frequencies(batches: Iterable[pa.RecordBatch], vocabulary: pa.Array) -> Iterator[np.ndarray]:
     """Count the strides that hold each term, and last all strides."""
-    for texts in _slices(batches):
-        strides = np.sort(Passages(texts, vocabulary).strides, axis=1)
+    for strides, _ in _read_passages(batches, vocabulary):
+        strides.sort(axis=1)
         counts = np.bincount(strides[np.diff(strides, axis=1, prepend=-1) > 0], minlength=len(vocabulary) + 1)
         yield np.append(counts[:-1], len(strides))
 
@@ -179,17 +253,63 @@ def _stride_frequencies(batches: Iterable[pa.RecordBatch], vocabulary: pa.Array)
 def _gram_products(
     batches: Iterable[pa.RecordBatch], vocabulary: pa.Array, idf: np.ndarray, basis: np.ndarray
 ) -> Iterator[np.ndarray]:
-    """Yield ``A.T @ A @ basis`` for the unit TF-IDF rows ``A`` of the texts' passages, flat, and last their number."""
+    """Yield ``A.T @ A @ basis`` for the unit TF-IDF rows ``A`` of packed passages, flat, and last their number."""
+    loadings = np.ascontiguousarray(idf[:, None] * basis)
     product = np.zeros(basis.shape)
     n_passages = 0
-    for texts in _slices(batches):
-        passages = Passages(texts, vocabulary)
-        n_passages += len(passages.starts)
-        for starts in row_chunks(passages.starts, _PASSAGES_AT_ONCE // 4):
-            terms, columns = np.unique(np.hstack(passages.strides[[starts, starts + 1]]), return_inverse=True)
-            rows = np.zeros((len(starts), len(terms)), np.float32)
-            np.add.at(rows, (np.arange(len(starts))[:, None], columns), idf[terms][columns])
-            rows /= row_lengths(rows)[:, None]
-            product[terms] += rows.T @ (rows @ basis[terms])
+    steps = (
+        (strides[some[0] : some[-1] + 2], some - some[0])
+        for strides, starts in _read_passages(batches, vocabulary)
+        for some in row_chunks(starts, _PASSAGES_PER_STEP)
+    )
+    for strides, starts in steps:
+        n_passages += len(starts)
+        lengths = _squared_lengths(np.hstack([strides[starts], strides[starts + 1]]), idf)
+        # Two neighbouring strides of different texts are no passage, and keep the weight 0.
+        weights = np.zeros((len(strides) - 1, 1), np.float32)
+        weights[starts, 0] = 1 / np.maximum(lengths, 1e-18)
+        sums = _sum_rows(loadings, strides)
+        latent = sums[:-1] + sums[1:]
+        latent *= weights
+        sums[[0, -1]] = latent[[0, -1]]
+        np.add(latent[:-1], latent[1:], out=sums[1:-1])
+        _add_by_term(product, strides, sums)
     if n_passages:
-        yield np.append(product, n_passages)
+        yield np.append(idf[:, None] * product, n_passages)
+
+
+def _squared_lengths(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Return the squared length of the TF-IDF vector of each row of term numbers."""
+    terms = np.sort(terms, axis=1)
+    is_first = np.ones(terms.shape, bool)
+    is_first[:, 1:] = terms[:, 1:] != terms[:, :-1]
+    firsts = np.flatnonzero(is_first)
+    entries = np.diff(firsts, append=terms.size) * idf.take(terms.take(firsts))
+    return np.add.reduceat(np.square(entries), offsets_of(is_first.sum(axis=1))[:-1])
+
+
+def _sum_rows(matrix: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """Return for each row of ``picks`` the sum of the rows of ``matrix`` that it lists."""
+    sums = np.zeros((len(picks), matrix.shape[1]), matrix.dtype)
+    for some, total in zip(row_chunks(picks, _PASSAGES_AT_ONCE), row_chunks(sums, _PASSAGES_AT_ONCE), strict=True):
+        for numbers in some.T:
+            total += matrix.take(numbers, axis=0)
+    return sums
+
+
+def _add_by_term(totals: np.ndarray, strides: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each stride's vector to the row of ``totals`` of each of its terms, except the last: no term."""
+    terms = strides.ravel().astype(np.min_scalar_type(len(totals)))
+    holders = np.argsort(terms, kind="stable") // STRIDE
+    counts = np.bincount(terms, minlength=len(totals))[:-1]
+    # Terms that occur equally often are put side by side and added up in one step.
+    order = np.argsort(counts, kind="stable")
+    firsts = offsets_of(counts)[order]
+    sums = np.zeros((len(order), vectors.shape[1]), vectors.dtype)
+    distinct, sizes = np.unique(counts, return_counts=True)
+    for count, (begin, end) in zip(distinct.tolist(), pairwise(offsets_of(sizes).tolist()), strict=True):
+        picks = holders.take(np.arange(count)[:, None] + firsts[begin:end])
+        for some in row_chunks(picks, _PASSAGES_AT_ONCE // (end - begin)):
+            picked = vectors.take(some, axis=0)
+            sums[begin:end] += picked.sum(axis=0) if len(some) > 1 else picked[0]
+    totals[:-1] += sums.take(np.argsort(order), axis=0)

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 # The most partial sums that are ever added up in one place.
 FAN_IN = 32
+# Large partial sums are added up in smaller numbers, which together have about this size.
+FAN_IN_BYTES = 2**24
 
 _PARTIAL_SCHEMA = "part bigint, total binary"
 
@@ -64,14 +66,15 @@ def map_vectors(vectors: Column | str, compute: Callable[[np.ndarray], np.ndarra
 
 
 def sum_partitions(
-    df: DataFrame, summands: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
+    df: DataFrame, summands: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]], sum_bytes: int = 1
 ) -> np.ndarray | None:
     """Add up the equally sized arrays that ``summands`` yields for each partition's batches.
 
     Partial sums are combined in a tree and in partition order, so no place holds more than
     ``FAN_IN`` of them and a repeated call gives the same bits. The result is flat, or ``None`` when
-    nothing was yielded.
+    nothing was yielded. For large arrays, give their size as ``sum_bytes`` to make the tree narrower.
     """
+    fan_in = min(FAN_IN, max(FAN_IN_BYTES // sum_bytes, 2))
 
     def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(summands(batch for batch in batches if batch.num_rows))
@@ -79,14 +82,14 @@ def sum_partitions(
             yield from _partial(TaskContext.get().partitionId(), total).to_batches()
 
     def add_neighbours(partials: pa.Table) -> pa.Table:
-        return _partial(partials["part"][0].as_py() // FAN_IN, _add_partials(partials))
+        return _partial(partials["part"][0].as_py() // fan_in, _add_partials(partials))
 
     partials = df.mapInArrow(add_batches, _PARTIAL_SCHEMA)
     remaining = df.rdd.getNumPartitions()
-    while remaining > FAN_IN:
-        neighbours = partials.groupBy(F.floor(F.col("part") / FAN_IN))
+    while remaining > fan_in:
+        neighbours = partials.groupBy(F.floor(F.col("part") / fan_in))
         partials = neighbours.applyInArrow(add_neighbours, _PARTIAL_SCHEMA)
-        remaining = math.ceil(remaining / FAN_IN)
+        remaining = math.ceil(remaining / fan_in)
     rows = sorted(partials.collect())
     return sum(np.frombuffer(row.total) for row in rows) if rows else None
 

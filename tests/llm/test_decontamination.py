@@ -1,5 +1,6 @@
 """Benchmark leaks that the tests plant in made-up documents."""
 
+from collections import Counter
 from dataclasses import replace
 from random import Random
 
@@ -9,16 +10,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pulsemill.llm import decontamination
+from pulsemill.llm import decontamination, latent_space
 from pulsemill.llm.decontamination import LeakSearch, drop_contaminated, find_leaks, lcs_length
-from pulsemill.llm.latent_space import Passages, fit_latent_spaces, sample_corpus, split_terms
+from pulsemill.llm.latent_space import Passages, fit_latent_spaces, split_terms, store_corpus
 from pulsemill.llm.queries import benchmark_leaks
 from tests.helpers.tables import records, stored_records, table
 from tests.llm.corpus import DOCUMENT_SCHEMA, VOCABULARY, documents, physical_plan, prose, with_clashing_columns
 
 ITEM_SCHEMA = "item_id bigint, text string"
 ITEMS = [prose(15 + 2 * number, f"item {number}") for number in range(40)]
-SEARCH = LeakSearch(fit_documents=250)
+SEARCH = LeakSearch()
 
 
 def planted(passage, seed):
@@ -47,7 +48,7 @@ def test_terms_ignore_case_and_punctuation():
 def test_the_randomised_svd_keeps_nearly_as_much_as_the_exact_one(spark):
     texts = [prose(64, number) for number in range(100)]
     docs = documents(spark, texts)
-    [space] = fit_latent_spaces(docs, sample_corpus(docs, 600, 300, seed=0), [pa.array(ITEMS[:10])], [20], seed=0)
+    [space] = fit_latent_spaces(store_corpus(docs, 300), [pa.array(ITEMS[:10])], [20], seed=0)
 
     def weighted_rows(side):
         passages = Passages(pa.array(side), space.vocabulary)
@@ -62,6 +63,36 @@ def test_the_randomised_svd_keeps_nearly_as_much_as_the_exact_one(spark):
     assert np.square(matrix @ directions).sum() > 0.97 * np.square(np.linalg.svdvals(matrix)[:20]).sum()
 
 
+def test_the_terms_and_the_svd_come_from_every_passage_of_every_document(spark, monkeypatch, fitted_spaces):
+    texts = [*(prose(number % 70, number) for number in range(3000)), prose(140_000, "longer than one step")]
+    search = LeakSearch(rank=10, common_terms=150)
+    # With a basis as wide as the vocabulary, the randomised SVD is the exact one.
+    monkeypatch.setattr(latent_space, "_OVERSAMPLING", 200)
+    find_leaks(documents(spark, texts), table(spark, ITEM_SCHEMA, [(0, ITEMS[9])]), search)
+    [space] = fitted_spaces
+
+    uses = Counter(" ".join(texts).split())
+    commonest = sorted(uses, key=lambda term: (-uses[term], term))[:150]
+    assert set(space.vocabulary.to_pylist()) == {*commonest, *ITEMS[9].split()}
+
+    def mean_products(side):
+        passages = Passages(pa.array(side), space.vocabulary)
+        terms = [passages.strides[at : at + 2].ravel() for at in passages.starts]
+        rows = [np.bincount(each, minlength=len(space.idf)) for each in terms] * space.idf
+        rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+        return (rows.T @ rows / len(rows))[:-1, :-1]
+
+    exact = np.linalg.eigh(mean_products(texts) + mean_products([ITEMS[9], ""])).eigenvectors[:, -10:]
+    directions = space.loadings[:-1] / space.idf[:-1, None]
+    assert directions @ directions.T == pytest.approx(exact @ exact.T, abs=1e-4)
+
+
+def test_rare_terms_that_share_a_hash_bucket_do_not_hide_a_commoner_term(spark):
+    # The three terms of each letter hold the same pairs of letters, and so fall into one bucket.
+    rare = [f"{letter}a{ending}" for letter in "xyz" for ending in ("bacada", "cadaba", "dabaca")]
+    assert store_corpus(documents(spark, [*rare, "twice", "Twice", None]), 1).common_terms == ["twice"]
+
+
 def test_copies_and_paraphrases_are_found_and_clean_documents_are_not(spark):
     def paraphrase(item):
         words = item.split()
