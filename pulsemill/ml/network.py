@@ -21,7 +21,7 @@ from pulsemill.ml.perceptron import Network, softmax_rows
 from pulsemill.ml.shapley import exact_shapley, sampled_shapley
 from pulsemill.ml.stages import Stage, param
 from pulsemill.operators.profiling import vector_mean
-from pulsemill.runtime.batches import map_vectors
+from pulsemill.runtime.batches import map_vectors, small_batches
 from pulsemill.runtime.session import spread
 
 # A smaller rise in accuracy does not count as progress.
@@ -99,7 +99,8 @@ class NetworkClassifier(_NetworkParams, Estimator):
         described += {"adam": ["batchSize", "patience"], "counted": ["localSteps"]}.get(solver, [])
         run = TrainingRun({"model": "network", **{name: self.get(name) for name in described}})
         train = {"descent": self._descend, "counted": self._descend_shards, "adam": self._train_epochs}[solver]
-        with (training.counted_shards if solver == "counted" else training.cached_blocks)(examples) as cached_rows:
+        cache = training.counted_shards if solver == "counted" else training.cached_blocks
+        with small_batches(df.sparkSession), cache(examples) as cached_rows:
             network = train(cached_rows, start, run)
         model = self._copyValues(NetworkModel(weights=network.weights.tolist(), fittedWith=run.params))
         model.run = run

@@ -31,7 +31,7 @@ from pulsemill.runtime.workspace import cached, materialize
 LABEL = "label"
 HELD_OUT = "is_held_out"
 
-# A cached block holds at most this many rows, so that a layer's signals stay in the processor's cache.
+# A block holds at most this many rows, so that a layer's signals stay in the processor's cache.
 BLOCK_ROWS = 2048
 # Counted examples are dealt to at least this many shards, and to more so that each has about this many distinct ones.
 MIN_SHARDS = 4
@@ -226,6 +226,23 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+    """Join each side's cached pieces into full blocks, the same ones however small the batches were."""
+    waiting: dict[bool, list[_Block]] = {False: [], True: []}
+    for inputs, labels, side in _unpack_pieces(batches):
+        room = BLOCK_ROWS - sum(len(piece.labels) for piece in waiting[side])
+        waiting[side].append(_Block(inputs[:room], labels[:room], side))
+        if len(labels) >= room:
+            yield _joined(waiting[side])
+            waiting[side] = [_Block(inputs[room:], labels[room:], side)] if len(labels) > room else []
+    yield from (_joined(pieces) for pieces in waiting.values() if pieces)
+
+
+def _joined(pieces: list[_Block]) -> _Block:
+    inputs, labels, sides = zip(*pieces, strict=True)
+    return _Block(np.concatenate(inputs), np.concatenate(labels), sides[0])
+
+
+def _unpack_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
     for batch in batches:
         for dtype, packed_inputs, packed_labels, is_held_out in zip(*batch.columns, strict=True):
             labels = np.frombuffer(packed_labels.as_buffer(), np.int32)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,10 @@ from pyspark.sql.types import StructType
 FAN_IN = 32
 # Large partial sums are added up in smaller numbers, which together have about this size.
 FAN_IN_BYTES = 2**24
+# About how much of a table of wide rows a Python worker works on at once.
+BATCH_BYTES = 2**22
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PARTIAL_SCHEMA = "part bigint, total binary"
 
 
@@ -50,6 +54,20 @@ def row_chunks(matrix: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (matrix[start : start + size] for start in range(0, len(matrix), size))
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs that run within a block hand their rows to Python about ``BATCH_BYTES`` at a time.
+
+    A worker holds several copies of a batch, and with rows as wide as images Spark's own limit makes those large.
+    """
+    before = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, before)
+
+
 def map_vectors(vectors: Column | str, compute: Callable[[np.ndarray], np.ndarray]) -> Column:
     """Apply a matrix function to an array column batch by batch, giving doubles; null stays null."""
 

@@ -147,3 +147,33 @@ def test_an_absent_model_fails_at_once(spark, tmp_path):
         stored_network(table(spark, "model_name string", [("other",)]), "image_net")
     with pytest.raises(FileNotFoundError):
         load_model(spark, str(tmp_path))
+
+
+def wide_examples(spark, n_rows):
+    features = "transform(sequence(1, 1024), slot -> float(sin(id * slot))) AS features"
+    return spark.range(n_rows, numPartitions=1).selectExpr(features, "int(id % 2) AS label")
+
+
+def test_training_hands_wide_rows_to_python_a_few_megabytes_at_a_time(spark, monkeypatch):
+    pack = network_training._pack_blocks
+    too_large = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            too_large.add(int(batch.nbytes > 2**23))
+            yield batch
+
+    monkeypatch.setattr(network_training, "_pack_blocks", lambda batches: pack(watched(batches)))
+    limit = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    doubled = wide_examples(spark, 1000).withColumn("features", F.concat("features", "features"))
+    classifier(layers=[2048, 2], solver="adam", maxIter=1).fit(doubled)
+    assert too_large.value == 0
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == limit
+
+
+def test_blocks_are_full_whatever_batches_the_rows_arrive_in(spark):
+    examples = wide_examples(spark, 4500).withColumn("is_held_out", F.col("label") == 1)
+    with network_training.cached_blocks(examples) as blocks:
+        unpacked = network_training._unpack_blocks(blocks.toArrow().to_batches())
+    sizes = [(block.is_held_out, len(block.labels)) for block in unpacked]
+    assert sizes == [(False, 2048), (True, 2048), (False, 202), (True, 202)]
