@@ -19,6 +19,8 @@ INTAKE_LIMIT = 10_000_000
 # A message's id is its offset in its lane, followed by this many bits for the lane.
 _LANE_BITS = 22
 _MOST_MESSAGES_PER_FILE = 1_000_000
+# Tasks can share a file only by whole row groups, and a delivery may be a single file.
+_ROW_GROUP_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,8 @@ class FolderTopic:
             "msg_key",
             "msg_value",
         )
-        stamped.write.mode("append").option("maxRecordsPerFile", self._file_limit).parquet(self.path)
+        sizes = {"maxRecordsPerFile": self._file_limit, "parquet.block.size": _ROW_GROUP_BYTES}
+        stamped.write.mode("append").options(**sizes).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return all messages published so far."""

@@ -12,6 +12,7 @@ from pulsemill.operators.joins import join_lookup
 from pulsemill.operators.messages import MessageLayout, featurize_messages
 from pulsemill.operators.ordering import number_rows
 from pulsemill.runtime.batches import local_table
+from pulsemill.runtime.session import spread
 from pulsemill.runtime.workspace import materialize
 from pulsemill.sources.versions import VERSION, Versions
 from pulsemill.streaming.online_regression import UpdateRule, learn_in_order, learning_example, sum_by_batch
@@ -49,7 +50,7 @@ class TopicLearner:
     def take_delivery(self, messages: DataFrame, delivery: int) -> None:
         """Learn one delivery. Doing so again, as after a stop, changes nothing."""
         last_batch, start = self._state_before(delivery)
-        examples = featurize_messages(messages, self._layout).withColumn("batch_no", F.lit(last_batch + 1))
+        examples = featurize_messages(spread(messages), self._layout).withColumn("batch_no", F.lit(last_batch + 1))
         stored = materialize(examples.select("msg_key", "message_id", "batch_no", "features", "label"))
         batched = stored.where(F.isnotnull("label"))
         n_batches = -(-batched.count() // self._batch_limit)

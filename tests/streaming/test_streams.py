@@ -137,6 +137,22 @@ def test_a_large_delivery_is_learned_in_limited_batches_and_never_twice(spark, t
     assert_predicted_after_their_batch(rows, [row["msg_value"] for delivery in deliveries for row in delivery[1:]])
 
 
+def test_a_delivery_of_one_partition_is_learned_on_all_cores(spark, tmp_path):
+    learner = TopicLearner(spark, str(tmp_path), MESSAGE_LAYOUT, batch_limit=100)
+    delivery = table(spark, MESSAGE_SCHEMA, [tuple(row.values()) for row in messages(0, [0] * 41)])
+    learner.take_delivery(delivery.coalesce(1), 0)
+    assert learner.predictions().count() == 40
+    assert len(learner.predictions().inputFiles()) == spark.sparkContext.defaultParallelism
+
+
+def test_a_large_published_file_can_be_shared_among_tasks(spark, tmp_path):
+    rows = spark.range(100_000, numPartitions=1)
+    topic = FolderTopic(str(tmp_path / "topic"))
+    topic.publish(rows.selectExpr("string(id) AS msg_key", "sha2(string(id), 512) AS msg_value"))
+    assert len(topic.read(spark).inputFiles()) == 1
+    assert topic.read(spark).selectExpr("spark_partition_id()").distinct().count() >= 3
+
+
 def test_two_publishes_are_learned_once_within_the_intake_limit(spark, small_data_dir):
     log = stored_frame(small_data_dir, "impressions").sort_values("impression_id")
     rows = frame(feed_topic_learning(spark, small_data_dir)).sort_values("impression_id")
