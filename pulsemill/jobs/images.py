@@ -21,6 +21,7 @@ from pulsemill.operators.images import decode_files, is_accepted, labelled_files
 from pulsemill.operators.metrics import multiclass_metrics
 from pulsemill.operators.sampling import SPLIT, TEST, TRAIN, deal_rows
 from pulsemill.runtime import files
+from pulsemill.runtime.batches import small_batches
 from pulsemill.runtime.session import run_together, spread, task_count
 from pulsemill.runtime.workspace import materialize
 from pulsemill.sources.image_folders import read_image_files
@@ -127,7 +128,9 @@ def run_image_training(
         )
         save_model(spark, PipelineModel([model]), f"{model_folder}/model")
     answer = top_class("probabilities", model.get("classNames"), digits=None)
-    return model.transform(images).withColumn("answer", answer).select("file_path", SPLIT, "class_name", "answer.*")
+    answered = model.transform(images).withColumn("answer", answer)
+    with small_batches(spark):
+        return materialize(answered.select("file_path", SPLIT, "class_name", "answer.*"))
 
 
 def _deal_and_decode(labelled: DataFrame, seed: int) -> DataFrame:

@@ -32,14 +32,14 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
-    """View a non-empty column of equally long arrays as a matrix with one row per array."""
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type | None = np.float64) -> np.ndarray:
+    """View a non-empty column of equally long arrays as a matrix with one row per array; ``None`` keeps the type."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     if vectors.null_count or len(vectors.value_lengths().unique()) != 1:
         raise ValueError("vectors must be present and of one size")
     values = vectors.flatten().to_numpy(zero_copy_only=False)
-    return values.astype(dtype, copy=False).reshape(len(vectors), len(values) // len(vectors))
+    return values.astype(dtype or values.dtype, copy=False).reshape(len(vectors), len(values) // len(vectors))
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
@@ -69,16 +69,21 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
 
 
 def map_vectors(vectors: Column | str, compute: Callable[[np.ndarray], np.ndarray]) -> Column:
-    """Apply a matrix function to an array column batch by batch, giving doubles; null stays null."""
+    """Apply a matrix function to an array column in bounded runs of rows, giving doubles; null stays null."""
+
+    def apply_to_present(present: pa.Array) -> pa.Array:
+        matrix = to_matrix(present, None)
+        parts = row_chunks(matrix, BATCH_BYTES // max(matrix[0].nbytes, 1))
+        return from_matrix(np.concatenate([compute(part.astype(np.float64, copy=False)) for part in parts]))
 
     @F.arrow_udf("array<double>")
     def apply_to_batch(batch: pa.Array) -> pa.Array:
         if batch.null_count == len(batch):
             return pa.nulls(len(batch), pa.list_(pa.float64()))
         if not batch.null_count:
-            return from_matrix(compute(to_matrix(batch)))
+            return apply_to_present(batch)
         present = batch.is_valid().to_numpy(zero_copy_only=False)
-        return from_matrix(compute(to_matrix(batch.drop_null()))).take(pa.array(present.cumsum() - 1, mask=~present))
+        return apply_to_present(batch.drop_null()).take(pa.array(present.cumsum() - 1, mask=~present))
 
     return apply_to_batch(vectors)
 

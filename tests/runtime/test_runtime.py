@@ -99,3 +99,11 @@ def test_run_together_returns_results_and_raises_failures(spark):
     assert session.run_together(spark, {"a": spark.range(2).count, "b": spark.range(3).count}) == {"a": 2, "b": 3}
     with pytest.raises(ZeroDivisionError):
         session.run_together(spark, {"a": lambda: 1, "b": lambda: 1 / 0})
+
+
+def test_wide_vectors_are_mapped_in_bounded_runs_of_rows(spark):
+    rows = spark.range(1000, numPartitions=1).selectExpr("id", "if(id = 7, null, array_repeat(float(id), 3072)) AS v")
+    mapped = batches.map_vectors("v", lambda part: np.column_stack([part[:, 0], np.full(len(part), part.nbytes)]))
+    found = dict(rows.select("id", mapped).collect())
+    assert found.pop(7) is None and len(found) == 999
+    assert all(first == key and n_bytes <= 2**23 for key, (first, n_bytes) in found.items())
