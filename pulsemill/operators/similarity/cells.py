@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,9 @@ from pulsemill.operators.similarity.matching import DOCUMENT, QUERY, VECTOR, Cut
 from pulsemill.runtime.batches import row_chunks, sum_partitions
 from pulsemill.runtime.workspace import materialize
 
-# A tile holds about this many documents and this many queries at most.
+# A tile holds about this many documents and this many queries at most, and on either side this many values.
 TILE_ROWS = 32_768
+TILE_VALUES = 2**23
 
 _CENTRE_PASSES = 4
 _ROWS_PER_STEP = 512
@@ -102,10 +103,17 @@ class CellIndex:
             return DocumentBlock(offered, cut).hits(asked) if asked.num_rows and offered.num_rows else pa.table({})
 
         tile = ["cell", f"{QUERY}_part", f"{DOCUMENT}_part"]
-        asked = _tiled(visits, QUERY, visitors, DOCUMENT, self.sizes).groupBy(*tile)
-        offered = _tiled(self.members, DOCUMENT, self.sizes, QUERY, visitors).groupBy(*tile)
+        tile_rows = min(TILE_ROWS, math.ceil(TILE_VALUES / self.centres.shape[1]))
+        asked = _tiled(visits, QUERY, visitors, DOCUMENT, self.sizes, tile_rows).groupBy(*tile)
+        offered = _tiled(self.members, DOCUMENT, self.sizes, QUERY, visitors, tile_rows).groupBy(*tile)
         return asked.cogroup(offered).applyInArrow(match_tile, hit_schema(queries, self.members))
 
+    def search_everywhere(self, queries: DataFrame, cut: Cut) -> DataFrame:
+        """Return the hits of ``(query, vector)`` within each tile of all documents, taken as one cell."""
+        members = self.members.withColumn("cell", F.lit(0))
+        merged = replace(self, members=members, sizes=self.sizes.sum(keepdims=True))
+        return merged.search(queries.withColumn("cells", F.array(F.lit(0))), cut)
+
     def _choose_cells(self, choose: Callable[[np.ndarray, np.ndarray], np.ndarray], certainty: Column) -> Column:
         centres = self.centres
 
@@ -118,10 +126,12 @@ class CellIndex:
         return chosen_cells(VECTOR, certainty)
 
 
-def _tiled(rows: DataFrame, key: str, counts: np.ndarray, other_key: str, other_counts: np.ndarray) -> DataFrame:
+def _tiled(
+    rows: DataFrame, key: str, counts: np.ndarray, other_key: str, other_counts: np.ndarray, tile_rows: int
+) -> DataFrame:
     """Put a row in one part of its own side of a cell, and copy it to each part of the other side."""
     parts, other_parts = (
-        F.get(literal_array([math.ceil(count / TILE_ROWS) for count in side], "int"), "cell")
+        F.get(literal_array([math.ceil(count / tile_rows) for count in side], "int"), "cell")
         for side in (counts, other_counts)
     )
     return rows.where((parts > 0) & (other_parts > 0)).select(

@@ -7,16 +7,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from pulsemill.runtime.batches import to_matrix
+from pulsemill.runtime.batches import row_chunks, to_matrix
 
 # Blocks have these columns: queries are ``(query, vector)`` and documents ``(document, vector)``.
 QUERY = "query"
 DOCUMENT = "document"
 VECTOR = "vector"
 
-# A task holds about this many cosines at a time.
+# A task holds about this many cosines at a time, and this many values of vectors in double precision.
 _COSINES_PER_STEP = 2**22
+_VALUES_PER_STEP = 2**18
 _STRIPES_PER_HIT = 8
 
 
@@ -29,33 +31,44 @@ class Cut(NamedTuple):
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Return vectors as a matrix of doubles with rows of length 1."""
-    matrix = to_matrix(vectors)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    return _unit(to_matrix(vectors))
 
 
 class DocumentBlock:
     """Documents made ready for matching. On equal certainty the smaller key wins."""
 
     def __init__(self, documents: pa.Table | pa.RecordBatch, cut: Cut):
-        documents = documents.sort_by(DOCUMENT)
-        vectors = unit_rows(documents[VECTOR])
+        self._cut = cut
+        self._stored = to_matrix(documents[VECTOR], None)
+        self._step = max(_VALUES_PER_STEP // self._stored.shape[1], 1)
+        by_key = pc.sort_indices(documents[DOCUMENT]).to_numpy()
         # Of documents with one vector only the k smallest keys can be hits, and the rest would all tie.
-        _, twins = _distinct_rows(vectors)
+        twins = _twin_numbers(self._stored)[by_key]
         by_twin = np.argsort(twins, kind="stable")
-        eligible = np.sort(by_twin[_place_in_run(twins[by_twin]) < cut.k])
-        self._keys = documents[DOCUMENT].take(eligible)
-        self._vectors = vectors[eligible]
-        self._cut = cut
-        self._rough = self._vectors.astype(np.float32)
+        self._eligible = by_key[np.sort(by_twin[_place_in_run(twins[by_twin]) < cut.k])]
+        self._keys = documents[DOCUMENT].take(self._eligible)
+        self._rough = np.empty((len(self._eligible), self._stored.shape[1]), np.float32)
+        for columns in row_chunks(np.arange(len(self._rough)), self._step):
+            self._rough[columns] = self._vectors(columns)
 
     def hits(self, queries: pa.Table | pa.RecordBatch) -> pa.Table:
-        """Return ``(query, rank, document, certainty)``. Equal query vectors are matched once."""
+        """Return ``(query, rank, document, certainty)``, matching a bounded run of the queries at a time."""
+        starts = range(0, queries.num_rows, self._step)
+        return pa.concat_tables(self._hits_of_run(queries.slice(start, self._step)) for start in starts)
+
+    def _vectors(self, columns: np.ndarray) -> np.ndarray:
+        return _unit(self._stored[self._eligible[columns]].astype(np.float64, copy=False))
+
+    def _hits_of_run(self, queries: pa.Table | pa.RecordBatch) -> pa.Table:
+        """Match some queries, equal vectors only once."""
         vectors, twins = _distinct_rows(unit_rows(queries[VECTOR]))
         winners = np.full((len(vectors), self._cut.k), -1)
         certainties = np.zeros(winners.shape)
         for rows, columns in self._candidates(vectors):
             # Unlike a matrix product, this gives a pair the same bits in whichever block it meets.
-            certainty = (1 + (vectors[rows] * self._vectors[columns]).sum(axis=1).clip(-1, 1)) / 2
+            pairs = zip(row_chunks(rows, self._step), row_chunks(columns, self._step), strict=True)
+            cosines = np.concatenate([(vectors[own] * self._vectors(theirs)).sum(axis=1) for own, theirs in pairs])
+            certainty = (1 + cosines.clip(-1, 1)) / 2
             order = np.lexsort((columns, -certainty, rows))
             places = _place_in_run(rows[order])
             is_hit = (places < self._cut.k) & (certainty[order] >= self._cut.min_certainty)
@@ -88,13 +101,23 @@ class DocumentBlock:
                 maxima = np.sort(np.maximum.reduceat(cosines, stripes, axis=1), axis=1)
                 floor = np.maximum(floor, maxima[:, [-self._cut.k]])
             rows, columns = np.divmod(np.flatnonzero(cosines >= floor - slack), n_documents)
-            yield rows + start, columns
+            if len(rows):
+                yield rows + start, columns
+
+
+def _unit(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _twin_numbers(matrix: np.ndarray) -> np.ndarray:
+    """Give each row a number that only equal rows share, without copying the matrix."""
+    as_bytes = np.ascontiguousarray(matrix).view(f"V{matrix[0].nbytes}").ravel()
+    return np.searchsorted(as_bytes, as_bytes, sorter=np.argsort(as_bytes))
 
 
 def _distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return a matrix's distinct rows, and which of them each row is."""
-    as_bytes = np.ascontiguousarray(matrix).view(f"V{matrix[0].nbytes}").ravel()
-    _, first, twins = np.unique(as_bytes, return_index=True, return_inverse=True)
+    _, first, twins = np.unique(_twin_numbers(matrix), return_index=True, return_inverse=True)
     return matrix[first], twins
 
 

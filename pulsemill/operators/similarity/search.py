@@ -30,6 +30,8 @@ DEFAULT_RECALL = 0.96
 
 # The exact search first visits this many cells, to learn how near a query's hits are.
 _SCOUTED_CELLS = 4
+# A query is copied to each cell that it visits. Beyond this share of them, meeting all documents is cheaper.
+_MOST_CELLS = 0.5
 
 # Takes queries, documents and the number of those, and returns the hits.
 Matcher = Callable[[DataFrame, DataFrame, int], DataFrame]
@@ -46,7 +48,7 @@ def semantic_search(
 
     A catalogue that is measured to be small is broadcast, and the searches are not shuffled. A large
     one is indexed, and each distinct query vector visits only the cells that could hold one of its
-    hits. With a ``recall`` it visits those that ``approximate_search`` would.
+    hits, or all if most could. With a ``recall`` it visits those that ``approximate_search`` would.
     """
     match = partial(_match_exactly, cut, settings) if recall is None else _nearby_matcher(cut, recall, settings)
     hits = _hits(searches, catalog, match)
@@ -107,7 +109,11 @@ def _match_exactly(
         to_beat = near.where(F.col("rank") == cut.k).select(QUERY, "certainty")
         reachable = index.reachable_cells(F.coalesce("certainty", F.lit(float(cut.min_certainty))))
         rest = scouts.join(to_beat, QUERY, "left").withColumn("cells", F.array_except(reachable, "cells"))
-        return _best(near.unionByName(index.search(materialize(rest), cut)), cut)
+        rest = materialize(rest)
+        is_broad = F.size("cells") > _MOST_CELLS * len(index.centres)
+        narrow = rest.where(~is_broad)
+        in_cells = near.join(narrow.select(QUERY), QUERY, "left_semi").unionByName(index.search(narrow, cut))
+        return _best(in_cells.unionByName(index.search_everywhere(rest.where(is_broad), cut)), cut)
 
     return _per_distinct_vector(queries, match_distinct)
 

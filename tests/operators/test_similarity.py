@@ -1,11 +1,15 @@
 """Exact and approximate search, compared with trying every pair."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pulsemill.operators.similarity import cells
-from pulsemill.operators.similarity.matching import Cut
+from pulsemill.operators.similarity.matching import Cut, DocumentBlock
 from pulsemill.operators.similarity.search import approximate_search, semantic_search
+from pulsemill.runtime.batches import from_matrix
 from tests.helpers import plain
 from tests.helpers.tables import NAN, assert_same_rows, table, tuples
 
@@ -43,6 +47,31 @@ def test_exact_search_of_an_indexed_catalogue(tables, vectors, nothing_fits_broa
     assert_same_rows(semantic_search(*tables).drop("title", "uri"), plain.nearest_documents(*vectors))
 
 
+def test_exact_search_where_no_cell_can_be_ruled_out(spark, nothing_fits_broadcast, monkeypatch):
+    monkeypatch.setattr(cells, "TILE_VALUES", 32 * 25)
+    scattered = np.random.default_rng(6).normal(size=(360, 32)).astype(np.float32).tolist()
+    queries, documents = list(enumerate(scattered[:60])), [(f"doc-{n}", each) for n, each in enumerate(scattered[60:])]
+    searches = table(spark, "search_id bigint, query_vector array<float>", queries)
+    catalog = table(spark, "doc_key string, embedding array<float>", documents).selectExpr("*", "'t' title", "'u' uri")
+    found = semantic_search(searches, catalog, Cut(5, 0.0)).drop("title", "uri")
+    assert_same_rows(found, plain.nearest_documents(queries, documents, 5, 0.0))
+
+
+@pytest.mark.parametrize(("n_queries", "n_documents"), [(20_000, 500), (500, 20_000)])
+def test_matching_wide_vectors_needs_little_memory_beside_them(n_queries, n_documents):
+    wide = from_matrix(np.random.default_rng(7).standard_normal((20_000, 384), np.float32))
+    queries = pa.table({"query": np.arange(n_queries), "vector": wide[:n_queries]})
+    documents = pa.record_batch({"document": np.arange(n_documents), "vector": wide[:n_documents]})
+    tracemalloc.start()
+    try:
+        hits = DocumentBlock(documents, Cut(5, 0.0)).hits(queries)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert hits.num_rows == 5 * n_queries and hits["document"][:2500:5].to_pylist() == list(range(500))
+    assert peak < 3 * wide.nbytes
+
+
 def test_the_index_rules_out_most_cells_of_clustered_vectors(spark):
     index = cells.CellIndex.build(
         table(spark, "document int, vector array<float>", enumerate(clustered(400, 4))), 400, cells.IndexSettings()
