@@ -64,6 +64,15 @@ def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, name, keys):
     assert Counter(keys) <= found <= Counter(keys * (2 if name == "source_mixing" else 1))
 
 
+def test_leaks_are_searched_in_a_space_that_every_document_has_shaped(spark, tmp_path, fitted_spaces):
+    own_words = [f"word{key}" for key in range(1500)]
+    write_tables(spark, tmp_path, enumerate(own_words))
+    corpus_pipeline.remove_benchmark_leaks(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    [space] = fitted_spaces
+    assert set(space.vocabulary.to_pylist()) == {*own_words, *ITEM.split()}
+    assert abs(space.loadings[:-1]).max(axis=1).min() > 1e-3
+
+
 def test_no_documents_give_an_empty_index(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
