@@ -6,11 +6,12 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,15 +58,23 @@ def load_word_encoder() -> Callable[[list[str]], np.ndarray]:
 WORD_ENCODER = Encoder(f"hashed-words-{WORD_VECTOR_SIZE}", load_word_encoder)
 
 
-def embed_text(parts: Sequence[ColumnOrName], encoder: Encoder = WORD_ENCODER) -> Column:
-    """Return the vector of the text columns joined by a space. Documents and queries share one space."""
+def embed_text(parts: Sequence[ColumnOrName], encoder: Encoder = WORD_ENCODER, where: Column | None = None) -> Column:
+    """Return the vector of the text columns joined by a space. Documents and queries share one space.
+
+    Rows that do not meet ``where`` get null and never reach the encoder, which ``when`` around a UDF cannot ensure.
+    """
 
     @F.arrow_udf("array<float>")
-    def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = encoder.load()
-        for texts in batches:
-            distinct = texts.dictionary_encode()
+    def embed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        load_once = cache(encoder.load)
+        for texts, wanted in batches:
+            if not wanted.true_count:
+                yield pa.nulls(len(texts), pa.list_(pa.float32()))
+                continue
+            encode = load_once()
+            distinct = pc.if_else(wanted, texts, None).dictionary_encode()
             vectors = np.asarray(encode(distinct.dictionary.to_pylist()), np.float32)
             yield from_matrix(vectors).take(distinct.indices)
 
-    return embed(F.concat_ws(" ", *parts))
+    # Unwanted texts are sent too: Spark buffers whole rows until the pipe to Python is full, and nulls hardly fill it.
+    return embed(F.concat_ws(" ", *parts), F.lit(True) if where is None else where)

@@ -9,6 +9,7 @@ from pulsemill.functions.html import Page, Selector
 from pulsemill.operators import catalog, pages
 from pulsemill.operators.embedding import Encoder, embed_text
 from tests.helpers.portal import SITE, detail, fetch, listing
+from tests.helpers.shuffles import shuffled_columns
 from tests.helpers.tables import assert_same_rows, at, evaluate, table, tuples
 
 
@@ -96,6 +97,38 @@ def test_upsert_embeds_only_what_it_writes(spark):
     ]
 
 
+def test_upsert_shuffles_only_the_stored_documents(spark):
+    stored = table(spark, catalog.CATALOG_SCHEMA, [("a", "t", "u", "c", at(0), None, [9.0])])
+    entries = catalog.catalog_entries(documents_of(spark, [listing(1, "A", "B")]), PORTAL_RULES)
+    shuffles = shuffled_columns(catalog.upsert_documents(stored, entries))
+    assert shuffles == [["doc_key", "old"], *shuffled_columns(entries)]
+
+
+def test_kept_documents_never_reach_the_encoder(spark):
+    rows = [(str(key), "t", None, "c", at(0), "other", [9.0]) for key in range(20)]
+    stored = table(spark, catalog.CATALOG_SCHEMA, rows)
+    entries = table(spark, catalog.ENTRY_SCHEMA, [("0", "new", None, "text", at(1))])
+    kept = [(*row, "kept") for row in rows]
+    one_text = Encoder("one", lambda: lambda texts: [{"new text": [1.0]}[text] for text in texts])
+    updated = ("0", "new", None, "text", at(1), "one", [1.0], "updated")
+    assert_same_rows(catalog.upsert_documents(stored, entries, one_text), [updated, *kept[1:]])
+    unloadable = Encoder("unloadable", lambda: 1 / 0)
+    assert_same_rows(catalog.upsert_documents(stored, entries.limit(0), unloadable), kept)
+
+
+def test_upsert_takes_null_and_repeated_keys_and_null_texts(spark):
+    blank = (None,) * 4
+    stored = [(None, *blank, "other", [9.0]), ("bare", *blank, None, None), *[("twice", *blank, None, [])] * 2]
+    entries = [(None, *blank), ("twice", "t", None, None, at(1)), *[("new", "", None, "", at(1))] * 2]
+    by_length = Encoder("length", lambda: lambda texts: [[len(text)] for text in texts])
+    merged = catalog.upsert_documents(
+        table(spark, catalog.CATALOG_SCHEMA, stored), table(spark, catalog.ENTRY_SCHEMA, entries), by_length
+    )
+    expected = [(*stored[0], "kept"), (*stored[1], "kept"), (*entries[0], "length", [0.0], "inserted")]
+    expected += [(*entries[1], "length", [1.0], "updated"), (*entries[2], "length", [1.0], "inserted")] * 2
+    assert_same_rows(merged, expected)
+
+
 def test_the_default_encoder_sees_shared_words_in_whole_texts(spark):
     texts = ["Кофе and tea", "TEA, кофе and!", "coffee or juice", "🎁 _", "filler " * 50_000, "filler " * 50_000 + "end"]
     first, reordered, unrelated, wordless, long, longer = map(
