stream_click_metrics: find absent records by their ids alone

Symptom: Applying the calls to the stored log, 8 MB of input, wrote 76.4 MB of shuffle and read 77 MB.
Evidence: The merged records were shuffled whole once more, 8.3 MB, only to learn which touched ids no longer exist.
Fix: Store the merged records where they are and find the absent ids with an anti-join that carries only the id.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 381 -> 324 s, shuffle 0.78 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.05 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 822 -> 628 s, shuffle 5.98 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.32 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 186 MB; with hot keys, at 1 GB of input CPU 361 -> 312 s, shuffle 0.78 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -80,11 +80,12 @@ class SearchLogTracker:
             changes = changes.unionByName(earlier, allowMissingColumns=True).dropDuplicates(["call_id"])
         else:
             stored = before = materialize(join_lookup(self._stored, touched, ["record_id"], "left_semi"))
-        merged = merge_calls(stored, call_outcomes(stored, changes)).withColumn("is_present", F.lit(True))
-        after = materialize(touched.join(merged, "record_id", "left").fillna({"is_present": False}))
-        difference = after.where("is_present").select("link_pos", F.lit(1)).union(before.select("link_pos", F.lit(-1)))
+        merged = merge_calls(stored, call_outcomes(stored, changes)).where(F.isnotnull("record_id"))
+        present = materialize(merged.withColumn("is_present", F.lit(True)))
+        absent = materialize(touched.join(present, "record_id", "left_anti").withColumn("is_present", F.lit(False)))
+        difference = present.select("link_pos", F.lit(1)).union(before.select("link_pos", F.lit(-1)))
         counts = self._counts_after(delivery - 1).union(difference)
-        self._records.put(_by_bucket(after), delivery)
+        self._records.put(_by_bucket(present.unionByName(absent, allowMissingColumns=True)), delivery)
         self._counts.put(counts.groupBy("link_pos").agg(F.sum("n_searches").alias("n_searches")), delivery)
 
     def _counts_after(self, delivery: int) -> DataFrame:

@@ -1,15 +1,23 @@
 """What a plan sends between executors."""
 
+import json
+
+from pyspark.sql.types import StructType
+
 
 def shuffled_columns(df):
     """Run a DataFrame and return the column names of each shuffle in the plan that it ended up with."""
+    return [schema.names for schema in shuffled_schemas(df)]
+
+
+def shuffled_schemas(df):
     df.collect()
     return list(_shuffles(df._jdf.queryExecution().executedPlan()))
 
 
 def _shuffles(node):
     if node.nodeName() == "Exchange":
-        yield list(node.schema().fieldNames())
+        yield StructType.fromJson(json.loads(node.schema().json()))
     if node.nodeName() == "AdaptiveSparkPlan":
         yield from _shuffles(node.executedPlan())
     elif node.nodeName().endswith("QueryStage"):

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.classic.dataframe import DataFrame
 
 from pulsemill.declarations import MESSAGE_FIELDS, MESSAGE_LAYOUT, PORTAL_RULES
 from pulsemill.functions.times import DAY_MS
@@ -28,8 +29,9 @@ from pulsemill.streaming.online_regression import OnlineRegression
 from pulsemill.streaming.search_log import SearchLogTracker
 from pulsemill.streaming.topic_learning import TopicLearner
 from tests.helpers import plain
-from tests.helpers.calls import LOG, random_calls
+from tests.helpers.calls import HIT, LOG, random_calls
 from tests.helpers.portal import detail, fetch, listing
+from tests.helpers.shuffles import shuffled_schemas
 from tests.helpers.tables import assert_same_rows, at, frame, records, stored_frame, table, tuples
 
 LENGTH_ENCODER = Encoder("length", lambda: lambda texts: [[len(text)] for text in texts])
@@ -69,6 +71,17 @@ def crash_after_writing(monkeypatch):
     return crash
 
 
+@pytest.fixture
+def shuffles(spark, monkeypatch):
+    """The schemas of the shuffles behind every checkpointed or written table, when Spark deems no table small."""
+    checkpoint, write, seen = DataFrame.checkpoint, DataFrame.write.fget, []
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df: seen.extend(shuffled_schemas(df)) or checkpoint(df))
+    monkeypatch.setattr(DataFrame, "write", property(lambda df: seen.extend(shuffled_schemas(df)) or write(df)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield seen
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def messages(first_id, seconds):
     """Return made-up messages in the given seconds, led by one that is cut off on purpose."""
     draw = random.Random(first_id)
@@ -208,6 +221,33 @@ def test_a_later_delivery_never_reads_the_stored_log_and_writes_only_its_records
     assert spark.read.parquet(f"{tmp_path}/records/version=1").count() == 1
 
 
+def test_a_delivery_shuffles_result_lists_only_where_it_needs_them(spark, tmp_path, shuffles):
+    tracker = SearchLogTracker(table(spark, LOG_SCHEMA, [tuple(record.values()) for record in LOG]), str(tmp_path))
+    tracker.take_delivery(table(spark, CALL_SCHEMA, [tuple(call.values()) for call in random_calls(40)]), 0)
+    assert sum("array<struct<title" in schema.simpleString() for schema in shuffles) == 6
+
+
+def test_the_search_log_takes_null_and_repeated_ids_null_fields_and_an_empty_delivery(spark, tmp_path):
+    stored = [(None, "no id", [], 1), ("bare", None, None, None), ("gone", "q", [], 1), ("reborn", "q", [HIT], 1)]
+    stored += [("twice", "first", [HIT], 1), ("twice", "second", [HIT], 2)]
+    calls = [
+        ("POST", None, "no id either", [], 5),
+        ("PUT", "bare", "", None, None),
+        ("DELETE", "gone", None, None, None),
+        ("DELETE", "reborn", None, None, None),
+        ("POST", "reborn", "", [], 0),
+        ("PUT", "twice", None, [], None),
+        ("PUT", "unknown", None, None, 4),
+    ]
+    expected = [stored[0], ("bare", "", None, None), ("reborn", "", [], 0)]
+    expected += [("twice", "first", [], 1), ("twice", "second", [], 2)]
+    tracker = SearchLogTracker(table(spark, LOG_SCHEMA, stored), str(tmp_path))
+    tracker.take_delivery(table(spark, CALL_SCHEMA, [(n, at(n), *call) for n, call in enumerate(calls)] * 2), 0)
+    assert_same_rows(tracker.log(), expected)
+    tracker.take_delivery(table(spark, CALL_SCHEMA, []), 1)
+    assert tuples(tracker.metrics()) == [(5, 0.4, 0.6, 0.6, 0.6, 0.6, 1.3333)]
+
+
 def test_a_late_external_page_rebuilds_only_the_card_that_leads_to_it(spark, tmp_path, monkeypatch):
     refresher = CatalogRefresher(table(spark, CATALOG_SCHEMA, []), str(tmp_path), PORTAL_RULES, LENGTH_ENCODER)
     first = [listing(1, "shop", *map(str, range(200))), detail(2, "shop", site="https://shop.test/")]
