stream_click_metrics: keep changes to stored records as patches

Symptom: Applying the calls to the stored log, 8 MB of input, still wrote 68.5 MB of shuffle and read 69 MB.
Evidence: Clustering a whole copy of the stored log took 19.7 MB and merging its touched records 2.1 MB, mostly queries and result lists that a replay never looks at.
Fix: Cluster only ids and positions, store what calls send to a stored record as a patch, and lay the patches over the stored log in log(), which still returns whole records.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 381 -> 324 s, shuffle 0.78 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.05 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 822 -> 628 s, shuffle 5.98 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.32 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 186 MB; with hot keys, at 1 GB of input CPU 361 -> 312 s, shuffle 0.78 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulsemill.operators.clicks import LOG_SCHEMA, click_position_counts, metrics_of_counts
 from pulsemill.operators.joins import join_lookup
+from pulsemill.operators.records import patch_records
 from pulsemill.operators.search_calls import CALL_SCHEMA, GET, call_outcomes, merge_calls, validate_calls
 from pulsemill.runtime.session import run_together
 from pulsemill.runtime.workspace import materialize
@@ -20,6 +21,7 @@ from pulsemill.streaming.runner import start_stream
 BUCKETS = 4096
 
 _COUNTS_SCHEMA = "link_pos int, n_searches bigint"
+_INITIAL_SCHEMA = "record_id string, link_pos int, bucket int"
 
 
 class SearchLogTracker:
@@ -29,15 +31,19 @@ class SearchLogTracker:
     delivery replays the records that it touches, and only those. The metrics follow from counts per
     clicked position, to which a delivery adds its difference. Only the first delivery reads the whole
     stored log. Invalid calls go under ``invalid``.
+
+    Of a stored record a replay needs only the id and the position. What calls send to it is kept as a
+    patch, so its query and results are never copied out of the stored log.
     """
 
     def __init__(self, stored_log: DataFrame, folder: str):
         self._spark = spark = stored_log.sparkSession
         self._stored = stored_log
+        self._positions = stored_log.select("record_id", "link_pos")
         self._folder = folder
         self._initial = Versions(spark, f"{folder}/initial")
         self._calls = ChangeLog(spark, f"{folder}/calls", f"{CALL_SCHEMA}, bucket int", ["bucket", "call_id"])
-        record_schema = f"{LOG_SCHEMA}, is_present boolean, bucket int"
+        record_schema = f"{LOG_SCHEMA}, is_present boolean, is_patch boolean, bucket int"
         self._records = ChangeLog(spark, f"{folder}/records", record_schema, ["bucket", "record_id"])
         self._invalid = Versions(spark, f"{folder}/invalid")
         self._counts = Versions(spark, f"{folder}/counts")
@@ -65,7 +71,7 @@ class SearchLogTracker:
             "records": lambda: self._replay(changes, delivery),
         }
         if not delivery:
-            steps["initial"] = lambda: self._initial.put(_by_bucket(self._stored, clustered=True), delivery)
+            steps["initial"] = lambda: self._initial.put(_by_bucket(self._positions, clustered=True), delivery)
         run_together(calls.sparkSession, steps)
         self._metrics.put(metrics_of_counts(self._counts_after(delivery)), delivery)
 
@@ -73,19 +79,18 @@ class SearchLogTracker:
         touched = materialize(changes.select("record_id").distinct())
         if delivery:
             of_touched = _picker(touched)
-            initial = read_current(self._spark, self._initial.folder, f"{LOG_SCHEMA}, bucket int")
+            initial = read_current(self._spark, self._initial.folder, _INITIAL_SCHEMA)
             stored = materialize(of_touched(initial).drop("bucket"))
             before = _overlaid(stored, self._records.read(delivery - 1, of_touched))
             earlier = self._calls.read(delivery - 1, of_touched).drop("bucket")
             changes = changes.unionByName(earlier, allowMissingColumns=True).dropDuplicates(["call_id"])
         else:
-            stored = before = materialize(join_lookup(self._stored, touched, ["record_id"], "left_semi"))
-        merged = merge_calls(stored, call_outcomes(stored, changes)).where(F.isnotnull("record_id"))
-        present = materialize(merged.withColumn("is_present", F.lit(True)))
+            stored = before = materialize(join_lookup(self._positions, touched, ["record_id"], "left_semi"))
+        present = materialize(_present_records(stored, changes))
         absent = materialize(touched.join(present, "record_id", "left_anti").withColumn("is_present", F.lit(False)))
-        difference = present.select("link_pos", F.lit(1)).union(before.select("link_pos", F.lit(-1)))
+        difference = present.select("position", F.lit(1)).union(before.select("link_pos", F.lit(-1)))
         counts = self._counts_after(delivery - 1).union(difference)
-        self._records.put(_by_bucket(present.unionByName(absent, allowMissingColumns=True)), delivery)
+        self._records.put(_by_bucket(present.drop("position").unionByName(absent, allowMissingColumns=True)), delivery)
         self._counts.put(counts.groupBy("link_pos").agg(F.sum("n_searches").alias("n_searches")), delivery)
 
     def _counts_after(self, delivery: int) -> DataFrame:
@@ -94,9 +99,26 @@ class SearchLogTracker:
         return read_current(self._spark, self._counts.path(delivery), _COUNTS_SCHEMA)
 
 
+def _present_records(positions: DataFrame, changes: DataFrame) -> DataFrame:
+    """Return the records that exist after these calls, each with the clicked ``position`` that it ends up with.
+
+    One that is among the stored ``positions`` has ``is_patch``, and null in every field that no call has set.
+    """
+    unset = [F.lit(None).alias(name) for name in ("query_text", "results", "link_pos")]
+    blanks = positions.select("record_id", F.struct("link_pos").alias("stored"), *unset)
+    merged = merge_calls(blanks, call_outcomes(positions, changes).withColumn("stored", F.lit(None)))
+    position = F.coalesce("link_pos", "stored.link_pos")
+    marked = merged.withColumns({"is_present": F.lit(True), "is_patch": F.isnotnull("stored"), "position": position})
+    return marked.where(F.isnotnull("record_id")).drop("stored")
+
+
 def _overlaid(stored: DataFrame, replayed: DataFrame) -> DataFrame:
-    untouched = stored.join(replayed, "record_id", "left_anti")
-    return untouched.unionByName(replayed.where("is_present").select(stored.columns))
+    """Return the log in the columns of ``stored``. A replayed row that is no patch replaces or removes its record."""
+    is_patch = F.col("is_patch").eqNullSafe(True)
+    whole = replayed.where(~is_patch)
+    kept = stored.join(whole, "record_id", "left_anti")
+    patched = patch_records(kept, replayed.where(is_patch), "record_id", order=["record_id"])
+    return patched.unionByName(whole.where("is_present").select(stored.columns))
 
 
 def _by_bucket(rows: DataFrame, clustered: bool = False) -> DataFrame:

@@ -224,7 +224,17 @@ def test_a_later_delivery_never_reads_the_stored_log_and_writes_only_its_records
 def test_a_delivery_shuffles_result_lists_only_where_it_needs_them(spark, tmp_path, shuffles):
     tracker = SearchLogTracker(table(spark, LOG_SCHEMA, [tuple(record.values()) for record in LOG]), str(tmp_path))
     tracker.take_delivery(table(spark, CALL_SCHEMA, [tuple(call.values()) for call in random_calls(40)]), 0)
-    assert sum("array<struct<title" in schema.simpleString() for schema in shuffles) == 6
+    assert sum("array<struct<title" in schema.simpleString() for schema in shuffles) == 4
+
+
+def test_a_stored_record_keeps_the_fields_that_no_delivery_sends(spark, tmp_path):
+    tracker = SearchLogTracker(table(spark, LOG_SCHEMA, [("a", "stored", [HIT], 1)]), str(tmp_path))
+    sent = [("new", None, None), (None, None, 2), ("", None, None)]
+    expected = [("a", "new", [HIT], 1), ("a", "new", [HIT], 2), ("a", "", [HIT], 2)]
+    for number, (fields, record) in enumerate(zip(sent, expected, strict=True)):
+        tracker.take_delivery(table(spark, CALL_SCHEMA, [(number, at(number), "PUT", "a", *fields)]), number)
+        assert tuples(tracker.log()) == [record]
+        assert tuples(tracker.metrics().select("searches_count", "ahc")) == [(1, record[-1])]
 
 
 def test_the_search_log_takes_null_and_repeated_ids_null_fields_and_an_empty_delivery(spark, tmp_path):
