stream_click_metrics: replay and merge calls in one shuffle

Symptom: Applying the calls to the stored log, 8 MB of input, still wrote 48.1 MB of shuffle and read 49 MB.
Evidence: Every call went through three exchanges, into ranges (10.1 MB), to its range's task (10.2 MB) and to its record (9.4 MB), though only records with very many calls need ranges.
Fix: Cut only hot records into ranges and send the others straight to the window, whose partitioning the merge reuses when no record is hot; search_log_merge and search_call_outcomes share this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 381 -> 324 s, shuffle 0.78 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.05 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 822 -> 628 s, shuffle 5.98 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.32 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 186 MB; with hot keys, at 1 GB of input CPU 361 -> 312 s, shuffle 0.78 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -65,6 +65,14 @@ def salted_sides(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], salt:
     return salted(facts, F.pmod(salt, parts)), salted(aligned, F.explode(F.sequence(F.lit(0), parts - 1)))
 
 
+def split_hot_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Return the rows of hot keys and all other rows. Null is a key like any other, and ``df`` is read once more."""
+    key_hash = F.xxhash64(F.struct(*keys))
+    hot = F.broadcast(_parts_of_hot_keys(df, key_hash))
+    is_hot = key_hash == F.col(_KEY_HASH)
+    return df.join(hot, is_hot, "left_semi"), df.join(hot, is_hot, "left_anti")
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure the rows of ``df`` and tell whether they take at most ``BROADCAST_BYTES``."""
     row_bytes = _value_bytes(F.struct(*df.columns), df.schema)

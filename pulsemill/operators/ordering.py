@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pulsemill.functions.columns import ColumnOrName
-from pulsemill.operators.joins import join_lookup
+from pulsemill.operators.joins import join_lookup, split_hot_keys
+from pulsemill.runtime.session import shuffle_partitions
 from pulsemill.runtime.workspace import materialize
 
 RANGE = "_range"
@@ -52,12 +53,22 @@ def number_across_ranges(
 
 
 def last_before(df: DataFrame, by: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add the last non-null ``value`` among the earlier rows of each row's group, in ascending ``order``."""
-    ranged, n_ranges = _stored_ranges(df, [*by, *order])
+    """Add the last non-null ``value`` among the earlier rows of each row's group, in ascending ``order``.
+
+    Only hot groups are cut apart, which costs them a shuffle of their own. Every other group is put
+    whole into the range that its hash picks.
+    """
+    hot, others = split_hot_keys(materialize(df), by)
+    ranged, n_ranges = _stored_ranges(hot, [*by, *order])
     stamped = F.when(F.isnotnull(value), F.struct(*order, value.alias("_value")))
     summaries = ranged.groupBy(*by, RANGE).agg(F.max(stamped).alias("_summary"))
-    within_range = F.last(value, ignorenulls=True).over(earlier_rows([*by, RANGE], order))
-    rows = _task_per_range(ranged, n_ranges).withColumn(name, within_range)
+
+    n_partitions = shuffle_partitions(df.sparkSession)
+    placed = ranged.unionByName(others.withColumn(RANGE, F.pmod(F.hash(F.struct(*by)), F.lit(n_partitions))))
+    # If nothing was cut, the window shuffles by the groups alone, which a later aggregate or join on them reuses.
+    groups, n_tasks = (by, None) if ranged.isEmpty() else ([*by, RANGE], n_partitions)
+    within_range = F.last(value, ignorenulls=True).over(earlier_rows(groups, order))
+    rows = _task_per_range(placed, n_tasks).withColumn(name, within_range)
     carried = _carry_over(rows, summaries, by, F.max, n_ranges)
     return carried.select(*df.columns, F.coalesce(name, "_carried._value").alias(name))
 

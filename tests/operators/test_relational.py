@@ -1,6 +1,7 @@
 """Selection, joins, ranking, ordering and keyed records."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pulsemill.kinds import Kind
 from pulsemill.operators import activity, joins, ordering, ranking, records, selection
+from tests.helpers.shuffles import shuffled_columns
 from tests.helpers.tables import NAN, assert_same_rows, table, tuples
 
 
@@ -79,6 +81,23 @@ def test_last_before_equals_one_window(skewed):
     assert_same_rows(ordering.last_before(skewed, ["key"], ["id"], F.col("value"), "seen"), tuples(expected))
 
 
+@pytest.mark.parametrize("by, hot_key", [(["key"], 0), (["key"], None), ([], 0)])
+def test_last_before_cuts_only_hot_groups_apart(skewed, monkeypatch, by, hot_key):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 60)
+    rows = skewed.replace(0, hot_key, "key")
+    found = ordering.last_before(rows, by, ["id"], F.col("value"), "seen")
+    expected = rows.withColumn("seen", F.last("value", True).over(ordering.earlier_rows(by, ["id"])))
+    assert_same_rows(found, tuples(expected))
+    places = {(tuple(group), task) for *group, task, _ in tuples(found.select(*by, F.spark_partition_id(), "seen"))}
+    tasks = Counter(group for group, _ in places)
+    assert [group for group, count in tasks.items() if count > 1] == [(hot_key,) * len(by)]
+
+
+def test_without_hot_groups_last_before_shares_its_shuffle_with_an_aggregate(skewed):
+    found = ordering.last_before(skewed, ["key"], ["id"], F.col("value"), "seen")
+    assert len(shuffled_columns(found.groupBy("key").agg(F.max("seen")))) == 1
+
+
 def test_ranges_cut_a_hot_group_apart(skewed):
     ranged = ordering.with_ranges(skewed, ["key", "id"])
     assert len({row[ordering.RANGE] for row in ranged.collect() if row.key == 0}) > 1

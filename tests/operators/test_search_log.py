@@ -2,14 +2,15 @@
 
 import pytest
 
-from pulsemill.operators import clicks, search_calls
+from pulsemill.operators import clicks, joins, search_calls
 from tests.helpers import plain
 from tests.helpers.calls import HIT, LOG, random_calls
 from tests.helpers.tables import assert_same_rows, at, table, tuples
 
 
-@pytest.mark.parametrize("count", [40, 600])
-def test_outcomes_and_merge_equal_a_replay_call_by_call(spark, count):
+@pytest.mark.parametrize("count, hot_rows", [(40, joins.HOT_KEY_ROWS), (600, joins.HOT_KEY_ROWS), (600, 100)])
+def test_outcomes_and_merge_equal_a_replay_call_by_call(spark, monkeypatch, count, hot_rows):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_rows)
     calls = random_calls(count)
     log = table(spark, clicks.LOG_SCHEMA, [tuple(record.values()) for record in LOG])
     checked = search_calls.validate_calls(table(spark, search_calls.CALL_SCHEMA, [tuple(c.values()) for c in calls]))

@@ -224,7 +224,7 @@ def test_a_later_delivery_never_reads_the_stored_log_and_writes_only_its_records
 def test_a_delivery_shuffles_result_lists_only_where_it_needs_them(spark, tmp_path, shuffles):
     tracker = SearchLogTracker(table(spark, LOG_SCHEMA, [tuple(record.values()) for record in LOG]), str(tmp_path))
     tracker.take_delivery(table(spark, CALL_SCHEMA, [tuple(call.values()) for call in random_calls(40)]), 0)
-    assert sum("array<struct<title" in schema.simpleString() for schema in shuffles) == 4
+    assert sum("array<struct<title" in schema.simpleString() for schema in shuffles) == 2
 
 
 def test_a_stored_record_keeps_the_fields_that_no_delivery_sends(spark, tmp_path):
