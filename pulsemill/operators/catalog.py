@@ -12,6 +12,7 @@ from pulsemill.functions.vectors import vocabulary_position
 from pulsemill.operators.embedding import WORD_ENCODER, Encoder, embed_text
 from pulsemill.operators.pages import SectionRule
 from pulsemill.operators.ranking import latest_per_key
+from pulsemill.runtime.workspace import materialize
 
 ENTRY_SCHEMA = "doc_key string, title string, uri string, content string, written_at timestamp"
 # A table without encoder_id is read with nulls there, which stand for an unknown encoder.
@@ -31,12 +32,10 @@ def catalog_entries(documents: DataFrame, rules: Sequence[SectionRule], per_craw
     return latest.select("doc_key", "title", "uri", "content", F.col("crawl_at").alias("written_at"))
 
 
-def with_embedding(entries: DataFrame, encoder: Encoder = WORD_ENCODER, where: Column | None = None) -> DataFrame:
-    """Set ``embedding`` from title and content, and ``encoder_id``. Rows that do not meet ``where`` keep theirs."""
-    columns = {"encoder_id": F.lit(encoder.name), "embedding": embed_text(["title", "content"], encoder, where)}
-    if where is not None:
-        columns = {name: F.when(where, value).otherwise(F.col(name)) for name, value in columns.items()}
-    return entries.withColumns(columns)
+def with_embedding(entries: DataFrame, encoder: Encoder = WORD_ENCODER) -> DataFrame:
+    """Set ``embedding`` from title and content, and ``encoder_id``."""
+    embedding = embed_text(["title", "content"], encoder)
+    return entries.withColumns({"encoder_id": F.lit(encoder.name), "embedding": embedding})
 
 
 def is_stale(encoder: Encoder) -> Column:
@@ -61,14 +60,10 @@ def upsert_documents(stored: DataFrame, entries: DataFrame, encoder: Encoder = W
     """Merge ``catalog_entries`` into the catalogue and add ``action``: inserted, updated or kept.
 
     An entry replaces its stored document whole and is embedded anew. Nothing is deleted, and kept
-    documents keep their embeddings. Embedding comes after the join, so the entries stay in the
-    partitions that ``catalog_entries`` left them in and no new vector is shuffled.
+    documents keep their embeddings. Each side meets only the other's keys, and embedding comes last,
+    so the entries stay in the partitions of ``catalog_entries`` and no new vector is shuffled.
     """
-    fields = [name for name in stored.columns if name != "doc_key"]
-    old = stored.select("doc_key", F.struct(*fields).alias("old"))
-    unembedded = entries.withColumns({"encoder_id": F.lit(None), "embedding": F.lit(None)})
-    new = unembedded.select("doc_key", F.struct(*fields).alias("new"))
-    action = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")
-    merged = old.join(new, "doc_key", "full").withColumn("document", F.coalesce("new", "old"))
-    documents = merged.select("doc_key", "document.*", action.alias("action"))
-    return with_embedding(documents, encoder, where=F.col("action") != "kept")
+    known = stored.select("doc_key", F.lit("updated").alias("action"))
+    written = materialize(entries.join(known, "doc_key", "left").fillna({"action": "inserted"}))
+    kept = stored.join(written, "doc_key", "left_anti").withColumn("action", F.lit("kept"))
+    return kept.unionByName(with_embedding(written, encoder).select(kept.columns))

@@ -1,4 +1,4 @@
-"""What a plan sends between executors."""
+"""What a plan sends between executors and to Python."""
 
 import json
 
@@ -11,16 +11,29 @@ def shuffled_columns(df):
 
 
 def shuffled_schemas(df):
+    used = [node for node in _executed(df, "Exchange") if _metric(node, "shuffleRecordsWritten")]
+    return [StructType.fromJson(json.loads(node.schema().json())) for node in used]
+
+
+def python_rows(df):
+    """Run a DataFrame and count the rows that passed through Arrow UDFs."""
+    return sum(_metric(node, "pythonNumRowsReceived") for node in _executed(df, "ArrowEvalPython"))
+
+
+def _executed(df, name):
     df.collect()
-    return list(_shuffles(df._jdf.queryExecution().executedPlan()))
+    return [node for node in _nodes(df._jdf.queryExecution().executedPlan()) if node.nodeName() == name]
 
 
-def _shuffles(node):
-    if node.nodeName() == "Exchange" and node.metrics().apply("shuffleRecordsWritten").value():
-        yield StructType.fromJson(json.loads(node.schema().json()))
+def _nodes(node):
+    yield node
     if node.nodeName() == "AdaptiveSparkPlan":
-        yield from _shuffles(node.executedPlan())
+        yield from _nodes(node.executedPlan())
     elif node.nodeName().endswith("QueryStage"):
-        yield from _shuffles(node.plan())
+        yield from _nodes(node.plan())
     for place in range(node.children().size()):
-        yield from _shuffles(node.children().apply(place))
+        yield from _nodes(node.children().apply(place))
+
+
+def _metric(node, name):
+    return node.metrics().apply(name).value()

@@ -9,7 +9,7 @@ from pulsemill.functions.html import Page, Selector
 from pulsemill.operators import catalog, pages
 from pulsemill.operators.embedding import Encoder, embed_text
 from tests.helpers.portal import SITE, detail, fetch, listing
-from tests.helpers.shuffles import shuffled_columns
+from tests.helpers.shuffles import python_rows, shuffled_columns
 from tests.helpers.tables import assert_same_rows, at, evaluate, table, tuples
 
 
@@ -97,11 +97,13 @@ def test_upsert_embeds_only_what_it_writes(spark):
     ]
 
 
-def test_upsert_shuffles_only_the_stored_documents(spark):
+def test_upsert_shuffles_only_the_stored_documents_and_keys(spark, shuffles):
     stored = table(spark, catalog.CATALOG_SCHEMA, [("a", "t", "u", "c", at(0), None, [9.0])])
     entries = catalog.catalog_entries(documents_of(spark, [listing(1, "A", "B")]), PORTAL_RULES)
-    shuffles = shuffled_columns(catalog.upsert_documents(stored, entries))
-    assert shuffles == [["doc_key", "old"], *shuffled_columns(entries)]
+    shuffles.clear()
+    merged = catalog.upsert_documents(stored, entries)
+    moved = [schema.names for schema in shuffles] + shuffled_columns(merged)
+    assert moved == [*shuffled_columns(entries), ["doc_key", "action"], stored.columns, ["doc_key"]]
 
 
 def test_kept_documents_never_reach_the_encoder(spark):
@@ -112,6 +114,7 @@ def test_kept_documents_never_reach_the_encoder(spark):
     one_text = Encoder("one", lambda: lambda texts: [{"new text": [1.0]}[text] for text in texts])
     updated = ("0", "new", None, "text", at(1), "one", [1.0], "updated")
     assert_same_rows(catalog.upsert_documents(stored, entries, one_text), [updated, *kept[1:]])
+    assert python_rows(catalog.upsert_documents(stored, entries, one_text)) == 1
     unloadable = Encoder("unloadable", lambda: 1 / 0)
     assert_same_rows(catalog.upsert_documents(stored, entries.limit(0), unloadable), kept)
 

@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.classic.dataframe import DataFrame
 
 from pulsemill.declarations import MESSAGE_FIELDS, MESSAGE_LAYOUT, PORTAL_RULES
 from pulsemill.functions.times import DAY_MS
@@ -31,7 +30,6 @@ from pulsemill.streaming.topic_learning import TopicLearner
 from tests.helpers import plain
 from tests.helpers.calls import HIT, LOG, random_calls
 from tests.helpers.portal import detail, fetch, listing
-from tests.helpers.shuffles import shuffled_schemas
 from tests.helpers.tables import assert_same_rows, at, frame, records, stored_frame, table, tuples
 
 LENGTH_ENCODER = Encoder("length", lambda: lambda texts: [[len(text)] for text in texts])
@@ -71,17 +69,6 @@ def crash_after_writing(monkeypatch):
     return crash
 
 
-@pytest.fixture
-def shuffles(spark, monkeypatch):
-    """The schemas of the shuffles behind every checkpointed or written table, when Spark deems no table small."""
-    checkpoint, write, seen = DataFrame.checkpoint, DataFrame.write.fget, []
-    monkeypatch.setattr(DataFrame, "checkpoint", lambda df: seen.extend(shuffled_schemas(df)) or checkpoint(df))
-    monkeypatch.setattr(DataFrame, "write", property(lambda df: seen.extend(shuffled_schemas(df)) or write(df)))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield seen
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def messages(first_id, seconds):
     """Return made-up messages in the given seconds, led by one that is cut off on purpose."""
     draw = random.Random(first_id)
